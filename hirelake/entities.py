@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hirelake import feeds
 from hirelake.functions.dates import day_of
-from hirelake.functions.readings import whole_number
+from hirelake.functions.readings import id_of
 from hirelake.functions.text import folded, folded_key
 from hirelake.lake import Lake
 
@@ -18,7 +18,7 @@ PERIODS_PER_YEAR = {"hourly": 2080, "weekly": 52, "monthly": 12, "yearly": 1}
 
 def postings(lake: Lake) -> DataFrame:
     """All silver postings. ``job_key`` and ``company_id`` are null where unreadable."""
-    keys = {"job_key": whole_number("job_id"), "company_id": whole_number("company_name")}
+    keys = {"job_key": id_of("job_id"), "company_id": id_of("company_name")}
     return lake.silver(feeds.JOB_POSTINGS).withColumns(keys)
 
 
@@ -46,7 +46,7 @@ def paid_postings(lake: Lake) -> DataFrame:
 def listings(silver_postings: DataFrame) -> DataFrame:
     """Day of first listing, work type and job of the postings, static or streaming, that have a day and an id."""
     listing_day = day_of("original_listed_time").alias("listing_day")
-    rows = silver_postings.select(listing_day, "formatted_work_type", whole_number("job_id").alias("job_key"))
+    rows = silver_postings.select(listing_day, "formatted_work_type", id_of("job_id").alias("job_key"))
     return rows.dropna(subset=["listing_day", "job_key"])
 
 
@@ -65,13 +65,13 @@ def job_industries(lake: Lake) -> DataFrame:
 
 
 def job_skills(lake: Lake) -> DataFrame:
-    links = lake.silver(feeds.JOB_SKILLS).withColumn("job_key", whole_number("job_id"))
+    links = lake.silver(feeds.JOB_SKILLS).withColumn("job_key", id_of("job_id"))
     return distinct_filled(links, "job_key", "skill_abr")
 
 
 def job_benefits(lake: Lake) -> DataFrame:
     """Each job's distinct benefits, and whether the employer itself ``stated`` them at least once."""
-    links = lake.silver(feeds.BENEFITS).withColumn("job_key", whole_number("job_id")).dropna(subset="job_key")
+    links = lake.silver(feeds.BENEFITS).withColumn("job_key", id_of("job_id")).dropna(subset="job_key")
     return links.groupBy("job_key", "benefit_type").agg(F.bool_or(~F.col("inferred")).alias("stated"))
 
 
@@ -88,7 +88,7 @@ def identified_companies(lake: Lake) -> DataFrame:
 
 def dated_headcounts(employee_counts: DataFrame) -> DataFrame:
     """Of silver employee counts, static or streaming, those with a readable company and time."""
-    keyed = employee_counts.withColumn("company_id", whole_number("company_id"))
+    keyed = employee_counts.withColumn("company_id", id_of("company_id"))
     return keyed.dropna(subset=["company_id", "time_recorded"])
 
 

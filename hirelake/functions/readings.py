@@ -8,10 +8,12 @@ neither that setting nor the session time zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"^ *+[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)? *+\z"
-_PLAIN_WHOLE_NUMBER = r"^ *+[+-]?\d++(\.0*+)? *+\z"
-_TRUE = r"(?i)^ *+(1|true|t|yes|y) *+\z"
-_FALSE = r"(?i)^ *+(0|false|f|no|n) *+\z"
+from hirelake.functions.evaluation import once
+
+_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_PLAIN_WHOLE_NUMBER = r"^ *[+-]?\d+(?:\.0*)? *\z"
+_TRUE = r"(?i)^ *(1|true|t|yes|y) *\z"
+_FALSE = r"(?i)^ *(0|false|f|no|n) *\z"
 
 # The first and last millisecond of the years 1 to 9999.
 _FIRST_INSTANT = -62_135_596_800_000
@@ -31,6 +33,11 @@ def whole_number(column: str) -> Column:
     return F.expr(_whole_number_sql(column))
 
 
+def id_of(column: str) -> Column:
+    """An id as a whole number, for a projection whose result is then filtered or joined on."""
+    return once(whole_number(column))
+
+
 def small_whole_number(column: str) -> Column:
     """A whole number that fits 32 bits."""
     return whole_number(column).try_cast("int")
@@ -40,7 +47,7 @@ def instant(column: str) -> Column:
     """Whole milliseconds since 1970 as a UTC time without zone, within the years 1 to 9999."""
     millis = _whole_number_sql(column)
     return F.expr(
-        f"""CASE WHEN {millis} BETWEEN {_FIRST_INSTANT} AND {_LAST_INSTANT}
+        f"""CASE WHEN {millis} >= {_FIRST_INSTANT} AND {millis} <= {_LAST_INSTANT}
             THEN TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '0.001' SECOND * {millis} END"""
     )
 

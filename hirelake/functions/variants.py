@@ -7,19 +7,20 @@ the input is parsed inside an enclosing array, and counts as valid only if an en
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.evaluation import once
+
 _END_MARK = "hirelake:end"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_json_column(rows: DataFrame, column: str) -> DataFrame:
-    """Replace a column of JSON text by its VARIANT. Invalid text is kept whole, as a VARIANT string."""
-    enclosed = F.expr(f"""try_parse_json(concat('[', `{column}`, ',"{_END_MARK}"]'))""")
-    value = F.expr(
-        f"""CASE WHEN try_variant_get(_enclosed, '$[1]', 'string') = '{_END_MARK}'
-            THEN variant_get(_enclosed, '$[0]') ELSE cast(`{column}` AS VARIANT) END"""
-    )
-    # Filters cannot move below a generator. Without it, every filter on a field would parse the text again.
-    return rows.withColumn("_enclosed", enclosed).withColumn(column, F.explode(F.array(value))).drop("_enclosed")
+def parsed_json(column: str) -> Column:
+    """JSON text as a VARIANT. Invalid text is kept whole, as a VARIANT string."""
+    text = f"`{column}`"
+    # Nothing can follow an object whose only closing brace is the last character, as is true of most rows.
+    is_flat_object = f"startswith({text}, '{{') AND instr({text}, '}}') = length({text})"
+    ends_cleanly = f"""get_json_object(concat('[', {text}, ',"{_END_MARK}"]'), '$[1]') = '{_END_MARK}'"""
+    value = f"CASE WHEN {is_flat_object} OR {ends_cleanly} THEN try_parse_json({text}) END"
+    return F.expr(f"coalesce({value}, cast({text} AS VARIANT))")
 
 
 def with_array_elements(files: DataFrame, column: str) -> DataFrame:
@@ -31,7 +32,7 @@ def with_array_elements(files: DataFrame, column: str) -> DataFrame:
     enclosed = F.from_json(text, "array<array<variant>>", _STANDARD_JSON)
     is_valid = F.expr(f"try_cast(get(get(_enclosed, 1), 0) AS STRING) = '{_END_MARK}'")
     elements = F.when(is_valid, F.get("_enclosed", 0))
-    return files.withColumn("_enclosed", enclosed).withColumn("elements", elements).drop("_enclosed")
+    return files.withColumn("_enclosed", once(enclosed)).withColumn("elements", elements).drop("_enclosed")
 
 
 def field_text(column: str, name: str) -> Column:

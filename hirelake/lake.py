@@ -1,6 +1,7 @@
 """Read access to the three layers, the same for a built warehouse and for a raw export."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,30 +62,34 @@ class ExportLake(Lake):
             return read_feed(self.spark, self.export, _FEED_NAMED[name])
         if layer == "silver":
             return silver.clean(_FEED_NAMED[name], self.get("bronze", name))
+        postings = self.silver(JOB_POSTINGS)
         if name == "fact_job_postings":
-            return gold.posting_facts(self.silver(JOB_POSTINGS), self.gold("dim_companies"))
-        return gold.industry_facts(self.silver(JOB_INDUSTRIES), self.gold("fact_job_postings"))
+            return gold.posting_facts(postings, self.gold("dim_companies"))
+        return gold.industry_facts(self.silver(JOB_INDUSTRIES), self.gold("fact_job_postings"), like=postings)
 
 
 class WarehouseLake(Lake):
-    """Reads the tables as the last finished refresh left them, even while the next one is running."""
+    """Reads stored tables, each at the given revision or else at its latest."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, revisions: Mapping[str, int]):
         super().__init__(warehouse.spark)
         self.warehouse = warehouse
-        self.revisions = warehouse.runs.notes()
-        if not self.revisions:
-            raise FileNotFoundError(f"no refresh of {warehouse.path} has finished yet")
+        self.revisions = revisions
 
     def _open(self, layer: str, name: str) -> DataFrame:
-        as_of = self.revisions[f"{layer}.{name}"]
+        as_of = self.revisions.get(f"{layer}.{name}")
         if layer == "bronze":
             return self.warehouse.bronze(_FEED_NAMED[name]).rows(as_of=as_of).drop("file_path")
         return self.warehouse.table(layer, name).read(as_of)
 
 
-def open_lake(spark: SparkSession, source: str) -> Lake:
-    """Open the folder of a warehouse or of an export."""
-    if filesystem.exists(spark, f"{source}/runs"):
-        return WarehouseLake(Warehouse(spark, source))
-    return ExportLake(spark, source)
+def open_lake(spark: SparkSession, source: str, latest: bool = False) -> Lake:
+    """Open the folder of a warehouse or of an export.
+
+    A warehouse is seen as its last finished refresh left it, even while the next one is running. With ``latest``,
+    or before any refresh has finished, each table is seen as last written.
+    """
+    if not filesystem.matching(spark, source, f"{{{','.join(LAYERS)}}}"):
+        return ExportLake(spark, source)
+    warehouse = Warehouse(spark, source)
+    return WarehouseLake(warehouse, {} if latest else warehouse.runs.notes())

@@ -30,11 +30,12 @@ class BronzeTable(RevisionFolder):
         """Create the table if it is absent. Its ``first_rows`` came from no file and get a null path."""
         if self.exists():
             return
-        rows = empty_frame(self.spark, self.schema)
-        if first_rows is not None:
-            rows = rows.unionByName(first_rows, allowMissingColumns=True)
         revision = self.begin(FULL)
-        rows.write.parquet(f"{revision.path}/part=rows")
+        folder = f"{revision.path}/part=rows"
+        if first_rows is None:
+            filesystem.make_folder(self.spark, folder)
+        else:
+            first_rows.selectExpr("string(NULL) AS file_path", *self.feed.columns).write.parquet(folder)
         self.finish(revision, **notes)
 
     def load(self, stage: str, listing: DataFrame | None = None, **notes: int) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hirelake.feeds import COMPANIES, JOB_POSTINGS, Feed
 from hirelake.functions.readings import whole_number
-from hirelake.operators.joins import salted_join
+from hirelake.operators.joins import hot_keys, salted_left_join
 
 # The published names of the company size codes 0 to 7, and of any other or missing code.
 SIZE_LABELS = (
@@ -81,12 +81,16 @@ def posting_facts(postings: DataFrame, dim_companies: DataFrame) -> DataFrame:
         "job_id", "company_name", "title AS job_title", *_POSITION, *_SALARIES, "pay_period", *_AUDIENCE
     ).withColumn("company_key", whole_number("company_name"))
     employers = dim_companies.selectExpr("company_id AS company_key", *_EMPLOYER)
-    return salted_join(postings, employers, "company_key", "left").drop("company_key")
+    hot = (hot_keys(side, "company_key") for side in (postings, employers))
+    return salted_left_join(postings, employers, "company_key", *hot).drop("company_key")
 
 
-def industry_facts(job_industries: DataFrame, fact_job_postings: DataFrame) -> DataFrame:
-    """Every link from a job to an industry, with the title, salaries and size class of the job's postings."""
-    postings = fact_job_postings.select(
-        whole_number("job_id").alias("job_id"), "job_title", *_SALARIES, "company_size_label"
-    )
-    return salted_join(job_industries, postings, "job_id", "left")
+def industry_facts(job_industries: DataFrame, fact_job_postings: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Every link from a job to an industry, with the title, salaries and size class of the job's postings.
+
+    Much-repeated job ids are looked for in the facts, or in postings ``like`` them that are cheaper to read.
+    """
+    job_id = whole_number("job_id")
+    postings = fact_job_postings.select(job_id.alias("job_id"), "job_title", *_SALARIES, "company_size_label")
+    repeated = hot_keys(fact_job_postings if like is None else like, job_id)
+    return salted_left_join(job_industries, postings, "job_id", {}, repeated)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake import feeds
 from hirelake.feeds import Feed
+from hirelake.functions.evaluation import once
 from hirelake.functions.readings import bit, flag, instant, number, small_whole_number, whole_number
 from hirelake.functions.variants import field_text
 
@@ -24,18 +25,21 @@ KEPT = "kept"
 class Spec:
     """How a feed becomes its silver table. Everything but ``renamed`` speaks of columns by their raw names.
 
-    ``rules`` names each reason to drop a row and gives the SQL condition that a row must meet instead. There,
-    ``x`` is the typed value of a column and ``raw_x`` its text.
+    A rule names a reason to drop a row and gives the SQL condition that a row must meet instead. ``text_rules``
+    concern columns that stay text, and reach the scan. In ``value_rules``, ``x`` is the typed value of a column
+    and ``raw_x`` its text.
     """
 
     columns: Sequence[str]
     record_id: str
     readings: Mapping[str, Reading] = field(default_factory=dict)
     renamed: Mapping[str, str] = field(default_factory=dict)
-    rules: Mapping[str, str] = field(default_factory=dict)
+    text_rules: Mapping[str, str] = field(default_factory=dict)
+    value_rules: Mapping[str, str] = field(default_factory=dict)
 
-    def is_kept(self) -> Column:
-        return F.expr(" AND ".join(f"({condition})" for condition in self.rules.values()) or "true")
+    @property
+    def rules(self) -> dict[str, str]:
+        return {**self.text_rules, **self.value_rules}
 
 
 _LIFETIME_COLUMNS = ("listed_time", "expiry", "closed_time")
@@ -55,10 +59,12 @@ SPECS = {
             "remote_allowed": bit,
             "sponsored": flag,
         },
-        rules={
+        text_rules={
             "no_job_id": "job_id IS NOT NULL",
-            "no_title": "trim(title) != ''",
+            "no_title": "title IS NOT NULL AND trim(title) != ''",
             "no_company": "company_name IS NOT NULL",
+        },
+        value_rules={
             "bad_min_salary": "raw_min_salary IS NULL OR min_salary > 0",
             "bad_max_salary": "raw_max_salary IS NULL OR max_salary > 0",
         },
@@ -68,13 +74,13 @@ SPECS = {
         record_id="job_id",
         readings={"inferred": flag},
         renamed={"type": "benefit_type"},
-        rules={"no_type": "type IS NOT NULL"},
+        text_rules={"no_type": "type IS NOT NULL"},
     ),
     feeds.EMPLOYEE_COUNTS: Spec(
         columns=feeds.EMPLOYEE_COUNTS.columns,
         record_id="company_id",
         readings={"employee_count": whole_number, "follower_count": whole_number, "time_recorded": instant},
-        rules={"bad_employee_count": "employee_count >= 0", "bad_follower_count": "follower_count >= 0"},
+        value_rules={"bad_employee_count": "employee_count >= 0", "bad_follower_count": "follower_count >= 0"},
     ),
     feeds.JOB_SKILLS: Spec(columns=feeds.JOB_SKILLS.columns, record_id="job_id"),
     feeds.COMPANIES: Spec(
@@ -96,17 +102,20 @@ SPECS = {
     ),
 }
 
+# The feeds that have anything to type, and so can have unreadable cells.
+TYPED_FEEDS = tuple(feed for feed, spec in SPECS.items() if spec.readings)
+
 
 def clean(feed: Feed, bronze: DataFrame, *extra: Column | str) -> DataFrame:
     """The silver rows of a feed, plus any ``extra`` columns. Repeats stay; an unreadable cell becomes null."""
     spec = SPECS[feed]
-    kept = _typed(feed, bronze).where(spec.is_kept())
+    kept = _typed(feed, bronze.where(_meets(spec.text_rules))).where(_meets(spec.value_rules))
     return kept.select(*spec.columns, *extra).withColumnsRenamed(dict(spec.renamed))
 
 
 def postings_with_lifetime(bronze: DataFrame) -> DataFrame:
     """The silver postings, together with the instants ``listed_time``, ``expiry`` and ``closed_time``."""
-    return clean(feeds.JOB_POSTINGS, bronze, *(instant(name).alias(name) for name in _LIFETIME_COLUMNS))
+    return clean(feeds.JOB_POSTINGS, bronze, *(once(instant(name)).alias(name) for name in _LIFETIME_COLUMNS))
 
 
 def outcomes(feed: Feed, bronze: DataFrame) -> DataFrame:
@@ -118,26 +127,29 @@ def outcomes(feed: Feed, bronze: DataFrame) -> DataFrame:
 def rejected_cells(feed: Feed, bronze: DataFrame) -> DataFrame:
     """One row per cell that has text but no readable value, whether or not silver keeps its row."""
     spec = SPECS[feed]
-    unreadable = {name: f"raw_{name} IS NOT NULL AND {name} IS NULL" for name in spec.readings}
-    cells = ", ".join(f"'{name}', if({condition}, raw_{name}, NULL)" for name, condition in unreadable.items())
+    # Filtering only the unpivoted cells matters: a filter on all readings at once takes seconds to plan.
+    cells = ", ".join(f"'{name}', if({name} IS NULL, raw_{name}, NULL)" for name in spec.readings)
     return (
         _typed(feed, bronze)
-        .where(" OR ".join(unreadable.values()) or "false")
         .select(
-            F.lit(feed.name).alias("table_name"),
-            whole_number(f"raw_{spec.record_id}").alias("record_id"),
-            spec.is_kept().eqNullSafe(True).alias("row_kept"),
-            F.expr(f"cast(map({cells}) AS MAP<STRING, STRING>)").alias("cells"),
+            F.col(f"raw_{spec.record_id}").alias("record_id"),
+            _meets(spec.rules).eqNullSafe(True).alias("row_kept"),
+            F.expr(f"stack({len(spec.readings)}, {cells}) AS (column_name, raw_value)"),
         )
-        .select("*", F.explode("cells").alias("column_name", "raw_value"))
         .where(F.col("raw_value").isNotNull())
+        .withColumns({"table_name": F.lit(feed.name), "record_id": whole_number("record_id")})
         .select("table_name", "column_name", "record_id", "raw_value", "row_kept")
     )
 
 
+def _meets(rules: Mapping[str, str]) -> Column:
+    return F.expr(" AND ".join(f"({condition})" for condition in rules.values()) or "true")
+
+
 def _typed(feed: Feed, bronze: DataFrame) -> DataFrame:
     spec = SPECS[feed]
     if feed.is_json:
         bronze = bronze.withColumns({name: field_text("data", name) for name in spec.columns})
     raw = (f"{name} AS raw_{name}" for name in dict.fromkeys([spec.record_id, *spec.readings]))
-    return bronze.selectExpr("*", *raw).withColumns({name: read(name) for name, read in spec.readings.items()})
+    typed = {name: once(read(name)) for name, read in spec.readings.items()}
+    return bronze.selectExpr("*", *raw).withColumns(typed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelake import entities
 from hirelake.feeds import EMPLOYEE_COUNTS
-from hirelake.functions.readings import whole_number
+from hirelake.functions.readings import id_of
 from hirelake.lake import open_lake
 from hirelake.layers.gold import SIZE_LABELS
 from hirelake.models.common import data_split, is_train
@@ -35,7 +35,8 @@ def company_size_inference(spark: SparkSession, source: str) -> DataFrame:
     }
     readings = (
         lake.silver(EMPLOYEE_COUNTS)
-        .groupBy(whole_number("company_id").alias("company_id"))
+        .withColumn("company_id", id_of("company_id"))
+        .groupBy("company_id")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     companies = materialize(sizes.join(readings, "company_id", "left").fillna(_NO_READINGS, list(measures)))

@@ -8,39 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.frames import empty_frame
-from hirelake.operators.joins import join_groups, spread_join
+from hirelake.operators.joins import join_groups
 from hirelake.sources.scratch import materialize, materialize_counted
 
+_FIRST_ITEMS_PER_BLOCK = 64
 
-def pair_counts(members: DataFrame, owner: str, item: str, largest_basket: int = 64) -> DataFrame:
-    """For distinct rows, every two items that share an owner: ``item_a`` < ``item_b``, and their ``owners``.
 
-    Owners with the same items are counted as one weighted basket before pairs are formed, so the work follows
-    the number of different baskets, not of owners. An owner with more than ``largest_basket`` items is never
-    gathered in one row; its pairs, each of which is a row of the result, are spread over tasks.
-    """
-    members = members.select(F.col(owner).alias("owner"), F.col(item).alias("item"))
-    oversized = members.groupBy("owner").count().where(F.col("count") > largest_basket)
+def weighted_baskets(members: DataFrame, owner: str, item: str) -> DataFrame:
+    """Each different set of ``items``, sorted, and the number of ``owners`` that hold exactly it."""
+    baskets = members.groupBy(owner).agg(F.sort_array(F.collect_set(item)).alias("items"))
+    return baskets.groupBy("items").agg(F.count("*").alias("owners"))
 
-    baskets = (
-        join_groups(members, oversized, ["owner"], "anti")
-        .groupBy("owner")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .groupBy("items")
-        .agg(F.count("*").alias("owners"))
-    )
-    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    usual_pairs = baskets.select("*", F.posexplode("items").alias("place", "item_a")).select(
-        "item_a", F.explode(later_items).alias("item_b"), "owners"
-    )
 
-    rest = join_groups(members, oversized, ["owner"], "semi")
-    other_pairs = (
-        spread_join(rest.toDF("owner", "item_a"), rest.toDF("owner", "item_b"), ["owner"], "item_a")
-        .where(F.col("item_a") < F.col("item_b"))
-        .select("item_a", "item_b", F.lit(1).alias("owners"))
+def pair_counts(baskets: DataFrame) -> DataFrame:
+    """From weighted baskets, every two items that share an owner: ``item_a`` < ``item_b``, and their ``owners``.
+
+    The work follows the number of different baskets, not of owners or rows. Every pair formed is a row of the
+    result, so a basket is never longer than the square root of twice the result. A long one is still shared
+    out between tasks in blocks.
+    """
+    starts = F.sequence(F.lit(1), F.size("items"), F.lit(_FIRST_ITEMS_PER_BLOCK))
+    blocks = baskets.withColumn("start", F.explode(starts))
+    blocks = blocks.repartition(baskets.sparkSession.sparkContext.defaultParallelism, "items", "start")
+    first_items = F.slice("items", "start", _FIRST_ITEMS_PER_BLOCK)
+    later_items = F.slice("items", F.col("start") + F.col("offset") + 1, F.size("items"))
+    return (
+        blocks.select("*", F.posexplode(first_items).alias("offset", "item_a"))
+        .withColumn("item_b", F.explode(later_items))
+        .groupBy("item_a", "item_b")
+        .agg(F.sum("owners").alias("owners"))
     )
-    return usual_pairs.unionByName(other_pairs).groupBy("item_a", "item_b").agg(F.sum("owners").alias("owners"))
 
 
 def frequent_sets(members: DataFrame, owner: str, item: str, min_support: Fraction) -> DataFrame:

@@ -1,49 +1,62 @@
 """Joins that do not send a hot key to one task.
 
-* :func:`salted_join` is for two large inputs that may both repeat a key.
+* :func:`salted_left_join` is for two large inputs that may both repeat a key.
 * :func:`join_groups` attaches a per-key summary to the rows behind it.
 * :func:`spread_join` is for joins whose output dwarfs their input.
+
+A plain inner join needs none of them: adaptive execution splits a hot key on either of its sides.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.sources import filesystem
+from hirelake.operators.sizing import is_small
+
+HotKeys = Mapping[int | None, int]
 
 ROWS_PER_SLICE_SETTING = "spark.hirelake.join.rowsPerSlice"
-SMALL_INPUT_SETTING = "spark.hirelake.join.smallInputBytes"
 
 _DEFAULT_ROWS_PER_SLICE = 200_000
-_DEFAULT_SMALL_INPUT_BYTES = 32 << 20
-_SMALL_INPUT_FILES = 256
 _SAMPLED_ROWS_PER_SLICE = 50
 _SALTED_KEYS = 256
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join on a whole-number key. Repeats multiply and a null key matches nothing.
+def hot_keys(rows: DataFrame, key: Column | str) -> HotKeys:
+    """Sample a whole-number key for the values with too many rows for one task, and say into how many slices to cut each.
+
+    At most a few hundred keys are returned. Any other holds too small a share of the rows to matter.
+    """
+    if rows.isStreaming or is_small(rows):
+        return {}
+    conf = rows.sparkSession.conf
+    rows_per_slice = int(conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))
+    most_slices = 8 * int(conf.get("spark.sql.shuffle.partitions"))
+    sampled_per_slice = min(_SAMPLED_ROWS_PER_SLICE, rows_per_slice)
+    counts = rows.sample(sampled_per_slice / rows_per_slice, seed=0).groupBy(key).count()
+    heaviest = counts.where(F.col("count") > sampled_per_slice).orderBy(F.desc("count")).take(_SALTED_KEYS)
+    return {value: min(math.ceil(count / sampled_per_slice), most_slices) for value, count in heaviest}
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, key: str, left_hot: HotKeys, right_hot: HotKeys) -> DataFrame:
+    """A left join on a whole-number key. Repeats multiply and a null key matches nothing.
 
-    A sample of each side finds its hot keys. Their rows are cut into slices, and each slice meets its own
-    copy of the other side's rows. The sample decides only how the work is shared, never the result. Adaptive
-    execution alone is not enough here, as it cannot split the right side of a left join.
+    The rows of each side's hot keys are cut into slices, and each slice meets its own copy of the other side's
+    rows. The hot keys decide only how the work is shared, never the result. Adaptive execution splits those
+    that were missed on the left, but it cannot split the right side of a left join.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"unsupported join type {how!r}")
     right = right.where(F.col(key).isNotNull())
-    left_hot, right_hot = _hot_keys(left, key), _hot_keys(right, key)
     if not left_hot and not right_hot:
-        return left.join(right, key, how)
+        return left.join(right, key, "left")
 
     left_slices, right_slices = _slice_count(key, left_hot), _slice_count(key, right_hot)
     left = _sliced(left, "_left_slice", left_slices, "_right_slice", right_slices)
     right = _sliced(right, "_right_slice", right_slices, "_left_slice", left_slices)
-    joined = left.join(right.withColumn("_matched", F.lit(True)), [key, "_left_slice", "_right_slice"], how)
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [key, "_left_slice", "_right_slice"], "left")
     # A key that is hot on the right has partners, so a copy that met an empty slice is not an unmatched row.
     joined = joined.where(F.col("_matched") | (right_slices == 1))
     return joined.drop("_left_slice", "_right_slice", "_matched")
@@ -74,33 +87,10 @@ def spread_join(
     return left.drop("_slices").join(right.drop("_slices"), [*keys, "_slice"]).drop("_slice")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
-    """The number of slices for each of the heaviest keys that overfill one slice."""
-    if rows.isStreaming or _is_small(rows):
-        return {}
-    conf = rows.sparkSession.conf
-    rows_per_slice = int(conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))
-    most_slices = 8 * int(conf.get("spark.sql.shuffle.partitions"))
-    sampled_per_slice = min(_SAMPLED_ROWS_PER_SLICE, rows_per_slice)
-    counts = rows.select(key).sample(sampled_per_slice / rows_per_slice, seed=0).groupBy(key).count()
-    heaviest = counts.where(F.col("count") > sampled_per_slice).orderBy(F.desc("count")).take(_SALTED_KEYS)
-    return {value: min(math.ceil(count / sampled_per_slice), most_slices) for value, count in heaviest}
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Whether all files behind ``rows`` would be light work even for a single task."""
-    spark = rows.sparkSession
-    files = rows.inputFiles()
-    if not files or len(files) > _SMALL_INPUT_FILES:
-        return False
-    limit = int(spark.conf.get(SMALL_INPUT_SETTING, str(_DEFAULT_SMALL_INPUT_BYTES)))
-    return sum(filesystem.size_of(spark, unquote(file)) for file in files) < limit
-
-
-def _slice_count(key: str, hot_keys: dict[int | None, int]) -> Column:
-    entries = ", ".join(f"{value}L, {slices}" for value, slices in hot_keys.items() if value is not None)
+def _slice_count(key: str, hot: HotKeys) -> Column:
+    entries = ", ".join(f"{value}L, {slices}" for value, slices in hot.items() if value is not None)
     listed = f"coalesce(try_element_at(map({entries}), bigint(`{key}`)), 1)" if entries else "1"
-    return F.expr(f"if(`{key}` IS NULL, {hot_keys.get(None, 1)}, {listed})")
+    return F.expr(f"if(`{key}` IS NULL, {hot.get(None, 1)}, {listed})")
 
 
 def _sliced(rows: DataFrame, own: str, own_slices: Column, other: str, other_slices: Column) -> DataFrame:

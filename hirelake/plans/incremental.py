@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.feeds import COMPANIES, JOB_POSTINGS, Feed
 from hirelake.functions.dates import epoch, month_of
-from hirelake.functions.readings import whole_number
+from hirelake.functions.readings import id_of
 from hirelake.lake import ExportLake
 from hirelake.layers import gold, silver
 from hirelake.layers.bronze import BronzeTable
@@ -118,7 +118,7 @@ def _unapplied(bronze: BronzeTable, table: Table) -> Iterator[tuple[DataFrame, i
 
 def _versions(bronze: DataFrame) -> DataFrame:
     postings = silver.postings_with_lifetime(bronze).drop("expiry", "closed_time")
-    keyed = postings.withColumn("job_id", whole_number("job_id")).dropna(subset="job_id")
+    keyed = postings.withColumn("job_id", id_of("job_id")).dropna(subset="job_id")
     return keyed.withColumn("version_hash", F.xxhash64(F.to_json(F.struct(*keyed.columns))))
 
 

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake import feeds
-from hirelake.feeds import FEEDS, Feed
+from hirelake.feeds import Feed
 from hirelake.lake import open_lake
 from hirelake.layers import gold, silver
 from hirelake.operators.frames import union_all
@@ -38,7 +38,7 @@ def write_silver(
     table = warehouse.table("silver", feed.name)
     if keep_existing and table.exists():
         return table
-    if silver.SPECS[feed].readings:
+    if feed in silver.TYPED_FEEDS:
         _quarantine(warehouse.table("quarantine", feed.name), silver.rejected_cells(feed, bronze), strict)
     table.replace(silver.clean(feed, bronze), **(notes or {}))
     return table
@@ -92,8 +92,8 @@ def silver_cell_rejects(
     spark: SparkSession, source: str, target: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Quarantine the raw values of all feeds that silver cannot type; with ``strict``, fail if there are any."""
-    lake = open_lake(spark, source)
-    rejects = union_all(silver.rejected_cells(feed, lake.bronze(feed)) for feed in FEEDS)
+    lake = open_lake(spark, source, latest=True)
+    rejects = union_all(silver.rejected_cells(feed, lake.bronze(feed)) for feed in silver.TYPED_FEEDS)
     table = Warehouse(spark, target).table("quarantine", "all_cells")
     _quarantine(table, rejects, strict)
     return table.read()
@@ -111,7 +111,7 @@ def dim_jobs(spark: SparkSession, source: str, target: str | None = None) -> Dat
 
 def fact_job_postings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The central fact table: every clean posting with its company's id, size class and place."""
-    lake = open_lake(spark, source)
+    lake = open_lake(spark, source, latest=True)
     table = Warehouse(spark, target).table("gold", "fact_job_postings")
     table.replace(gold.posting_facts(lake.silver(feeds.JOB_POSTINGS), lake.gold("dim_companies")))
     return table.read()
@@ -119,7 +119,7 @@ def fact_job_postings(spark: SparkSession, source: str, target: str | None = Non
 
 def fact_job_industries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The fact table of links from jobs to industries, with title, salaries and company size class."""
-    lake = open_lake(spark, source)
+    lake = open_lake(spark, source, latest=True)
     table = Warehouse(spark, target).table("gold", "fact_job_industries")
     table.replace(gold.industry_facts(lake.silver(feeds.JOB_INDUSTRIES), lake.gold("fact_job_postings")))
     return table.read()
@@ -128,12 +128,13 @@ def fact_job_industries(spark: SparkSession, source: str, target: str | None = N
 def _publish_silver(
     spark: SparkSession, source: str, target: str | None, feed: Feed, options: dict[str, bool]
 ) -> DataFrame:
-    return write_silver(Warehouse(spark, target), feed, open_lake(spark, source).bronze(feed), **options).read()
+    bronze = open_lake(spark, source, latest=True).bronze(feed)
+    return write_silver(Warehouse(spark, target), feed, bronze, **options).read()
 
 
 def _publish_dimension(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
     warehouse, feed = Warehouse(spark, target), gold.DIMENSIONS[name].source
-    write_silver(warehouse, feed, open_lake(spark, source).bronze(feed), keep_existing=True)
+    write_silver(warehouse, feed, open_lake(spark, source, latest=True).bronze(feed), keep_existing=True)
     warehouse.create_namespaces()
     warehouse.register_table("silver", feed.name)
     warehouse.register_dimension(name)

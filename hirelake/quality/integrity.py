@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake import feeds
 from hirelake.feeds import COMPANIES, FEEDS, JOB_INDUSTRIES, JOB_POSTINGS, Feed
-from hirelake.functions.readings import whole_number
+from hirelake.functions.readings import id_of
 from hirelake.lake import Lake, open_lake
 from hirelake.layers import silver
 from hirelake.operators.frames import sum_or_zero, union_all
@@ -121,7 +121,7 @@ def posting_rule_violations(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _as_id(rows: DataFrame, column: str) -> Column:
-    return whole_number(column) if dict(rows.dtypes)[column] == "string" else F.col(column)
+    return id_of(column) if dict(rows.dtypes)[column] == "string" else F.col(column)
 
 
 def _link_profiles(lake: Lake, parent: Feed) -> DataFrame:

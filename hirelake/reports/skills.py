@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake import entities
 from hirelake.lake import open_lake
-from hirelake.operators.baskets import pair_counts
+from hirelake.operators.baskets import pair_counts, weighted_baskets
 from hirelake.operators.joins import join_groups
 from hirelake.operators.quantiles import exact_quantiles
 from hirelake.operators.ranking import number_rows
@@ -31,10 +31,10 @@ def skill_demand_by_industry(spark: SparkSession, source: str) -> DataFrame:
 
 def skill_pairs(spark: SparkSession, source: str) -> DataFrame:
     """Skills that are asked for together, and how many times more often than by chance (their lift)."""
-    tags = materialize(entities.job_skills(open_lake(spark, source)))
-    tagged_jobs = tags.select(F.count_distinct("job_key")).scalar()
-    jobs_per_skill = tags.groupBy("skill_abr").count()
-    pairs = pair_counts(tags, "job_key", "skill_abr").toDF("skill_a", "skill_b", "jobs_both")
+    baskets = materialize(weighted_baskets(entities.job_skills(open_lake(spark, source)), "job_key", "skill_abr"))
+    tagged_jobs = baskets.select(F.sum("owners")).scalar()
+    jobs_per_skill = baskets.select(F.explode("items").alias("skill"), "owners").groupBy("skill").sum("owners")
+    pairs = pair_counts(baskets).toDF("skill_a", "skill_b", "jobs_both")
     for side in "ab":
         pairs = join_groups(pairs, jobs_per_skill.toDF(f"skill_{side}", f"jobs_{side}"), [f"skill_{side}"])
     return pairs.withColumn("lift", F.col("jobs_both") / F.col("jobs_a") * tagged_jobs / F.col("jobs_b"))

@@ -15,12 +15,16 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An object that repeats a field is valid JSON. By default it would fail its whole file.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM does not compile longer methods, and typing a wide table can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Recording the Python call site of every column expression slows down building a query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide hot keys from the planner.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.feeds import Feed
-from hirelake.functions.variants import parse_json_column
+from hirelake.functions.evaluation import once
+from hirelake.functions.variants import parsed_json
 from hirelake.session import apply_query_settings
 from hirelake.sources import filesystem
 
@@ -18,7 +19,7 @@ def read_feed_text(spark: SparkSession, export: str, feed: Feed) -> DataFrame:
 def as_bronze(text_rows: DataFrame, feed: Feed) -> DataFrame:
     """Exported rows, static or streaming, with the column types of the feed's bronze table."""
     apply_query_settings(text_rows.sparkSession)
-    return parse_json_column(text_rows, "data") if feed.is_json else text_rows
+    return text_rows.withColumn("data", once(parsed_json("data"))) if feed.is_json else text_rows
 
 
 def read_feed(spark: SparkSession, export: str, feed: Feed) -> DataFrame:

@@ -27,7 +27,7 @@ def without_scheme(spark: SparkSession, path: str) -> str:
 
 def literal(path: str) -> str:
     """Escape a path for Spark's readers, which take every path for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

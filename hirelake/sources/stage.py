@@ -21,6 +21,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "escape": '"',
     "columnNameOfCorruptRecord": "rejected_text",
+    # A record with more fields than this would fail the load instead of being set aside.
+    "maxColumns": str(1 << 18),
     # Left to itself the reader takes the line end of the first record for the whole file and rewrites line
     # breaks inside quotes. With LF fixed, an empty CRLF line is skipped as a comment, and the CR that stays
     # on a record's last field is removed afterwards.
@@ -109,11 +111,10 @@ def _csv_records(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _json_records(files: DataFrame) -> DataFrame:
-    without_byte_order_mark = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
-    parsed = with_array_elements(files.withColumn("json", without_byte_order_mark), "json")
-    judged = parsed.withColumn("rejected_text", F.when(F.col("elements").isNull(), F.col("value")))
-    records = judged.withColumn("data", F.explode_outer("elements"))
-    return records.where(F.col("data").isNotNull() | F.col("rejected_text").isNotNull())
+    broken_text = F.when(F.col("elements").isNull(), F.col("value"))
+    records = with_array_elements(files, "value").withColumn("rejected_text", broken_text)
+    records = records.select("*", F.posexplode_outer("elements").alias("place", "data"))
+    return records.where(F.col("place").isNotNull() | F.col("rejected_text").isNotNull())
 
 
 def _folder_opener(store: arrow_fs.FileSystem, folder_limit: float) -> Callable:

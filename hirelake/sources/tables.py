@@ -105,6 +105,10 @@ class Table(RevisionFolder):
         """The stored rows, each with the number of the ``revision`` that wrote it."""
         return self._scan(self.live(as_of))
 
+    def read_last(self) -> DataFrame:
+        """The rows of the last write alone."""
+        return self._scan(self.live()[-1:]).drop("revision")
+
     def _write(self, rows: DataFrame, kind: str, notes: dict[str, Any]) -> None:
         revision = self.begin(kind)
         rows.write.save(revision.path, self.file_format, "append", self.partition_by or None)

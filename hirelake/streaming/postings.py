@@ -13,11 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake import entities
 from hirelake.feeds import JOB_INDUSTRIES, JOB_POSTINGS
-from hirelake.functions.readings import whole_number
+from hirelake.functions.dates import month_of
+from hirelake.functions.readings import id_of
 from hirelake.lake import ExportLake
 from hirelake.layers import gold, silver
 from hirelake.operators.frames import union_all
-from hirelake.operators.joins import join_groups, salted_join
+from hirelake.operators.joins import join_groups
 from hirelake.sources.replay import replay_feeds
 from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import KeyedTable, Table
@@ -61,7 +62,7 @@ def start_posting_industry_links(
     """
     postings = silver.clean(JOB_POSTINGS, read_inbox(warehouse.spark, postings_inbox, JOB_POSTINGS))
     postings = postings.withColumnRenamed("title", "job_title").select(
-        whole_number("job_id").alias("job_id"), *_LINKED_COLUMNS, F.lit(True).alias("is_posting")
+        id_of("job_id").alias("job_id"), *_LINKED_COLUMNS, F.lit(True).alias("is_posting")
     )
     links = silver.clean(JOB_INDUSTRIES, read_inbox(warehouse.spark, links_inbox, JOB_INDUSTRIES))
     both = union_all([postings, links.withColumn("is_posting", F.lit(False))]).dropna(subset="job_id")
@@ -72,9 +73,10 @@ def start_posting_industry_links(
         if lacks_batch(arrivals, batch_id):
             arrivals.append(batch, batch=batch_id)
         if lacks_batch(pairs, batch_id):
-            stored, is_new = arrivals.read_with_revision(), F.col("revision") == arrivals.latest()
-            new, earlier = stored.where(is_new), stored.where(~is_new)
-            pairs.append(_paired(new, stored).unionByName(_paired(earlier, new)), batch=batch_id)
+            new, earlier = _last_and_earlier(arrivals)
+            # Ids tend to rise over time, so file statistics let the scan skip most of the earlier rows.
+            earlier = earlier.where(F.col("job_id").between(*new.agg(F.min("job_id"), F.max("job_id")).first()))
+            pairs.append(_paired(new, new.union(earlier)).union(_paired(earlier, new)), batch=batch_id)
 
     return start(both.writeStream.foreachBatch(pair_up), warehouse, "posting_industry_links", every)
 
@@ -94,15 +96,15 @@ def daily_postings_table(warehouse: Warehouse) -> KeyedTable:
 def start_daily_postings(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Keep :func:`daily_postings_table` at the number of distinct jobs per listing day and work type."""
     listings = entities.listings(silver.clean(JOB_POSTINGS, read_inbox(warehouse.spark, inbox, JOB_POSTINGS)))
-    counted, counts = warehouse.table("live", "counted_postings"), daily_postings_table(warehouse)
+    listings = listings.withColumn("listing_month", month_of("listing_day"))
+    seen = Table(warehouse.spark, warehouse.folder("live", "seen_postings"), partition_by=["listing_month"])
+    counts = daily_postings_table(warehouse)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(counted, batch_id):
-            fresh = batch.distinct()
-            counted.append(_not_among(fresh, counted.read()) if counted.exists() else fresh, batch=batch_id)
+        if lacks_batch(seen, batch_id):
+            seen.append(batch.distinct().hint("rebalance", "listing_month"), batch=batch_id)
         if lacks_batch(counts, batch_id):
-            fresh = counted.read_with_revision().where(F.col("revision") == counted.latest())
-            totals = fresh.groupBy(*_DAY_AND_TYPE).agg(F.count("*").alias("postings"))
+            totals = _first_seen(*_last_and_earlier(seen)).groupBy(*_DAY_AND_TYPE).agg(F.count("*").alias("postings"))
             if counts.exists():
                 totals = totals.unionByName(join_groups(counts.read(), totals, _DAY_AND_TYPE, "semi"))
             counts.upsert(totals.groupBy(*_DAY_AND_TYPE).agg(F.sum("postings").alias("postings")), batch=batch_id)
@@ -118,12 +120,19 @@ def stream_daily_postings(spark: SparkSession, source: str) -> DataFrame:
     return daily_postings_table(warehouse).read()
 
 
+def _last_and_earlier(table: Table) -> tuple[DataFrame, DataFrame]:
+    """The rows of the last stored micro-batch, and those of all before it."""
+    rows, is_last = table.read_with_revision(), F.col("revision") == table.latest()
+    return table.read_last(), rows.where(~is_last).drop("revision")
+
+
 def _paired(links_from: DataFrame, postings_from: DataFrame) -> DataFrame:
     links = links_from.where("NOT is_posting").select("job_id", "industry_id")
-    return salted_join(links, postings_from.where("is_posting").select("job_id", *_LINKED_COLUMNS), "job_id")
+    return links.join(postings_from.where("is_posting").select("job_id", *_LINKED_COLUMNS), "job_id")
 
 
-def _not_among(fresh: DataFrame, history: DataFrame) -> DataFrame:
-    """Narrowing the history to the batch first lets Spark scan it without a shuffle when the batch is small."""
-    fresh = materialize(fresh)
-    return join_groups(fresh, join_groups(history, fresh, fresh.columns, "semi"), fresh.columns, "anti")
+def _first_seen(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Only the months of the new rows are read, and without a shuffle if the new rows are few enough to broadcast."""
+    months = [month for (month,) in new.select("listing_month").distinct().collect()]
+    resent = join_groups(earlier.where(F.col("listing_month").isin(months)), new, new.columns, "semi")
+    return join_groups(new, resent, new.columns, "anti")
