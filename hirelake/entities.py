@@ -11,6 +11,7 @@ from hirelake.functions.dates import day_of
 from hirelake.functions.readings import id_of
 from hirelake.functions.text import folded, folded_key
 from hirelake.lake import Lake
+from hirelake.operators.frames import distinct_filled, filled
 
 # Paid periods in a year, at 40 hours a week.
 PERIODS_PER_YEAR = {"hourly": 2080, "weekly": 52, "monthly": 12, "yearly": 1}
@@ -40,19 +41,14 @@ def with_annual_pay(rows: DataFrame) -> DataFrame:
 
 def paid_postings(lake: Lake) -> DataFrame:
     """The postings whose yearly pay is known."""
-    return with_annual_pay(postings(lake)).where(F.col("annual_pay").isNotNull())
+    return filled(with_annual_pay(postings(lake)), "annual_pay")
 
 
 def listings(silver_postings: DataFrame) -> DataFrame:
     """Day of first listing, work type and job of the postings, static or streaming, that have a day and an id."""
     listing_day = day_of("original_listed_time").alias("listing_day")
     rows = silver_postings.select(listing_day, "formatted_work_type", id_of("job_id").alias("job_key"))
-    return rows.dropna(subset=["listing_day", "job_key"])
-
-
-def distinct_filled(rows: DataFrame, *columns: str) -> DataFrame:
-    """The distinct combinations of ``columns`` in which none is null."""
-    return rows.select(*columns).dropna().distinct()
+    return filled(rows, "listing_day", "job_key")
 
 
 def job_companies(lake: Lake) -> DataFrame:
@@ -71,7 +67,7 @@ def job_skills(lake: Lake) -> DataFrame:
 
 def job_benefits(lake: Lake) -> DataFrame:
     """Each job's distinct benefits, and whether the employer itself ``stated`` them at least once."""
-    links = lake.silver(feeds.BENEFITS).withColumn("job_key", id_of("job_id")).dropna(subset="job_key")
+    links = filled(lake.silver(feeds.BENEFITS).withColumn("job_key", id_of("job_id")), "job_key")
     return links.groupBy("job_key", "benefit_type").agg(F.bool_or(~F.col("inferred")).alias("stated"))
 
 
@@ -83,13 +79,13 @@ def company_specialities(lake: Lake) -> DataFrame:
 
 def identified_companies(lake: Lake) -> DataFrame:
     """The silver company records that have an id. An id may have several."""
-    return lake.silver(feeds.COMPANIES).where(F.col("company_id").isNotNull())
+    return filled(lake.silver(feeds.COMPANIES), "company_id")
 
 
 def dated_headcounts(employee_counts: DataFrame) -> DataFrame:
     """Of silver employee counts, static or streaming, those with a readable company and time."""
     keyed = employee_counts.withColumn("company_id", id_of("company_id"))
-    return keyed.dropna(subset=["company_id", "time_recorded"])
+    return filled(keyed, "company_id", "time_recorded")
 
 
 def latest_headcounts(headcounts: DataFrame, *keys: str) -> DataFrame:

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.feeds import FEEDS, JOB_INDUSTRIES, JOB_POSTINGS, Feed
 from hirelake.layers import gold, silver
@@ -39,16 +40,33 @@ class Lake(ABC):
             self._opened[layer, name] = rows
         return self._opened[layer, name]
 
+    def derive(self, fact: str) -> DataFrame:
+        """A fact table as it follows from the objects below it, whatever is stored under its name."""
+        if fact == "fact_job_postings":
+            return gold.posting_facts(self.silver(JOB_POSTINGS), self.gold("dim_companies"))
+        return gold.industry_facts(self.silver(JOB_INDUSTRIES), self.gold("fact_job_postings"), self._job_ids())
+
     def create_views(self, layers: tuple[str, ...] = LAYERS) -> None:
         """Name the objects for SQL in this session: ``bronze_benefits``, ``silver_benefits``, ``dim_jobs``, ..."""
         for layer, name in OBJECTS:
             if layer in layers:
                 self.get(layer, name).createOrReplaceTempView(name if layer == "gold" else f"{layer}_{name}")
 
+    @abstractmethod
+    def weighted(self, fact: str, *columns: str) -> DataFrame:
+        """Some columns of a fact table, for reports that only aggregate it.
+
+        Each row stands for ``copies`` fact rows, and ``matched`` says whether they found a partner.
+        """
+
     @abstractmethod
     def _open(self, layer: str, name: str) -> DataFrame:
         """The rows of a table."""
 
+    @abstractmethod
+    def _job_ids(self) -> DataFrame:
+        """The cheapest table that holds the job ids of the posting facts."""
+
 
 class ExportLake(Lake):
     """Derives silver and gold inside each query, reading only the raw columns that the query needs."""
@@ -57,15 +75,23 @@ class ExportLake(Lake):
         super().__init__(spark)
         self.export = export
 
+    def weighted(self, fact: str, *columns: str) -> DataFrame:
+        postings, companies = self.silver(JOB_POSTINGS), self.gold("dim_companies")
+        if fact == "fact_job_postings":
+            rows = gold.weighted_posting_facts(postings, companies, columns)
+        else:
+            rows = gold.weighted_industry_facts(self.silver(JOB_INDUSTRIES), postings, companies, columns)
+        return rows.select(*columns, "matched", "copies")
+
     def _open(self, layer: str, name: str) -> DataFrame:
         if layer == "bronze":
             return read_feed(self.spark, self.export, _FEED_NAMED[name])
         if layer == "silver":
             return silver.clean(_FEED_NAMED[name], self.get("bronze", name))
-        postings = self.silver(JOB_POSTINGS)
-        if name == "fact_job_postings":
-            return gold.posting_facts(postings, self.gold("dim_companies"))
-        return gold.industry_facts(self.silver(JOB_INDUSTRIES), self.gold("fact_job_postings"), like=postings)
+        return self.derive(name)
+
+    def _job_ids(self) -> DataFrame:
+        return self.silver(JOB_POSTINGS)
 
 
 class WarehouseLake(Lake):
@@ -76,12 +102,19 @@ class WarehouseLake(Lake):
         self.warehouse = warehouse
         self.revisions = revisions
 
+    def weighted(self, fact: str, *columns: str) -> DataFrame:
+        matched = F.isnotnull(gold.FACTS[fact])
+        return self.gold(fact).select(*columns, matched.alias("matched"), F.lit(1).cast("long").alias("copies"))
+
     def _open(self, layer: str, name: str) -> DataFrame:
         as_of = self.revisions.get(f"{layer}.{name}")
         if layer == "bronze":
             return self.warehouse.bronze(_FEED_NAMED[name]).rows(as_of=as_of).drop("file_path")
         return self.warehouse.table(layer, name).read(as_of)
 
+    def _job_ids(self) -> DataFrame:
+        return self.gold("fact_job_postings")
+
 
 def open_lake(spark: SparkSession, source: str, latest: bool = False) -> Lake:
     """Open the folder of a warehouse or of an export.

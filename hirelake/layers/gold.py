@@ -1,12 +1,14 @@
 """Gold: a star schema of two dimensions and two fact tables. Nothing is deduplicated, so repeats multiply."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from hirelake.feeds import COMPANIES, JOB_POSTINGS, Feed
-from hirelake.functions.readings import whole_number
+from hirelake.functions.readings import id_of, whole_number
 from hirelake.operators.joins import hot_keys, salted_left_join
+from hirelake.operators.weights import counted, weighted_left_join
 
 # The published names of the company size codes 0 to 7, and of any other or missing code.
 SIZE_LABELS = (
@@ -27,6 +29,7 @@ _POSITION = ("formatted_work_type", "formatted_experience_level", "location", "r
 _SALARIES = ("min_salary", "med_salary", "max_salary")
 _AUDIENCE = ("applies", "views", "original_listed_time", "sponsored")
 _EMPLOYER = ("company_id", "company_size_label", "country", "city")
+_LINKED_POSTING = ("job_title", *_SALARIES, "company_size_label")
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,8 @@ DIM_JOBS = Dimension(
 )
 
 DIMENSIONS = {"dim_companies": DIM_COMPANIES, "dim_jobs": DIM_JOBS}
-FACTS = ("fact_job_postings", "fact_job_industries")
+# Each fact table, with a column that is null exactly in the rows that found no partner.
+FACTS = {"fact_job_postings": "company_id", "fact_job_industries": "job_title"}
 OBJECTS = (*DIMENSIONS, *FACTS)
 
 
@@ -77,20 +81,45 @@ def posting_facts(postings: DataFrame, dim_companies: DataFrame) -> DataFrame:
     Despite its name, ``company_name`` usually holds the company's id, spelled like ``7342.0``. A posting whose
     company is unknown keeps a null size label, unlike one whose company states no size.
     """
-    postings = postings.selectExpr(
-        "job_id", "company_name", "title AS job_title", *_POSITION, *_SALARIES, "pay_period", *_AUDIENCE
-    ).withColumn("company_key", whole_number("company_name"))
-    employers = dim_companies.selectExpr("company_id AS company_key", *_EMPLOYER)
+    postings, employers = _posting_side(postings), _employer_side(dim_companies)
     hot = (hot_keys(side, "company_key") for side in (postings, employers))
     return salted_left_join(postings, employers, "company_key", *hot).drop("company_key")
 
 
-def industry_facts(job_industries: DataFrame, fact_job_postings: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def industry_facts(links: DataFrame, fact_job_postings: DataFrame, postings: DataFrame | None = None) -> DataFrame:
     """Every link from a job to an industry, with the title, salaries and size class of the job's postings.
 
-    Much-repeated job ids are looked for in the facts, or in postings ``like`` them that are cheaper to read.
+    If the facts are not stored, pass the silver ``postings`` behind them, where repeated ids are cheaper to find.
     """
     job_id = whole_number("job_id")
-    postings = fact_job_postings.select(job_id.alias("job_id"), "job_title", *_SALARIES, "company_size_label")
-    repeated = hot_keys(fact_job_postings if like is None else like, job_id)
-    return salted_left_join(job_industries, postings, "job_id", {}, repeated)
+    repeated = hot_keys(fact_job_postings if postings is None else postings, job_id)
+    partners = fact_job_postings.select(job_id.alias("job_id"), *_LINKED_POSTING)
+    return salted_left_join(links, partners, "job_id", hot_keys(links, "job_id"), repeated)
+
+
+def weighted_posting_facts(postings: DataFrame, dim_companies: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of :func:`posting_facts` as weighted rows."""
+    postings = _posting_side(postings).select("company_key", *(name for name in columns if name not in _EMPLOYER))
+    if "job_id" not in columns:
+        postings = counted(postings, *postings.columns)
+    employers = _employer_side(dim_companies).select("company_key", *(name for name in columns if name in _EMPLOYER))
+    return weighted_left_join(postings, employers, "company_key")
+
+
+def weighted_industry_facts(
+    links: DataFrame, postings: DataFrame, dim_companies: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """Some columns of :func:`industry_facts` as weighted rows."""
+    linked = [name for name in columns if name in _LINKED_POSTING]
+    facts = weighted_posting_facts(postings, dim_companies, ["job_id", *linked])
+    partners = facts.select(id_of("job_id").alias("job_id"), *linked, "copies")
+    return weighted_left_join(counted(links, *links.columns), partners, "job_id")
+
+
+def _posting_side(postings: DataFrame) -> DataFrame:
+    columns = ("job_id", "company_name", "title AS job_title", *_POSITION, *_SALARIES, "pay_period", *_AUDIENCE)
+    return postings.selectExpr(*columns).withColumn("company_key", whole_number("company_name"))
+
+
+def _employer_side(dim_companies: DataFrame) -> DataFrame:
+    return dim_companies.selectExpr("company_id AS company_key", *_EMPLOYER)

@@ -19,5 +19,19 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def filled(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which none of ``columns`` is null.
+
+    Unlike ``dropna``, this is the very filter that a join adds, so a frame that is both joined and aggregated
+    has one plan in both places, and Spark computes its shuffle once.
+    """
+    return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+
+
+def distinct_filled(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct combinations of ``columns`` in which none is null."""
+    return filled(rows, *columns).select(*columns).distinct()
+
+
 def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))

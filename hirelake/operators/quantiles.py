@@ -7,35 +7,35 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.operators.frames import filled
 from hirelake.operators.joins import join_groups
+from hirelake.operators.weights import counted
 
 # Values within 0.01% of each other share a bucket.
 _BUCKETS_PER_LOG_UNIT = 10_000
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
-) -> DataFrame:
-    """One row per group with its ``row_count`` and a column per named quantile. Null values are ignored.
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """For each group of plain or weighted rows, its ``row_count`` and the named quantiles, ignoring null values.
 
     Quantile q lies at zero-based position q(n - 1), interpolated linearly. A fine histogram of each group
     shows which buckets hold those positions, and only their distinct values are sorted. So a task sees a
     group's histogram or one bucket, never its rows.
     """
-    counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    values = counted(filled(rows, value), *keys, value).withColumnRenamed("copies", "_rows")
     magnitude = F.signum(value) * F.log1p(F.abs(value))
-    counted = counted.withColumn("_bucket", F.floor(magnitude * _BUCKETS_PER_LOG_UNIT))
+    values = values.withColumn("_bucket", F.floor(magnitude * _BUCKETS_PER_LOG_UNIT))
 
     group = Window.partitionBy(*keys)
     histogram = (
-        counted.groupBy(*keys, "_bucket")
+        values.groupBy(*keys, "_bucket")
         .agg(F.sum("_rows").alias("_rows"))
         .withColumn("row_count", F.sum("_rows").over(group))
         .withColumn("_before", F.sum("_rows").over(group.orderBy("_bucket")) - F.col("_rows"))
     )
     positions = {name: (F.col("row_count") - 1) * float(share) for name, share in quantiles.items()}
     is_wanted = reduce(or_, (_holds(F.floor(at)) | _holds(F.ceil(at)) for at in positions.values()))
-    candidates = join_groups(counted, histogram.where(is_wanted).drop("_rows"), [*keys, "_bucket"])
+    candidates = join_groups(values, histogram.where(is_wanted).drop("_rows"), [*keys, "_bucket"])
 
     in_bucket = F.sum("_rows").over(Window.partitionBy(*keys, "_bucket").orderBy(value)) - F.col("_rows")
     ranked = candidates.withColumn("_before", F.col("_before") + in_bucket)

@@ -111,18 +111,12 @@ def dim_jobs(spark: SparkSession, source: str, target: str | None = None) -> Dat
 
 def fact_job_postings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The central fact table: every clean posting with its company's id, size class and place."""
-    lake = open_lake(spark, source, latest=True)
-    table = Warehouse(spark, target).table("gold", "fact_job_postings")
-    table.replace(gold.posting_facts(lake.silver(feeds.JOB_POSTINGS), lake.gold("dim_companies")))
-    return table.read()
+    return _publish_fact(spark, source, target, "fact_job_postings")
 
 
 def fact_job_industries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The fact table of links from jobs to industries, with title, salaries and company size class."""
-    lake = open_lake(spark, source, latest=True)
-    table = Warehouse(spark, target).table("gold", "fact_job_industries")
-    table.replace(gold.industry_facts(lake.silver(feeds.JOB_INDUSTRIES), lake.gold("fact_job_postings")))
-    return table.read()
+    return _publish_fact(spark, source, target, "fact_job_industries")
 
 
 def _publish_silver(
@@ -141,6 +135,12 @@ def _publish_dimension(spark: SparkSession, source: str, target: str | None, nam
     return spark.table(warehouse.sql_name("gold", name))
 
 
+def _publish_fact(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
+    table = Warehouse(spark, target).table("gold", name)
+    table.replace(open_lake(spark, source, latest=True).derive(name))
+    return table.read()
+
+
 def _quarantine(table: Table, rejects: DataFrame, strict: bool) -> None:
     table.replace(rejects)
     if strict and (cell := table.read().first()):

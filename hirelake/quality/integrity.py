@@ -10,6 +10,7 @@ from hirelake.lake import Lake, open_lake
 from hirelake.layers import silver
 from hirelake.operators.frames import sum_or_zero, union_all
 from hirelake.operators.joins import join_groups
+from hirelake.operators.weights import copies_where, counted
 
 # The work types that the job board offers.
 WORK_TYPES = ("Full-time", "Part-time", "Contract", "Temporary", "Internship", "Volunteer", "Other")
@@ -65,19 +66,20 @@ def fact_row_totals(spark: SparkSession, source: str) -> DataFrame:
     """The rows of both fact tables, how many were added by repeated keys, and how many found no partner."""
     lake = open_lake(spark, source)
 
-    def totals(name: str, origin: Feed, partner_column: str) -> DataFrame:
+    def totals(name: str, origin: Feed) -> DataFrame:
         source_rows = lake.silver(origin).select(F.count("*")).scalar()
-        counts = lake.gold(name).agg(F.count("*").alias("total"), F.count(partner_column).alias("matched"))
+        counts = lake.weighted(name).agg(
+            sum_or_zero("copies").alias("total"), copies_where(~F.col("matched")).alias("unmatched_rows")
+        )
         return counts.withColumn("source_rows", source_rows).select(
             F.lit(name).alias("fact_name"),
             "total",
             "source_rows",
             (F.col("total") - F.col("source_rows")).alias("extra_rows"),
-            (F.col("total") - F.col("matched")).alias("unmatched_rows"),
+            "unmatched_rows",
         )
 
-    postings = totals("fact_job_postings", JOB_POSTINGS, "company_id")
-    return postings.unionByName(totals("fact_job_industries", JOB_INDUSTRIES, "job_title"))
+    return totals("fact_job_postings", JOB_POSTINGS).unionByName(totals("fact_job_industries", JOB_INDUSTRIES))
 
 
 def join_match_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -129,22 +131,19 @@ def _link_profiles(lake: Lake, parent: Feed) -> DataFrame:
         rows = lake.silver(feed)
         return rows.select(_as_id(rows, column).alias("id"), F.lit(feed.name).alias("child_table"))
 
-    def rows_where(condition: str) -> Column:
-        return sum_or_zero(F.when(F.expr(condition), F.col("count")))
-
     parents = ids(parent, silver.SPECS[parent].record_id).dropna().groupBy("id").agg(F.count("*").alias("parents"))
     children = union_all(ids(child, column) for child, column in _CHILDREN[parent].items())
-    matches = join_groups(children.groupBy("child_table", "id").count(), parents, ["id"], "left")
+    matches = join_groups(counted(children, "child_table", "id"), parents, ["id"], "left")
     names = F.lit([child.name for child in _CHILDREN[parent]])
     even_if_empty = lake.spark.range(1, numPartitions=1).select(F.explode(names).alias("child_table"))
     return (
         union_all([matches, even_if_empty])
         .groupBy("child_table", F.lit(parent.name).alias("parent_table"))
         .agg(
-            sum_or_zero("count").alias("child_rows"),
-            rows_where("id IS NULL").alias("no_id_rows"),
-            rows_where("id IS NOT NULL AND parents IS NULL").alias("unmatched_rows"),
-            rows_where("parents > 0").alias("matched_rows"),
-            rows_where("parents > 1").alias("multiplied_rows"),
+            sum_or_zero("copies").alias("child_rows"),
+            copies_where(F.isnull("id")).alias("no_id_rows"),
+            copies_where(F.isnotnull("id") & F.isnull("parents")).alias("unmatched_rows"),
+            copies_where(F.col("parents") > 0).alias("matched_rows"),
+            copies_where(F.col("parents") > 1).alias("multiplied_rows"),
         )
     )

@@ -4,12 +4,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.feeds import COMPANIES, FEEDS, JOB_POSTINGS, Feed
+from hirelake.feeds import COMPANIES, FEEDS, JOB_INDUSTRIES, JOB_POSTINGS, Feed
 from hirelake.functions.variants import fields, json_type
 from hirelake.lake import open_lake
 from hirelake.layers import silver
 from hirelake.operators.frames import union_all
 from hirelake.session import in_parallel
+from hirelake.sources.scratch import materialize
 from hirelake.warehouse import OBJECTS
 
 _PREVIEW_SCHEMA = pa.schema(
@@ -36,13 +37,17 @@ def table_previews(spark: SparkSession, source: str, limit: int = 10) -> DataFra
 
 
 def distinct_value_probes(spark: SparkSession, source: str) -> DataFrame:
-    """The first distinct values of five key columns. Only null size labels would mean a failed company match."""
+    """The first distinct values of five key columns. Only null size labels would mean a failed company match.
+
+    The industry facts keep every link, so their industry ids are read from the links, without a join.
+    """
     lake = open_lake(spark, source)
-    postings = lake.gold("fact_job_postings")
+    kinds = ["formatted_work_type", "company_size_label"]
+    postings = materialize(lake.weighted("fact_job_postings", *kinds).select(*kinds).distinct())
     probes = [
         ("fact_job_postings", postings, "formatted_work_type", 20),
         ("fact_job_postings", postings, "company_size_label", 20),
-        ("fact_job_industries", lake.gold("fact_job_industries"), "industry_id", 20),
+        ("fact_job_industries", lake.silver(JOB_INDUSTRIES), "industry_id", 20),
         ("silver_job_postings", lake.silver(JOB_POSTINGS), "company_name", 10),
         ("silver_companies", lake.silver(COMPANIES), "company_name", 10),
     ]

@@ -9,14 +9,15 @@ from hirelake import entities
 from hirelake.functions.readings import id_of
 from hirelake.lake import open_lake
 from hirelake.operators.baskets import frequent_sets
+from hirelake.operators.frames import filled
 from hirelake.operators.joins import join_groups
 
 
 def benefits_by_company_size(spark: SparkSession, source: str) -> DataFrame:
     """The share of jobs that offer each benefit, by company size class, and how many state it themselves."""
     lake = open_lake(spark, source)
-    facts = lake.gold("fact_job_postings").select("company_size_label", id_of("job_id").alias("job_key"))
-    class_jobs = facts.dropna(subset="job_key").distinct()
+    facts = lake.weighted("fact_job_postings", "company_size_label", "job_id")
+    class_jobs = filled(facts.select("company_size_label", id_of("job_id").alias("job_key")), "job_key").distinct()
     totals = class_jobs.groupBy("company_size_label").agg(F.count("*").alias("all_jobs"))
     offers = (
         join_groups(class_jobs, entities.job_benefits(lake), ["job_key"])

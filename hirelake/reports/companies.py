@@ -11,7 +11,7 @@ from hirelake.functions.dates import month_of
 from hirelake.functions.text import folded_key
 from hirelake.lake import open_lake
 from hirelake.operators.components import connected_components
-from hirelake.operators.frames import sum_or_zero, union_all
+from hirelake.operators.frames import distinct_filled, sum_or_zero, union_all
 from hirelake.operators.joins import join_groups
 from hirelake.operators.ranking import most_frequent
 from hirelake.operators.similarity import similar_sets
@@ -125,6 +125,6 @@ def company_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _links_to_lowest(records: DataFrame, trait: list[str]) -> DataFrame:
-    holders = entities.distinct_filled(records, "company_id", *trait)
+    holders = distinct_filled(records, "company_id", *trait)
     lowest = holders.groupBy(*trait).agg(F.min("company_id").alias("a"))
     return join_groups(holders, lowest, trait).select("a", F.col("company_id").alias("b"))

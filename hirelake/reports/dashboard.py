@@ -4,70 +4,87 @@
 Ties are broken by the group's own columns, so a ranking is the same on every run.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.feeds import COMPANY_INDUSTRIES
 from hirelake.lake import Lake, open_lake
-from hirelake.operators.frames import union_all
-from hirelake.operators.joins import join_groups
+from hirelake.operators.frames import filled, union_all
 from hirelake.operators.ranking import number_rows, top_per_group
+from hirelake.operators.weights import counted, weighted_left_join, weighted_mean
+from hirelake.session import in_parallel
+from hirelake.sources.scratch import materialize
+
+# Each panel is a bar chart. These are the columns that name and measure its bars.
+PANELS = {
+    "top_titles": ("job_title", "nb_offres"),
+    "top_paid_titles": ("job_title", "avg_salary"),
+    "postings_by_company_size": ("company_size_label", "nb_offres"),
+    "postings_by_company_industry": ("secteur_activite", "nb_offres"),
+    "postings_by_work_type": ("formatted_work_type", "nb_offres"),
+}
 
 
 def top_titles(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
     """The most-posted pairs of industry and job title."""
-    return _top_titles(open_lake(spark, source), limit)
+    return _most_posted(_title_summary(open_lake(spark, source)), limit)
 
 
 def top_titles_per_industry(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
     """The most-posted job titles within each industry."""
-    counts = _title_counts(open_lake(spark, source))
-    return top_per_group(counts, ["industry_id"], _ranking("nb_offres", "job_title"), limit)
+    titles = _title_summary(open_lake(spark, source))
+    return top_per_group(titles, ["industry_id"], _ranking("nb_offres", "job_title"), limit)
 
 
 def top_paid_titles(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
     """The pairs of industry and title with the highest mean stated median, whatever its period and currency."""
-    return _top_paid_titles(open_lake(spark, source), limit)
+    facts = open_lake(spark, source).weighted("fact_job_industries", "industry_id", "job_title", "med_salary")
+    means = filled(facts, "med_salary").groupBy("industry_id", "job_title").agg(_mean_salary())
+    return _best_paid(means, limit)
 
 
 def postings_by_company_size(spark: SparkSession, source: str) -> DataFrame:
     """Postings per company size class. A null class holds the postings whose company is unknown."""
-    return _by_company_size(open_lake(spark, source))
+    return _counts(open_lake(spark, source).weighted("fact_job_postings", "company_size_label"), "company_size_label")
 
 
 def postings_by_industry_id(spark: SparkSession, source: str) -> DataFrame:
     """Postings per industry code attached to the posting; one with several codes counts in each."""
-    return _counts(open_lake(spark, source).gold("fact_job_industries"), "industry_id")
+    return _counts(open_lake(spark, source).weighted("fact_job_industries", "industry_id"), "industry_id")
 
 
 def postings_by_company_industry(spark: SparkSession, source: str) -> DataFrame:
     """Postings per named industry of the hiring company; a company with several counts in each."""
-    return _by_company_industry(open_lake(spark, source))
+    lake = open_lake(spark, source)
+    return _by_company_industry(lake, lake.weighted("fact_job_postings", "company_id"))
 
 
 def postings_by_work_type(spark: SparkSession, source: str) -> DataFrame:
     """Postings per work type, such as full-time or internship."""
-    return _by_work_type(open_lake(spark, source))
+    return _counts(open_lake(spark, source).gold("dim_jobs"), "formatted_work_type")
 
 
-def dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
     """The rows of all five dashboard panels, taken from one state of the warehouse.
 
-    The silver and gold objects of that state are left as SQL views, for drilling down from a panel.
+    Each fact table is summarised once for the two panels that rest on it. The silver and gold objects of that
+    state are left as SQL views, for drilling down from a panel.
     """
     lake = open_lake(spark, source)
     lake.create_views(("silver", "gold"))
-    rows = union_all(
-        panel.rows(lake)
-        .withColumnsRenamed({panel.label: "label", panel.value: "value"})
-        .withColumns({"panel": F.lit(name), "value": F.col("value").cast("double")})
-        for name, panel in PANELS.items()
-    )
-    numbered = number_rows(rows, ["panel"], _ranking(F.round("value", 4), "industry_id", "label"))
+    employer = ["company_id", "company_size_label"]
+    summaries = [_title_summary(lake, with_pay=True), counted(lake.weighted("fact_job_postings", *employer), *employer)]
+    titles, employers = in_parallel(spark, materialize, summaries)
+    panels = {
+        "top_titles": _most_posted(titles, limit),
+        "top_paid_titles": _best_paid(filled(titles, "avg_salary"), limit),
+        "postings_by_company_size": _counts(employers, "company_size_label"),
+        "postings_by_company_industry": _by_company_industry(lake, employers),
+        "postings_by_work_type": _counts(lake.gold("dim_jobs"), "formatted_work_type"),
+    }
+    bars = union_all(_bars(name, rows) for name, rows in panels.items())
+    numbered = number_rows(bars, ["panel"], _ranking(F.round("value", 4), "industry_id", "label"))
     return numbered.select("panel", "position", "industry_id", "label", "value")
 
 
@@ -75,7 +92,10 @@ def dashboard_frames(spark: SparkSession, source: str) -> dict[str, pd.DataFrame
     """The panels as pandas frames for a charting client. Only these aggregated rows leave the cluster."""
     rows = dashboard_refresh(spark, source).toArrow().to_pandas(types_mapper=pd.ArrowDtype)
     rows = rows.set_index("position").sort_index()
-    return {name: rows[rows["panel"] == name].drop(columns="panel") for name in PANELS}
+    return {
+        name: rows[rows["panel"] == name].drop(columns="panel").rename(columns={"label": label, "value": value})
+        for name, (label, value) in PANELS.items()
+    }
 
 
 def _ranking(measure: Column | str, *ties: str) -> list[Column]:
@@ -83,64 +103,35 @@ def _ranking(measure: Column | str, *ties: str) -> list[Column]:
 
 
 def _counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).agg(F.count("*").alias("nb_offres")).orderBy(_ranking("nb_offres", column))
-
-
-def _title_counts(lake: Lake) -> DataFrame:
-    titled = lake.gold("fact_job_industries").where(F.col("job_title").isNotNull())
-    return titled.groupBy("industry_id", "job_title").agg(F.count("*").alias("nb_offres"))
+    return counted(rows, column).withColumnRenamed("copies", "nb_offres").orderBy(_ranking("nb_offres", column))
 
 
-def _top_titles(lake: Lake, limit: int = 10) -> DataFrame:
-    return _title_counts(lake).orderBy(_ranking("nb_offres", "industry_id", "job_title")).limit(limit)
+def _mean_salary() -> Column:
+    return weighted_mean("med_salary").alias("avg_salary")
 
 
-def _top_paid_titles(lake: Lake, limit: int = 10) -> DataFrame:
-    paid = lake.gold("fact_job_industries").where(F.col("med_salary").isNotNull())
-    means = paid.groupBy("industry_id", "job_title").agg(F.avg("med_salary").alias("avg_salary"))
-    # Rounding keeps the order of floating-point additions from deciding between equal means.
-    return means.orderBy(_ranking(F.round("avg_salary", 4), "industry_id", "job_title")).limit(limit)
-
-
-def _by_company_size(lake: Lake) -> DataFrame:
-    return _counts(lake.gold("fact_job_postings"), "company_size_label")
-
+def _title_summary(lake: Lake, with_pay: bool = False) -> DataFrame:
+    """Per industry and title, the number of postings and, if asked for, their mean salary."""
+    columns, measures = (["med_salary"], [_mean_salary()]) if with_pay else ([], [])
+    facts = filled(lake.weighted("fact_job_industries", "industry_id", "job_title", *columns), "job_title")
+    return facts.groupBy("industry_id", "job_title").agg(F.sum("copies").alias("nb_offres"), *measures)
 
-def _by_work_type(lake: Lake) -> DataFrame:
-    return _counts(lake.gold("dim_jobs"), "formatted_work_type")
 
+def _most_posted(titles: DataFrame, limit: int) -> DataFrame:
+    return titles.orderBy(_ranking("nb_offres", "industry_id", "job_title")).limit(limit)
 
-def _by_company_industry(lake: Lake) -> DataFrame:
-    """Both sides are counted per company and the counts multiplied, so no posting is shuffled."""
-    facts = lake.gold("fact_job_postings").where(F.col("company_id").isNotNull())
-    postings = facts.groupBy("company_id").agg(F.count("*").alias("postings"))
-    industries = (
-        lake.silver(COMPANY_INDUSTRIES)
-        .where(F.col("industry").isNotNull())
-        .groupBy("company_id", F.col("industry").alias("secteur_activite"))
-        .agg(F.count("*").alias("mentions"))
-    )
-    return (
-        join_groups(industries, postings, ["company_id"])
-        .groupBy("secteur_activite")
-        .agg(F.sum(F.col("postings") * F.col("mentions")).alias("nb_offres"))
-        .orderBy(_ranking("nb_offres", "secteur_activite"))
-    )
 
+def _best_paid(titles: DataFrame, limit: int) -> DataFrame:
+    # Rounding keeps the order of floating-point additions from deciding between equal means.
+    return titles.orderBy(_ranking(F.round("avg_salary", 4), "industry_id", "job_title")).limit(limit)
 
-@dataclass(frozen=True)
-class Panel:
-    """A bar chart: its rows, and which of their columns name and measure the bars."""
 
-    rows: Callable[[Lake], DataFrame]
-    label: str
-    value: str = "nb_offres"
+def _by_company_industry(lake: Lake, facts: DataFrame) -> DataFrame:
+    industries = filled(lake.silver(COMPANY_INDUSTRIES), "industry").withColumnRenamed("industry", "secteur_activite")
+    pairs = weighted_left_join(industries, facts.select("company_id", "copies"), "company_id")
+    return _counts(pairs.where("matched"), "secteur_activite")
 
 
-PANELS = {
-    "top_titles": Panel(_top_titles, "job_title"),
-    "top_paid_titles": Panel(_top_paid_titles, "job_title", "avg_salary"),
-    "postings_by_company_size": Panel(_by_company_size, "company_size_label"),
-    "postings_by_company_industry": Panel(_by_company_industry, "secteur_activite"),
-    "postings_by_work_type": Panel(_by_work_type, "formatted_work_type"),
-}
+def _bars(panel: str, rows: DataFrame) -> DataFrame:
+    label, value = PANELS[panel]
+    return rows.withColumns({"panel": F.lit(panel), "label": F.col(label), "value": F.col(value).cast("double")})

@@ -25,9 +25,11 @@ def top_paid_titles_per_industry(spark: SparkSession, source: str, limit: int =
     lake = open_lake(spark, source)
     means = (
         entities.paid_postings(lake)
+        .groupBy("job_key", "currency", F.col("title").alias("job_title"))
+        .agg(F.count("*").alias("rows"), F.sum("annual_pay").alias("pay"))
         .join(entities.job_industries(lake), "job_key")
-        .groupBy("industry_id", "currency", F.col("title").alias("job_title"))
-        .agg(F.count("*").alias("postings"), F.avg("annual_pay").alias("avg_annual_pay"))
+        .groupBy("industry_id", "currency", "job_title")
+        .agg(F.sum("rows").alias("postings"), (F.sum("pay") / F.sum("rows")).alias("avg_annual_pay"))
     )
     best_first = [F.round("avg_annual_pay", 4).desc(), F.asc("job_title")]
     return top_per_group(means, ["industry_id", "currency"], best_first, limit)

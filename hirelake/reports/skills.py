@@ -9,6 +9,7 @@ from hirelake.operators.baskets import pair_counts, weighted_baskets
 from hirelake.operators.joins import join_groups
 from hirelake.operators.quantiles import exact_quantiles
 from hirelake.operators.ranking import number_rows
+from hirelake.operators.weights import counted
 from hirelake.sources.scratch import materialize
 
 
@@ -43,7 +44,7 @@ def skill_pairs(spark: SparkSession, source: str) -> DataFrame:
 def skill_pay_premium(spark: SparkSession, source: str) -> DataFrame:
     """The median yearly pay of postings that ask for a skill, against the whole market's in that currency."""
     lake = open_lake(spark, source)
-    paid = entities.paid_postings(lake).select("job_key", "currency", "annual_pay")
+    paid = materialize(counted(entities.paid_postings(lake), "job_key", "currency", "annual_pay"))
     tagged = paid.join(entities.job_skills(lake), "job_key")
     by_skill = exact_quantiles(tagged, ["skill_abr", "currency"], "annual_pay", {"median_pay": 0.5})
     market = exact_quantiles(paid, ["currency"], "annual_pay", {"market_median": 0.5}).drop("row_count")

@@ -11,6 +11,7 @@ from hirelake.functions.dates import day_of, seconds_between, week_of
 from hirelake.functions.text import folded
 from hirelake.lake import Lake, open_lake
 from hirelake.layers import silver
+from hirelake.operators.frames import distinct_filled
 from hirelake.operators.timelines import chains
 
 _SECONDS_PER_DAY = 24 * 60 * 60
@@ -22,7 +23,7 @@ def weekly_industry_trend(spark: SparkSession, source: str) -> DataFrame:
     listed = entities.postings(lake).withColumn("week_start", week_of("original_listed_time"))
     by_day = Window.partitionBy("industry_id").orderBy(F.unix_date("week_start"))
     return (
-        entities.distinct_filled(listed, "job_key", "week_start")
+        distinct_filled(listed, "job_key", "week_start")
         .join(entities.job_industries(lake), "job_key")
         .groupBy("industry_id", "week_start")
         .agg(F.count("*").alias("jobs"))
