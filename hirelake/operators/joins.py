@@ -27,9 +27,10 @@ _SALTED_KEYS = 256
 
 
 def hot_keys(rows: DataFrame, key: Column | str) -> HotKeys:
-    """Sample a whole-number key for the values with too many rows for one task, and say into how many slices to cut each.
+    """The values of a whole-number key that have too many rows for one task, and how many slices each needs.
 
-    At most a few hundred keys are returned. Any other holds too small a share of the rows to matter.
+    They are estimated from a sample, and only the heaviest are returned. Any other is joined unsliced, as it
+    holds too small a share of the rows to matter.
     """
     if rows.isStreaming or is_small(rows):
         return {}
@@ -50,6 +51,7 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, left_hot: HotK
     that were missed on the left, but it cannot split the right side of a left join.
     """
     right = right.where(F.col(key).isNotNull())
+    right_hot = {value: slices for value, slices in right_hot.items() if value is not None}
     if not left_hot and not right_hot:
         return left.join(right, key, "left")
 

@@ -1,11 +1,15 @@
-"""Comparing Spark results with the same results stated in SQL and computed by DuckDB."""
+"""Comparing Spark results with expected rows, or with the same results stated in SQL and computed by DuckDB."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hirelake import definitions
 
@@ -25,6 +29,20 @@ def defined(name: str, export: str | Path) -> pa.Table:
         return pa.table(database.sql(definitions.sql_for(name)).arrow())
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small frame that, unlike one made from a list, needs no Python workers to be read."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; for a frame that has been collected, the one that ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return list(zip(*(column.to_pylist() for column in table.columns)))
