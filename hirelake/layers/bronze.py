@@ -46,12 +46,13 @@ class BronzeTable(RevisionFolder):
         """
         self.create(**notes)
         listing = list_files(self.spark, stage) if listing is None else listing
-        staged = listing.where(F.col("target_table") == self.feed.name).select("file_path", "modified_at")
+        staged = listing.where(F.col("target_table") == self.feed.name)
         while True:
             portion = self.not_loaded(staged).orderBy("modified_at", "file_path").limit(FILES_PER_LOAD).toArrow()
             if portion.num_rows:
-                records = read_files(self.spark, stage, self.feed, portion["file_path"].to_pylist())
-                self.store(records, self.spark.createDataFrame(portion, staged.schema), **notes)
+                sizes = dict(zip(portion["file_path"].to_pylist(), portion["size_bytes"].to_pylist()))
+                files = self.spark.createDataFrame(portion, staged.schema)
+                self.store(read_files(self.spark, stage, self.feed, sizes), files, **notes)
             if portion.num_rows < FILES_PER_LOAD:
                 return
 
@@ -66,13 +67,12 @@ class BronzeTable(RevisionFolder):
         sorted_out.write.parquet(revision.path, mode="append", partitionBy="part")
 
         written = self.spark.read.schema(sorted_out.schema).parquet(filesystem.literal(revision.path))
-        log = written.groupBy("file_path").agg(
+        entries = written if files is None else union_all([written, files])
+        log = entries.groupBy("file_path").agg(
             F.max("modified_at").alias("modified_at"),
             F.count_if(F.col("part") == "rows").alias("rows_loaded"),
             F.count_if(F.col("part") == "rejects").alias("rows_rejected"),
         )
-        if files is not None:
-            log = files.join(log.drop("modified_at"), "file_path", "left").fillna(0)
         log.write.parquet(f"{revision.path}/part=files")
         self.finish(revision, **notes)
 

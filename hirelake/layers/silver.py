@@ -126,18 +126,34 @@ def outcomes(feed: Feed, bronze: DataFrame) -> DataFrame:
 
 def rejected_cells(feed: Feed, bronze: DataFrame) -> DataFrame:
     """One row per cell that has text but no readable value, whether or not silver keeps its row."""
+    return cells_from_evidence(feed, with_evidence(feed, bronze))
+
+
+def with_evidence(feed: Feed, bronze: DataFrame) -> DataFrame:
+    """Every bronze row with its silver columns, ``row_kept``, and the text of its unreadable cells.
+
+    Storing this yields both the table and its quarantine, for the price of parsing the feed once.
+    """
+    spec = SPECS[feed]
+    unreadable = (f"if({name} IS NULL, raw_{name}, NULL) AS unreadable_{name}" for name in spec.readings)
+    row_kept = _meets(spec.rules).eqNullSafe(True).alias("row_kept")
+    rows = _typed(feed, bronze).select(*spec.columns, *map(F.expr, unreadable), row_kept)
+    return rows.withColumnsRenamed(dict(spec.renamed))
+
+
+def without_evidence(feed: Feed, rows: DataFrame) -> DataFrame:
+    return rows.drop("row_kept", *(f"unreadable_{name}" for name in SPECS[feed].readings))
+
+
+def cells_from_evidence(feed: Feed, rows: DataFrame) -> DataFrame:
     spec = SPECS[feed]
     # Filtering only the unpivoted cells matters: a filter on all readings at once takes seconds to plan.
-    cells = ", ".join(f"'{name}', if({name} IS NULL, raw_{name}, NULL)" for name in spec.readings)
+    cells = ", ".join(f"'{name}', unreadable_{name}" for name in spec.readings)
+    record_id = F.col(spec.record_id) if spec.record_id in spec.readings else whole_number(spec.record_id)
     return (
-        _typed(feed, bronze)
-        .select(
-            F.col(f"raw_{spec.record_id}").alias("record_id"),
-            _meets(spec.rules).eqNullSafe(True).alias("row_kept"),
-            F.expr(f"stack({len(spec.readings)}, {cells}) AS (column_name, raw_value)"),
-        )
+        rows.selectExpr(spec.record_id, "row_kept", f"stack({len(spec.readings)}, {cells}) AS (column_name, raw_value)")
         .where(F.col("raw_value").isNotNull())
-        .withColumns({"table_name": F.lit(feed.name), "record_id": whole_number("record_id")})
+        .withColumns({"table_name": F.lit(feed.name), "record_id": record_id})
         .select("table_name", "column_name", "record_id", "raw_value", "row_kept")
     )
 

@@ -119,7 +119,8 @@ def _unapplied(bronze: BronzeTable, table: Table) -> Iterator[tuple[DataFrame, i
 def _versions(bronze: DataFrame) -> DataFrame:
     postings = silver.postings_with_lifetime(bronze).drop("expiry", "closed_time")
     keyed = postings.withColumn("job_id", id_of("job_id")).dropna(subset="job_id")
-    return keyed.withColumn("version_hash", F.xxhash64(F.to_json(F.struct(*keyed.columns))))
+    # The hash skips nulls, so it is told where they are.
+    return keyed.withColumn("version_hash", F.xxhash64(*keyed.columns, *map(F.isnull, keyed.columns)))
 
 
 def _winners(versions: DataFrame) -> DataFrame:

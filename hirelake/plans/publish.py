@@ -30,17 +30,18 @@ def write_silver(
     keep_existing: bool = False,
     notes: dict[str, Any] | None = None,
 ) -> Table:
-    """Quarantine a feed's unreadable cells, then replace its silver table.
+    """Replace a feed's silver table and its quarantine of unreadable cells, parsing the feed once for both.
 
-    With ``strict`` an unreadable cell stops the job before the table is touched. With ``keep_existing`` a table
-    that is already there is left as it is.
+    With ``strict`` an unreadable cell stops the job, and the table stays as it was. With ``keep_existing`` a
+    table that is already there is left as it is.
     """
-    table = warehouse.table("silver", feed.name)
+    table = warehouse.silver(feed.name)
     if keep_existing and table.exists():
         return table
-    if feed in silver.TYPED_FEEDS:
-        _quarantine(warehouse.table("quarantine", feed.name), silver.rejected_cells(feed, bronze), strict)
-    table.replace(silver.clean(feed, bronze), **(notes or {}))
+    rows = silver.with_evidence(feed, bronze)
+    with table.replacing(rows, silver.without_evidence(feed, rows).schema, **(notes or {})) as stored:
+        if feed in silver.TYPED_FEEDS:
+            _quarantine(warehouse.table("quarantine", feed.name), silver.cells_from_evidence(feed, stored), strict)
     return table
 
 

@@ -17,6 +17,10 @@ QUERY_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM does not compile longer methods, and typing a wide table can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Good and rejected rows go to their folders side by side, instead of being sorted apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Parsing a megabyte of these feeds takes longer than opening a file, so it is worth a task of its own.
+    "spark.sql.files.openCostInBytes": str(1 << 20),
 }
 
 STARTUP_SETTINGS = {
@@ -34,6 +38,8 @@ STARTUP_SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+_LOOKUP_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` adds to them or overrides them."""
@@ -45,7 +51,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def apply_query_settings(spark: SparkSession) -> None:
     """Give a session started elsewhere the settings the jobs count on, unless its owner chose otherwise."""
-    for key, value in QUERY_SETTINGS.items():
+    # By default, looking up the files of a load takes one task per file.
+    lookup_tasks = {_LOOKUP_TASKS_SETTING: str(max(spark.sparkContext.defaultParallelism, CONCURRENT_JOBS))}
+    for key, value in (QUERY_SETTINGS | lookup_tasks).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

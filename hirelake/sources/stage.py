@@ -2,7 +2,7 @@
 
 import math
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -13,8 +13,11 @@ from pyspark.sql.streaming import DataStreamReader
 from hirelake.feeds import FEEDS, Feed
 from hirelake.functions.dates import from_epoch_micros
 from hirelake.functions.variants import with_array_elements
+from hirelake.operators.frames import union_all
 from hirelake.session import apply_query_settings
 from hirelake.sources import filesystem
+from hirelake.sources.cutting import cut_files, large_file_bytes
+from hirelake.sources.scratch import materialize
 
 CSV_OPTIONS = {
     "header": "true",
@@ -37,6 +40,9 @@ STREAM_OPTIONS = {
     "maxBytesPerTrigger": str(256 << 30),
 }
 
+# Stands in the quarantine for a broken file that is too large to be one value.
+LARGE_BROKEN_FILE = "(not one valid JSON array; see the staged file)"
+
 # How many folders a listing task opens before it hands the rest to other tasks.
 _FOLDERS_PER_LISTING_STEP = (16, 256, math.inf)
 _ENTRY_SCHEMA = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_micros BIGINT"
@@ -68,19 +74,32 @@ def list_files(spark: SparkSession, stage: str) -> DataFrame:
     ).withColumn("target_table", target_table("file_path"))
 
 
-def read_files(spark: SparkSession, stage: str, feed: Feed, file_paths: Sequence[str]) -> DataFrame:
-    """The records of the given files, with ``file_path``, ``modified_at`` and ``rejected_text``.
+def read_files(spark: SparkSession, stage: str, feed: Feed, sizes: Mapping[str, int]) -> DataFrame:
+    """The records of files, given by path and size, with ``file_path`` and ``rejected_text``.
 
     ``rejected_text`` is null for a good record. It holds a CSV record with the wrong number of fields, or a
-    whole JSON file that is not one valid array.
+    whole JSON file that is not one valid array. A large file is shared between tasks, unless it is CSV with
+    stray quotes, whose records only a reading from the start can tell apart.
     """
     apply_query_settings(spark)
-    paths = [filesystem.literal(f"{stage}/{path}") for path in file_paths]
-    return _records(_configure(spark.read, feed).load(paths), stage, feed)
+    limit = large_file_bytes(spark)
+    whole = [path for path, size in sizes.items() if size <= limit]
+    parts = []
+    if large := {path: size for path, size in sizes.items() if size > limit}:
+        pieces, uncut = cut_files(spark, stage, large)
+        if feed.is_json:
+            parts.append(_cut_json_records(pieces, uncut))
+        else:
+            parts.append(_cut_csv_records(pieces, feed))
+            whole += uncut
+    if whole:
+        scanned = _configure(spark.read, feed).load([filesystem.literal(f"{stage}/{path}") for path in whole])
+        parts.append(_records(scanned, stage, feed))
+    return union_all(parts).select("file_path", *feed.columns, "rejected_text")
 
 
 def stream_files(spark: SparkSession, stage: str, feed: Feed) -> DataFrame:
-    """The records of :func:`read_files` for each of the feed's files as it arrives."""
+    """The records of :func:`read_files`, and their ``modified_at``, for each of the feed's files as it arrives."""
     apply_query_settings(spark)
     reader = _configure(spark.readStream, feed).options(pathGlobFilter=feed.file_name, **STREAM_OPTIONS)
     return _records(reader.load(filesystem.literal(stage)), stage, feed)
@@ -117,6 +136,24 @@ def _json_records(files: DataFrame) -> DataFrame:
     return records.where(F.col("place").isNotNull() | F.col("rejected_text").isNotNull())
 
 
+def _cut_csv_records(pieces: DataFrame, feed: Feed) -> DataFrame:
+    fields = F.from_csv("text", f"{feed.text_schema}, rejected_text STRING", CSV_OPTIONS)
+    return pieces.select("file_path", F.inline(F.array(fields)))
+
+
+def _cut_json_records(pieces: DataFrame, uncut: Sequence[str]) -> DataFrame:
+    """A file is valid only if all its pieces are. An empty piece among several stands for a surplus comma."""
+    parsed = with_array_elements(pieces, "text").withColumn("size", F.array_size("elements"))
+    records = materialize(parsed.select("file_path", "size", F.explode_outer("elements").alias("data")))
+    verdicts = records.groupBy("file_path").agg(
+        F.expr("bool_or(size IS NULL) OR min(size) = 0 AND count(*) > 1").alias("is_broken")
+    )
+    broken = [*uncut, *verdicts.where("is_broken").toArrow()["file_path"].to_pylist()]
+    elements = records.where((F.col("size") > 0) & ~F.col("file_path").isin(broken))
+    rejects = pieces.sparkSession.createDataFrame(pa.table({"file_path": pa.array(broken, pa.string())}))
+    return union_all([elements, rejects.withColumn("rejected_text", F.lit(LARGE_BROKEN_FILE))])
+
+
 def _folder_opener(store: arrow_fs.FileSystem, folder_limit: float) -> Callable:
     """A task that replaces folders by their entries, breadth first, and passes on those beyond the limit."""
     schema = pa.schema(

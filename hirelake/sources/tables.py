@@ -7,7 +7,8 @@ changes nothing for readers, and no stored file is ever modified or removed. A t
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -109,19 +110,41 @@ class Table(RevisionFolder):
         """The rows of the last write alone."""
         return self._scan(self.live()[-1:]).drop("revision")
 
+    def rows_folder(self, revision: Revision) -> str:
+        return revision.path
+
     def _write(self, rows: DataFrame, kind: str, notes: dict[str, Any]) -> None:
         revision = self.begin(kind)
-        rows.write.save(revision.path, self.file_format, "append", self.partition_by or None)
+        rows.write.save(self.rows_folder(revision), self.file_format, "append", self.partition_by or None)
         self.finish(revision, **{**notes, "schema": rows.schema.jsonValue()})
 
     def _scan(self, revisions: list[Revision]) -> DataFrame:
         if not revisions:
             raise FileNotFoundError(f"no finished table at {self.path}")
         schema = StructType.fromJson(self._notes_of(revisions[-1])["schema"]).add("revision", "long")
-        paths = [filesystem.literal(revision.path) for revision in revisions]
+        paths = [filesystem.literal(self.rows_folder(revision)) for revision in revisions]
         return self.spark.read.load(paths, self.file_format, schema, basePath=self.path).select(*schema.names)
 
 
+class SiftedTable(Table):
+    """A table whose writes also bring refused rows and extra columns. Those are stored, but readers never see them."""
+
+    def rows_folder(self, revision: Revision) -> str:
+        return f"{revision.path}/row_kept=true"
+
+    @contextmanager
+    def replacing(self, rows: DataFrame, shown: StructType, **notes: Any) -> Iterator[DataFrame]:
+        """Write rows, marked by ``row_kept``, and yield all of them as stored.
+
+        The table changes only once the block has ended without an error.
+        """
+        revision = self.begin(FULL)
+        rows.write.parquet(revision.path, mode="append", partitionBy="row_kept")
+        filesystem.make_folder(self.spark, self.rows_folder(revision))
+        yield self.spark.read.schema(rows.schema).parquet(filesystem.literal(revision.path))
+        self.finish(revision, **{**notes, "schema": shown.jsonValue()})
+
+
 class KeyedTable(Table):
     """A table in which an upsert replaces all rows of the keys it brings. Null is a key like any other.
 

@@ -10,7 +10,7 @@ from hirelake.layers.bronze import BronzeTable
 from hirelake.session import apply_query_settings, in_parallel
 from hirelake.sources import filesystem
 from hirelake.sources.scratch import scratch_folder
-from hirelake.sources.tables import RevisionFolder, Table
+from hirelake.sources.tables import RevisionFolder, SiftedTable, Table
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -42,8 +42,11 @@ class Warehouse:
     def bronze(self, feed: Feed) -> BronzeTable:
         return BronzeTable(self.spark, self.folder("bronze", feed.name), feed)
 
+    def silver(self, name: str) -> SiftedTable:
+        return SiftedTable(self.spark, self.folder("silver", name))
+
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, self.folder(layer, name))
+        return self.silver(name) if layer == "silver" else Table(self.spark, self.folder(layer, name))
 
     def sql_name(self, layer: str, name: str) -> str:
         return f"`{self.name}_{layer}`.{name}"
@@ -81,7 +84,7 @@ class Warehouse:
         """Point the catalog table at the finished revision, which switches all its readers over at once."""
         table, sql_name = self.table(layer, name), self.sql_name(layer, name)
         (revision,) = table.live()
-        columns, location = table.read().schema.toDDL(), _quoted(revision.path)
+        columns, location = table.read().schema.toDDL(), _quoted(table.rows_folder(revision))
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {sql_name} ({columns}) USING parquet LOCATION {location}")
         self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {location}")
 
