@@ -1,6 +1,8 @@
 """What the models share: the held-out split, text features and a classifier of bounded size."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
@@ -9,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import words
+from hirelake.sources.scratch import materialize
 
-# Tokens are hashed and classes limited, so a text model never exceeds 64 MB, whatever the data.
+# Tokens are hashed and classes are learned in blocks, so no model exceeds 64 MB, whatever the data.
 HASHED_FEATURES = 1 << 15
-MAX_CLASSES = 256
+CLASSES_PER_MODEL = 256
+
+_SMOOTHING = 0.05
 
 
 def data_split(key: str, label: str) -> Column:
@@ -40,25 +45,36 @@ def with_features(rows: DataFrame, *token_lists: Column) -> DataFrame:
     return hasher.transform(rows.withColumn("tokens", F.concat(*token_lists))).drop("tokens")
 
 
-def commonest(rows: DataFrame, column: str) -> list[str]:
-    """The classes to learn: the most frequent values of a column, most frequent first."""
-    counts = rows.groupBy(column).count().orderBy(F.desc("count"), column)
-    return [value for value, _ in counts.take(MAX_CLASSES)]
-
-
-def with_class_scores(rows: DataFrame, examples: DataFrame, label: str, classes: Sequence[str]) -> DataFrame:
-    """Add ``scores`` to ``rows``: one per class, higher for likelier, learned from weighted ``examples``.
+def with_likeliest(
+    rows: DataFrame, examples: DataFrame, label: str, limit: int, classes_per_model: int = CLASSES_PER_MODEL
+) -> DataFrame:
+    """Add ``likeliest`` to ``rows``: their best ``limit`` classes in order, learned from weighted ``examples``.
 
-    Naive Bayes reads the examples once, where an iterative classifier would read all the text dozens of times.
+    Naive Bayes reads the examples once, where an iterative classifier would read them dozens of times. It also
+    scores each class on its own, so any number of classes can be taken block by block with the same outcome.
     """
-    index = F.array_position(F.lit(list(classes)), F.col(label)) - 1
-    examples = examples.select("features", "weight", index.alias("label")).where("label >= 0")
-    model = NaiveBayes(smoothing=0.05, weightCol="weight", probabilityCol="", predictionCol="").fit(examples)
-    return model.transform(rows).withColumn("scores", vector_to_array(F.col("rawPrediction"))).drop("rawPrediction")
-
-
-def best_classes(scores: Column, classes: Sequence[str]) -> Column:
-    """The classes from highest score to lowest."""
-    names = F.lit(list(classes))
-    ranked = F.zip_with(scores, names, lambda score, name: F.struct((-score).alias("rank"), name.alias("name")))
-    return F.sort_array(ranked)["name"]
+    rows = rows.withColumn("likeliest", F.array().cast("array<struct<cost: double, name: string>>"))
+    learner = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight", probabilityCol="", predictionCol="")
+    for number, weights in enumerate(_class_blocks(examples, label, classes_per_model)):
+        names = F.lit(list(weights))
+        labelled = examples.withColumn("label", F.array_position(names, F.col(label)) - 1).where("label >= 0")
+        scored = learner.fit(labelled).transform(materialize(rows) if number else rows)
+        # A model's priors are shares of its own block. Undoing that makes the blocks comparable.
+        block_prior = math.log(sum(weights.values()) + _SMOOTHING * len(weights))
+        guesses = F.concat("likeliest", _guesses(vector_to_array(F.col("rawPrediction")), block_prior, names))
+        rows = scored.withColumn("likeliest", F.slice(F.sort_array(guesses), 1, limit)).drop("rawPrediction")
+    return rows.withColumn("likeliest", F.col("likeliest.name"))
+
+
+def _class_blocks(examples: DataFrame, label: str, size: int) -> Iterator[dict[str, float]]:
+    """All classes with their total weight, a block at a time."""
+    totals = examples.groupBy(label).agg(F.sum("weight")).toLocalIterator()
+    while block := dict(islice(totals, size)):
+        yield block
+
+
+def _guesses(scores: Column, prior: float, names: Column) -> Column:
+    def guess(score: Column, name: Column) -> Column:
+        return F.struct((-score - prior).alias("cost"), name.alias("name"))
+
+    return F.zip_with(scores, names, guess)

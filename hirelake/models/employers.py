@@ -50,7 +50,9 @@ def company_size_inference(spark: SparkSession, source: str) -> DataFrame:
     if examples.isEmpty():
         return companies.drop("features").withColumn("predicted_size", F.lit(0))
 
-    tree = DecisionTreeClassifier(labelCol="stated_size", impurity="entropy", maxBins=128, minInstancesPerNode=3, seed=0)
+    tree = DecisionTreeClassifier(
+        labelCol="stated_size", impurity="entropy", maxBins=128, minInstancesPerNode=3, seed=0
+    )
     predicted = tree.fit(examples).transform(companies)
     return predicted.selectExpr("company_id", "data_split", "stated_size", "int(prediction) AS predicted_size")
 

@@ -9,6 +9,7 @@ from hirelake.lake import open_lake
 from hirelake.operators.components import connected_components
 from hirelake.operators.joins import join_groups
 from hirelake.operators.ranking import most_frequent, top_per_group
+from hirelake.operators.weights import counted
 from hirelake.sources.scratch import materialize
 
 # A wording is a variant of another only if that one is this many times as common.
@@ -28,18 +29,18 @@ def title_occupation_groups(spark: SparkSession, source: str) -> DataFrame:
     One row per exact title, with the seniority it names and its occupation's name, size and leading skill.
     """
     lake = open_lake(spark, source)
-    postings = entities.postings(lake).withColumnRenamed("title", "job_title")
-    titles = postings.groupBy("job_title").agg(F.count("*").alias("postings"))
+    postings = materialize(counted(entities.postings(lake), "job_key", F.col("title").alias("job_title")))
+    titles = postings.groupBy("job_title").agg(F.sum("copies").alias("postings"))
     titles = materialize(titles.withColumn("wording", title_core("job_title")))
-    title_skills = postings.join(entities.job_skills(lake), "job_key").groupBy("job_title", "skill_abr").count()
-    skills = materialize(
-        join_groups(title_skills, titles, ["job_title"]).groupBy("wording", "skill_abr").agg(F.sum("count").alias("tags"))
-    )
+    title_skills = counted(postings.join(entities.job_skills(lake), "job_key"), "job_title", "skill_abr")
+    skills = counted(join_groups(title_skills, titles, ["job_title"]), "wording", "skill_abr")
+    skills = materialize(skills.withColumnRenamed("copies", "tags"))
 
     merged = connected_components(_variant_links(titles, skills)).withColumnRenamed("node", "wording")
 
     def by_occupation(rows: DataFrame) -> DataFrame:
-        return join_groups(rows, merged, ["wording"], "left").withColumn("component", F.coalesce("component", "wording"))
+        rows = join_groups(rows, merged, ["wording"], "left")
+        return rows.withColumn("component", F.coalesce("component", "wording"))
 
     occupations = (
         by_occupation(titles)

@@ -9,18 +9,10 @@ from pyspark.sql import functions as F
 from hirelake import entities
 from hirelake.functions.text import folded, words
 from hirelake.lake import Lake, open_lake
-from hirelake.models.common import (
-    best_classes,
-    categories,
-    commonest,
-    data_split,
-    is_train,
-    tagged_words,
-    with_class_scores,
-    with_features,
-)
-from hirelake.operators.frames import empty_frame
+from hirelake.models.common import categories, data_split, is_train, tagged_words, with_features, with_likeliest
 from hirelake.operators.joins import join_groups
+from hirelake.operators.ranking import top_per_group
+from hirelake.operators.sizing import on_all_cores
 from hirelake.sources.scratch import materialize
 
 DEFAULT_CURRENCY = "USD"
@@ -68,48 +60,45 @@ def pay_estimates(spark: SparkSession, source: str) -> DataFrame:
 def experience_level_inference(spark: SparkSession, source: str) -> DataFrame:
     """Infer every posting's experience level from its title, description and work type."""
     postings = _identified_postings(open_lake(spark, source))
-    postings = postings.withColumnRenamed("formatted_experience_level", "stated_level")
-    postings = postings.withColumn("data_split", data_split("job_key", "stated_level"))
-    columns = [F.col("job_key").alias("job_id"), "data_split", "stated_level"]
-    levels = commonest(postings.where(is_train()), "stated_level")
-    if not levels:
-        return postings.select(*columns, F.lit(None).cast("string").alias("predicted_level"))
-
-    rows = with_features(postings, _text_tokens(), categories("formatted_work_type"))
-    examples = rows.where(is_train()).withColumn("weight", F.lit(1.0))
-    scored = with_class_scores(rows, examples, "stated_level", levels)
-    return scored.select(*columns, best_classes(F.col("scores"), levels)[0].alias("predicted_level"))
+    rows = materialize(
+        with_features(postings, _text_tokens(), categories("formatted_work_type")).select(
+            F.col("job_key").alias("job_id"),
+            data_split("job_key", "formatted_experience_level").alias("data_split"),
+            F.col("formatted_experience_level").alias("stated_level"),
+            "features",
+        )
+    )
+    guessed = with_likeliest(rows, rows.where(is_train()).withColumn("weight", F.lit(1.0)), "stated_level", 1)
+    return guessed.withColumn("predicted_level", F.get("likeliest", 0)).drop("features", "likeliest")
 
 
 def skill_suggestions(spark: SparkSession, source: str, limit: int = 3) -> DataFrame:
     """Suggest the likeliest skills for every job from its titles and descriptions, so untagged jobs can be tagged.
 
-    A job's versions are scored one by one and averaged, and together they weigh as one job in training.
+    Each version of a job gives points to its own best skills. In training, the versions together weigh as one job.
     """
     lake = open_lake(spark, source)
-    postings = _identified_postings(lake)
-    versions = postings.groupBy("job_key").agg((1 / F.count("*")).alias("weight"))
-    tags = materialize(join_groups(entities.job_skills(lake), versions, ["job_key"]))
-    tags = tags.withColumn("data_split", data_split("job_key", "skill_abr"))
-    skills = commonest(tags.where(is_train()), "skill_abr")
-    if not skills:
-        return empty_frame(spark, "job_id BIGINT, position INT, data_split STRING, skill_abr STRING")
-
-    rows = with_features(postings, _text_tokens()).select("job_key", "features")
-    scored = with_class_scores(rows, rows.join(tags.where(is_train()), "job_key"), "skill_abr", skills)
-    mean_scores = F.array(*(F.expr(f"avg(scores[{index}])") for index in range(len(skills))))
-    best = F.slice(best_classes(F.col("scores"), skills), 1, limit)
+    versions = materialize(with_features(_identified_postings(lake), _text_tokens()).select("job_key", "features"))
+    weights = versions.groupBy("job_key").agg((1 / F.count("*")).alias("weight"))
+    tags = materialize(join_groups(entities.job_skills(lake), weights, ["job_key"]))
+    train_tags = tags.withColumn("data_split", data_split("job_key", "skill_abr")).where(is_train())
+
+    points = (
+        with_likeliest(versions, versions.join(train_tags, "job_key"), "skill_abr", limit)
+        .select("job_key", F.posexplode("likeliest").alias("place", "skill_abr"))
+        .groupBy("job_key", "skill_abr")
+        .agg(F.sum(limit - F.col("place")).alias("points"))
+    )
+    split = data_split("job_key", "tags").alias("data_split")
     return (
-        scored.groupBy("job_key")
-        .agg(mean_scores.alias("scores"))
+        top_per_group(points, ["job_key"], [F.desc("points"), F.asc("skill_abr")], limit)
         .join(tags.groupBy("job_key").agg(F.count("*").alias("tags")), "job_key", "left")
-        .select("job_key", data_split("job_key", "tags").alias("data_split"), F.posexplode(best))
-        .selectExpr("job_key AS job_id", "pos + 1 AS position", "data_split", "col AS skill_abr")
+        .select(F.col("job_key").alias("job_id"), "position", split, "skill_abr")
     )
 
 
 def _identified_postings(lake: Lake) -> DataFrame:
-    return entities.postings(lake).dropna(subset="job_key")
+    return on_all_cores(entities.postings(lake).dropna(subset="job_key"))
 
 
 def _text_tokens() -> Column:

@@ -10,7 +10,7 @@ from hirelake.feeds import JOB_POSTINGS
 from hirelake.functions.dates import month_of
 from hirelake.functions.text import folded
 from hirelake.lake import open_lake
-from hirelake.operators.frames import union_all
+from hirelake.operators.frames import filled, union_all
 from hirelake.warehouse import Warehouse
 
 # 2^13 registers: at most 8 KB per summary, with a standard error near 1%.
@@ -34,18 +34,18 @@ def approx_distinct_employers(spark: SparkSession, source: str, target: str | No
     One HyperLogLog summary per industry and month is stored under ``target``; all totals are merged from them.
     """
     lake = open_lake(spark, source)
-    listed = entities.postings(lake).select("job_key", "company_id", month_of("original_listed_time").alias("listing_month"))
+    listed = entities.postings(lake).withColumn("listing_month", month_of("original_listed_time"))
     table = Warehouse(spark, target).table("summaries", "employers_by_industry_month")
     table.replace(
-        listed.dropna()
+        filled(listed, "company_id", "listing_month")
         .join(entities.job_industries(lake), "job_key")
         .groupBy("industry_id", "listing_month")
         .agg(F.hll_sketch_agg("company_id", _EMPLOYER_SKETCH_BITS).alias("sketch"))
     )
     summaries = table.read()
     employers = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("employers")
-    estimates = (summaries.groupBy(*keys).agg(F.lit(grain).alias("grain"), employers) for grain, keys in _GRAINS.items())
-    return union_all(estimates).select("grain", "industry_id", "listing_month", "employers")
+    totals = (summaries.groupBy(*keys).agg(F.lit(grain).alias("grain"), employers) for grain, keys in _GRAINS.items())
+    return union_all(totals).select("grain", "industry_id", "listing_month", "employers")
 
 
 def approx_pay_quantiles(spark: SparkSession, source: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hirelake import entities
 from hirelake.lake import open_lake
 from hirelake.operators.baskets import pair_counts, weighted_baskets
+from hirelake.operators.frames import distinct_filled
 from hirelake.operators.joins import join_groups
 from hirelake.operators.quantiles import exact_quantiles
 from hirelake.operators.ranking import number_rows
@@ -16,7 +17,7 @@ from hirelake.sources.scratch import materialize
 def skill_demand_by_industry(spark: SparkSession, source: str) -> DataFrame:
     """How many of each industry's jobs ask for each skill, as a count, a share and a rank."""
     lake = open_lake(spark, source)
-    jobs = entities.distinct_filled(entities.postings(lake), "job_key")
+    jobs = distinct_filled(entities.postings(lake), "job_key")
     industry_jobs = join_groups(entities.job_industries(lake), jobs, ["job_key"], "semi")
     totals = industry_jobs.groupBy("industry_id").agg(F.count("*").alias("all_jobs"))
     demand = (

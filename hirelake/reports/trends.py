@@ -69,7 +69,7 @@ def time_to_close(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def repost_chains(spark: SparkSession, source: str, max_gap: timedelta = timedelta(days=30)) -> DataFrame:
+def repost_chains(spark: SparkSession, source: str, max_gap_days: int = 30) -> DataFrame:
     """Vacancies that an employer keeps posting under new ids: same title and place, without a long pause."""
     vacancy = ["company_id", "job_title", "location"]
     jobs = (
@@ -79,7 +79,7 @@ def repost_chains(spark: SparkSession, source: str, max_gap: timedelta = timedel
         .groupBy(*vacancy, "job_key")
         .agg(F.min("original_listed_time").alias("listed"))
     )
-    found = chains(jobs, vacancy, "listed", "job_key", max_gap).where(F.col("events") >= 2)
+    found = chains(jobs, vacancy, "listed", "job_key", timedelta(days=max_gap_days)).where(F.col("events") >= 2)
     return found.toDF(*vacancy, "first_listed", "last_listed", "jobs", "first_job_id")
 
 

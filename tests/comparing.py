@@ -29,6 +29,12 @@ def defined(name: str, export: str | Path) -> pa.Table:
         return pa.table(database.sql(definitions.sql_for(name)).arrow())
 
 
+def queried(name: str, export: str | Path, query: str) -> list[tuple]:
+    """The rows of a further SQL query over a named definition."""
+    with connect(export) as database:
+        return database.sql(f"WITH {name} AS ({definitions.sql_for(name)}) {query}").fetchall()
+
+
 def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small frame that, unlike one made from a list, needs no Python workers to be read."""
     columns = StructType.fromDDL(schema)
