@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.feeds import Feed
-from hirelake.operators.frames import empty_frame
+from hirelake.operators.frames import empty_frame, union_all
 from hirelake.sources import filesystem
 from hirelake.sources.stage import list_files, read_files
 from hirelake.sources.tables import DELTA, FULL, RevisionFolder

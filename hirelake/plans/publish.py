@@ -123,8 +123,10 @@ def fact_job_industries(spark: SparkSession, source: str, target: str | None = N
 def _publish_silver(
     spark: SparkSession, source: str, target: str | None, feed: Feed, options: dict[str, bool]
 ) -> DataFrame:
-    bronze = open_lake(spark, source, latest=True).bronze(feed)
-    return write_silver(Warehouse(spark, target), feed, bronze, **options).read()
+    warehouse = Warehouse(spark, target)
+    table = write_silver(warehouse, feed, open_lake(spark, source, latest=True).bronze(feed), **options)
+    warehouse.update_registration("silver", feed.name)
+    return table.read()
 
 
 def _publish_dimension(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
@@ -137,8 +139,10 @@ def _publish_dimension(spark: SparkSession, source: str, target: str | None, nam
 
 
 def _publish_fact(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
-    table = Warehouse(spark, target).table("gold", name)
+    warehouse = Warehouse(spark, target)
+    table = warehouse.table("gold", name)
     table.replace(open_lake(spark, source, latest=True).derive(name))
+    warehouse.update_registration("gold", name)
     return table.read()
 
 

@@ -41,9 +41,7 @@ class RevisionFolder:
 
     def begin(self, kind: str) -> Revision:
         """Reserve the next number. Numbers of writes that never finished are not used again."""
-        started = filesystem.matching(self.spark, self.path, "revision=*")
-        number = 1 + max((int(path.rpartition("=")[2]) for path in started), default=0)
-        revision = self._revision(number, kind)
+        revision = self._revision(1 + max(self._started(), default=0), kind)
         if not filesystem.claim(self.spark, f"{revision.path}/_STARTED"):
             raise RuntimeError(f"another job is writing to {self.path}")
         return revision
@@ -72,6 +70,15 @@ class RevisionFolder:
         live = self.live()
         return self._notes_of(live[-1]) if live else {}
 
+    def superseded(self, keep: int | None = None) -> list[str]:
+        """The folders of replaced and of failed writes, except those needed to read the table as of ``keep``."""
+        needed = {revision.number for revision in self.live() + self.live(keep)}
+        unneeded = (number for number in self._started() if number < max(needed, default=0) and number not in needed)
+        return [self._revision(number, FULL).path for number in sorted(unneeded)]
+
+    def _started(self) -> list[int]:
+        return [int(path.rpartition("=")[2]) for path in filesystem.matching(self.spark, self.path, "revision=*")]
+
     def _notes_of(self, revision: Revision) -> dict[str, Any]:
         return json.loads(filesystem.read_text(self.spark, f"{revision.path}/_{revision.kind}"))
 

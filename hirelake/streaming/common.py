@@ -10,6 +10,8 @@ from hirelake.sources.stage import STREAM_OPTIONS
 from hirelake.sources.tables import Table
 from hirelake.warehouse import Warehouse
 
+_SECONDS_PER_CHECK = 1
+
 
 def read_inbox(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
     """A stream of a feed's raw rows, from a folder into which all-text Parquet files arrive."""
@@ -27,10 +29,11 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. If one fails, none is left running."""
+    """Wait for the queries to end. If any one fails, its error is raised and none is left running."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_SECONDS_PER_CHECK)]
     finally:
         for query in queries:
             query.stop()

@@ -48,6 +48,15 @@ class Warehouse:
     def table(self, layer: str, name: str) -> Table:
         return self.silver(name) if layer == "silver" else Table(self.spark, self.folder(layer, name))
 
+    def superseded_folders(self) -> list[str]:
+        """What neither the tables nor the last finished refresh need. Removing it is left to the owner."""
+        published = self.runs.notes()
+        folders = []
+        for table in filesystem.matching(self.spark, self.path, "*/*"):
+            layer_and_name = ".".join(table.split("/")[-2:])
+            folders += RevisionFolder(self.spark, table).superseded(keep=published.get(layer_and_name))
+        return folders
+
     def sql_name(self, layer: str, name: str) -> str:
         return f"`{self.name}_{layer}`.{name}"
 
@@ -88,6 +97,12 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {sql_name} ({columns}) USING parquet LOCATION {location}")
         self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {location}")
 
+    def update_registration(self, layer: str, name: str) -> None:
+        """If the catalog knows a table that was just replaced, let it and the views on it follow."""
+        if self.spark.catalog.tableExists(self.sql_name(layer, name)):
+            self.create_namespaces()
+            self.register_table(layer, name)
+
     def register_dimension(self, name: str) -> None:
         """Define a gold view that follows its registered silver table."""
         dimension = gold.DIMENSIONS[name]

@@ -27,7 +27,8 @@ def write_awkward_export(folder: Path, seed: int = 0) -> str:
     for feed in FEEDS:
         if feed.is_json:
             whole = json.dumps(tables[feed.name][0])
-            tables[feed.name] += ["", "null", "7", '"text"', "{}", f"[{whole}]", whole[:-1], f"{whole} x", f" {whole}\n"]
+            tables[feed.name] += ["", "null", "7", '"text"', "{}"]
+            tables[feed.name] += [f"[{whole}]", whole[:-1], f"{whole} x", f" {whole}\n"]
     return write_export(folder, [file for feed in FEEDS for file in dice.files(feed)], **tables)
 
 
@@ -47,6 +48,7 @@ class _Dice(random.Random):
             f"a again/{feed.file_name}": usual,
             feed.file_name: file_text(feed, self.rows(feed, 8), "\r\n"),
             f"day=1/é+%20[x]{{y}}/{feed.file_name}": file_text(feed, self.rows(feed, 8)),
+            f"2024-07-01T10:30/{feed.file_name}": file_text(feed, self.rows(feed, 2)),
             f"_late/{feed.file_name}": file_text(feed, self.rows(feed, 4)),
             f"broken/{feed.file_name}": usual[:-3] if feed.is_json else f"{usual}\nshort\n{'x,' * 30}\n",
             f"no_records/{feed.file_name}": file_text(feed, []),
@@ -59,7 +61,8 @@ class _Dice(random.Random):
 
     def job_postings(self) -> dict:
         def salary() -> str | None:
-            return self.choice([None] * 12 + ["18.5", " 40000 ", "52000.0", "6.5E4", "9e5", ".5"] * 3 + ["0", "-5", "NaN"])
+            valid = ["18.5", " 40000 ", "52000.0", "6.5E4", "9e5", ".5"]
+            return self.choice([None] * 12 + valid * 3 + ["0", "-5", "NaN"])
 
         return posting(
             self._spelled(_JOB_IDS),

@@ -25,7 +25,7 @@ CSV_CASES = {
     "late header": ("\n\r\n\n\na,b,c\na,b,c\n", [("a", "b", "c")], 0),
     "header on two lines": ('"a\nb",c,d\n1,2,3\n', [("1", "2", "3")], 0),
     "wrong widths": ('h\n1,2\n1,2,3,\n1,2,3\n \n""\n', [("1", "2", "3")], 4),
-    "stray quote": ('h\n1,5" nail,3\n4,5,6\n7,8" pin,9\n', [("1", '5" nail', "3"), tuple("456"), ("7", '8" pin', "9")], 0),
+    "stray quotes": ('h\n1,2",3\n4,5,6\n7,8" pin,9\n', [("1", '2"', "3"), ("4", "5", "6"), ("7", '8" pin', "9")], 0),
     "header only": ("job_id,inferred,type\n", [], 0),
     "no bytes": ("", [], 0),
 }
