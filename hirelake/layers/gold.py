@@ -100,7 +100,8 @@ def industry_facts(links: DataFrame, fact_job_postings: DataFrame, postings: Dat
 def weighted_posting_facts(postings: DataFrame, dim_companies: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Some columns of :func:`posting_facts` as weighted rows."""
     postings = _posting_side(postings).select("company_key", *(name for name in columns if name not in _EMPLOYER))
-    if "job_id" not in columns:
+    if set(columns) <= {*_POSITION, *_EMPLOYER}:
+        # Only with so few different values does counting first save more than its shuffle costs.
         postings = counted(postings, *postings.columns)
     employers = _employer_side(dim_companies).select("company_key", *(name for name in columns if name in _EMPLOYER))
     return weighted_left_join(postings, employers, "company_key")

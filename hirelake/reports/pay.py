@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import entities
+from hirelake.functions.dates import month_of
 from hirelake.functions.text import folded
 from hirelake.lake import open_lake
+from hirelake.operators.frames import filled
 from hirelake.operators.joins import join_groups
 from hirelake.operators.quantiles import exact_quantiles
 from hirelake.operators.ranking import top_per_group
+from hirelake.operators.weights import copies_where
 from hirelake.sources.scratch import materialize
 
 _PASSES_PER_PLAN = 2
@@ -43,6 +46,36 @@ def pay_benchmarks(spark: SparkSession, source: str) -> DataFrame:
     return benchmarks.withColumnRenamed("row_count", "postings")
 
 
+def remote_pay_gap(spark: SparkSession, source: str) -> DataFrame:
+    """The median yearly pay of remote postings against all others, for each title and currency that has both.
+
+    Comparing within a title keeps the gap from merely showing that well-paid jobs are more often remote.
+    """
+    role = ["job_title", "currency"]
+    paid = entities.paid_postings(open_lake(spark, source)).withColumns(
+        {"job_title": folded("title"), "place": F.when(F.col("remote_allowed"), "remote").otherwise("other")}
+    )
+    sides = (
+        exact_quantiles(paid, [*role, "place"], "annual_pay", {"median": 0.5})
+        .groupBy(*role)
+        .pivot("place", ["remote", "other"])
+        .agg(F.max("row_count").alias("postings"), F.max("median").alias("median"))
+    )
+    ratio = F.try_divide("remote_median", "other_median")
+    return filled(sides, "remote_median", "other_median").withColumn("pay_ratio", ratio)
+
+
+def pay_transparency(spark: SparkSession, source: str) -> DataFrame:
+    """The share of postings from which a yearly pay can be worked out, by listing month and company size class."""
+    columns = ("company_size_label", "original_listed_time", "min_salary", "med_salary", "max_salary", "pay_period")
+    return (
+        entities.with_annual_pay(open_lake(spark, source).weighted("fact_job_postings", *columns))
+        .groupBy(month_of("original_listed_time").alias("listing_month"), "company_size_label")
+        .agg(F.sum("copies").alias("postings"), copies_where(F.isnotnull("annual_pay")).alias("with_pay"))
+        .withColumn("pay_share", F.col("with_pay") / F.col("postings"))
+    )
+
+
 def pay_outliers(spark: SparkSession, source: str, factor: float = 5) -> DataFrame:
     """Postings whose yearly pay is far from the median of their level, such as a yearly figure marked hourly."""
     peers = ["currency", "formatted_experience_level"]

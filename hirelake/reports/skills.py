@@ -1,9 +1,10 @@
 """Which skills are asked for, where, together with what, and at what pay."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake import entities
+from hirelake.functions.dates import month_of
 from hirelake.lake import open_lake
 from hirelake.operators.baskets import pair_counts, weighted_baskets
 from hirelake.operators.frames import distinct_filled
@@ -31,6 +32,22 @@ def skill_demand_by_industry(spark: SparkSession, source: str) -> DataFrame:
     return number_rows(shares, ["industry_id"], [F.desc("jobs"), F.asc("skill_abr")])
 
 
+def skill_demand_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Rising and fading skills: each one's share of a month's tagged jobs, against the calendar month before."""
+    lake = open_lake(spark, source)
+    listed = entities.postings(lake).withColumn("listing_month", month_of("original_listed_time"))
+    tags = distinct_filled(listed, "job_key", "listing_month").join(entities.job_skills(lake), "job_key")
+    totals = tags.groupBy("listing_month").agg(F.count_distinct("job_key").alias("tagged_jobs"))
+    demand = tags.groupBy("listing_month", "skill_abr").agg(F.count("*").alias("jobs"))
+    calendar = Window.partitionBy("skill_abr").orderBy(12 * F.year("listing_month") + F.month("listing_month"))
+    previous_share = F.coalesce(F.max("job_share").over(calendar.rangeBetween(-1, -1)), F.lit(0))
+    return (
+        join_groups(demand, totals, ["listing_month"])
+        .select(*demand.columns, (F.col("jobs") / F.col("tagged_jobs")).alias("job_share"))
+        .withColumn("share_change", F.col("job_share") - previous_share)
+    )
+
+
 def skill_pairs(spark: SparkSession, source: str) -> DataFrame:
     """Skills that are asked for together, and how many times more often than by chance (their lift)."""
     baskets = materialize(weighted_baskets(entities.job_skills(open_lake(spark, source)), "job_key", "skill_abr"))

@@ -1,8 +1,5 @@
 SELECT *,
     CASE WHEN med_salary > 0 THEN 'median' ELSE 'range' END AS pay_basis,
-    CASE WHEN med_salary > 0 THEN med_salary ELSE (min_salary + max_salary) / 2 END
-        * CASE {folded pay_period}
-            WHEN 'hourly' THEN 2080 WHEN 'weekly' THEN 52 WHEN 'monthly' THEN 12 WHEN 'yearly' THEN 1
-        END AS annual_pay
+    {include annual_pay_of_row} AS annual_pay
 FROM keyed_postings
 WHERE annual_pay IS NOT NULL

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake import entities
 from hirelake.feeds import JOB_POSTINGS
-from hirelake.functions.dates import day_of, seconds_between, week_of
+from hirelake.functions.dates import day_of, month_of, seconds_between, week_of
 from hirelake.functions.text import folded
 from hirelake.lake import Lake, open_lake
 from hirelake.layers import silver
@@ -83,6 +83,19 @@ def repost_chains(spark: SparkSession, source: str, max_gap_days: int = 30) -> D
     return found.toDF(*vacancy, "first_listed", "last_listed", "jobs", "first_job_id")
 
 
+def employer_hiring_cohorts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether employers come back: of those that first posted in a month, the share that posts in each later one."""
+    listed = entities.postings(open_lake(spark, source)).withColumn("listing_month", month_of("original_listed_time"))
+    months_later = F.months_between("listing_month", "cohort_month").cast("int")
+    return (
+        distinct_filled(listed, "company_id", "listing_month")
+        .withColumn("cohort_month", F.min("listing_month").over(Window.partitionBy("company_id")))
+        .groupBy("cohort_month", months_later.alias("months_later"))
+        .agg(F.count("*").alias("employers"))
+        .withColumn("retention", F.col("employers") / F.max("employers").over(Window.partitionBy("cohort_month")))
+    )
+
+
 def _lifetimes(lake: Lake) -> DataFrame:
     """Clean postings with a start, and an ``end_time`` (closing, else expiry, else null) that is not before it."""
     postings = silver.postings_with_lifetime(lake.bronze(JOB_POSTINGS))
