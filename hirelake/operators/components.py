@@ -10,14 +10,16 @@ from hirelake.sources.scratch import materialize, materialize_counted
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(a, b)``, every linked ``node`` and a ``component`` value that it shares with its group.
 
-    Each pass merges every node into its first neighbour under a fresh hash order and keeps the edges between
-    the merged nodes. That shrinks any graph by a constant share on average, so a chain of n nodes needs about
-    log n passes, each cheaper than the last. Neighbours are only ever aggregated, never listed.
+    Each pass merges every node into its first neighbour under some order and keeps the edges between the merged
+    nodes. A fresh hash order shrinks any graph by a constant share on average, so a chain of n nodes needs about
+    log n passes, each cheaper than the last. Every order is used twice, so that the hubs formed by one pass take
+    in their neighbours in the next. The first order is that of the nodes themselves, which finishes a star around
+    its lowest node at once. Neighbours are only ever aggregated, never listed.
     """
     merges = []
     edges, remaining = materialize_counted(_simplified(edges))
     while remaining:
-        merge = _first_neighbours(edges, seed=len(merges))
+        merge = _first_neighbours(edges, seed=len(merges) // 2)
         merges.append(merge)
         edges, remaining = materialize_counted(_simplified(_moved(_moved(edges, "a", merge), "b", merge)))
 
@@ -34,9 +36,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours comes first in the seed's order."""
-    first_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["id"].alias("component"))
+    by_hash = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab"))
+    first = F.min(by_hash)["id"] if seed else F.min("a")
+    return edges.withColumn("node", F.explode(F.array("a", "b"))).groupBy("node").agg(first.alias("component"))
 
 
 def _moved(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

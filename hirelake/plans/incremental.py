@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.feeds import COMPANIES, JOB_POSTINGS, Feed
 from hirelake.functions.dates import epoch, month_of
+from hirelake.functions.digests import row_hash
 from hirelake.functions.readings import id_of
 from hirelake.lake import ExportLake
 from hirelake.layers import gold, silver
@@ -119,8 +120,7 @@ def _unapplied(bronze: BronzeTable, table: Table) -> Iterator[tuple[DataFrame, i
 def _versions(bronze: DataFrame) -> DataFrame:
     postings = silver.postings_with_lifetime(bronze).drop("expiry", "closed_time")
     keyed = postings.withColumn("job_id", id_of("job_id")).dropna(subset="job_id")
-    # The hash skips nulls, so it is told where they are.
-    return keyed.withColumn("version_hash", F.xxhash64(*keyed.columns, *map(F.isnull, keyed.columns)))
+    return keyed.withColumn("version_hash", row_hash(keyed.columns))
 
 
 def _winners(versions: DataFrame) -> DataFrame:

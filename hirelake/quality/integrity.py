@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake import feeds
 from hirelake.feeds import COMPANIES, FEEDS, JOB_INDUSTRIES, JOB_POSTINGS, Feed
+from hirelake.functions.digests import row_hash
 from hirelake.functions.readings import id_of
 from hirelake.lake import Lake, open_lake
 from hirelake.layers import silver
@@ -95,21 +96,24 @@ def join_match_profile(spark: SparkSession, source: str) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
     """The posting and company ids that occur more than once, and how many different versions each has.
 
-    Versions are compared by a SHA-256 digest of the row, so long descriptions are not shuffled.
+    Versions are compared by a 128-bit digest of the whole row, so long descriptions are not shuffled.
     """
     lake = open_lake(spark, source)
 
     def digests(feed: Feed) -> DataFrame:
         rows = lake.silver(feed)
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns)), 256))
-        record_id = _as_id(rows, silver.SPECS[feed].record_id)
-        return rows.select(F.lit(feed.name).alias("table_name"), record_id.alias("record_id"), digest.alias("digest"))
+        return rows.select(
+            F.lit(feed.name).alias("table_name"),
+            _as_id(rows, silver.SPECS[feed].record_id).alias("record_id"),
+            row_hash(rows.columns, seed=1).alias("high"),
+            row_hash(rows.columns, seed=2).alias("low"),
+        )
 
     return (
         union_all(map(digests, (JOB_POSTINGS, COMPANIES)))
         .dropna(subset="record_id")
         .groupBy("table_name", "record_id")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("digest").alias("version_count"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct("high", "low").alias("version_count"))
         .where(F.col("row_count") > 1)
     )
 

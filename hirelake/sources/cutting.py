@@ -7,6 +7,7 @@ cuts it accordingly (the two-pass scheme of Ge, Li, Eilebrecht, Chandramouli and
 """
 
 import math
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple
@@ -14,12 +15,16 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.sources import filesystem
 from hirelake.sources.scratch import materialize
 
+# Tasks carry this module's functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LARGE_FILE_SETTING = "spark.hirelake.load.largeFileBytes"
 
 _DEFAULT_LARGE_FILE_BYTES = 64 << 20
