@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from hirelake.models import employers, forecast, occupations, postings
 from hirelake.plans import extracts, incremental, load, publish, refresh
-from hirelake.quality import drift, integrity, profiles
+from hirelake.quality import drift, integrity, previews, profiles
 from hirelake.reports import benefits, companies, dashboard, market, pay, sketches, skills, trends
 from hirelake.streaming import bronze as bronze_streams
 from hirelake.streaming import headcounts as headcount_streams
@@ -19,7 +19,7 @@ Job = Callable[..., DataFrame]
 _MODULES = (
     *(refresh, load, publish, incremental, extracts),
     *(bronze_streams, posting_streams, headcount_streams),
-    *(profiles, integrity, drift),
+    *(previews, profiles, integrity, drift),
     *(dashboard, market, pay, skills, benefits, companies, trends, sketches),
     *(postings, employers, occupations, forecast),
 )

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from hirelake.feeds import FEEDS, JOB_INDUSTRIES, JOB_POSTINGS, Feed
 from hirelake.layers import gold, silver
+from hirelake.operators.joins import left_join
+from hirelake.operators.sizing import stored_if_large
+from hirelake.session import in_parallel
 from hirelake.sources import filesystem
 from hirelake.sources.export import read_feed
 from hirelake.warehouse import LAYERS, OBJECTS, Warehouse
@@ -40,18 +43,16 @@ class Lake(ABC):
             self._opened[layer, name] = rows
         return self._opened[layer, name]
 
-    def derive(self, fact: str) -> DataFrame:
-        """A fact table as it follows from the objects below it, whatever is stored under its name."""
-        if fact == "fact_job_postings":
-            return gold.posting_facts(self.silver(JOB_POSTINGS), self.gold("dim_companies"))
-        return gold.industry_facts(self.silver(JOB_INDUSTRIES), self.gold("fact_job_postings"), self._job_ids())
-
     def create_views(self, layers: tuple[str, ...] = LAYERS) -> None:
         """Name the objects for SQL in this session: ``bronze_benefits``, ``silver_benefits``, ``dim_jobs``, ..."""
         for layer, name in OBJECTS:
             if layer in layers:
                 self.get(layer, name).createOrReplaceTempView(name if layer == "gold" else f"{layer}_{name}")
 
+    @abstractmethod
+    def derive(self, fact: str) -> DataFrame:
+        """A fact table as it follows from the objects below it, with its joins balanced for writing all of it."""
+
     @abstractmethod
     def weighted(self, fact: str, *columns: str) -> DataFrame:
         """Some columns of a fact table, for reports that only aggregate it.
@@ -63,10 +64,6 @@ class Lake(ABC):
     def _open(self, layer: str, name: str) -> DataFrame:
         """The rows of a table."""
 
-    @abstractmethod
-    def _job_ids(self) -> DataFrame:
-        """The cheapest table that holds the job ids of the posting facts."""
-
 
 class ExportLake(Lake):
     """Derives silver and gold inside each query, reading only the raw columns that the query needs."""
@@ -75,6 +72,15 @@ class ExportLake(Lake):
         super().__init__(spark)
         self.export = export
 
+    def derive(self, fact: str) -> DataFrame:
+        # Once stored, a narrow side is sampled without being parsed again, and Spark knows if it fits a broadcast.
+        employers = stored_if_large(self.gold("dim_companies").select(*gold.EMPLOYER_COLUMNS))
+        facts = gold.posting_facts(self.silver(JOB_POSTINGS), employers)
+        if fact == "fact_job_postings":
+            return facts
+        sides = [self.silver(JOB_INDUSTRIES), facts.select("job_id", *gold.LINKED_COLUMNS)]
+        return gold.industry_facts(*in_parallel(self.spark, stored_if_large, sides))
+
     def weighted(self, fact: str, *columns: str) -> DataFrame:
         postings, companies = self.silver(JOB_POSTINGS), self.gold("dim_companies")
         if fact == "fact_job_postings":
@@ -88,10 +94,9 @@ class ExportLake(Lake):
             return read_feed(self.spark, self.export, _FEED_NAMED[name])
         if layer == "silver":
             return silver.clean(_FEED_NAMED[name], self.get("bronze", name))
-        return self.derive(name)
-
-    def _job_ids(self) -> DataFrame:
-        return self.silver(JOB_POSTINGS)
+        if name == "fact_job_postings":
+            return gold.posting_facts(self.silver(JOB_POSTINGS), self.gold("dim_companies"), left_join)
+        return gold.industry_facts(self.silver(JOB_INDUSTRIES), self.gold("fact_job_postings"), left_join)
 
 
 class WarehouseLake(Lake):
@@ -102,6 +107,11 @@ class WarehouseLake(Lake):
         self.warehouse = warehouse
         self.revisions = revisions
 
+    def derive(self, fact: str) -> DataFrame:
+        if fact == "fact_job_postings":
+            return gold.posting_facts(self.silver(JOB_POSTINGS), self.gold("dim_companies"))
+        return gold.industry_facts(self.silver(JOB_INDUSTRIES), self.gold("fact_job_postings"))
+
     def weighted(self, fact: str, *columns: str) -> DataFrame:
         matched = F.isnotnull(gold.FACTS[fact])
         return self.gold(fact).select(*columns, matched.alias("matched"), F.lit(1).cast("long").alias("copies"))
@@ -112,9 +122,6 @@ class WarehouseLake(Lake):
             return self.warehouse.bronze(_FEED_NAMED[name]).rows(as_of=as_of).drop("file_path")
         return self.warehouse.table(layer, name).read(as_of)
 
-    def _job_ids(self) -> DataFrame:
-        return self.gold("fact_job_postings")
-
 
 def open_lake(spark: SparkSession, source: str, latest: bool = False) -> Lake:
     """Open the folder of a warehouse or of an export.

@@ -1,13 +1,13 @@
 """Gold: a star schema of two dimensions and two fact tables. Nothing is deduplicated, so repeats multiply."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from hirelake.feeds import COMPANIES, JOB_POSTINGS, Feed
 from hirelake.functions.readings import id_of, whole_number
-from hirelake.operators.joins import hot_keys, salted_left_join
+from hirelake.operators.joins import balanced_left_join
 from hirelake.operators.weights import counted, weighted_left_join
 
 # The published names of the company size codes 0 to 7, and of any other or missing code.
@@ -28,8 +28,12 @@ _LABEL_BY_CODE = "map({})".format(", ".join(f"{code}, '{label}'" for code, label
 _POSITION = ("formatted_work_type", "formatted_experience_level", "location", "remote_allowed")
 _SALARIES = ("min_salary", "med_salary", "max_salary")
 _AUDIENCE = ("applies", "views", "original_listed_time", "sponsored")
-_EMPLOYER = ("company_id", "company_size_label", "country", "city")
-_LINKED_POSTING = ("job_title", *_SALARIES, "company_size_label")
+
+# What the posting facts take from a company, and what the industry facts take from a posting.
+EMPLOYER_COLUMNS = ("company_id", "company_size_label", "country", "city")
+LINKED_COLUMNS = ("job_title", *_SALARIES, "company_size_label")
+
+LeftJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -75,35 +79,29 @@ FACTS = {"fact_job_postings": "company_id", "fact_job_industries": "job_title"}
 OBJECTS = (*DIMENSIONS, *FACTS)
 
 
-def posting_facts(postings: DataFrame, dim_companies: DataFrame) -> DataFrame:
+def posting_facts(postings: DataFrame, dim_companies: DataFrame, join: LeftJoin = balanced_left_join) -> DataFrame:
     """Every silver posting, static or streaming, with its company's id, size class and place.
 
     Despite its name, ``company_name`` usually holds the company's id, spelled like ``7342.0``. A posting whose
     company is unknown keeps a null size label, unlike one whose company states no size.
     """
-    postings, employers = _posting_side(postings), _employer_side(dim_companies)
-    hot = (hot_keys(side, "company_key") for side in (postings, employers))
-    return salted_left_join(postings, employers, "company_key", *hot).drop("company_key")
+    return join(_posting_side(postings), _employer_side(dim_companies), "company_key").drop("company_key")
 
 
-def industry_facts(links: DataFrame, fact_job_postings: DataFrame, postings: DataFrame | None = None) -> DataFrame:
-    """Every link from a job to an industry, with the title, salaries and size class of the job's postings.
-
-    If the facts are not stored, pass the silver ``postings`` behind them, where repeated ids are cheaper to find.
-    """
-    job_id = whole_number("job_id")
-    repeated = hot_keys(fact_job_postings if postings is None else postings, job_id)
-    partners = fact_job_postings.select(job_id.alias("job_id"), *_LINKED_POSTING)
-    return salted_left_join(links, partners, "job_id", hot_keys(links, "job_id"), repeated)
+def industry_facts(links: DataFrame, fact_job_postings: DataFrame, join: LeftJoin = balanced_left_join) -> DataFrame:
+    """Every link from a job to an industry, with the title, salaries and size class of the job's postings."""
+    return join(links, fact_job_postings.select(id_of("job_id").alias("job_id"), *LINKED_COLUMNS), "job_id")
 
 
 def weighted_posting_facts(postings: DataFrame, dim_companies: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Some columns of :func:`posting_facts` as weighted rows."""
-    postings = _posting_side(postings).select("company_key", *(name for name in columns if name not in _EMPLOYER))
-    if set(columns) <= {*_POSITION, *_EMPLOYER}:
+    from_employer = [name for name in columns if name in EMPLOYER_COLUMNS]
+    from_posting = [name for name in columns if name not in EMPLOYER_COLUMNS]
+    postings = _posting_side(postings).select("company_key", *from_posting)
+    if set(from_posting) <= set(_POSITION):
         # Only with so few different values does counting first save more than its shuffle costs.
         postings = counted(postings, *postings.columns)
-    employers = _employer_side(dim_companies).select("company_key", *(name for name in columns if name in _EMPLOYER))
+    employers = _employer_side(dim_companies).select("company_key", *from_employer)
     return weighted_left_join(postings, employers, "company_key")
 
 
@@ -111,7 +109,7 @@ def weighted_industry_facts(
     links: DataFrame, postings: DataFrame, dim_companies: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
     """Some columns of :func:`industry_facts` as weighted rows."""
-    linked = [name for name in columns if name in _LINKED_POSTING]
+    linked = [name for name in columns if name in LINKED_COLUMNS]
     facts = weighted_posting_facts(postings, dim_companies, ["job_id", *linked])
     partners = facts.select(id_of("job_id").alias("job_id"), *linked, "copies")
     return weighted_left_join(counted(links, *links.columns), partners, "job_id")
@@ -123,4 +121,4 @@ def _posting_side(postings: DataFrame) -> DataFrame:
 
 
 def _employer_side(dim_companies: DataFrame) -> DataFrame:
-    return dim_companies.selectExpr("company_id AS company_key", *_EMPLOYER)
+    return dim_companies.selectExpr("company_id AS company_key", *EMPLOYER_COLUMNS)

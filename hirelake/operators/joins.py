@@ -1,6 +1,6 @@
 """Joins that do not send a hot key to one task.
 
-* :func:`salted_left_join` is for two large inputs that may both repeat a key.
+* :func:`balanced_left_join` is for two large inputs that may both repeat a key.
 * :func:`join_groups` attaches a per-key summary to the rows behind it.
 * :func:`spread_join` is for joins whose output dwarfs their input.
 
@@ -15,6 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.frames import filled
 from hirelake.operators.sizing import is_small
 
 HotKeys = Mapping[int | None, int]
@@ -26,7 +27,22 @@ _SAMPLED_ROWS_PER_SLICE = 50
 _SALTED_KEYS = 256
 
 
-def hot_keys(rows: DataFrame, key: Column | str) -> HotKeys:
+def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join that runs nothing in advance. Repeats multiply and a null key matches nothing.
+
+    Adaptive execution splits a hot key on its left side, but it cannot split the right side of a left join.
+    """
+    return left.join(right, key, "left")
+
+
+def balanced_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The rows of :func:`left_join` on a whole-number key, with the hot keys of both sides salted."""
+    if is_small(right):
+        return left_join(left, right, key)
+    return salted_left_join(left, right, key, hot_keys(left, key), hot_keys(right, key))
+
+
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The values of a whole-number key that have too many rows for one task, and how many slices each needs.
 
     They are estimated from a sample, and only the heaviest are returned. Any other is joined unsliced, as it
@@ -44,16 +60,14 @@ def hot_keys(rows: DataFrame, key: Column | str) -> HotKeys:
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, left_hot: HotKeys, right_hot: HotKeys) -> DataFrame:
-    """A left join on a whole-number key. Repeats multiply and a null key matches nothing.
+    """Cut the rows of each side's hot keys into slices, and give each slice its own copy of the other side's rows.
 
-    The rows of each side's hot keys are cut into slices, and each slice meets its own copy of the other side's
-    rows. The hot keys decide only how the work is shared, never the result. Adaptive execution splits those
-    that were missed on the left, but it cannot split the right side of a left join.
+    The hot keys decide only how the work is shared, never the result, provided they occur on their side.
     """
-    right = right.where(F.col(key).isNotNull())
+    right = filled(right, key)
     right_hot = {value: slices for value, slices in right_hot.items() if value is not None}
     if not left_hot and not right_hot:
-        return left.join(right, key, "left")
+        return left_join(left, right, key)
 
     left_slices, right_slices = _slice_count(key, left_hot), _slice_count(key, right_hot)
     left = _sliced(left, "_left_slice", left_slices, "_right_slice", right_slices)

@@ -5,23 +5,30 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 
 from hirelake.sources import filesystem
+from hirelake.sources.scratch import materialize
 
 SMALL_INPUT_SETTING = "spark.hirelake.smallInputBytes"
 
-_DEFAULT_SMALL_INPUT_BYTES = 32 << 20
+_DEFAULT_SMALL_INPUT_BYTES = 10 << 20
 _SMALL_INPUT_FILES = 256
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all files behind ``rows`` together are less than one task normally reads."""
+    """Whether all files behind ``rows`` together are so small that it matters little how their work is shared."""
     spark = rows.sparkSession
-    files = rows.inputFiles()
-    if not files or len(files) > _SMALL_INPUT_FILES:
+    # The public method would copy the names into Python one by one, and a large table has a million.
+    files = rows._jdf.inputFiles()
+    if not 0 < len(files) <= _SMALL_INPUT_FILES:
         return False
     limit = int(spark.conf.get(SMALL_INPUT_SETTING, str(_DEFAULT_SMALL_INPUT_BYTES)))
     return sum(filesystem.size_of(spark, unquote(file)) for file in files) < limit
 
 
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """Store costly rows that will be read twice, unless computing them again is quicker than writing them."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input before costly work per row. A large one has enough partitions and is not shuffled."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows

@@ -86,7 +86,7 @@ def fact_postings_incremental_refresh(
     warehouse, lake = Warehouse(spark, target), ExportLake(spark, source)
     table = Table(spark, warehouse.folder("incremental", "fact_job_postings"), partition_by=["listing_month"])
     if not table.exists():
-        table.replace(_by_month(lake.gold("fact_job_postings")))
+        table.replace(_by_month(lake.derive("fact_job_postings")))
     is_added = F.col("revision") > table.latest()
 
     for delivered, load in _unapplied(_loaded(warehouse, JOB_POSTINGS, stage or source), table):

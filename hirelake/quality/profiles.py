@@ -1,6 +1,5 @@
-"""What the tables hold: sample rows, value domains, missing values and JSON fields."""
+"""What the tables hold: value domains, missing values and JSON fields."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,31 +8,7 @@ from hirelake.functions.variants import fields, json_type
 from hirelake.lake import open_lake
 from hirelake.layers import silver
 from hirelake.operators.frames import union_all
-from hirelake.session import in_parallel
 from hirelake.sources.scratch import materialize
-from hirelake.warehouse import OBJECTS
-
-_PREVIEW_SCHEMA = pa.schema(
-    {"layer": pa.string(), "object_name": pa.string(), "position": pa.int32(), "row_json": pa.string()}
-)
-
-
-def table_previews(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
-    """A few rows of every bronze, silver and gold object as JSON, for a quick look after a build.
-
-    Each object is asked on its own, because ``take`` stops after the first partitions that have rows, while a
-    limit inside a larger query would open every file.
-    """
-    lake = open_lake(spark, source)
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    objects = [lake.get(layer, name) for layer, name in OBJECTS]
-    samples = in_parallel(spark, lambda rows: rows.select(as_json).take(limit), objects)
-    previews = [
-        {"layer": layer, "object_name": name, "position": position, "row_json": row_json}
-        for (layer, name), sample in zip(OBJECTS, samples)
-        for position, (row_json,) in enumerate(sample, 1)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(previews, _PREVIEW_SCHEMA))
 
 
 def distinct_value_probes(spark: SparkSession, source: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hirelake.feeds import JOB_POSTINGS
 from hirelake.functions.dates import month_of
 from hirelake.functions.text import folded
 from hirelake.lake import open_lake
-from hirelake.operators.frames import filled, union_all
+from hirelake.operators.frames import distinct_filled, union_all
 from hirelake.warehouse import Warehouse
 
 # 2^13 registers: at most 8 KB per summary, with a standard error near 1%.
@@ -37,7 +37,7 @@ def approx_distinct_employers(spark: SparkSession, source: str, target: str | No
     listed = entities.postings(lake).withColumn("listing_month", month_of("original_listed_time"))
     table = Warehouse(spark, target).table("summaries", "employers_by_industry_month")
     table.replace(
-        filled(listed, "company_id", "listing_month")
+        distinct_filled(listed, "job_key", "company_id", "listing_month")
         .join(entities.job_industries(lake), "job_key")
         .groupBy("industry_id", "listing_month")
         .agg(F.hll_sketch_agg("company_id", _EMPLOYER_SKETCH_BITS).alias("sketch"))

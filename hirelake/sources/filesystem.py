@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
 import re
+from contextlib import closing
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -67,24 +68,22 @@ def claim(spark: SparkSession, path: str) -> bool:
 
 def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = _resolve(spark, path)
-    stream = filesystem.open(location)
-    try:
+    with closing(filesystem.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    (filesystem, location), (_, destination) = _resolve(spark, path), _resolve(spark, new_path)
+    if not filesystem.rename(location, destination):
+        raise OSError(f"cannot rename {path} to {new_path}")
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file so that readers see all of it or nothing."""
-    filesystem, location = _resolve(spark, path)
-    partial = location.suffix(".partial")
-    stream = filesystem.create(partial, False)
-    try:
+    filesystem, partial = _resolve(spark, f"{path}.partial")
+    with closing(filesystem.create(partial, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
-    if not filesystem.rename(partial, location):
-        raise OSError(f"cannot publish {path}")
+    rename(spark, f"{path}.partial", path)
 
 
 def for_tasks(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.feeds import Feed
 from hirelake.functions.dates import epoch, seconds_between
+from hirelake.session import in_parallel
 from hirelake.sources import filesystem
 from hirelake.sources.export import has_archive, read_archive, read_feed_text
 from hirelake.sources.scratch import scratch_folder
@@ -78,11 +79,20 @@ def replay_feeds(
 ) -> Iterator[Mapping[Feed, str]]:
     """Deliver all exported rows to one inbox per feed, yielding the inboxes after each wave.
 
-    A row's content decides its wave, so rows arrive in no particular order of time or id.
+    Rows are dealt out to the waves in turn, so they arrive in no order of time or id, and copies arrive apart.
     """
-    inboxes = {feed: scratch_folder(spark, "inbox") for feed in feeds}
+    folders = {feed: scratch_folder(spark, "replay") for feed in feeds}
+
+    def deal(feed: Feed) -> None:
+        rows = read_feed_text(spark, export, feed)
+        dealt = rows.withColumn("wave", F.col("_metadata.row_index") % waves)
+        dealt.write.parquet(f"{folders[feed]}/pending", partitionBy="wave")
+        # Even a feed without rows delivers a file, so that its stream creates its tables.
+        rows.limit(0).write.parquet(f"{folders[feed]}/inbox")
+
+    in_parallel(spark, deal, feeds)
     for wave in range(waves):
-        for feed, inbox in inboxes.items():
-            is_due = F.pmod(F.xxhash64(*feed.columns), F.lit(waves)) == wave
-            read_feed_text(spark, export, feed).where(is_due).write.mode("append").parquet(inbox)
-        yield inboxes
+        for folder in folders.values():
+            for pending in filesystem.matching(spark, folder, f"pending/wave={wave}"):
+                filesystem.rename(spark, pending, f"{folder}/inbox/{wave}")
+        yield {feed: f"{folder}/inbox" for feed, folder in folders.items()}

@@ -47,7 +47,7 @@ def start_fact_job_postings(
 def stream_fact_job_postings(spark: SparkSession, source: str) -> DataFrame:
     """Clean and enrich postings as they arrive; the table ends up equal to the batch-built fact table."""
     warehouse = Warehouse(spark)
-    companies = materialize(ExportLake(spark, source).gold("dim_companies").drop("description"))
+    companies = materialize(ExportLake(spark, source).gold("dim_companies").select(*gold.EMPLOYER_COLUMNS))
     for inboxes in replay_feeds(spark, source, [JOB_POSTINGS]):
         await_all(*start_fact_job_postings(warehouse, inboxes[JOB_POSTINGS], companies))
     return spark.read.parquet(warehouse.folder("live", "fact_job_postings"))

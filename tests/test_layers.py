@@ -87,4 +87,4 @@ def test_facts_are_the_same_when_every_repeated_key_counts_as_hot(spark, set_con
     set_conf(SMALL_INPUT_SETTING, 0)
     set_conf(ROWS_PER_SLICE_SETTING, 1)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_matches_definition(ExportLake(spark, awkward_export).gold(fact), fact, awkward_export)
+    assert_matches_definition(ExportLake(spark, awkward_export).derive(fact), fact, awkward_export)
