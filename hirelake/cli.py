@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from typing import Any
 
@@ -15,8 +15,16 @@ from hirelake.plans.refresh import inventory, refresh
 from hirelake.session import build_session
 from hirelake.streaming.bronze import load_hidden_files, start_bronze_load
 from hirelake.streaming.common import await_all
+from hirelake.streaming.live import start_live_tables
 from hirelake.warehouse import LAYERS, Warehouse
 
+_POSITIONALS = {
+    "stage": "the folder into which files are delivered",
+    "warehouse": "the folder of the warehouse",
+    "source": "the folder of a warehouse or of an export",
+    "job": "a name from 'hirelake list'",
+    "query": "a Spark SQL statement",
+}
 _OPTION_READERS = {int: int, float: float, Fraction: Fraction, bool: json.loads}
 
 
@@ -43,13 +51,16 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 def _watch(arguments: argparse.Namespace) -> None:
     """Load staged files into bronze as they arrive."""
-    warehouse = Warehouse(_session(), arguments.warehouse)
-    load_hidden_files(warehouse, arguments.stage)
-    await_all(*start_bronze_load(warehouse, arguments.stage, arguments.every))
+    warehouse, stage, every = Warehouse(_session(), arguments.warehouse), arguments.stage, arguments.every
+    load_hidden_files(warehouse, stage)
+    live = start_live_tables(warehouse, stage, every) if arguments.live else []
+    await_all(*live, *start_bronze_load(warehouse, stage, every))
 
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job."""
+    if arguments.job not in JOBS:
+        raise SystemExit(f"there is no job named {arguments.job}; see 'hirelake list'")
     job = JOBS[arguments.job]
     options = dict(_option(job, text) for text in arguments.options)
     _deliver(job(_session(), arguments.source, **options), arguments)
@@ -71,29 +82,34 @@ def _superseded(arguments: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hirelake", description="A job-market lakehouse on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands = {}
-    for command in (_list, _refresh, _watch, _run, _sql, _superseded):
-        commands[command] = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
-        commands[command].set_defaults(command=command)
-
-    def add(*to: Any, name: str, **options: Any) -> None:
-        for command in to:
-            commands[command].add_argument(name, **options)
-
-    add(_refresh, _watch, name="stage", help="the folder into which files are delivered")
-    add(_refresh, _watch, _superseded, name="warehouse", help="the folder of the warehouse")
-    add(_refresh, name="--export", help="an export with the rows that new bronze tables start with")
-    add(_refresh, name="--strict", action="store_true", help="fail on an unreadable cell")
-    add(_refresh, name="--rebuild", action="store_true", help="rewrite silver and gold even without new files")
-    add(_refresh, name="--stop-after", choices=LAYERS, help="leave the run unfinished after this layer")
-    add(_watch, name="--every", help='such as "5 minutes"; without it, load what has come and stop')
-    add(_run, name="job", choices=JOBS, metavar="job", help="a name from 'hirelake list'")
-    add(_run, _sql, name="source", help="the folder of a warehouse or of an export")
-    add(_run, name="options", nargs="*", metavar="name=value", help="further arguments of the job")
-    add(_sql, name="query", help="a Spark SQL statement")
-    add(_run, _sql, name="--rows", type=int, default=20, help="how many rows to print")
-    add(_run, _sql, name="--output", help="write the whole result to this new folder instead")
-    add(_run, _sql, name="--format", choices=("parquet", "csv", "json"), default="parquet")
+
+    def command(name: str, handler: Callable, *positionals: str) -> argparse.ArgumentParser:
+        subparser = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        subparser.set_defaults(command=handler)
+        for positional in positionals:
+            subparser.add_argument(positional, help=_POSITIONALS[positional])
+        return subparser
+
+    command("list", _list)
+
+    build = command("refresh", _refresh, "stage", "warehouse")
+    build.add_argument("--export", help="an export with the rows that new bronze tables start with")
+    build.add_argument("--strict", action="store_true", help="fail on an unreadable cell")
+    build.add_argument("--rebuild", action="store_true", help="rewrite silver and gold even without new files")
+    build.add_argument("--stop-after", choices=LAYERS, help="leave the run unfinished after this layer")
+
+    watch = command("watch", _watch, "stage", "warehouse")
+    watch.add_argument("--every", help='such as "5 minutes"; without it, load what has come and stop')
+    watch.add_argument("--live", action="store_true", help="also keep the live tables; needs an earlier refresh")
+
+    run, sql = command("run", _run, "job", "source"), command("sql", _sql, "source", "query")
+    run.add_argument("options", nargs="*", metavar="name=value", help="further arguments of the job")
+    for subparser in (run, sql):
+        subparser.add_argument("--rows", type=int, default=20, help="how many rows to print")
+        subparser.add_argument("--output", help="write the whole result to this new folder instead")
+        subparser.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+
+    command("superseded", _superseded, "warehouse")
     return parser
 
 

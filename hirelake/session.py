@@ -13,6 +13,9 @@ Result = TypeVar("Result")
 QUERY_SETTINGS = {
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress so well that the default sizes would overlook tens of millions of them.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # An object that repeats a field is valid JSON. By default it would fail its whole file.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM does not compile longer methods, and typing a wide table can generate one.
@@ -46,7 +49,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("hirelake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**STARTUP_SETTINGS, **QUERY_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_query_settings(spark)
+    return spark
 
 
 def apply_query_settings(spark: SparkSession) -> None:

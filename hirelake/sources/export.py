@@ -7,6 +7,7 @@ from hirelake.functions.evaluation import once
 from hirelake.functions.variants import parsed_json
 from hirelake.session import apply_query_settings
 from hirelake.sources import filesystem
+from hirelake.sources.stage import STREAM_OPTIONS
 
 _ARCHIVE = "stage_files.parquet"
 _ARCHIVE_SCHEMA = "file_path STRING, modified_at TIMESTAMP_NTZ, file_text STRING"
@@ -26,6 +27,12 @@ def read_feed(spark: SparkSession, export: str, feed: Feed) -> DataFrame:
     return as_bronze(read_feed_text(spark, export, feed), feed)
 
 
+def stream_feed(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
+    """A stream of a feed's raw rows, from a folder into which all-text Parquet files arrive."""
+    reader = spark.readStream.schema(feed.text_schema).options(**STREAM_OPTIONS)
+    return as_bronze(reader.parquet(filesystem.literal(inbox)), feed)
+
+
 def has_archive(spark: SparkSession, export: str) -> bool:
     return filesystem.exists(spark, f"{export}/{_ARCHIVE}")
 

@@ -1,9 +1,9 @@
-"""Replaying an export as arriving files, to backfill a target through the code that handles live deliveries."""
+"""Replaying an export, unchanged, as arriving files, so that it passes through the code for live deliveries."""
 
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -14,7 +14,7 @@ from hirelake.feeds import Feed
 from hirelake.functions.dates import epoch, seconds_between
 from hirelake.session import in_parallel
 from hirelake.sources import filesystem
-from hirelake.sources.export import has_archive, read_archive, read_feed_text
+from hirelake.sources.export import has_archive, read_archive, read_feed_text, stream_feed
 from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.stage import target_table
 
@@ -74,10 +74,8 @@ def replay_stage(spark: SparkSession, export: str, waves: int = 2) -> Iterator[s
         yield stage
 
 
-def replay_feeds(
-    spark: SparkSession, export: str, feeds: Sequence[Feed], waves: int = 3
-) -> Iterator[Mapping[Feed, str]]:
-    """Deliver all exported rows to one inbox per feed, yielding the inboxes after each wave.
+def replay_feeds(spark: SparkSession, export: str, feeds: Sequence[Feed], waves: int = 3) -> Iterator[list[DataFrame]]:
+    """Deliver all exported rows to one stream per feed, yielding the streams after each wave.
 
     Rows are dealt out to the waves in turn, so they arrive in no order of time or id, and copies arrive apart.
     """
@@ -91,8 +89,9 @@ def replay_feeds(
         rows.limit(0).write.parquet(f"{folders[feed]}/inbox")
 
     in_parallel(spark, deal, feeds)
+    streams = [stream_feed(spark, f"{folders[feed]}/inbox", feed) for feed in feeds]
     for wave in range(waves):
         for folder in folders.values():
             for pending in filesystem.matching(spark, folder, f"pending/wave={wave}"):
                 filesystem.rename(spark, pending, f"{folder}/inbox/{wave}")
-        yield {feed: f"{folder}/inbox" for feed, folder in folders.items()}
+        yield streams

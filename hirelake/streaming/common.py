@@ -1,24 +1,13 @@
-"""What the streaming jobs share: their source, their trigger and where they save their progress."""
+"""What the streaming jobs share: their trigger, where they save their progress, and how they end."""
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hirelake.feeds import Feed
-from hirelake.sources import filesystem
-from hirelake.sources.export import as_bronze
-from hirelake.sources.stage import STREAM_OPTIONS
 from hirelake.sources.tables import Table
 from hirelake.warehouse import Warehouse
 
 _SECONDS_PER_CHECK = 1
 
 
-def read_inbox(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
-    """A stream of a feed's raw rows, from a folder into which all-text Parquet files arrive."""
-    reader = spark.readStream.schema(feed.text_schema).options(**STREAM_OPTIONS)
-    return as_bronze(reader.parquet(filesystem.literal(inbox)), feed)
-
-
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
     """Start a query that runs ``every`` so often, such as "5 minutes", or else takes what has come and stops.
 

@@ -8,7 +8,7 @@ from hirelake.feeds import EMPLOYEE_COUNTS
 from hirelake.layers import silver
 from hirelake.sources.replay import replay_feeds
 from hirelake.sources.tables import KeyedTable
-from hirelake.streaming.common import await_all, read_inbox, start
+from hirelake.streaming.common import await_all, start
 from hirelake.warehouse import Warehouse
 
 
@@ -16,13 +16,13 @@ def latest_headcount_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, warehouse.folder("live", "latest_headcount"), ["company_id"])
 
 
-def start_latest_headcount(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
-    """Keep one row per company in :func:`latest_headcount_table`.
+def start_latest_headcount(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+    """From a stream of raw readings, keep one row per company in :func:`latest_headcount_table`.
 
     The state is one small row per company, and readings are combined before they are shuffled to it. The
     stream emits totals, not increments, so writing a micro-batch twice does no harm.
     """
-    readings = dated_headcounts(silver.clean(EMPLOYEE_COUNTS, read_inbox(warehouse.spark, inbox, EMPLOYEE_COUNTS)))
+    readings = dated_headcounts(silver.clean(EMPLOYEE_COUNTS, raw))
     table = latest_headcount_table(warehouse)
     writer = latest_headcounts(readings, "company_id").writeStream.outputMode("update")
     return start(writer.foreachBatch(lambda changed, _: table.upsert(changed)), warehouse, "latest_headcount", every)
@@ -31,6 +31,6 @@ def start_latest_headcount(warehouse: Warehouse, inbox: str, every: str | None =
 def stream_latest_headcount(spark: SparkSession, source: str) -> DataFrame:
     """Keep each company's latest counts while an export's readings are replayed out of order, with restarts."""
     warehouse = Warehouse(spark)
-    for inboxes in replay_feeds(spark, source, [EMPLOYEE_COUNTS]):
-        await_all(start_latest_headcount(warehouse, inboxes[EMPLOYEE_COUNTS]))
+    for (raw,) in replay_feeds(spark, source, [EMPLOYEE_COUNTS]):
+        await_all(start_latest_headcount(warehouse, raw))
     return latest_headcount_table(warehouse).read()

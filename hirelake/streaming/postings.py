@@ -1,7 +1,7 @@
 """Streams over arriving postings.
 
-Each ``start_`` function starts a stream on live inboxes. Each ``stream_`` job replays an export through it in
-several waves, restarting from saved progress for every wave, and returns the table it leaves.
+Each ``start_`` function takes streams of raw rows, from any source. Each ``stream_`` job replays an export through
+it in several waves, restarting from saved progress for every wave, and returns the table it leaves.
 
 Rows count however late they come, so no watermark could ever release state. What must be remembered per
 posting is therefore kept in Parquet tables, not in the executors' state stores.
@@ -22,7 +22,7 @@ from hirelake.operators.joins import join_groups
 from hirelake.sources.replay import replay_feeds
 from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import KeyedTable, Table
-from hirelake.streaming.common import await_all, lacks_batch, read_inbox, start
+from hirelake.streaming.common import await_all, lacks_batch, start
 from hirelake.warehouse import Warehouse
 
 _DAY_AND_TYPE = ["listing_day", "formatted_work_type"]
@@ -30,10 +30,9 @@ _LINKED_COLUMNS = ["job_title", "med_salary", "original_listed_time"]
 
 
 def start_fact_job_postings(
-    warehouse: Warehouse, inbox: str, dim_companies: DataFrame, every: str | None = None
+    warehouse: Warehouse, raw: DataFrame, dim_companies: DataFrame, every: str | None = None
 ) -> list[StreamingQuery]:
     """Append arriving postings to ``live/fact_job_postings`` and unreadable cells to ``live/rejected_cells``."""
-    raw = read_inbox(warehouse.spark, inbox, JOB_POSTINGS)
     outputs = {
         "fact_job_postings": gold.posting_facts(silver.clean(JOB_POSTINGS, raw), dim_companies),
         "rejected_cells": silver.rejected_cells(JOB_POSTINGS, raw),
@@ -48,23 +47,21 @@ def stream_fact_job_postings(spark: SparkSession, source: str) -> DataFrame:
     """Clean and enrich postings as they arrive; the table ends up equal to the batch-built fact table."""
     warehouse = Warehouse(spark)
     companies = materialize(ExportLake(spark, source).gold("dim_companies").select(*gold.EMPLOYER_COLUMNS))
-    for inboxes in replay_feeds(spark, source, [JOB_POSTINGS]):
-        await_all(*start_fact_job_postings(warehouse, inboxes[JOB_POSTINGS], companies))
+    for (raw,) in replay_feeds(spark, source, [JOB_POSTINGS]):
+        await_all(*start_fact_job_postings(warehouse, raw, companies))
     return spark.read.parquet(warehouse.folder("live", "fact_job_postings"))
 
 
 def start_posting_industry_links(
-    warehouse: Warehouse, postings_inbox: str, links_inbox: str, every: str | None = None
+    warehouse: Warehouse, raw_postings: DataFrame, raw_links: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append each pair of a posting and one of its industry links to ``live/posting_industry_links`` once.
 
     A pair is written by the micro-batch that brings the later of its two rows.
     """
-    postings = silver.clean(JOB_POSTINGS, read_inbox(warehouse.spark, postings_inbox, JOB_POSTINGS))
-    postings = postings.withColumnRenamed("title", "job_title").select(
-        id_of("job_id").alias("job_id"), *_LINKED_COLUMNS, F.lit(True).alias("is_posting")
-    )
-    links = silver.clean(JOB_INDUSTRIES, read_inbox(warehouse.spark, links_inbox, JOB_INDUSTRIES))
+    postings = silver.clean(JOB_POSTINGS, raw_postings).withColumnRenamed("title", "job_title")
+    postings = postings.select(id_of("job_id").alias("job_id"), *_LINKED_COLUMNS, F.lit(True).alias("is_posting"))
+    links = silver.clean(JOB_INDUSTRIES, raw_links)
     both = union_all([postings, links.withColumn("is_posting", F.lit(False))]).dropna(subset="job_id")
     arrivals = warehouse.table("live", "posting_industry_arrivals")
     pairs = warehouse.table("live", "posting_industry_links")
@@ -84,8 +81,8 @@ def start_posting_industry_links(
 def stream_posting_industry_links(spark: SparkSession, source: str) -> DataFrame:
     """Pair postings with their industry links while both feeds arrive independently, however far apart."""
     warehouse = Warehouse(spark)
-    for inboxes in replay_feeds(spark, source, [JOB_POSTINGS, JOB_INDUSTRIES]):
-        await_all(start_posting_industry_links(warehouse, inboxes[JOB_POSTINGS], inboxes[JOB_INDUSTRIES]))
+    for raw_postings, raw_links in replay_feeds(spark, source, [JOB_POSTINGS, JOB_INDUSTRIES]):
+        await_all(start_posting_industry_links(warehouse, raw_postings, raw_links))
     return warehouse.table("live", "posting_industry_links").read()
 
 
@@ -93,9 +90,9 @@ def daily_postings_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, warehouse.folder("live", "daily_postings"), _DAY_AND_TYPE)
 
 
-def start_daily_postings(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
+def start_daily_postings(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep :func:`daily_postings_table` at the number of distinct jobs per listing day and work type."""
-    listings = entities.listings(silver.clean(JOB_POSTINGS, read_inbox(warehouse.spark, inbox, JOB_POSTINGS)))
+    listings = entities.listings(silver.clean(JOB_POSTINGS, raw))
     listings = listings.withColumn("listing_month", month_of("listing_day"))
     seen = Table(warehouse.spark, warehouse.folder("live", "seen_postings"), partition_by=["listing_month"])
     counts = daily_postings_table(warehouse)
@@ -115,8 +112,8 @@ def start_daily_postings(warehouse: Warehouse, inbox: str, every: str | None = N
 def stream_daily_postings(spark: SparkSession, source: str) -> DataFrame:
     """Keep live counts of postings per listing day and work type, without counting a resent posting twice."""
     warehouse = Warehouse(spark)
-    for inboxes in replay_feeds(spark, source, [JOB_POSTINGS]):
-        await_all(start_daily_postings(warehouse, inboxes[JOB_POSTINGS]))
+    for (raw,) in replay_feeds(spark, source, [JOB_POSTINGS]):
+        await_all(start_daily_postings(warehouse, raw))
     return daily_postings_table(warehouse).read()
 
 

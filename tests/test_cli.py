@@ -3,8 +3,9 @@
 import pytest
 
 from hirelake.cli import main
-from hirelake.feeds import JOB_POSTINGS
+from hirelake.feeds import JOB_INDUSTRIES, JOB_POSTINGS
 from hirelake.jobs import JOBS
+from hirelake.warehouse import Warehouse
 from tests.comparing import tuples
 from tests.exports import deliver, posting, write_export
 
@@ -15,7 +16,7 @@ def test_every_job_is_listed_with_a_description(capsys):
     assert [name for name, _ in lines] == list(JOBS)
 
 
-def test_from_staged_files_to_a_sql_answer(spark, tmp_path, capsys):
+def test_from_staged_files_to_sql_answers_and_live_tables(spark, tmp_path, capsys):
     stage, warehouse = tmp_path / "stage", str(tmp_path / "from_the_shell")
     deliver(stage, "monday", JOB_POSTINGS, [posting(1, title="Glassblower"), posting(2, title=" ")])
     main(["refresh", str(stage), warehouse, "--strict"])
@@ -25,6 +26,14 @@ def test_from_staged_files_to_a_sql_answer(spark, tmp_path, capsys):
     main(["superseded", warehouse])
     assert capsys.readouterr().out == ""
 
+    deliver(stage, "tuesday", JOB_INDUSTRIES, [{"job_id": 1, "industry_id": 4, "note": "seasonal"}])
+    deliver(stage, "tuesday", JOB_POSTINGS, [("1", "1.0", "A record with too few fields")])
+    main(["watch", str(stage), warehouse, "--live"])
+    restarted = Warehouse(spark, warehouse)
+    restarted.register_all()
+    assert tuples(spark.sql("SELECT data:note::STRING FROM from_the_shell_bronze.job_industries")) == [("seasonal",)]
+    assert tuples(restarted.table("live", "posting_industry_links").read()) == [(1, 4, "Glassblower", None, None)]
+
 
 def test_a_job_takes_options_and_never_overwrites_its_output(spark, tmp_path):
     links = [{"job_id": job_id, "industry_id": 4} for job_id in (1, 1, 2)]

@@ -81,7 +81,6 @@ def test_a_null_key_finds_its_own_group(left):
 def test_spark_can_split_a_hot_key_when_rows_meet_their_summary(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     rows = spark.range(60_000, numPartitions=16).selectExpr("if(id % 3 = 0, 7L, id) AS key", "md5(string(id)) AS text")
     joined = join_groups(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("text"), F.max("count"))

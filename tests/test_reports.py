@@ -9,7 +9,7 @@ from hirelake.feeds import FEEDS, JOB_POSTINGS
 from hirelake.jobs import JOBS
 from hirelake.plans.refresh import refresh
 from hirelake.quality.drift import posting_delivery_drift
-from hirelake.quality.profiles import table_previews
+from hirelake.quality.previews import table_previews
 from hirelake.reports import dashboard
 from hirelake.warehouse import OBJECTS, Warehouse
 from tests.comparing import assert_matches_definition, assert_same_rows, defined, tuples

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
-from hirelake.feeds import BENEFITS, EMPLOYEE_COUNTS, JOB_INDUSTRIES, JOB_POSTINGS
+from hirelake.feeds import BENEFITS, EMPLOYEE_COUNTS, JOB_INDUSTRIES, JOB_POSTINGS, Feed
 from hirelake.lake import ExportLake
+from hirelake.sources.export import stream_feed
 from hirelake.streaming import headcounts, postings
 from hirelake.streaming.bronze import start_bronze_load
 from hirelake.streaming.common import await_all
@@ -21,6 +23,16 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "target"))
 
 
+@pytest.fixture
+def inbox(spark, tmp_path):
+    """The stream of the rows given to :func:`send`."""
+    return lambda feed: stream_feed(spark, str(tmp_path / feed.name), feed)
+
+
+def send(folder: Path, wave: int, feed: Feed, rows: list) -> None:
+    write_feed(folder / feed.name / f"{wave}.parquet", feed, rows)
+
+
 def crash_then_restart(run: Callable[[], None], table: str) -> None:
     with crash_on_commit(table), pytest.raises(Exception, match=f"crashed in {table}"):
         run()
@@ -43,30 +55,30 @@ def test_the_stream_and_the_batch_loader_take_turns_on_bronze(warehouse, tmp_pat
     assert_same_rows(table.rejects(), [("b/benefits.csv", "too,short")])
 
 
-def test_a_resent_posting_is_counted_once(warehouse, tmp_path):
+def test_a_resent_posting_is_counted_once(warehouse, inbox, tmp_path):
     def listed(job_id: int | str, day: str) -> dict:
         return posting(job_id, original_listed_time=millis(day))
 
     def run() -> None:
-        await_all(postings.start_daily_postings(warehouse, str(tmp_path / "inbox")))
+        await_all(postings.start_daily_postings(warehouse, inbox(JOB_POSTINGS)))
 
-    write_feed(tmp_path / "inbox/1.parquet", JOB_POSTINGS, [listed(1, "2024-06-01"), listed(1, "2024-06-01T12:00")])
+    send(tmp_path, 1, JOB_POSTINGS, [listed(1, "2024-06-01"), listed(1, "2024-06-01T12:00")])
     run()
     late = [listed("1.0", "2024-06-01"), listed(2, "2024-06-01"), listed(1, "2001-01-01")]
-    write_feed(tmp_path / "inbox/2.parquet", JOB_POSTINGS, late)
+    send(tmp_path, 2, JOB_POSTINGS, late)
     crash_then_restart(run, "live/daily_postings")
 
     expected = [(date(2024, 6, 1), None, 2), (date(2001, 1, 1), None, 1)]
     assert_same_rows(postings.daily_postings_table(warehouse).read(), expected)
 
 
-def test_a_posting_and_a_link_are_paired_whichever_comes_first(warehouse, tmp_path):
+def test_a_posting_and_a_link_are_paired_whichever_comes_first(warehouse, inbox, tmp_path):
     def arrive(wave: int, job_of_posting: int, job_of_link: int) -> None:
-        write_feed(tmp_path / f"postings/{wave}.parquet", JOB_POSTINGS, [posting(job_of_posting)])
-        write_feed(tmp_path / f"links/{wave}.parquet", JOB_INDUSTRIES, [{"job_id": job_of_link, "industry_id": wave}])
+        send(tmp_path, wave, JOB_POSTINGS, [posting(job_of_posting)])
+        send(tmp_path, wave, JOB_INDUSTRIES, [{"job_id": job_of_link, "industry_id": wave}])
 
     def run() -> None:
-        await_all(postings.start_posting_industry_links(warehouse, str(tmp_path / "postings"), str(tmp_path / "links")))
+        await_all(postings.start_posting_industry_links(warehouse, inbox(JOB_POSTINGS), inbox(JOB_INDUSTRIES)))
 
     arrive(1, job_of_posting=10, job_of_link=20)
     run()
@@ -77,24 +89,24 @@ def test_a_posting_and_a_link_are_paired_whichever_comes_first(warehouse, tmp_pa
     assert_same_rows(pairs.select("job_id", "industry_id"), [(10, 2), (20, 1)])
 
 
-def test_an_older_reading_never_replaces_a_newer_one(warehouse, tmp_path):
+def test_an_older_reading_never_replaces_a_newer_one(warehouse, inbox, tmp_path):
     def run() -> None:
-        await_all(headcounts.start_latest_headcount(warehouse, str(tmp_path / "inbox")))
+        await_all(headcounts.start_latest_headcount(warehouse, inbox(EMPLOYEE_COUNTS)))
 
-    write_feed(tmp_path / "inbox/1.parquet", EMPLOYEE_COUNTS, [("1", "10", "5", millis("2024-06-01"))])
+    send(tmp_path, 1, EMPLOYEE_COUNTS, [("1", "10", "5", millis("2024-06-01"))])
     run()
-    write_feed(tmp_path / "inbox/2.parquet", EMPLOYEE_COUNTS, [("1.0", "99", "5", millis("2020-01-01"))])
+    send(tmp_path, 2, EMPLOYEE_COUNTS, [("1.0", "99", "5", millis("2020-01-01"))])
     crash_then_restart(run, "live/latest_headcount")
 
     assert_same_rows(headcounts.latest_headcount_table(warehouse).read(), [(1, datetime(2024, 6, 1), 10, 5, 2)])
 
 
-def test_the_fact_stream_quarantines_unreadable_cells_once(spark, warehouse, tmp_path):
+def test_the_fact_stream_quarantines_unreadable_cells_once(spark, warehouse, inbox, tmp_path):
     export = write_export(tmp_path / "export", companies=[{"company_id": 1}])
     companies = ExportLake(spark, export).gold("dim_companies")
-    write_feed(tmp_path / "inbox/1.parquet", JOB_POSTINGS, [posting(4, views="many")])
+    send(tmp_path, 1, JOB_POSTINGS, [posting(4, views="many")])
     for _ in range(2):
-        await_all(*postings.start_fact_job_postings(warehouse, str(tmp_path / "inbox"), companies))
+        await_all(*postings.start_fact_job_postings(warehouse, inbox(JOB_POSTINGS), companies))
 
     tables = ("fact_job_postings", "rejected_cells")
     facts, rejects = (spark.read.parquet(warehouse.folder("live", name)) for name in tables)
