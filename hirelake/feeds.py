@@ -59,3 +59,4 @@ FEEDS = (
     COMPANY_SPECIALITIES,
     JOB_INDUSTRIES,
 )
+FEED_NAMED = {feed.name: feed for feed in FEEDS}

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.feeds import FEEDS, JOB_INDUSTRIES, JOB_POSTINGS, Feed
+from hirelake.feeds import FEED_NAMED, JOB_INDUSTRIES, JOB_POSTINGS, Feed
 from hirelake.layers import gold, silver
 from hirelake.operators.joins import left_join
 from hirelake.operators.sizing import stored_if_large
@@ -15,8 +15,6 @@ from hirelake.sources import filesystem
 from hirelake.sources.export import read_feed
 from hirelake.warehouse import LAYERS, OBJECTS, Warehouse
 
-_FEED_NAMED = {feed.name: feed for feed in FEEDS}
-
 
 class Lake(ABC):
     """One state of the bronze, silver and gold objects."""
@@ -91,9 +89,9 @@ class ExportLake(Lake):
 
     def _open(self, layer: str, name: str) -> DataFrame:
         if layer == "bronze":
-            return read_feed(self.spark, self.export, _FEED_NAMED[name])
+            return read_feed(self.spark, self.export, FEED_NAMED[name])
         if layer == "silver":
-            return silver.clean(_FEED_NAMED[name], self.get("bronze", name))
+            return silver.clean(FEED_NAMED[name], self.get("bronze", name))
         if name == "fact_job_postings":
             return gold.posting_facts(self.silver(JOB_POSTINGS), self.gold("dim_companies"), left_join)
         return gold.industry_facts(self.silver(JOB_INDUSTRIES), self.gold("fact_job_postings"), left_join)
@@ -119,7 +117,7 @@ class WarehouseLake(Lake):
     def _open(self, layer: str, name: str) -> DataFrame:
         as_of = self.revisions.get(f"{layer}.{name}")
         if layer == "bronze":
-            return self.warehouse.bronze(_FEED_NAMED[name]).rows(as_of=as_of).drop("file_path")
+            return self.warehouse.bronze(FEED_NAMED[name]).rows(as_of=as_of).drop("file_path")
         return self.warehouse.table(layer, name).read(as_of)
 
 

@@ -21,14 +21,17 @@ DEFAULT_ANNUAL_PAY = 50_000.0
 
 # A word in the title counts this many times a word in the description.
 _TITLE_WEIGHT = 3
-# Pay this many times beyond the quartiles is a wrong period, not something to learn from.
-_IMPLAUSIBLE_PAY_FACTOR = 6
+# Pay this many times above or below its currency's median is a wrong period, not something to learn from.
+_IMPLAUSIBLE_PAY_FACTOR = 8
+# No currency has yearly pay outside this range.
+_CONCEIVABLE_PAY = (1e-6, 1e15)
 
 
 def pay_estimates(spark: SparkSession, source: str) -> DataFrame:
     """Estimate every posting's yearly pay from its title, level, work type, place, employer and currency.
 
-    A ridge regression on log pay, so each trait scales pay by a factor and rare traits stay close to 1.
+    A ridge regression on log pay relative to the currency's median. So each trait scales pay by a factor, rare
+    traits stay close to 1, and what is learned in one currency carries over to the others.
     """
     postings = entities.with_annual_pay(_identified_postings(open_lake(spark, source)))
     postings = postings.fillna({"currency": DEFAULT_CURRENCY}).withColumn("money", folded("currency"))
@@ -41,20 +44,25 @@ def pay_estimates(spark: SparkSession, source: str) -> DataFrame:
             "currency",
             data_split("job_key", "annual_pay").alias("data_split"),
             F.col("annual_pay").alias("stated_pay"),
+            "money",
             "features",
         )
     )
-    examples = rows.where(is_train() & (F.col("stated_pay") < math.inf)).withColumn("label", F.log("stated_pay"))
-    quartiles = examples.approxQuantile("label", [0.25, 0.75], 0.01)
-    if not quartiles:
-        return rows.drop("features").withColumn("estimated_pay", F.lit(DEFAULT_ANNUAL_PAY))
-
+    shown = ["job_id", "currency", "data_split", "stated_pay"]
+    stated = rows.where(is_train() & F.col("stated_pay").between(*_CONCEIVABLE_PAY))
+    median_log_pay = F.percentile_approx(F.log("stated_pay"), 0.5).alias("level")
+    (overall_level,) = stated.agg(median_log_pay).first()
+    if overall_level is None:
+        return rows.select(*shown, F.lit(DEFAULT_ANNUAL_PAY).alias("estimated_pay"))
+
+    levels = materialize(stated.groupBy("money").agg(median_log_pay))
+    rows = join_groups(rows, levels, ["money"], "left").fillna(overall_level, ["level"])
     margin = math.log(_IMPLAUSIBLE_PAY_FACTOR)
-    low, high = quartiles[0] - margin, quartiles[1] + margin
-    plausible = examples.where(F.col("label").between(low, high))
-    ridge = LinearRegression(regParam=2 / plausible.count(), standardization=False, maxIter=30, solver="l-bfgs")
-    estimate = F.exp(F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
-    return ridge.fit(plausible).transform(rows).withColumn("estimated_pay", estimate).drop("features", "prediction")
+    examples = rows.withColumn("label", F.log("stated_pay") - F.col("level"))
+    examples = examples.where(is_train() & (F.abs("label") <= margin))
+    ridge = LinearRegression(regParam=2 / examples.count(), standardization=False, maxIter=30, solver="l-bfgs")
+    estimate = F.exp(F.col("level") + F.least(F.greatest("prediction", F.lit(-margin)), F.lit(margin)))
+    return ridge.fit(examples).transform(rows).select(*shown, estimate.alias("estimated_pay"))
 
 
 def experience_level_inference(spark: SparkSession, source: str) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import entities
-from hirelake.feeds import JOB_INDUSTRIES
+from hirelake.feeds import FEED_NAMED, JOB_INDUSTRIES
 from hirelake.lake import ExportLake, Lake, open_lake
 from hirelake.layers import gold
 from hirelake.operators.joins import left_join
 from hirelake.operators.ranking import top_per_group
 from hirelake.session import in_parallel
+from hirelake.sources.export import read_feed_text
 from hirelake.warehouse import OBJECTS
 
 _SCHEMA = pa.schema({"layer": pa.string(), "object_name": pa.string(), "position": pa.int32(), "row_json": pa.string()})
@@ -25,29 +26,39 @@ def table_previews(spark: SparkSession, source: str, limit: int = 10) -> DataFra
     lake = open_lake(spark, source)
 
     def preview(stored: tuple[str, str]) -> list[dict]:
-        layer, name = stored
-        is_unbuilt_fact = isinstance(lake, ExportLake) and name in gold.FACTS
-        rows = _some_facts(lake, name, limit) if is_unbuilt_fact else lake.get(layer, name)
-        texts = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).take(limit)
+        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        texts = _rows_to_show(lake, *stored, limit).select(as_json).take(limit)
         return [dict(zip(_SCHEMA.names, (*stored, position, text))) for position, (text,) in enumerate(texts, 1)]
 
     previews = [row for rows in in_parallel(spark, preview, OBJECTS) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(previews, _SCHEMA))
 
 
+def _rows_to_show(lake: Lake, layer: str, name: str, limit: int) -> DataFrame:
+    if isinstance(lake, ExportLake) and layer == "bronze":
+        return read_feed_text(lake.spark, lake.export, FEED_NAMED[name])
+    if isinstance(lake, ExportLake) and name in gold.FACTS:
+        return _some_facts(lake, name, limit)
+    return lake.get(layer, name)
+
+
 def _some_facts(lake: Lake, fact: str, limit: int) -> DataFrame:
-    """The fact rows of the first few postings or links. Their partners are filtered out, not shuffled."""
+    """The fact rows of the first few postings or links. A filter finds their partners, so no table is shuffled."""
 
     def partners(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
         matching = rows.where(F.col(key).isin([value for (value,) in wanted.collect()]))
         return _fetched(top_per_group(matching, [key], [F.col(key)], limit))
 
-    links = _fetched(lake.silver(JOB_INDUSTRIES).limit(limit)) if fact == "fact_job_industries" else None
-    postings = entities.postings(lake).drop("description")
-    postings = partners(postings, "job_key", links.select("job_id")) if links else _fetched(postings.limit(limit))
-    companies = partners(lake.gold("dim_companies"), "company_id", postings.select("company_id"))
-    facts = gold.posting_facts(postings, companies, left_join)
-    return gold.industry_facts(links, facts, left_join) if links else facts
+    def with_companies(postings: DataFrame) -> DataFrame:
+        companies = partners(lake.gold("dim_companies"), "company_id", postings.select("company_id"))
+        return gold.posting_facts(postings, companies, left_join)
+
+    all_postings = entities.postings(lake).drop("description")
+    if fact == "fact_job_postings":
+        return with_companies(_fetched(all_postings.limit(limit)))
+    links = _fetched(lake.silver(JOB_INDUSTRIES).limit(limit))
+    facts = with_companies(partners(all_postings, "job_key", links.select("job_id")))
+    return gold.industry_facts(links, facts, left_join)
 
 
 def _fetched(few_rows: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ Ties are broken by the group's own columns, so a ranking is the same on every ru
 """
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.feeds import COMPANY_INDUSTRIES
 from hirelake.lake import Lake, open_lake
 from hirelake.operators.frames import filled, union_all
-from hirelake.operators.ranking import number_rows, top_per_group
+from hirelake.operators.ranking import top_per_group
 from hirelake.operators.weights import counted, weighted_left_join, weighted_mean
 from hirelake.session import in_parallel
 from hirelake.sources.scratch import materialize
@@ -84,8 +84,9 @@ def dashboard_refresh(spark: SparkSession, source: str, limit: int = 10) -> Data
         "postings_by_work_type": _counts(lake.gold("dim_jobs"), "formatted_work_type"),
     }
     bars = union_all(_bars(name, rows) for name, rows in panels.items())
-    numbered = number_rows(bars, ["panel"], _ranking(F.round("value", 4), "industry_id", "label"))
-    return numbered.select("panel", "position", "industry_id", "label", "value")
+    # A window holds one row per bar of a chart.
+    in_order = Window.partitionBy("panel").orderBy(_ranking(F.round("value", 4), "industry_id", "label"))
+    return bars.select("panel", F.row_number().over(in_order).alias("position"), "industry_id", "label", "value")
 
 
 def dashboard_frames(spark: SparkSession, source: str) -> dict[str, pd.DataFrame]:

@@ -130,6 +130,8 @@ def _paired(links_from: DataFrame, postings_from: DataFrame) -> DataFrame:
 
 def _first_seen(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """Only the months of the new rows are read, and without a shuffle if the new rows are few enough to broadcast."""
-    months = [month for (month,) in new.select("listing_month").distinct().collect()]
-    resent = join_groups(earlier.where(F.col("listing_month").isin(months)), new, new.columns, "semi")
+    # As day numbers, because Python cannot hand Spark a date before the year 1000.
+    month = F.unix_date("listing_month")
+    months = [number for (number,) in new.select(month).distinct().collect()]
+    resent = join_groups(earlier.where(month.isin(months)), new, new.columns, "semi")
     return join_groups(new, resent, new.columns, "anti")

@@ -130,7 +130,8 @@ class _Dice(random.Random):
 
     def _time(self) -> str | None:
         day = int(millis("2023-12-25")) + _DAY * self.choice([0, 0, 1, 6, 7, 14, 30, 31, 60, 61, 100])
-        return self._spelled([day, day, day, day - 1, day + 1, day + _DAY // 2] * 3 + [day // 1000, -1])
+        extreme = int(millis(self.choice(["0001-01-01", "1582-10-10", "9999-11-30T23:59:59.999"])))
+        return self._spelled([day, day, day, day - 1, day + 1, day + _DAY // 2] * 3 + [day // 1000, -1, extreme])
 
     def _flag(self) -> str | None:
         return self.choice(["1", "0", " YES", "f", "1.0", "maybe", None])

@@ -1,16 +1,34 @@
 """Every job whose result SQL can state returns exactly that, on ordinary, awkward and empty input."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from hirelake import definitions
 from hirelake.jobs import JOBS
-from hirelake.session import in_parallel
+from hirelake.session import CONCURRENT_JOBS
 from tests.comparing import assert_matches_definition
 
 
-@pytest.mark.parametrize("name", sorted(definitions.names() & JOBS.keys()))
-def test_job_matches_its_definition(spark, name, small_export, awkward_export, empty_export):
-    def check(export: str) -> None:
-        assert_matches_definition(JOBS[name](spark, export), name, export)
+@pytest.fixture(scope="module")
+def checks(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, started side by side: one small job at a time would leave most cores idle."""
+
+    def check(name: str, folder: str) -> None:
+        assert_matches_definition(JOBS[name](spark, folder), name, folder)
+
+    def started(name: str, export: str) -> Future:
+        return pool.submit(inheritable_thread_target(spark)(check), name, request.getfixturevalue(export))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    yield {(case["name"], case["export"]): started(**case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
 
-    in_parallel(spark, check, [small_export, awkward_export, empty_export])
+@pytest.mark.parametrize("export", ["small_export", "awkward_export", "empty_export"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name in definitions.names()])
+def test_job_matches_its_definition(checks, name, export):
+    checks[name, export].result()

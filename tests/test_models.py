@@ -59,6 +59,26 @@ def test_pay_estimates_beat_the_median(spark, medium_export):
     assert median_error(test.estimated_pay) <= 0.7 * median_error(train.stated_pay.median())
 
 
+def test_pay_is_estimated_on_the_scale_of_each_currency(spark, tmp_path):
+    stated = [(None, "40000")] * 20 + [("JPY", "6000000"), ("jpy", None)]
+    postings = [
+        posting(5 * n + 1, currency=currency, med_salary=pay, pay_period="YEARLY")
+        for n, (currency, pay) in enumerate(stated)
+    ]
+    estimates = pay_estimates(spark, write_export(tmp_path, job_postings=postings)).select("currency", "estimated_pay")
+    assert dict(tuples(estimates)) == pytest.approx({"USD": 40_000, "JPY": 6_000_000, "jpy": 6_000_000})
+
+
+def test_employers_that_are_all_alike_get_one_size_and_one_segment(spark, tmp_path):
+    export = write_export(
+        tmp_path,
+        companies=[{"company_id": company_id, "company_size": 0} for company_id in range(8)],
+        job_postings=[posting(1, company_name=str(company_id)) for company_id in range(8)] * 3,
+    )
+    assert {row.predicted_size for row in company_size_inference(spark, export).collect()} == {0}
+    assert {row.segment for row in employer_segments(spark, export).collect()} == {0}
+
+
 def test_levels_beat_the_commonest_level(spark, medium_export):
     train, test = splits(experience_level_inference(spark, medium_export).toPandas())
     baseline = (test.stated_level == train.stated_level.mode()[0]).mean()
