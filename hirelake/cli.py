@@ -93,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
 
     build = command("refresh", _refresh, "stage", "warehouse")
-    build.add_argument("--export", help="an export with the rows that new bronze tables start with")
+    build.add_argument("--export", help="an export with earlier rows, which bronze takes in once")
     build.add_argument("--strict", action="store_true", help="fail on an unreadable cell")
     build.add_argument("--rebuild", action="store_true", help="rewrite silver and gold even without new files")
     build.add_argument("--stop-after", choices=LAYERS, help="leave the run unfinished after this layer")

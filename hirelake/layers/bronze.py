@@ -26,17 +26,19 @@ class BronzeTable(RevisionFolder):
         self.feed = feed
         self.schema = f"file_path STRING, {feed.bronze_schema}"
 
-    def create(self, first_rows: DataFrame | None = None, **notes: int) -> None:
-        """Create the table if it is absent. Its ``first_rows`` came from no file and get a null path."""
-        if self.exists():
-            return
-        revision = self.begin(FULL)
-        folder = f"{revision.path}/part=rows"
-        if first_rows is None:
-            filesystem.make_folder(self.spark, folder)
-        else:
-            first_rows.selectExpr("string(NULL) AS file_path", *self.feed.columns).write.parquet(folder)
-        self.finish(revision, **notes)
+    def create(self, **notes: int) -> None:
+        """Create the table if it is absent."""
+        if not self.exists():
+            revision = self.begin(FULL)
+            filesystem.make_folder(self.spark, f"{revision.path}/part=rows")
+            self.finish(revision, **notes)
+
+    def seed(self, rows: DataFrame, **notes: int) -> None:
+        """Add the history that came from no staged file, with a null path. Only the first call has any effect."""
+        if not any(self._notes_of(revision).get("is_seed") for revision in self.live()):
+            revision = self.begin(DELTA)
+            rows.selectExpr("string(NULL) AS file_path", *self.feed.columns).write.parquet(f"{revision.path}/part=rows")
+            self.finish(revision, is_seed=True, **notes)
 
     def load(self, stage: str, listing: DataFrame | None = None, **notes: int) -> None:
         """Append the feed's staged files that are not loaded yet, oldest first.
@@ -84,6 +86,9 @@ class BronzeTable(RevisionFolder):
         """Only the rows that came from staged files."""
         return self.rows(after, as_of).where(F.col("file_path").isNotNull())
 
+    def seeded_rows(self) -> DataFrame:
+        return self.rows().where(F.col("file_path").isNull()).drop("file_path")
+
     def rejects(self) -> DataFrame:
         """The quarantine: malformed CSV records and broken JSON files."""
         return self._read("rejects", "file_path STRING, rejected_text STRING")

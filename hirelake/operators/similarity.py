@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.joins import join_groups, spread_join
+from hirelake.session import side_by_side
 from hirelake.sources.scratch import materialize
 
 # Equally frequent items are ordered in this many hashed tiers, which is fine enough to cut a prefix.
@@ -38,8 +39,11 @@ def similar_sets(
     ranked = materialize(join_groups(join_groups(members, sizes, ["owner"]), shareable, ["item"]))
 
     thresholds = _Thresholds(min_similarity, min_shared)
-    small_pairs = _small_pairs(ranked.where(F.col("size") <= largest_small), thresholds)
-    large_pairs = _large_pairs(ranked, largest_small, thresholds)
+    small_pairs, large_pairs = side_by_side(
+        members.sparkSession,
+        lambda: _small_pairs(ranked.where(F.col("size") <= largest_small), thresholds),
+        lambda: _large_pairs(ranked, largest_small, thresholds),
+    )
     return small_pairs.unionByName(large_pairs).select(
         F.least("owner_a", "owner_b").alias("owner_a"),
         F.greatest("owner_a", "owner_b").alias("owner_b"),

@@ -1,11 +1,14 @@
 """Tables that follow the deliveries instead of being rebuilt.
 
-On its first run a job builds its table from the export in ``source``. Every run then loads the new files of
-``stage`` (by default the export's archived files) into bronze and applies the loads that the table has not
-seen. The last applied load is noted in the same commit as the rows, so a repeated run changes nothing.
+On its first run a job builds its table under ``target`` from the rows that came from no staged file. Every run
+then applies the bronze loads that the table has not seen. The last applied load is noted in the same commit as
+the rows, so a repeated run changes nothing.
+
+If ``source`` is a warehouse, the loads are its own. If it is an export, they are made under ``target``. Either
+way, the new files of ``stage`` (by default an export's archived files) are loaded first.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,12 +17,13 @@ from hirelake.feeds import COMPANIES, JOB_POSTINGS, Feed
 from hirelake.functions.dates import epoch, month_of
 from hirelake.functions.digests import row_hash
 from hirelake.functions.readings import id_of
-from hirelake.lake import ExportLake
+from hirelake.lake import WarehouseLake, open_lake
 from hirelake.layers import gold, silver
-from hirelake.layers.bronze import BronzeTable
 from hirelake.operators.frames import sum_or_zero, union_all
 from hirelake.operators.joins import join_groups
 from hirelake.operators.ranking import top_per_group
+from hirelake.operators.sizing import stored_if_large
+from hirelake.session import side_by_side
 from hirelake.sources.replay import staging_folder
 from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import KeyedTable, Table
@@ -38,13 +42,11 @@ def job_postings_upsert(
 
     A merge reads only the ranking columns of the stored table, and writes only the postings that changed.
     """
-    warehouse = Warehouse(spark, target)
-    table = KeyedTable(spark, warehouse.folder("incremental", "current_postings"), ["job_id"])
-    if not table.exists():
-        table.replace(_winners(_versions(ExportLake(spark, source).bronze(JOB_POSTINGS))))
+    deliveries = _Deliveries(spark, source, stage, target, JOB_POSTINGS)
+    table = KeyedTable(spark, deliveries.folder("current_postings"), ["job_id"])
+    deliveries.prepare(table, lambda history: _winners(_versions(history)))
 
-    bronze = _loaded(warehouse, JOB_POSTINGS, stage or source)
-    for delivered, load in _unapplied(bronze, table):
+    for delivered, load in deliveries.unapplied(table):
         challengers = materialize(_winners(_versions(delivered)))
         rank = F.struct(*_VERSION_ORDER)
         holders = table.read().select("job_id", rank.alias("held")).join(challengers, "job_id", "semi")
@@ -61,15 +63,13 @@ def company_history(
     Exported companies date from 1970 and delivered ones from their file's arrival. Only the companies in a new
     delivery are rewritten, from all their observations, so a file that turns up late falls into place.
     """
-    warehouse = Warehouse(spark, target)
-    table = KeyedTable(spark, warehouse.folder("incremental", "company_history"), ["company_id"])
-    if not table.exists():
-        table.replace(_periods(ExportLake(spark, source).silver(COMPANIES).withColumn("valid_from", epoch())))
-
-    bronze = _loaded(warehouse, COMPANIES, stage or source)
-    for delivered, load in _unapplied(bronze, table):
-        arrivals = bronze.files().select("file_path", F.col("modified_at").alias("valid_from"))
-        all_delivered = silver.clean(COMPANIES, bronze.delivered_rows(as_of=load), "file_path")
+    deliveries = _Deliveries(spark, source, stage, target, COMPANIES)
+    table = KeyedTable(spark, deliveries.folder("company_history"), ["company_id"])
+    deliveries.prepare(table, lambda history: _periods(silver.clean(COMPANIES, history, epoch().alias("valid_from"))))
+
+    for delivered, load in deliveries.unapplied(table):
+        arrivals = deliveries.bronze.files().select("file_path", F.col("modified_at").alias("valid_from"))
+        all_delivered = silver.clean(COMPANIES, deliveries.bronze.delivered_rows(as_of=load), "file_path")
         observations = union_all([table.read(), all_delivered.join(arrivals, "file_path")])
         touched = silver.clean(COMPANIES, delivered).select("company_id").distinct()
         table.upsert(_periods(join_groups(observations, touched, ["company_id"], "semi")), load=load)
@@ -83,15 +83,17 @@ def fact_postings_incremental_refresh(
 
     New rows go into new files for their own month. No stored file is read or rewritten to add them.
     """
-    warehouse, lake = Warehouse(spark, target), ExportLake(spark, source)
-    table = Table(spark, warehouse.folder("incremental", "fact_job_postings"), partition_by=["listing_month"])
-    if not table.exists():
-        table.replace(_by_month(lake.derive("fact_job_postings")))
-    is_added = F.col("revision") > table.latest()
+    deliveries = _Deliveries(spark, source, stage, target, JOB_POSTINGS)
+    employers = stored_if_large(deliveries.lake.gold("dim_companies").select(*gold.EMPLOYER_COLUMNS))
 
-    for delivered, load in _unapplied(_loaded(warehouse, JOB_POSTINGS, stage or source), table):
-        facts = gold.posting_facts(silver.clean(JOB_POSTINGS, delivered), lake.gold("dim_companies"))
-        table.append(_by_month(facts), load=load)
+    def facts(raw: DataFrame) -> DataFrame:
+        return _by_month(gold.posting_facts(silver.clean(JOB_POSTINGS, raw), employers))
+
+    table = Table(spark, deliveries.folder("fact_job_postings"), partition_by=["listing_month"])
+    deliveries.prepare(table, facts)
+    is_added = F.col("revision") > table.latest()
+    for delivered, load in deliveries.unapplied(table):
+        table.append(facts(delivered), load=load)
     return (
         table.read_with_revision()
         .groupBy("listing_month")
@@ -104,17 +106,41 @@ def fact_postings_incremental_refresh(
     )
 
 
-def _loaded(warehouse: Warehouse, feed: Feed, deliveries: str) -> BronzeTable:
-    bronze = warehouse.bronze(feed)
-    bronze.load(staging_folder(warehouse.spark, deliveries, feed))
-    return bronze
+class _Deliveries:
+    """One feed of a source: its history, and the bronze loads that have come since."""
+
+    def __init__(self, spark: SparkSession, source: str, stage: str | None, target: str | None, feed: Feed):
+        self.spark = spark
+        self.lake = open_lake(spark, source)
+        self.target = Warehouse(spark, target)
+        if isinstance(self.lake, WarehouseLake):
+            self.bronze = self.lake.warehouse.bronze(feed)
+            self.history, self.stage = self.bronze.seeded_rows(), stage
+        else:
+            self.bronze = self.target.bronze(feed)
+            self.history, self.stage = self.lake.bronze(feed), stage or source
+
+    def folder(self, name: str) -> str:
+        return self.target.folder("incremental", name)
+
+    def prepare(self, table: Table, first_rows: Callable[[DataFrame], DataFrame]) -> None:
+        """Load the new files, and meanwhile build ``table`` from the history if it is absent."""
+
+        def build() -> None:
+            if not table.exists():
+                table.replace(first_rows(self.history))
+
+        def load() -> None:
+            if self.stage:
+                self.bronze.load(staging_folder(self.spark, self.stage, self.bronze.feed))
 
+        side_by_side(self.spark, build, load)
 
-def _unapplied(bronze: BronzeTable, table: Table) -> Iterator[tuple[DataFrame, int]]:
-    """The delivered rows that ``table`` has not seen, if any, with the number of the last load among them."""
-    applied, latest = table.notes().get("load", 0), bronze.latest()
-    if latest > applied:
-        yield bronze.delivered_rows(after=applied, as_of=latest), latest
+    def unapplied(self, table: Table) -> Iterator[tuple[DataFrame, int]]:
+        """The delivered rows that ``table`` has not seen, if any, with the number of the last load among them."""
+        applied, latest = table.notes().get("load", 0), self.bronze.latest()
+        if latest > applied:
+            yield self.bronze.delivered_rows(after=applied, as_of=latest), latest
 
 
 def _versions(bronze: DataFrame) -> DataFrame:

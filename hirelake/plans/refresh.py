@@ -57,7 +57,7 @@ def refresh(
 ) -> None:
     """Bring the warehouse up to date with the staging folder.
 
-    ``export`` holds the rows that new bronze tables start with. ``strict`` fails on an unreadable cell.
+    ``export`` holds earlier rows, which bronze takes in once. ``strict`` fails on an unreadable cell.
     ``rebuild`` rewrites silver and gold even if bronze is unchanged, as is needed after a change of rules.
     ``stop_after`` names a layer after which the run is left unfinished.
     """
@@ -98,7 +98,7 @@ class _Run:
     def load_bronze(self, stage: str, export: str | None) -> None:
         spark, run = self.warehouse.spark, self.revision.number
         if export:
-            self._each_feed(lambda feed: self.warehouse.bronze(feed).create(read_feed(spark, export, feed), run=run))
+            self._each_feed(lambda feed: self.warehouse.bronze(feed).seed(read_feed(spark, export, feed), run=run))
         load_stage(self.warehouse, stage, run=run)
 
     def build_silver(self, strict: bool) -> None:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.feeds import JOB_POSTINGS
-from hirelake.lake import open_lake
+from hirelake.lake import Lake, WarehouseLake, open_lake
 from hirelake.layers import silver
-from hirelake.plans.load import bronze_job_postings
 from hirelake.quality.profiles import missing_values
+from hirelake.sources.replay import staging_folder
+from hirelake.sources.stage import list_files
+from hirelake.warehouse import Warehouse
 
 # A change of fewer standard errors than this may be chance.
 _SIGNIFICANT_Z = 3
@@ -20,16 +22,16 @@ def posting_delivery_drift(
 
     Cleaning turns a new spelling of a date or a salary into nulls without complaint. Run before a refresh, this
     shows it: a column has ``drifted`` if its share moved by ``min_change`` and by more than chance explains. The
-    files of ``stage`` (by default an export's archived ones) are loaded into scratch space only.
+    new files of ``stage`` (by default an export's archived ones) are loaded into scratch space only.
     """
-    staged = silver.clean(JOB_POSTINGS, bronze_job_postings(spark, stage or source))
-    loaded = open_lake(spark, source).silver(JOB_POSTINGS)
+    lake = open_lake(spark, source)
+    staged = _waiting_postings(lake, staging_folder(spark, stage or source, JOB_POSTINGS))
     pooled = F.expr("try_divide(loaded_nulls + staged_nulls, loaded_rows + staged_rows)")
     variance = pooled * (1 - pooled) * F.expr("try_divide(1, loaded_rows) + try_divide(1, staged_rows)")
     change = F.col("staged_null_share") - F.col("loaded_null_share")
     drifted = (F.abs(change) >= min_change) & (F.abs("z_score") >= _SIGNIFICANT_Z)
     return (
-        _null_shares(loaded, "loaded")
+        _null_shares(lake.silver(JOB_POSTINGS), "loaded")
         .join(_null_shares(staged, "staged"), "column_name")
         .withColumn("z_score", F.try_divide(change, F.sqrt(variance)))
         .withColumn("drifted", drifted.eqNullSafe(True))
@@ -37,6 +39,15 @@ def posting_delivery_drift(
     )
 
 
+def _waiting_postings(lake: Lake, stage: str) -> DataFrame:
+    files = list_files(lake.spark, stage)
+    if isinstance(lake, WarehouseLake):
+        files = lake.warehouse.bronze(JOB_POSTINGS).not_loaded(files)
+    trial = Warehouse(lake.spark).bronze(JOB_POSTINGS)
+    trial.load(stage, files)
+    return silver.clean(JOB_POSTINGS, trial.rows())
+
+
 def _null_shares(postings: DataFrame, side: str) -> DataFrame:
     return missing_values(postings).select(
         "column_name",

@@ -68,3 +68,8 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Like :func:`in_parallel`, for steps that each do something else."""
+    return in_parallel(spark, lambda step: step(), steps)

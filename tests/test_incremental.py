@@ -6,6 +6,7 @@ import pytest
 
 from hirelake.feeds import COMPANIES, JOB_POSTINGS
 from hirelake.plans.incremental import company_history, fact_postings_incremental_refresh, job_postings_upsert
+from hirelake.plans.load import bronze_job_postings
 from tests.comparing import assert_same_rows
 from tests.exports import deliver, millis, posting, write_export
 from tests.failures import Crash, crash_on_commit, stored_files
@@ -34,6 +35,14 @@ def test_the_newest_version_wins_and_a_failed_merge_leaves_the_table_readable(sp
     assert stored_files(target) == files
 
 
+def test_the_current_postings_can_follow_the_loads_of_a_warehouse(spark, tmp_path):
+    stage, warehouse = tmp_path / "stage", str(tmp_path / "warehouse")
+    for views in ("5", "9"):
+        deliver(stage, views, JOB_POSTINGS, [posting(1, views=views)])
+        bronze_job_postings(spark, str(stage), warehouse)
+        assert_same_rows(job_postings_upsert(spark, warehouse, target=warehouse).select("views"), [(int(views),)])
+
+
 def test_a_late_file_falls_into_place_in_the_company_history(spark, tmp_path):
     def company(city: str | None) -> dict:
         return {"company_id": 1, "city": city}

@@ -10,10 +10,11 @@ from hirelake.plans.load import bronze_benefits, bronze_companies
 from hirelake.plans.refresh import inventory, refresh
 from hirelake.quality.integrity import silver_row_reconciliation
 from hirelake.reports.dashboard import postings_by_work_type
+from hirelake.sources.export import read_feed
 from hirelake.sources.tables import RevisionFolder
 from hirelake.warehouse import Warehouse
 from tests.comparing import assert_same_rows, tuples
-from tests.exports import deliver, posting, stage_file
+from tests.exports import deliver, posting, stage_file, write_export
 from tests.failures import Crash, crash_on_commit, stored_files
 
 
@@ -29,6 +30,16 @@ def test_a_rerun_loads_only_new_files_and_sets_bad_records_aside(spark, tmp_path
     assert tuples(Warehouse(spark, target).bronze(BENEFITS).rejects()) == [("a/benefits.csv", "too,short")]
 
 
+def test_history_is_taken_in_once_even_after_files_were_loaded(spark, tmp_path):
+    deliver(tmp_path / "stage", "a", BENEFITS, [("2", "0", "Gym")])
+    history = read_feed(spark, write_export(tmp_path / "export", benefits=[("1", "0", "Gym")]), BENEFITS)
+    table = Warehouse(spark, str(tmp_path / "target")).bronze(BENEFITS)
+    table.load(str(tmp_path / "stage"))
+    table.seed(history)
+    table.seed(history)
+    assert_same_rows(table.rows().select("file_path", "job_id"), [(None, "1"), ("a/benefits.csv", "2")])
+
+
 def test_json_elements_are_stored_whole_and_broken_files_set_aside(spark, tmp_path):
     stage, target = tmp_path / "stage", str(tmp_path / "target")
     deliver(stage, "a", COMPANIES, [{"name": None, "company_id": "7.0", "more": {"x": [1]}}])

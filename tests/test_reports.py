@@ -69,7 +69,11 @@ def test_a_new_date_format_shows_as_drift(spark, tmp_path):
     def postings(listed: str) -> list[dict]:
         return [posting(job_id, original_listed_time=listed) for job_id in range(30)]
 
-    export = write_export(tmp_path / "export", job_postings=postings(millis("2024-06-01")))
-    deliver(tmp_path / "stage", "a", JOB_POSTINGS, postings("2024-07-01") + [posting(31, views="4")])
-    drift = posting_delivery_drift(spark, export, str(tmp_path / "stage"))
-    assert tuples(drift.where("drifted").select("column_name")) == [("original_listed_time",)]
+    stage, warehouse = tmp_path / "stage", str(tmp_path / "warehouse")
+    deliver(stage, "june", JOB_POSTINGS, postings(millis("2024-06-01")))
+    JOBS["bronze_job_postings"](spark, str(stage), warehouse)
+    JOBS["silver_job_postings"](spark, warehouse, warehouse)
+    deliver(stage, "july", JOB_POSTINGS, postings("2024-07-01") + [posting(31, views="4")])
+
+    drifted = posting_delivery_drift(spark, warehouse, str(stage)).where("drifted")
+    assert tuples(drifted.select("column_name", "loaded_rows", "staged_rows")) == [("original_listed_time", 30, 31)]
