@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 from typing import Any
@@ -30,6 +31,8 @@ _OPTION_READERS = {int: int, float: float, Fraction: Fraction, bool: json.loads}
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("hirelake").setLevel(logging.INFO)
     arguments.command(arguments)
 
 

@@ -1,5 +1,7 @@
 """Bronze: delivered records as they came, each file loaded exactly once."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ FILES_PER_LOAD = 20_000
 
 _FILES_SCHEMA = "file_path STRING, modified_at TIMESTAMP_NTZ, rows_loaded BIGINT, rows_rejected BIGINT"
 
+_log = logging.getLogger(__name__)
+
 
 class BronzeTable(RevisionFolder):
     """The append-only table of one feed.
@@ -52,6 +56,7 @@ class BronzeTable(RevisionFolder):
         while True:
             portion = self.not_loaded(staged).orderBy("modified_at", "file_path").limit(FILES_PER_LOAD).toArrow()
             if portion.num_rows:
+                _log.info("loading %d new files into %s", portion.num_rows, self.feed.name)
                 sizes = dict(zip(portion["file_path"].to_pylist(), portion["size_bytes"].to_pylist()))
                 files = self.spark.createDataFrame(portion, staged.schema)
                 self.store(read_files(self.spark, stage, self.feed, sizes), files, **notes)

@@ -4,10 +4,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirelake.feeds import COMPANIES, JOB_POSTINGS, Feed
 from hirelake.functions.readings import id_of, whole_number
 from hirelake.operators.joins import balanced_left_join
+from hirelake.operators.sizing import stored_if_large
 from hirelake.operators.weights import counted, weighted_left_join
 
 # The published names of the company size codes 0 to 7, and of any other or missing code.
@@ -85,7 +87,8 @@ def posting_facts(postings: DataFrame, dim_companies: DataFrame, join: LeftJoin
     Despite its name, ``company_name`` usually holds the company's id, spelled like ``7342.0``. A posting whose
     company is unknown keeps a null size label, unlike one whose company states no size.
     """
-    return join(_posting_side(postings), _employer_side(dim_companies), "company_key").drop("company_key")
+    employers = dim_companies.selectExpr("company_id AS company_key", *EMPLOYER_COLUMNS)
+    return join(_posting_side(postings), employers, "company_key").drop("company_key")
 
 
 def industry_facts(links: DataFrame, fact_job_postings: DataFrame, join: LeftJoin = balanced_left_join) -> DataFrame:
@@ -98,11 +101,12 @@ def weighted_posting_facts(postings: DataFrame, dim_companies: DataFrame, column
     from_employer = [name for name in columns if name in EMPLOYER_COLUMNS]
     from_posting = [name for name in columns if name not in EMPLOYER_COLUMNS]
     postings = _posting_side(postings).select("company_key", *from_posting)
+    employers = counted(dim_companies, F.col("company_id").alias("company_key"), *from_employer)
     if set(from_posting) <= set(_POSITION):
-        # Only with so few different values does counting first save more than its shuffle costs.
-        postings = counted(postings, *postings.columns)
-    employers = _employer_side(dim_companies).select("company_key", *from_employer)
-    return weighted_left_join(postings, employers, "company_key")
+        # With so few different values, counting the postings first leaves little to join.
+        return weighted_left_join(counted(postings, *postings.columns), employers, "company_key")
+    # Once stored, the companies have a known size. If it allows a broadcast, the postings are not shuffled.
+    return weighted_left_join(postings, stored_if_large(employers), "company_key")
 
 
 def weighted_industry_facts(
@@ -110,6 +114,9 @@ def weighted_industry_facts(
 ) -> DataFrame:
     """Some columns of :func:`industry_facts` as weighted rows."""
     linked = [name for name in columns if name in LINKED_COLUMNS]
+    if "company_size_label" not in linked:
+        # Then only the repeated companies make a difference, and they are usually few.
+        dim_companies = counted(dim_companies, "company_id").where("copies > 1")
     facts = weighted_posting_facts(postings, dim_companies, ["job_id", *linked])
     partners = facts.select(id_of("job_id").alias("job_id"), *linked, "copies")
     return weighted_left_join(counted(links, *links.columns), partners, "job_id")
@@ -118,7 +125,3 @@ def weighted_industry_facts(
 def _posting_side(postings: DataFrame) -> DataFrame:
     columns = ("job_id", "company_name", "title AS job_title", *_POSITION, *_SALARIES, "pay_period", *_AUDIENCE)
     return postings.selectExpr(*columns).withColumn("company_key", whole_number("company_name"))
-
-
-def _employer_side(dim_companies: DataFrame) -> DataFrame:
-    return dim_companies.selectExpr("company_id AS company_key", *EMPLOYER_COLUMNS)

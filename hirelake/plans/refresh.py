@@ -4,6 +4,7 @@ Every stored object notes the run that wrote it and the revisions of its inputs.
 objects whose inputs have moved on, so starting the job again is all it takes to resume it.
 """
 
+import logging
 from collections.abc import Callable
 from typing import Any
 
@@ -21,6 +22,8 @@ from hirelake.sources.replay import staging_folder
 from hirelake.sources.tables import FULL, Table
 from hirelake.warehouse import LAYERS, OBJECTS, Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def warehouse_full_refresh(
     spark: SparkSession, source: str, stage: str | None = None, target: str | None = None
@@ -137,6 +140,7 @@ class _Run:
         revisions = {source: self._table(source).latest() for source in inputs}
         stored = self._table(name).notes()
         if stored.get("inputs") == revisions and stored["run"] >= self.first_trusted_run:
+            _log.info("%s is up to date", name)
             return None
         return {"run": self.revision.number, "inputs": revisions}
 

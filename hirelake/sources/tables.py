@@ -6,6 +6,7 @@ changes nothing for readers, and no stored file is ever modified or removed. A t
 """
 
 import json
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ from hirelake.sources import filesystem
 FULL = "FULL"
 DELTA = "DELTA"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, order=True)
 class Revision:
@@ -48,6 +51,7 @@ class RevisionFolder:
 
     def finish(self, revision: Revision, **notes: Any) -> None:
         filesystem.publish_text(self.spark, f"{revision.path}/_{revision.kind}", json.dumps(notes))
+        _log.info("finished %s", revision.path)
 
     def live(self, as_of: int | None = None) -> list[Revision]:
         """The finished revisions that make up the contents, now or as of an earlier revision number."""

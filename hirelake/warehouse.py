@@ -62,11 +62,10 @@ class Warehouse:
 
     def create_namespaces(self) -> None:
         for layer in LAYERS:
-            namespace, location = f"{self.name}_{layer}", f"{self.path}/{layer}"
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(location)}")
-            existing = self.spark.catalog.getDatabase(namespace).locationUri
-            if filesystem.qualified(self.spark, existing) != location:
-                raise ValueError(f"namespace {namespace} belongs to {existing}; give this warehouse another name")
+            location = _quoted(f"{self.path}/{layer}")
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.name}_{layer}` LOCATION {location}")
+            if not self._owns_namespace(layer):
+                raise ValueError(f"namespace {self.name}_{layer} lies elsewhere; give this warehouse another name")
 
     def register_all(self) -> None:
         """Enter every object in the catalog. A session without a lasting catalog can call this to find them."""
@@ -99,8 +98,7 @@ class Warehouse:
 
     def update_registration(self, layer: str, name: str) -> None:
         """If the catalog knows a table that was just replaced, let it and the views on it follow."""
-        if self.spark.catalog.tableExists(self.sql_name(layer, name)):
-            self.create_namespaces()
+        if self.spark.catalog.tableExists(self.sql_name(layer, name)) and self._owns_namespace(layer):
             self.register_table(layer, name)
 
     def register_dimension(self, name: str) -> None:
@@ -109,6 +107,10 @@ class Warehouse:
         query = f"SELECT {', '.join(dimension.columns)} FROM {self.sql_name('silver', dimension.source.name)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name('gold', name)} AS {query}")
 
+    def _owns_namespace(self, layer: str) -> bool:
+        location = self.spark.catalog.getDatabase(f"{self.name}_{layer}").locationUri
+        return filesystem.qualified(self.spark, location) == f"{self.path}/{layer}"
+
 
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
