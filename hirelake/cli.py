@@ -20,7 +20,6 @@ from hirelake.streaming.live import start_live_tables
 from hirelake.warehouse import LAYERS, Warehouse
 
 _POSITIONALS = {
-    "stage": "the folder into which files are delivered",
     "warehouse": "the folder of the warehouse",
     "source": "the folder of a warehouse or of an export",
     "job": "a name from 'hirelake list'",
@@ -95,13 +94,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
 
-    build = command("refresh", _refresh, "stage", "warehouse")
+    build = command("refresh", _refresh, "warehouse")
+    build.add_argument("--stage", help="the folder into which files are delivered; omit it while 'watch' is running")
     build.add_argument("--export", help="an export with earlier rows, which bronze takes in once")
     build.add_argument("--strict", action="store_true", help="fail on an unreadable cell")
     build.add_argument("--rebuild", action="store_true", help="rewrite silver and gold even without new files")
     build.add_argument("--stop-after", choices=LAYERS, help="leave the run unfinished after this layer")
 
-    watch = command("watch", _watch, "stage", "warehouse")
+    watch = command("watch", _watch, "warehouse")
+    watch.add_argument("--stage", required=True, help="the folder into which files are delivered")
     watch.add_argument("--every", help='such as "5 minutes"; without it, load what has come and stop')
     watch.add_argument("--live", action="store_true", help="also keep the live tables; needs an earlier refresh")
 

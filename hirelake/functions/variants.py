@@ -17,7 +17,7 @@ def parsed_json(column: str) -> Column:
     """JSON text as a VARIANT. Invalid text is kept whole, as a VARIANT string."""
     text = f"`{column}`"
     # Nothing can follow an object whose only closing brace is the last character, as is true of most rows.
-    is_flat_object = f"startswith({text}, '{{') AND instr({text}, '}}') = length({text})"
+    is_flat_object = f"startswith({text}, '{{') AND substring_index({text}, '}}', 1) || '}}' = {text}"
     ends_cleanly = f"""get_json_object(concat('[', {text}, ',"{_END_MARK}"]'), '$[1]') = '{_END_MARK}'"""
     value = f"CASE WHEN {is_flat_object} OR {ends_cleanly} THEN try_parse_json({text}) END"
     return F.expr(f"coalesce({value}, cast({text} AS VARIANT))")

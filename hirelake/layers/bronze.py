@@ -9,7 +9,7 @@ from hirelake.feeds import Feed
 from hirelake.operators.frames import empty_frame, union_all
 from hirelake.sources import filesystem
 from hirelake.sources.stage import list_files, read_files
-from hirelake.sources.tables import DELTA, FULL, RevisionFolder
+from hirelake.sources.tables import DELTA, FULL, ConcurrentWriteError, RevisionFolder
 
 FILES_PER_LOAD = 20_000
 
@@ -54,12 +54,13 @@ class BronzeTable(RevisionFolder):
         listing = list_files(self.spark, stage) if listing is None else listing
         staged = listing.where(F.col("target_table") == self.feed.name)
         while True:
+            seen = self.latest()
             portion = self.not_loaded(staged).orderBy("modified_at", "file_path").limit(FILES_PER_LOAD).toArrow()
             if portion.num_rows:
                 _log.info("loading %d new files into %s", portion.num_rows, self.feed.name)
                 sizes = dict(zip(portion["file_path"].to_pylist(), portion["size_bytes"].to_pylist()))
                 files = self.spark.createDataFrame(portion, staged.schema)
-                self.store(read_files(self.spark, stage, self.feed, sizes), files, **notes)
+                self._commit(read_files(self.spark, stage, self.feed, sizes), files, seen, **notes)
             if portion.num_rows < FILES_PER_LOAD:
                 return
 
@@ -67,21 +68,10 @@ class BronzeTable(RevisionFolder):
         """Those rows whose ``file_path`` this table has not seen."""
         return rows.join(self.files(), "file_path", "anti")
 
-    def store(self, records: DataFrame, files: DataFrame | None = None, **notes: int) -> None:
-        """Commit decoded records in one pass over them. Name the ``files`` to also log those without records."""
-        revision = self.begin(DELTA)
-        sorted_out = records.withColumn("part", F.expr("if(rejected_text IS NULL, 'rows', 'rejects')"))
-        sorted_out.write.parquet(revision.path, mode="append", partitionBy="part")
-
-        written = self.spark.read.schema(sorted_out.schema).parquet(filesystem.literal(revision.path))
-        entries = written if files is None else union_all([written, files])
-        log = entries.groupBy("file_path").agg(
-            F.max("modified_at").alias("modified_at"),
-            F.count_if(F.col("part") == "rows").alias("rows_loaded"),
-            F.count_if(F.col("part") == "rejects").alias("rows_rejected"),
-        )
-        log.write.parquet(f"{revision.path}/part=files")
-        self.finish(revision, **notes)
+    def store(self, records: DataFrame) -> None:
+        """Append records that are already decoded, except those of files that were loaded before."""
+        seen = self.latest()
+        self._commit(self.not_loaded(records), None, seen)
 
     def rows(self, after: int = 0, as_of: int | None = None) -> DataFrame:
         """The rows with their ``file_path``; all of them, or those of a range of revisions."""
@@ -108,6 +98,27 @@ class BronzeTable(RevisionFolder):
         live = (revision for revision in self.live(as_of) if revision.path.split("/")[-1] in holders)
         return {revision.number: f"{revision.path}/part={part}" for revision in live}
 
+    def _commit(self, records: DataFrame, files: DataFrame | None, seen: int, **notes: int) -> None:
+        """Write records in one pass. Name the ``files`` to also log those without records.
+
+        ``seen`` is the revision as of which the files were new.
+        """
+        revision = self.begin(DELTA)
+        sorted_out = records.withColumn("part", F.expr("if(rejected_text IS NULL, 'rows', 'rejects')"))
+        sorted_out.write.parquet(revision.path, mode="append", partitionBy="part")
+
+        written = self.spark.read.schema(sorted_out.schema).parquet(filesystem.literal(revision.path))
+        entries = written if files is None else union_all([written, files])
+        log = entries.groupBy("file_path").agg(
+            F.max("modified_at").alias("modified_at"),
+            F.count_if(F.col("part") == "rows").alias("rows_loaded"),
+            F.count_if(F.col("part") == "rejects").alias("rows_rejected"),
+        )
+        log.write.parquet(f"{revision.path}/part=files")
+        if self.latest() != seen:
+            raise ConcurrentWriteError(f"another job may have loaded the same files into {self.path}")
+        self.finish(revision, **notes)
+
     def _read(self, part: str, schema: str, after: int = 0, as_of: int | None = None) -> DataFrame:
         folders = [folder for number, folder in self.part_folders(part, as_of).items() if number > after]
         if not folders:

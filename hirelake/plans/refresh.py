@@ -51,14 +51,14 @@ def warehouse_resume_after_stop(
 
 def refresh(
     warehouse: Warehouse,
-    stage: str,
+    stage: str | None = None,
     *,
     export: str | None = None,
     strict: bool = False,
     rebuild: bool = False,
     stop_after: str | None = None,
 ) -> None:
-    """Bring the warehouse up to date with the staging folder.
+    """Load the new files of ``stage``, and bring silver and gold up to date. Omit it while a stream does the loading.
 
     ``export`` holds earlier rows, which bronze takes in once. ``strict`` fails on an unreadable cell.
     ``rebuild`` rewrites silver and gold even if bronze is unchanged, as is needed after a change of rules.
@@ -98,11 +98,14 @@ class _Run:
         self.first_trusted_run = warehouse.runs.latest() + 1 if rebuild else 0
         self.revision = warehouse.runs.begin(FULL)
 
-    def load_bronze(self, stage: str, export: str | None) -> None:
+    def load_bronze(self, stage: str | None, export: str | None) -> None:
         spark, run = self.warehouse.spark, self.revision.number
         if export:
             self._each_feed(lambda feed: self.warehouse.bronze(feed).seed(read_feed(spark, export, feed), run=run))
-        load_stage(self.warehouse, stage, run=run)
+        if stage:
+            load_stage(self.warehouse, stage, run=run)
+        else:
+            self._each_feed(lambda feed: self.warehouse.bronze(feed).create(run=run))
 
     def build_silver(self, strict: bool) -> None:
         def build(feed: Feed) -> None:

@@ -2,7 +2,8 @@
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist. Here every write goes to a new
 ``revision=N`` folder and counts only once a marker file lies in it. A write that fails halfway therefore
-changes nothing for readers, and no stored file is ever modified or removed. A table has one writer at a time.
+changes nothing for readers, and no stored file is ever modified or removed. If two writes overlap, the one that
+began later wins and the other fails.
 """
 
 import json
@@ -26,6 +27,10 @@ DELTA = "DELTA"
 _log = logging.getLogger(__name__)
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to the table meanwhile. Nothing was changed, and the job can be run again."""
+
+
 @dataclass(frozen=True, order=True)
 class Revision:
     """A ``FULL`` revision stands alone; a ``DELTA`` adds to those before it."""
@@ -46,10 +51,12 @@ class RevisionFolder:
         """Reserve the next number. Numbers of writes that never finished are not used again."""
         revision = self._revision(1 + max(self._started(), default=0), kind)
         if not filesystem.claim(self.spark, f"{revision.path}/_STARTED"):
-            raise RuntimeError(f"another job is writing to {self.path}")
+            raise ConcurrentWriteError(f"another job is writing to {self.path}")
         return revision
 
     def finish(self, revision: Revision, **notes: Any) -> None:
+        if max(self._started()) > revision.number:
+            raise ConcurrentWriteError(f"another job has begun to write to {self.path}")
         filesystem.publish_text(self.spark, f"{revision.path}/_{revision.kind}", json.dumps(notes))
         _log.info("finished %s", revision.path)
 

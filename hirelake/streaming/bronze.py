@@ -25,7 +25,7 @@ def start_bronze_load(warehouse: Warehouse, stage: str, every: str | None = None
         table = warehouse.bronze(feed)
         table.create()
         records = stream_files(warehouse.spark, stage, feed)
-        writer = records.writeStream.foreachBatch(lambda batch, _: table.store(table.not_loaded(batch)))
+        writer = records.writeStream.foreachBatch(lambda batch, _: table.store(batch))
         return start(writer, warehouse, f"bronze_{feed.name}", every)
 
     return in_parallel(warehouse.spark, start_feed, FEEDS)

@@ -1,6 +1,7 @@
 """A warehouse: where its tables lie, and under which names SQL finds them."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -108,7 +109,7 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name('gold', name)} AS {query}")
 
     def _owns_namespace(self, layer: str) -> bool:
-        location = self.spark.catalog.getDatabase(f"{self.name}_{layer}").locationUri
+        location = unquote(self.spark.catalog.getDatabase(f"{self.name}_{layer}").locationUri)
         return filesystem.qualified(self.spark, location) == f"{self.path}/{layer}"
 
 

@@ -17,9 +17,9 @@ def test_every_job_is_listed_with_a_description(capsys):
 
 
 def test_from_staged_files_to_sql_answers_and_live_tables(spark, tmp_path, capsys):
-    stage, warehouse = tmp_path / "stage", str(tmp_path / "from_the_shell")
+    stage, warehouse = tmp_path / "stage", str(tmp_path / "from the shell")
     deliver(stage, "monday", JOB_POSTINGS, [posting(1, title="Glassblower"), posting(2, title=" ")])
-    main(["refresh", str(stage), warehouse, "--strict"])
+    main(["refresh", warehouse, "--stage", str(stage), "--strict"])
     main(["sql", warehouse, "SELECT concat(job_title, '/', pay_period) FROM dim_jobs"])
     assert "Glassblower/Not specified" in capsys.readouterr().out
 
@@ -28,7 +28,7 @@ def test_from_staged_files_to_sql_answers_and_live_tables(spark, tmp_path, capsy
 
     deliver(stage, "tuesday", JOB_INDUSTRIES, [{"job_id": 1, "industry_id": 4, "note": "seasonal"}])
     deliver(stage, "tuesday", JOB_POSTINGS, [("1", "1.0", "A record with too few fields")])
-    main(["watch", str(stage), warehouse, "--live"])
+    main(["watch", warehouse, "--stage", str(stage), "--live"])
     restarted = Warehouse(spark, warehouse)
     restarted.register_all()
     assert tuples(spark.sql("SELECT data:note::STRING FROM from_the_shell_bronze.job_industries")) == [("seasonal",)]

@@ -11,7 +11,7 @@ from hirelake.plans.refresh import inventory, refresh
 from hirelake.quality.integrity import silver_row_reconciliation
 from hirelake.reports.dashboard import postings_by_work_type
 from hirelake.sources.export import read_feed
-from hirelake.sources.tables import RevisionFolder
+from hirelake.sources.tables import ConcurrentWriteError, RevisionFolder
 from hirelake.warehouse import Warehouse
 from tests.comparing import assert_same_rows, tuples
 from tests.exports import deliver, posting, stage_file, write_export
@@ -67,6 +67,21 @@ def test_a_backlog_is_loaded_in_portions_and_resumes_after_a_crash(spark, tmp_pa
     assert_same_rows(table.rows().select("job_id"), [(job_id,) for job_id in "12345"])
 
 
+def test_a_load_gives_up_if_another_took_its_files_meanwhile(spark, tmp_path, monkeypatch):
+    stage, warehouse = tmp_path / "stage", Warehouse(spark, str(tmp_path / "target"))
+    deliver(stage, "a", BENEFITS, [("1", "0", "Gym")])
+
+    def read_after_a_rival_load(*arguments):
+        monkeypatch.undo()
+        warehouse.bronze(BENEFITS).load(str(stage))
+        return bronze.read_files(*arguments)
+
+    monkeypatch.setattr(bronze, "read_files", read_after_a_rival_load)
+    with pytest.raises(ConcurrentWriteError):
+        warehouse.bronze(BENEFITS).load(str(stage))
+    assert warehouse.bronze(BENEFITS).rows().count() == 1
+
+
 def test_a_refresh_redoes_only_what_changed_and_hides_an_unfinished_run(spark, tmp_path):
     stage, folder = tmp_path / "stage", tmp_path / "nightly"
     warehouse = Warehouse(spark, str(folder))

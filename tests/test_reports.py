@@ -19,7 +19,7 @@ from tests.exports import deliver, millis, posting, write_export
 @pytest.fixture(scope="module")
 def built_warehouse(spark, tmp_path_factory, awkward_export) -> str:
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("built")))
-    refresh(warehouse, str(tmp_path_factory.mktemp("nothing_staged")), export=awkward_export)
+    refresh(warehouse, export=awkward_export)
     return warehouse.path
 
 

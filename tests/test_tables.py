@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.sources.scratch import materialize_counted, scratch_folder
-from hirelake.sources.tables import KeyedTable, Table
+from hirelake.sources.tables import FULL, ConcurrentWriteError, KeyedTable, Table
 from tests.comparing import assert_same_rows, frame
 
 SCHEMA = "key INT, value STRING"
@@ -41,6 +41,15 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
     assert [Path(folder).name for folder in table.superseded()] == ["revision=2"]
 
 
+def test_of_two_overlapping_writes_only_the_later_counts(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    slow = table.begin(FULL)
+    table.append(frame(spark, [(1, "a")], SCHEMA))
+    with pytest.raises(ConcurrentWriteError):
+        table.finish(slow)
+    assert [revision.number for revision in table.live()] == [2]
+
+
 def test_an_upsert_replaces_all_rows_of_its_keys_before_and_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], max_deltas=3)
     for rows in ([(1, "a"), (1, "b"), (2, "c"), (None, "d")], [(1, "e"), (3, "f")], [(1, "g"), (None, "h")]):
