@@ -45,7 +45,7 @@ def _list(arguments: argparse.Namespace) -> None:
 def _refresh(arguments: argparse.Namespace) -> None:
     """Load new staged files, then rebuild what depends on them. Run it again to resume after a failure."""
     warehouse = Warehouse(_session(), arguments.warehouse)
-    options = {name: getattr(arguments, name) for name in ("export", "strict", "rebuild", "stop_after")}
+    options = {name: getattr(arguments, name) for name in ("export", "strict", "append", "rebuild", "stop_after")}
     refresh(warehouse, arguments.stage, **options)
     if not arguments.stop_after:
         inventory(warehouse).show(truncate=False)
@@ -98,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--stage", help="the folder into which files are delivered; omit it while 'watch' is running")
     build.add_argument("--export", help="an export with earlier rows, which bronze takes in once")
     build.add_argument("--strict", action="store_true", help="fail on an unreadable cell")
+    build.add_argument("--append", action="store_true", help="clean only the new rows and add them to silver")
     build.add_argument("--rebuild", action="store_true", help="rewrite silver and gold even without new files")
     build.add_argument("--stop-after", choices=LAYERS, help="leave the run unfinished after this layer")
 

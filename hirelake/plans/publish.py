@@ -1,7 +1,8 @@
 """Building one silver or gold object at a time.
 
 Each job reads ``source``, a warehouse or an export, writes its object under ``target`` (scratch space if
-omitted) and returns the stored rows. The silver jobs also take the options of :func:`write_silver`.
+omitted) and returns the stored rows. The silver jobs take two options: ``strict`` fails on an unreadable
+cell instead of only quarantining it, and ``keep_existing`` leaves a table that is already there as it is.
 """
 
 from typing import Any
@@ -13,7 +14,7 @@ from hirelake.feeds import Feed
 from hirelake.lake import open_lake
 from hirelake.layers import gold, silver
 from hirelake.operators.frames import union_all
-from hirelake.sources.tables import Table
+from hirelake.sources.tables import DELTA, FULL, Table
 from hirelake.warehouse import Warehouse
 
 
@@ -22,71 +23,61 @@ class UnreadableCellError(ValueError):
 
 
 def write_silver(
-    warehouse: Warehouse,
-    feed: Feed,
-    bronze: DataFrame,
-    *,
-    strict: bool = False,
-    keep_existing: bool = False,
-    notes: dict[str, Any] | None = None,
-) -> Table:
-    """Replace a feed's silver table and its quarantine of unreadable cells, parsing the feed once for both.
-
-    With ``strict`` an unreadable cell stops the job, and the table stays as it was. With ``keep_existing`` a
-    table that is already there is left as it is.
+    warehouse: Warehouse, feed: Feed, bronze: DataFrame, *, strict: bool = False, append: bool = False, **notes: Any
+) -> None:
+    """Replace a feed's silver table, or append to it, and list its unreadable cells. The feed is parsed only once.
+
+    With ``strict`` an unreadable cell stops the job, and the table stays as it was.
     """
-    table = warehouse.silver(feed.name)
-    if keep_existing and table.exists():
-        return table
     rows = silver.with_evidence(feed, bronze)
-    with table.replacing(rows, silver.without_evidence(feed, rows).schema, **(notes or {})) as stored:
+    shown = silver.without_evidence(feed, rows).schema
+    with warehouse.silver(feed.name).writing(rows, DELTA if append else FULL, shown, **notes) as stored:
         if feed in silver.TYPED_FEEDS:
             _quarantine(warehouse.table("quarantine", feed.name), silver.cells_from_evidence(feed, stored), strict)
-    return table
 
 
 def silver_job_postings(spark: SparkSession, source: str, target: str | None = None, **options: bool) -> DataFrame:
     """Type the postings, dropping those without id, title or company, or with an impossible salary bound."""
-    return _publish_silver(spark, source, target, feeds.JOB_POSTINGS, options)
+    return _publish_silver(Warehouse(spark, target), source, feeds.JOB_POSTINGS, **options)
 
 
 def silver_benefits(spark: SparkSession, source: str, target: str | None = None, **options: bool) -> DataFrame:
     """Decode whether each benefit was inferred, dropping benefits without a type."""
-    return _publish_silver(spark, source, target, feeds.BENEFITS, options)
+    return _publish_silver(Warehouse(spark, target), source, feeds.BENEFITS, **options)
 
 
 def silver_employee_counts(spark: SparkSession, source: str, target: str | None = None, **options: bool) -> DataFrame:
     """Type the employee and follower readings, dropping those with a missing or negative count."""
-    return _publish_silver(spark, source, target, feeds.EMPLOYEE_COUNTS, options)
+    return _publish_silver(Warehouse(spark, target), source, feeds.EMPLOYEE_COUNTS, **options)
 
 
 def silver_job_skills(spark: SparkSession, source: str, target: str | None = None, **options: bool) -> DataFrame:
     """Publish the skills of postings unchanged."""
-    return _publish_silver(spark, source, target, feeds.JOB_SKILLS, options)
+    return _publish_silver(Warehouse(spark, target), source, feeds.JOB_SKILLS, **options)
 
 
 def silver_companies(spark: SparkSession, source: str, target: str | None = None, **options: bool) -> DataFrame:
     """Flatten the company objects into ten typed columns."""
-    return _publish_silver(spark, source, target, feeds.COMPANIES, options)
+    return _publish_silver(Warehouse(spark, target), source, feeds.COMPANIES, **options)
 
 
 def silver_company_industries(
     spark: SparkSession, source: str, target: str | None = None, **options: bool
 ) -> DataFrame:
     """Flatten the company industry objects into company id and industry name."""
-    return _publish_silver(spark, source, target, feeds.COMPANY_INDUSTRIES, options)
+    return _publish_silver(Warehouse(spark, target), source, feeds.COMPANY_INDUSTRIES, **options)
 
 
 def silver_company_specialities(
     spark: SparkSession, source: str, target: str | None = None, **options: bool
 ) -> DataFrame:
     """Flatten the company speciality objects into company id and speciality."""
-    return _publish_silver(spark, source, target, feeds.COMPANY_SPECIALITIES, options)
+    return _publish_silver(Warehouse(spark, target), source, feeds.COMPANY_SPECIALITIES, **options)
 
 
 def silver_job_industries(spark: SparkSession, source: str, target: str | None = None, **options: bool) -> DataFrame:
     """Flatten the posting industry objects into job id and industry id."""
-    return _publish_silver(spark, source, target, feeds.JOB_INDUSTRIES, options)
+    return _publish_silver(Warehouse(spark, target), source, feeds.JOB_INDUSTRIES, **options)
 
 
 def silver_cell_rejects(
@@ -121,17 +112,18 @@ def fact_job_industries(spark: SparkSession, source: str, target: str | None = N
 
 
 def _publish_silver(
-    spark: SparkSession, source: str, target: str | None, feed: Feed, options: dict[str, bool]
+    warehouse: Warehouse, source: str, feed: Feed, strict: bool = False, keep_existing: bool = False
 ) -> DataFrame:
-    warehouse = Warehouse(spark, target)
-    table = write_silver(warehouse, feed, open_lake(spark, source, latest=True).bronze(feed), **options)
-    warehouse.update_registration("silver", feed.name)
+    table = warehouse.silver(feed.name)
+    if not (keep_existing and table.exists()):
+        write_silver(warehouse, feed, open_lake(warehouse.spark, source, latest=True).bronze(feed), strict=strict)
+        warehouse.update_registration("silver", feed.name)
     return table.read()
 
 
 def _publish_dimension(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
     warehouse, feed = Warehouse(spark, target), gold.DIMENSIONS[name].source
-    write_silver(warehouse, feed, open_lake(spark, source, latest=True).bronze(feed), keep_existing=True)
+    _publish_silver(warehouse, source, feed, keep_existing=True)
     warehouse.create_namespaces()
     warehouse.register_table("silver", feed.name)
     warehouse.register_dimension(name)

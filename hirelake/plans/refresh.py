@@ -22,6 +22,9 @@ from hirelake.sources.replay import staging_folder
 from hirelake.sources.tables import FULL, Table
 from hirelake.warehouse import LAYERS, OBJECTS, Warehouse
 
+# After this many appends a silver table is written anew, so that its folders stay few.
+_MAX_SILVER_REVISIONS = 64
+
 _log = logging.getLogger(__name__)
 
 
@@ -55,19 +58,21 @@ def refresh(
     *,
     export: str | None = None,
     strict: bool = False,
+    append: bool = False,
     rebuild: bool = False,
     stop_after: str | None = None,
 ) -> None:
     """Load the new files of ``stage``, and bring silver and gold up to date. Omit it while a stream does the loading.
 
     ``export`` holds earlier rows, which bronze takes in once. ``strict`` fails on an unreadable cell.
+    ``append`` cleans only the new bronze rows and adds them to silver, which ends with the same rows.
     ``rebuild`` rewrites silver and gold even if bronze is unchanged, as is needed after a change of rules.
     ``stop_after`` names a layer after which the run is left unfinished.
     """
     if stop_after not in (None, *LAYERS):
         raise ValueError(f"stop_after must be one of {', '.join(LAYERS)}")
     warehouse.create_namespaces()
-    run = _Run(warehouse, rebuild)
+    run = _Run(warehouse, rebuild, append)
     steps = (lambda: run.load_bronze(stage, export), lambda: run.build_silver(strict), run.build_gold)
     for layer, step in zip(LAYERS, steps):
         step()
@@ -92,8 +97,9 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 
 
 class _Run:
-    def __init__(self, warehouse: Warehouse, rebuild: bool):
+    def __init__(self, warehouse: Warehouse, rebuild: bool, append: bool):
         self.warehouse = warehouse
+        self.may_append = append and not rebuild
         # A rebuild trusts only what was written since the last finished run: the work of its own earlier tries.
         self.first_trusted_run = warehouse.runs.latest() + 1 if rebuild else 0
         self.revision = warehouse.runs.begin(FULL)
@@ -109,10 +115,12 @@ class _Run:
 
     def build_silver(self, strict: bool) -> None:
         def build(feed: Feed) -> None:
-            source = f"bronze.{feed.name}"
+            source, table = f"bronze.{feed.name}", self.warehouse.silver(feed.name)
             if notes := self._notes_if_stale(f"silver.{feed.name}", source):
-                rows = self.warehouse.bronze(feed).rows(as_of=notes["inputs"][source])
-                write_silver(self.warehouse, feed, rows, strict=strict, notes=notes)
+                cleaned = table.notes().get("inputs", {}).get(source, 0)
+                append = self.may_append and cleaned > 0 and len(table.live()) < _MAX_SILVER_REVISIONS
+                rows = self.warehouse.bronze(feed).rows(after=cleaned if append else 0, as_of=notes["inputs"][source])
+                write_silver(self.warehouse, feed, rows, strict=strict, append=append, **notes)
 
         self._each_feed(build)
 

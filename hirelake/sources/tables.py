@@ -100,6 +100,9 @@ class RevisionFolder:
 class Table(RevisionFolder):
     """A table that is replaced or appended to in one step."""
 
+    # Where the rows lie within a revision.
+    rows_folder = ""
+
     def __init__(
         self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ):
@@ -128,38 +131,41 @@ class Table(RevisionFolder):
         """The rows of the last write alone."""
         return self._scan(self.live()[-1:]).drop("revision")
 
-    def rows_folder(self, revision: Revision) -> str:
-        return revision.path
+    def location(self) -> str:
+        """One path, or pattern of paths, for the folders that hold the current rows."""
+        numbers = [str(revision.number) for revision in self.live()]
+        choice = numbers[0] if len(numbers) == 1 else f"{{{','.join(numbers)}}}"
+        return f"{filesystem.literal(self.path)}/revision={choice}{self.rows_folder}"
 
     def _write(self, rows: DataFrame, kind: str, notes: dict[str, Any]) -> None:
         revision = self.begin(kind)
-        rows.write.save(self.rows_folder(revision), self.file_format, "append", self.partition_by or None)
+        rows.write.save(revision.path + self.rows_folder, self.file_format, "append", self.partition_by or None)
         self.finish(revision, **{**notes, "schema": rows.schema.jsonValue()})
 
     def _scan(self, revisions: list[Revision]) -> DataFrame:
         if not revisions:
             raise FileNotFoundError(f"no finished table at {self.path}")
         schema = StructType.fromJson(self._notes_of(revisions[-1])["schema"]).add("revision", "long")
-        paths = [filesystem.literal(self.rows_folder(revision)) for revision in revisions]
+        paths = [filesystem.literal(revision.path + self.rows_folder) for revision in revisions]
         return self.spark.read.load(paths, self.file_format, schema, basePath=self.path).select(*schema.names)
 
 
 class SiftedTable(Table):
     """A table whose writes also bring refused rows and extra columns. Those are stored, but readers never see them."""
 
-    def rows_folder(self, revision: Revision) -> str:
-        return f"{revision.path}/row_kept=true"
+    rows_folder = "/row_kept=true"
 
     @contextmanager
-    def replacing(self, rows: DataFrame, shown: StructType, **notes: Any) -> Iterator[DataFrame]:
-        """Write rows, marked by ``row_kept``, and yield all of them as stored.
+    def writing(self, rows: DataFrame, kind: str, shown: StructType, **notes: Any) -> Iterator[DataFrame]:
+        """Write rows, marked by ``row_kept``, and yield everything that the table will then hold, seen or not.
 
         The table changes only once the block has ended without an error.
         """
-        revision = self.begin(FULL)
+        revision = self.begin(kind)
         rows.write.parquet(revision.path, mode="append", partitionBy="row_kept")
-        filesystem.make_folder(self.spark, self.rows_folder(revision))
-        yield self.spark.read.schema(rows.schema).parquet(filesystem.literal(revision.path))
+        filesystem.make_folder(self.spark, revision.path + self.rows_folder)
+        folders = [filesystem.literal(held.path) for held in [*(self.live() if kind == DELTA else []), revision]]
+        yield self.spark.read.load(folders, "parquet", rows.schema, basePath=self.path)
         self.finish(revision, **{**notes, "schema": shown.jsonValue()})
 
 

@@ -90,10 +90,9 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
 
     def register_table(self, layer: str, name: str) -> None:
-        """Point the catalog table at the finished revision, which switches all its readers over at once."""
+        """Point the catalog table at the finished revisions, which switches all its readers over at once."""
         table, sql_name = self.table(layer, name), self.sql_name(layer, name)
-        (revision,) = table.live()
-        columns, location = table.read().schema.toDDL(), _quoted(table.rows_folder(revision))
+        columns, location = table.read().schema.toDDL(), _quoted(table.location())
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {sql_name} ({columns}) USING parquet LOCATION {location}")
         self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {location}")
 

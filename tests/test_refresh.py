@@ -124,6 +124,25 @@ def test_a_refresh_redoes_only_what_changed_and_hides_an_unfinished_run(spark, t
     assert runs == {"bronze": 1, "silver": 4}
 
 
+def test_appending_cleans_only_new_rows_and_ends_like_a_rebuild(spark, tmp_path):
+    stage, folder = tmp_path / "stage", tmp_path / "appended"
+    warehouse = Warehouse(spark, str(folder))
+    deliver(stage, "monday", COMPANIES, [{"company_id": 1, "company_size": "large"}])
+    refresh(warehouse, str(stage), append=True)
+    cleaned = stored_files(folder / "silver")
+
+    deliver(stage, "tuesday", COMPANIES, [{"company_id": 2, "company_size": "small"}])
+    with crash_on_commit("silver/companies"), pytest.raises(Crash):
+        refresh(warehouse, str(stage), append=True)
+    refresh(warehouse, append=True)
+
+    assert cleaned.items() < stored_files(folder / "silver").items()
+    assert_same_rows(warehouse.silver("companies").read_last().select("company_id"), [(2,)])
+    assert_same_rows(spark.sql("SELECT company_id FROM appended_gold.dim_companies"), [(1,), (2,)])
+    unreadable = warehouse.table("quarantine", "companies").read()
+    assert_same_rows(unreadable.select("record_id", "raw_value"), [(1, "large"), (2, "small")])
+
+
 def test_reconciliation_fails_when_silver_lags_behind_bronze(spark, tmp_path):
     stage, folder = tmp_path / "stage", str(tmp_path / "lagging")
     deliver(stage, "monday", BENEFITS, [("1", "0", "Gym")])
