@@ -59,7 +59,7 @@ class BronzeTable(RevisionFolder):
             if portion.num_rows:
                 _log.info("loading %d new files into %s", portion.num_rows, self.feed.name)
                 sizes = dict(zip(portion["file_path"].to_pylist(), portion["size_bytes"].to_pylist()))
-                files = self.spark.createDataFrame(portion, staged.schema)
+                files = self.spark.createDataFrame(portion, staged.schema).coalesce(1)
                 self._commit(read_files(self.spark, stage, self.feed, sizes), files, seen, **notes)
             if portion.num_rows < FILES_PER_LOAD:
                 return

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.evaluation import once
 from hirelake.functions.text import words
 from hirelake.sources.scratch import materialize
 
@@ -63,7 +64,7 @@ def with_likeliest(
         block_prior = math.log(sum(weights.values()) + _SMOOTHING * len(weights))
         guesses = F.concat("likeliest", _guesses(vector_to_array(F.col("rawPrediction")), block_prior, names))
         rows = scored.withColumn("likeliest", F.slice(F.sort_array(guesses), 1, limit)).drop("rawPrediction")
-    return rows.withColumn("likeliest", F.col("likeliest.name"))
+    return rows.withColumn("likeliest", once(F.col("likeliest.name")))
 
 
 def _class_blocks(examples: DataFrame, label: str, size: int) -> Iterator[dict[str, float]]:

@@ -75,7 +75,7 @@ def bronze_load_audit(spark: SparkSession, source: str, target: str | None = Non
 
 def load_stage(warehouse: Warehouse, stage: str, **notes: int) -> Table:
     """Load the new files of all feeds from one listing, and bring the load history table up to date."""
-    listing = materialize(list_files(warehouse.spark, stage))
+    listing = materialize(list_files(warehouse.spark, stage).hint("rebalance"))
     tables = [warehouse.bronze(feed) for feed in FEEDS]
     in_parallel(warehouse.spark, lambda table: table.load(stage, listing, **notes), tables)
 
@@ -83,7 +83,7 @@ def load_stage(warehouse: Warehouse, stage: str, **notes: int) -> Table:
     ignored = listing.where(F.col("target_table").isNull()).select("file_path", F.lit("ignored").alias("status"))
     files = union_all([loaded, ignored]).select("file_path", "status", "rows_loaded", "rows_rejected")
     history = warehouse.table("audit", "load_history")
-    history.replace(files.fillna(0))
+    history.replace(files.fillna(0).hint("rebalance"))
     return history
 
 

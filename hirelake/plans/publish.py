@@ -139,7 +139,8 @@ def _publish_fact(spark: SparkSession, source: str, target: str | None, name: st
 
 
 def _quarantine(table: Table, rejects: DataFrame, strict: bool) -> None:
-    table.replace(rejects)
+    # Without rebalancing, every task that met a bad cell would leave a tiny file.
+    table.replace(rejects.hint("rebalance"))
     if strict and (cell := table.read().first()):
         raise UnreadableCellError(
             f"{cell.table_name}.{cell.column_name} of record {cell.record_id} holds {cell.raw_value!r}; "

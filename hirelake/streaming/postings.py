@@ -21,7 +21,7 @@ from hirelake.operators.frames import union_all
 from hirelake.operators.joins import join_groups
 from hirelake.sources.replay import replay_feeds
 from hirelake.sources.scratch import materialize
-from hirelake.sources.tables import KeyedTable, Table
+from hirelake.sources.tables import Table
 from hirelake.streaming.common import await_all, lacks_batch, start
 from hirelake.warehouse import Warehouse
 
@@ -86,8 +86,8 @@ def stream_posting_industry_links(spark: SparkSession, source: str) -> DataFrame
     return warehouse.table("live", "posting_industry_links").read()
 
 
-def daily_postings_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.spark, warehouse.folder("live", "daily_postings"), _DAY_AND_TYPE)
+def daily_postings_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("live", "daily_postings")
 
 
 def start_daily_postings(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -101,10 +101,9 @@ def start_daily_postings(warehouse: Warehouse, raw: DataFrame, every: str | None
         if lacks_batch(seen, batch_id):
             seen.append(batch.distinct().hint("rebalance", "listing_month"), batch=batch_id)
         if lacks_batch(counts, batch_id):
-            totals = _first_seen(*_last_and_earlier(seen)).groupBy(*_DAY_AND_TYPE).agg(F.count("*").alias("postings"))
-            if counts.exists():
-                totals = totals.unionByName(join_groups(counts.read(), totals, _DAY_AND_TYPE, "semi"))
-            counts.upsert(totals.groupBy(*_DAY_AND_TYPE).agg(F.sum("postings").alias("postings")), batch=batch_id)
+            added = _first_seen(*_last_and_earlier(seen)).select(*_DAY_AND_TYPE, F.lit(1).alias("postings"))
+            totals = added.unionByName(counts.read()) if counts.exists() else added
+            counts.replace(totals.groupBy(*_DAY_AND_TYPE).agg(F.sum("postings").alias("postings")), batch=batch_id)
 
     return start(listings.writeStream.foreachBatch(count), warehouse, "daily_postings", every)
 
