@@ -46,9 +46,16 @@ class _Marks(NamedTuple):
     steps: np.ndarray
 
 
-def large_file_bytes(spark: SparkSession) -> int:
-    """The size above which a file is worth cutting."""
-    return int(spark.conf.get(LARGE_FILE_SETTING, str(_DEFAULT_LARGE_FILE_BYTES)))
+def worth_cutting(spark: SparkSession, sizes: Mapping[str, int]) -> dict[str, int]:
+    """Of the files of one load, given by path and size, those that are too large for one task.
+
+    A JSON file has to fit a task's memory. CSV is read record by record, so unless a limit is set, a file is cut
+    only if it would also hold up the load: if it exceeds one core's share.
+    """
+    chosen = spark.conf.get(LARGE_FILE_SETTING, None)
+    json_limit = _task_bytes(spark)
+    csv_limit = json_limit if chosen else max(json_limit, sum(sizes.values()) / spark.sparkContext.defaultParallelism)
+    return {path: size for path, size in sizes.items() if size > (json_limit if _is_json(path) else csv_limit)}
 
 
 def cut_files(spark: SparkSession, stage: str, sizes: Mapping[str, int]) -> tuple[DataFrame, list[str]]:
@@ -57,7 +64,7 @@ def cut_files(spark: SparkSession, stage: str, sizes: Mapping[str, int]) -> tupl
     A piece of CSV is one record, never the header. A piece of JSON is an array of some of the file's elements.
     A file cannot be cut if its quotes or brackets do not pair up.
     """
-    task_bytes = large_file_bytes(spark)
+    task_bytes = _task_bytes(spark)
     length = math.ceil(task_bytes / _RANGES_PER_TASK)
     tasks = max(math.ceil(sum(sizes.values()) / task_bytes), spark.sparkContext.defaultParallelism)
     store, root = filesystem.for_tasks(spark, stage)
@@ -67,7 +74,7 @@ def cut_files(spark: SparkSession, stage: str, sizes: Mapping[str, int]) -> tupl
             for batch in batches:
                 for span in batch.itertuples():
                     with store.open_input_file(f"{root}/{span.file_path}") as file:
-                        yield work(file, span, span.file_path.endswith(".json"))
+                        yield work(file, span, _is_json(span.file_path))
 
         return ranges.repartition(tasks, "file_path", "start").mapInPandas(run, schema)
 
@@ -80,6 +87,14 @@ def cut_files(spark: SparkSession, stage: str, sizes: Mapping[str, int]) -> tupl
     return pieces.withColumn("text", F.col("text").cast("string")), unpaired
 
 
+def _task_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(LARGE_FILE_SETTING, str(_DEFAULT_LARGE_FILE_BYTES)))
+
+
+def _is_json(path: str) -> bool:
+    return path.endswith(".json")
+
+
 def _with_opening_state(summaries: DataFrame) -> DataFrame:
     """For each range, whether it begins ``quoted``, at which ``depth``, and whether its whole file ``is_paired``."""
     file = Window.partitionBy("file_path")
@@ -104,6 +119,8 @@ def _summary(file: pa.NativeFile, span: NamedTuple, is_json: bool) -> pd.DataFra
 def _pieces(file: pa.NativeFile, span: NamedTuple, is_json: bool) -> pd.DataFrame:
     """The pieces that begin in a range. Reading goes on beyond the range until the last of them ends."""
     separator, depth = (b",", 1) if is_json else (b"\n", 0)
+    # A piece begins after a cut. The file's first one begins after a cut just before its first byte.
+    file_start = [-1] if span.start == 0 else []
     beyond = span.length // 64 + 1
     while True:
         data = file.read_at(span.length + beyond, span.start)
@@ -111,7 +128,7 @@ def _pieces(file: pa.NativeFile, span: NamedTuple, is_json: bool) -> pd.DataFram
         is_unquoted = marks.parity == span.quoted
         is_at_depth = span.depth + np.cumsum(marks.steps * is_unquoted) == depth
         cuts = marks.places[_is_one_of(marks.characters, separator) & is_unquoted & is_at_depth]
-        own = [-1] * (span.start == 0) + cuts[cuts < span.length].tolist()
+        own = file_start + cuts[cuts < span.length].tolist()
         end = int(cuts[cuts >= span.length].min(initial=len(data)))
         is_last = span.start + end == file.size()
         if not own or end < len(data) or is_last:
@@ -119,7 +136,8 @@ def _pieces(file: pa.NativeFile, span: NamedTuple, is_json: bool) -> pd.DataFram
         beyond *= 4
 
     if is_json:
-        texts = [b"[" * (cut >= 0) + data[cut + 1 : end] + b"]" * (not is_last) for cut in own[:1]]
+        opening, closing = b"" if file_start else b"[", b"" if is_last else b"]"
+        texts = [opening + data[own[0] + 1 : end] + closing] if own else []
     else:
         header = _first_filled_place(file) - span.start
         lines = (data[cut + 1 : stop] for cut, stop in pairwise([*own, end]) if cut >= header)

@@ -16,7 +16,7 @@ from hirelake.functions.variants import with_array_elements
 from hirelake.operators.frames import union_all
 from hirelake.session import apply_query_settings
 from hirelake.sources import filesystem
-from hirelake.sources.cutting import cut_files, large_file_bytes
+from hirelake.sources.cutting import cut_files, worth_cutting
 from hirelake.sources.scratch import materialize
 
 CSV_OPTIONS = {
@@ -82,10 +82,10 @@ def read_files(spark: SparkSession, stage: str, feed: Feed, sizes: Mapping[str,
     stray quotes, whose records only a reading from the start can tell apart.
     """
     apply_query_settings(spark)
-    limit = large_file_bytes(spark)
-    whole = [path for path, size in sizes.items() if size <= limit]
+    large = worth_cutting(spark, sizes)
+    whole = [path for path in sizes if path not in large]
     parts = []
-    if large := {path: size for path, size in sizes.items() if size > limit}:
+    if large:
         pieces, uncut = cut_files(spark, stage, large)
         if feed.is_json:
             parts.append(_cut_json_records(pieces, uncut))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.feeds import BENEFITS, COMPANIES, Feed
-from hirelake.sources.cutting import LARGE_FILE_SETTING, cut_files
+from hirelake.sources.cutting import LARGE_FILE_SETTING, cut_files, worth_cutting
 from hirelake.sources.replay import staging_folder
 from hirelake.sources.stage import list_files, read_files
 from tests.comparing import assert_same_rows, tuples
@@ -101,6 +101,14 @@ def test_a_large_file_survives_being_shared_between_tasks(spark, tmp_path, set_c
     assert not uncut and max(size for _, size in per_task) < sum(sizes.values()) / 3
 
 
+def test_csv_is_cut_only_where_one_file_would_hold_up_the_load(spark):
+    many = {f"{number}/benefits.csv": 100 << 20 for number in range(2000)}
+    giant = {"giant/benefits.csv": 1 << 40}
+    assert worth_cutting(spark, many) == {}
+    assert worth_cutting(spark, many | giant) == giant
+    assert worth_cutting(spark, many | {"companies.json": 100 << 20}).keys() == {"companies.json"}
+
+
 def test_the_listing_shows_every_file_at_any_depth(spark, tmp_path):
     targets = {
         "benefits.csv": "benefits",
