@@ -37,11 +37,11 @@ def top_titles_per_industry(spark: SparkSession, source: str, limit: int = 10) -
     return top_per_group(titles, ["industry_id"], _ranking("nb_offres", "job_title"), limit)
 
 
-def top_paid_titles(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
+def top_paid_titles(spark: SparkSession, source: str, limit: int = 10, mean_name: str = "avg_salary") -> DataFrame:
     """The pairs of industry and title with the highest mean stated median, whatever its period and currency."""
     facts = open_lake(spark, source).weighted("fact_job_industries", "industry_id", "job_title", "med_salary")
     means = filled(facts, "med_salary").groupBy("industry_id", "job_title").agg(_mean_salary())
-    return _best_paid(means, limit)
+    return _best_paid(means, limit).withColumnRenamed("avg_salary", mean_name)
 
 
 def postings_by_company_size(spark: SparkSession, source: str) -> DataFrame:

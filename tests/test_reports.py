@@ -37,6 +37,13 @@ def test_counts_come_greatest_first_with_ties_by_name_and_null_last(spark, tmp_p
     assert tuples(dashboard.postings_by_work_type(spark, export)) == expected
 
 
+def test_the_mean_salary_counts_repeats_and_can_be_named(spark, tmp_path):
+    postings = [posting(1, med_salary=salary) for salary in ("10", "10", "40", None)]
+    export = write_export(tmp_path, job_postings=postings, job_industries=[{"job_id": 1}])
+    (best,) = dashboard.top_paid_titles(spark, export, mean_name="mean").collect()
+    assert best.asDict() == {"industry_id": None, "job_title": "Cook", "mean": 20}
+
+
 def test_a_charting_client_gets_one_ordered_frame_per_panel(spark, built_warehouse):
     frames = dashboard.dashboard_frames(spark, built_warehouse)
     assert list(frames) == list(dashboard.PANELS)
