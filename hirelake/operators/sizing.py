@@ -13,14 +13,14 @@ _DEFAULT_SMALL_INPUT_BYTES = 10 << 20
 _SMALL_INPUT_FILES = 256
 
 
-def is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame, default_bytes: int = _DEFAULT_SMALL_INPUT_BYTES) -> bool:
     """Whether all files behind ``rows`` together are so small that it matters little how their work is shared."""
     spark = rows.sparkSession
     # The public method would copy the names into Python one by one, and a large table has a million.
     files = rows._jdf.inputFiles()
     if not 0 < len(files) <= _SMALL_INPUT_FILES:
         return False
-    limit = int(spark.conf.get(SMALL_INPUT_SETTING, str(_DEFAULT_SMALL_INPUT_BYTES)))
+    limit = int(spark.conf.get(SMALL_INPUT_SETTING, str(default_bytes)))
     return sum(filesystem.size_of(spark, unquote(file)) for file in files) < limit
 
 

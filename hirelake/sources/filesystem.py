@@ -78,14 +78,18 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file so that readers see all of it or nothing."""
     filesystem, partial = _resolve(spark, f"{path}.partial")
     with closing(filesystem.create(partial, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     rename(spark, f"{path}.partial", path)
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    publish_bytes(spark, path, text.encode())
+
+
 def for_tasks(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem, str]:
     """A file system that Python tasks can carry with them, and the folder's path on it."""
     scheme, _, rest = qualified(spark, folder).partition(":")

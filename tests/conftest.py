@@ -47,14 +47,20 @@ def set_conf(spark):
             spark.conf.set(key, value)
 
 
+def _sample_export(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample exports sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_export() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_export("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_export() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_export("sf0.01")
 
 
 @pytest.fixture(scope="session")
