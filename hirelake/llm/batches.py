@@ -39,34 +39,39 @@ def in_tasks(
 
 
 def annotate(
-    documents: DataFrame, compute: Callable[[pa.StringArray], Columns], schema: str, batch_bytes: int = BATCH_BYTES
+    rows: DataFrame,
+    compute: Callable[[pa.Array], Columns],
+    schema: str,
+    batch_bytes: int = BATCH_BYTES,
+    source: str = "text",
 ) -> DataFrame:
-    """Add the columns of ``schema``, computed from ``text`` alone, to every row.
+    """Add the columns of ``schema`` to every row, computed from the text or binary column ``source`` alone.
 
-    ``compute`` sees a null text as an empty one. Input columns that bear the name of a new one are replaced.
+    ``compute`` sees a null value as an empty one. Input columns that bear the name of a new one are replaced.
     All others travel through Python, so select only those that are needed.
     """
     added = StructType.fromDDL(schema)
-    carried = [place for place, name in enumerate(documents.columns) if name.lower() not in added.names]
+    carried = [place for place, name in enumerate(rows.columns) if name.lower() not in added.names]
+    fields = [*(rows.schema[place] for place in carried), *added]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, texts in text_batches(batches, batch_bytes):
             yield [*(batch.column(place) for place in carried), *compute(texts)]
 
-    return in_tasks(documents, work, StructType([*(documents.schema[place] for place in carried), *added]))
+    return in_tasks(_with_neutral_names(rows, source), work, StructType(fields))
 
 
 def filter_rows(documents: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let ``judge`` annotate and filter rows by their ``text``, and return those left with just their own columns."""
-    is_text = [name.lower() == "text" for name in documents.columns]
-    neutral = ["text" if found else f"carried_{place}" for place, found in enumerate(is_text)]
-    return judge(documents.toDF(*neutral)).select(*neutral).toDF(*documents.columns)
+    neutral = _with_neutral_names(documents, "text")
+    return judge(neutral).select(*neutral.columns).toDF(*documents.columns)
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.RecordBatch, pa.StringArray]]:
     """Rows with at most ``limit`` bytes of text, or one longer text whole, and their texts with null as empty."""
     for batch in batches:
-        texts = batch.column("text").cast(pa.string()).fill_null("")
+        is_binary = batch["text"].type in (pa.binary(), pa.large_binary())
+        texts = batch["text"].cast(pa.binary() if is_binary else pa.string()).fill_null("")
         for rows in ragged.bounded_slices(pc.binary_length(texts).to_numpy(), limit):
             yield batch[rows], texts[rows]
 
@@ -96,3 +101,10 @@ def bounded_sample(rows: DataFrame, limit: int, *keys: str | Column) -> DataFram
 def matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of lists that are all ``width`` long, as the rows of a matrix."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def _with_neutral_names(rows: DataFrame, source: str) -> DataFrame:
+    """Call ``source`` ``text``, and give the other columns names that can neither clash nor need quoting."""
+    if source not in map(str.lower, rows.columns):
+        raise ValueError(f"there is no column named {source}")
+    return rows.toDF(*("text" if name.lower() == source else f"_{place}" for place, name in enumerate(rows.columns)))

@@ -8,7 +8,6 @@ at once, and adds the pairs that this creates to their own lists. No word is eve
 import heapq
 import json
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,11 +17,10 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from hirelake.llm import ragged, tokens
-from hirelake.llm.batches import Columns, annotate, in_tasks
+from hirelake.llm.batches import Columns, annotate
 from hirelake.llm.characters import code_points
 
 _NONE = -1
-_DECODED_IDS = 1 << 19
 
 
 def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -48,15 +46,11 @@ def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     Ids outside the vocabulary are skipped, and null ids give an empty text. A column ``decoded`` is replaced.
     """
     definition = tokens.share_tokenizer(rows.sparkSession, tokenizer_file)
-    rows = rows.drop("decoded")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        decoder = _decoder(definition.value)
-        for batch in batches:
-            for part in ragged.bounded_slices(np.diff(tokens.unpacked(batch["ids"])[1]), _DECODED_IDS):
-                yield [*batch[part].columns, decoder(*tokens.unpacked(batch["ids"][part]))]
+    def decode(ids: pa.BinaryArray) -> Columns:
+        return [_decoder(definition.value)(*tokens.unpacked(ids))]
 
-    return in_tasks(rows, decode, rows.selectExpr("*", "'' AS decoded").schema)
+    return annotate(rows, decode, "decoded STRING", source="ids")
 
 
 class MergeTable:

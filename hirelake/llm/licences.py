@@ -20,9 +20,12 @@ from hirelake.llm.licence_catalogue import CATEGORIES, STANDARD, Catalogue, Lice
 
 NO_LICENCE = "none"
 
-# A stop ends a sentence unless it belongs to an initial or a common abbreviation. So does an empty line.
+# A sentence ends at a stop, unless that belongs to an initial or a common abbreviation; at a colon that opens a
+# list; and at an empty line.
 _SENTENCE_END = re.compile(
-    r"(?i)[.!?](?<!\b[a-z]\.)(?<!\b(?:inc|ltd|ver)\.)[\"')]*(?=\s|$)|:(?=[ \t]*\r?\n)|\n[ \t#*/;>-]*\r?(?=\n)"
+    r"(?i)[.!?](?<!\b[a-z]\.)(?<!\b(?:inc|ltd|ver)\.)[\"')]*(?=\s|$)"
+    r"|:(?:(?=[ \t]*\r?\n)|(?<=conditions:)|(?<= met:))"
+    r"|\n[ \t#*/;>-]*\r?(?=\n)"
 )
 _LINE = re.compile(r"\S(?:[^\n]*\S)?")
 _WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")

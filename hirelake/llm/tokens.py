@@ -113,8 +113,8 @@ def packed(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
 
 
 def unpacked(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of an ``ids`` column and their offsets. Null holds no ids."""
-    data, offsets = ragged.utf8_bytes(column.cast(pa.binary()).fill_null(b""))
+    """The ids of an ``ids`` column and their offsets."""
+    data, offsets = ragged.utf8_bytes(column)
     if (offsets % ID.itemsize).any():
         raise ValueError("ids must take four bytes each")
     return data.view(ID), offsets // ID.itemsize
