@@ -21,6 +21,7 @@ from hirelake.llm.batches import Columns, annotate
 from hirelake.llm.characters import code_points
 
 _NONE = -1
+_BATCH_BYTES = 2 << 20
 
 
 def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -37,7 +38,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         ids, offsets = _encoder(definition.value)(texts)
         return tokens.packed(ids, offsets), np.diff(offsets)
 
-    return annotate(documents, encode, "ids BINARY, n_tokens BIGINT", tokens.BATCH_BYTES)
+    return annotate(documents, encode, "ids BINARY, n_tokens BIGINT", _BATCH_BYTES)
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -148,9 +149,9 @@ class _WordEncoder:
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._split = steps.pre_tokenizer.pre_tokenize_str if steps.pre_tokenizer else lambda text: [(text, None)]
 
-    def __call__(self, texts: list[str]) -> pa.ListArray:
+    def __call__(self, texts: pa.StringArray) -> pa.ListArray:
         words, added, firsts = [], {}, [0]
-        for text in texts:
+        for text in texts.to_pylist():
             for part in self._split_at_added(text):
                 if part in self._added:
                     added[len(words)] = self._added[part]
@@ -215,8 +216,7 @@ def _require_plain_bpe(settings: dict) -> None:
     model = settings["model"]
     if model["type"] != "BPE":
         raise ValueError(f"the tokenizer's model is {model['type']}, not BPE")
-    options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-    used = {option for option in options if model.get(option)}
+    used = {option for option in tokens.BPE_OPTIONS if model.get(option)}
     used |= {option for token in settings["added_tokens"] for option in tokens.ADDED_TOKEN_OPTIONS if token[option]}
     if used:
         raise ValueError(f"the tokenizer uses options that are not supported: {', '.join(sorted(used))}")

@@ -16,17 +16,28 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hirelake.llm import ragged
 from hirelake.sources import filesystem
 
 ID = np.dtype("<u4")
 ID_LISTS = pa.list_(pa.uint32())
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 19
+BPE_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 _LARGEST_FILE_BYTES = 64 << 20
-_REMEMBERED_BYTES = 24 << 20
+_WORDS_PER_STRING = 24
+# Latin, Greek or Cyrillic letters after an optional space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏά-ώЀ-ҁ]+$"
+
+# An encoder's memory: 24 MB of slots, each with the place of its stretch's ids in a pool of 32 MB.
+_SLOT = np.dtype([("head", "u8"), ("tail", "u8"), ("start", "u4"), ("size", "u4")])
+_SLOT_BITS = 20
+_POOLED_IDS = 1 << 23
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 # A split pattern whose matches never hold white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -56,54 +67,85 @@ class TextEncoder:
 
     Where the tokenizer is known to begin afresh after a word, texts are cut there, and most stretches are common
     words. With any other tokenizer a stretch is a whole text. The ids are the same either way.
+
+    The memory is a fixed number of slots. A slot holds the last short stretch that hashed to it, whole, so a
+    collision costs time but never gives wrong ids.
     """
 
-    def __init__(self, settings: dict, encode: Callable[[list[str]], pa.ListArray]):
+    def __init__(self, settings: dict, encode: Callable[[pa.StringArray], pa.ListArray]):
         self._cut = _is_wordwise(settings)
         self._encode = encode
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+        self._forget()
 
     def __call__(self, texts: pa.StringArray, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if one is given, and their offsets."""
         stretches, firsts = _cut_after_words(texts) if self._cut else (texts, np.arange(len(texts) + 1))
-        encoded = stretches.dictionary_encode()
-        lists = self._ids_of(encoded.dictionary).take(encoded.indices)
-        ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()[firsts].astype(np.int64)
+        starts, sizes = self._places_in_pool(stretches)
+        ids, offsets = self._pool.take(ragged.ranges(starts, sizes)), ragged.offsets_from(sizes)[firsts]
+        if self._pooled >= _POOLED_IDS:
+            self._forget()
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _ids_of(self, distinct: pa.StringArray) -> pa.ListArray:
-        wanted = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode(new.to_pylist())])
-        ids = self._known_ids.take(places)
-        if self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
-            # Common words are met early, so the later half is the one to forget.
-            kept = len(self._known) // 2
-            self._known, self._known_ids = self._known[:kept], self._known_ids[:kept]
-        return ids
+    def _forget(self) -> None:
+        self._slots = np.zeros(1 << _SLOT_BITS, _SLOT)
+        self._pool, self._pooled = np.empty(_POOLED_IDS, np.uint32), 0
+
+    def _places_in_pool(self, stretches: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        head, tail, is_long = _as_numbers(stretches)
+        slot = ((head * _MIXER ^ tail) * _MIXER >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        found = self._slots.take(slot)
+        missed = np.flatnonzero((found["head"] != head) | (found["tail"] != tail) | is_long)
+
+        places, distinct = ragged.numbered(stretches.take(missed))
+        offsets = self._add_to_pool(self._encode(distinct))
+        entries = head[missed], tail[missed], offsets[places], np.diff(offsets)[places]
+        self._slots[slot[missed]] = found[missed] = np.rec.fromarrays(entries, _SLOT)
+        return found["start"].astype(np.int64), found["size"].astype(np.int64)
+
+    def _add_to_pool(self, lists: pa.ListArray) -> np.ndarray:
+        offsets = self._pooled + ragged.offsets_from(lists.value_lengths().to_numpy())
+        if offsets[-1] > len(self._pool):
+            self._pool = np.resize(self._pool, offsets[-1])
+        self._pool[offsets[0] : offsets[-1]], self._pooled = lists.flatten().to_numpy(), offsets[-1]
+        return offsets
+
+
+class _LibraryEncoder:
+    """Encodes stretches with the library, without special tokens, truncation or padding."""
+
+    def __init__(self, definition: str, settings: dict):
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._separator = _separator_id(settings)
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __call__(self, stretches: pa.StringArray) -> pa.ListArray:
+        if self._separator is None:
+            return _encoded(self._tokenizer, stretches)
+        is_word = pc.match_substring_regex(stretches, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = self._words(stretches.filter(is_word)), _encoded(self._tokenizer, stretches.filter(~is_word))
+        return pa.concat_arrays(parts).take(np.argsort(~is_word, stable=True).argsort())
+
+    def _words(self, words: pa.StringArray) -> pa.ListArray:
+        """Plain words need no splitting. Strung together by a byte that never merges, they cost half as much."""
+        groups = np.append(np.arange(0, len(words), _WORDS_PER_STRING), len(words))
+        strings = pc.binary_join_element_wise(pc.binary_join(ragged.lists(words, groups), "\0"), "", "\0")
+        ids = _encoded(self._merger, strings).flatten().to_numpy()
+        ends = np.flatnonzero(ids == self._separator)
+        return ragged.lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 @lru_cache(maxsize=1)
 def library_encoder(definition: str) -> TextEncoder:
-    """Encodes as the library does without special tokens, truncation or padding. A worker keeps it between tasks."""
-    # Spark already runs one task on each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(stretches: list[str]) -> pa.ListArray:
-        parts = (stretches[start : start + 1024] for start in range(0, len(stretches), 1024))
-        encodings = (each for part in parts for each in tokenizer.encode_batch_fast(part, add_special_tokens=False))
-        return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
-
-    return TextEncoder(json.loads(definition), encode)
+    """Encodes with the library. A Python worker keeps the encoder, and so its memory, from task to task."""
+    settings = json.loads(definition)
+    return TextEncoder(settings, _LibraryEncoder(definition, settings))
 
 
 def packed(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
@@ -154,4 +196,32 @@ def _cut_after_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     stretches = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return stretches, np.searchsorted(cuts, offsets)
+    return stretches, cuts.searchsorted(offsets)
+
+
+def _as_numbers(stretches: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first 8 bytes of each stretch; its next 7 bytes and its length; and whether it is longer than that."""
+    data, offsets = ragged.utf8_bytes(stretches)
+    starts, lengths = offsets[:-1].astype(np.int64), np.minimum(np.diff(offsets), 16).astype(np.int64)
+    eight_from = np.ndarray(len(data) + 9, "<u8", np.append(data, np.zeros(16, np.uint8)), strides=1)
+    head = eight_from[starts] & _LOW_BYTES.take(lengths, mode="clip")
+    tail = eight_from[starts + 8] & _LOW_BYTES.take(lengths - 8, mode="clip")
+    return head, tail << np.uint64(8) | lengths.view(np.uint64), lengths == 16
+
+
+def _encoded(tokenizer: Tokenizer, texts: pa.StringArray) -> pa.ListArray:
+    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
+
+
+def _separator_id(settings: dict) -> int | None:
+    """The id of the zero byte, if that never merges and a plain word is known to be just its bytes, merged."""
+    model = settings["model"]
+    is_plain = (
+        _is_wordwise(settings)
+        and (settings["normalizer"], settings["pre_tokenizer"]["type"], model["type"]) == (None, "ByteLevel", "BPE")
+        and not any(model.get(option) for option in (*BPE_OPTIONS, "end_of_word_suffix"))
+        and not any(token["content"].replace(" ", "a").isalpha() for token in settings["added_tokens"])
+    )
+    zero = ByteLevel(add_prefix_space=False).pre_tokenize_str("\0")[0][0]
+    return model["vocab"][zero] if is_plain and [token for token in model["vocab"] if zero in token] == [zero] else None

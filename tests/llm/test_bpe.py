@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     AWKWARD_TEXTS,
     documents,
     library_ids,
+    prose,
     records,
     sample_table,
     tokenizer_path,
@@ -41,6 +42,11 @@ def loaded(name: str) -> tuple[Tokenizer, dict]:
     return Tokenizer.from_file(tokenizer_path(name)), json.loads(Path(tokenizer_path(name)).read_text("utf-8"))
 
 
+@cache
+def remembering_encoder(name: str) -> tokens.TextEncoder:
+    return tokens.library_encoder(json.dumps(loaded(name)[1]))
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("ab", min_size=1, max_size=20), max_size=8))
 def test_the_index_merges_like_a_search_for_the_lowest_rank(words):
@@ -52,13 +58,17 @@ def test_the_index_merges_like_a_search_for_the_lowest_rank(words):
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
-def test_cutting_texts_into_stretches_changes_no_id(name, texts):
-    tokenizer, definition = loaded(name)
+def test_cutting_joining_and_remembering_stretches_changes_no_id(name, texts):
+    wanted = [loaded(name)[0].encode(text).ids for text in texts]
+    assert ragged.lists(*remembering_encoder(name)(pa.array(texts))).to_pylist() == wanted
 
-    def encode(stretches):
-        return pa.array([tokenizer.encode(each).ids for each in stretches], tokens.ID_LISTS)
 
-    assert ragged.lists(*tokens.TextEncoder(definition, encode)(pa.array(texts))) == encode(texts)
+def test_a_crowded_memory_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "_SLOT_BITS", 3)
+    monkeypatch.setattr(tokens, "_POOLED_IDS", 500)
+    encode = tokens.library_encoder.__wrapped__(json.dumps(loaded(BYTE_TOKENIZER)[1]))
+    texts = [prose(seed % 3) for seed in range(9)]
+    assert [encode(pa.array([text]))[0].tolist() for text in texts] == library_ids(BYTE_TOKENIZER, texts)
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
