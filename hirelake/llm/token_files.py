@@ -17,10 +17,11 @@ executor leaves behind is therefore never read.
 """
 
 import math
+import operator
 import struct
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
@@ -29,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm import ragged, tokens
@@ -58,7 +59,7 @@ def write_token_files(
 
     The texts are shuffled once, into ranges of the whole-number ``doc_id``; each range becomes a shard. A null or
     empty text is its end id alone, and a long one spans several chunks. Null ids come first. Rows that share an id
-    are all stored, in the order of a hash of their texts. Other columns are ignored. An empty table gives a valid
+    are all stored, in an order that their texts decide. Other columns are ignored. An empty table gives a valid
     folder without chunks.
     """
     spark = documents.sparkSession
@@ -86,9 +87,7 @@ def write_token_files(
                 yield [[value] for value in entry]
                 byte_offset += size
 
-    order = ["doc_id", F.xxhash64("text")]
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = _in_id_ranges(documents.select(F.col("doc_id").cast("bigint"), "text"))
     in_tasks(ordered, write_shard, _CHUNK_INDEX).write.parquet(f"{folder}/chunks")
 
     sizes = read_chunk_index(spark, folder).groupBy("shard").agg(F.sum("n_ids").alias("shard_ids"))
@@ -151,6 +150,26 @@ def decode_chunk(source: pa.NativeFile) -> np.ndarray:
     return ids
 
 
+def _in_id_ranges(texts: DataFrame) -> DataFrame:
+    """Sort like ``orderBy``, which would read all texts an extra time just to choose the ranges."""
+    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.coalesce("doc_id", F.lit(np.iinfo(np.int64).min))
+    levels = F.lit(np.arange(1, shards) / shards)
+    bounds = F.lit(np.array(texts.agg(F.percentile_approx(place, levels, 20 * shards)).first()[0] or [], np.int64))
+    steps = F.lit([1 << power for power in reversed(range(shards.bit_length()))])
+
+    def bounds_that(precede: Callable[[Column, Column], Column]) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return passed + F.when(precede(F.try_element_at(bounds, passed + step), place), step).otherwise(0)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # An id that is itself a bound may lie on either side of it, which spreads a much repeated one over shards.
+    first, last = bounds_that(operator.lt), bounds_that(operator.le)
+    shard = first + F.when(first < last, F.pmod(F.hash("text"), last - first + 1)).otherwise(0)
+    return texts.repartitionById(shards, shard).sortWithinPartitions("doc_id", "text")
+
+
 def _blocks(encoded: Iterable[tuple[list, np.ndarray, np.ndarray]], size: int) -> Iterator[_Block]:
     """Regroup batches of ``(doc_ids, ids, offsets)`` into blocks of ``size`` ids, and a shorter last one."""
     position, pending, waiting = 0, np.empty(0, tokens.ID), []

@@ -37,8 +37,7 @@ def test_a_damaged_chunk_is_noticed():
 
 
 @pytest.mark.parametrize("block_ids", [7, 1 << 17])
-def test_documents_come_back_in_order_across_chunks_and_shards(spark, tmp_path, set_conf, block_ids):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_documents_come_back_in_order_across_chunks_and_shards(spark, tmp_path, block_ids):
     texts = [*AWKWARD_TEXTS, prose(1, 2000), *AWKWARD_TEXTS]
     write(documents(spark, texts).orderBy("text"), tmp_path, block_ids=block_ids)
 
