@@ -24,21 +24,24 @@ _NONE = -1
 _BATCH_BYTES = 2 << 20
 
 
-def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_texts(documents: DataFrame, tokenizer_file: str, and_decode: bool = False) -> DataFrame:
     """Add ``ids`` and ``n_tokens``: each whole ``text`` as the ``tokenizers`` library encodes it, adding no tokens.
 
     The file's own normaliser and pre-tokeniser find the words; the merges are applied here. A null or empty text
     has no ids. Every row is encoded by itself, so repeated rows stay and an empty table stays empty. Other columns
-    are kept, unless they bear one of the new names.
+    are kept, unless they bear one of the new names. ``and_decode`` adds the result of :func:`decode_ids` in the same
+    pass, which spares a second Python worker per task.
     """
     definition = tokens.share_tokenizer(documents.sparkSession, tokenizer_file)
     _require_plain_bpe(json.loads(definition.value))
 
     def encode(texts: pa.StringArray) -> Columns:
         ids, offsets = _encoder(definition.value)(texts)
-        return tokens.packed(ids, offsets), np.diff(offsets)
+        decoded = [_decoder(definition.value)(ids, offsets)] if and_decode else []
+        return [tokens.packed(ids, offsets), np.diff(offsets), *decoded]
 
-    return annotate(documents, encode, "ids BINARY, n_tokens BIGINT", _BATCH_BYTES)
+    schema = "ids BINARY, n_tokens BIGINT" + (", decoded STRING" if and_decode else "")
+    return annotate(documents, encode, schema, _BATCH_BYTES)
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:

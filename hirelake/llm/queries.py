@@ -81,7 +81,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_folder)
-    decoded = bpe.decode_ids(bpe.encode_texts(_documents(spark, folder), tokenizer).drop("text"), tokenizer)
+    decoded = bpe.encode_texts(_documents(spark, folder), tokenizer, and_decode=True)
     digests = (F.sha2(column, 256).alias(f"{column}_sha256") for column in ("ids", "decoded"))
     return decoded.select("doc_id", "n_tokens", *digests)
 
@@ -106,7 +106,7 @@ def token_file_round_trip(
     """Write the corpus as token files, by default in scratch space, and report every document as read back."""
     target = target or scratch_folder(spark, "tokens")
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_folder)
-    token_files.write_token_files(read_table(spark, folder, "documents"), target, tokenizer, STORED_END_ID)
+    token_files.write_token_files(_documents(spark, folder), target, tokenizer, STORED_END_ID)
     stored = token_files.read_token_files(spark, target)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
