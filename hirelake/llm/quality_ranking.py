@@ -105,8 +105,8 @@ def strength_of(weights: np.ndarray) -> Column:
 def quantile_cut(strengths: DataFrame, labelled: DataFrame, quantile: float | None) -> Cut:
     """Find a quantile of all ``strength`` values, to within 1/64, from their histogram.
 
-    Features and weights are bounded, and so is the histogram. Without a ``quantile``, the labelled rows choose:
-    of the cuts that put the fewest of them on the wrong side, the middle one.
+    Features and weights are bounded, and so is the histogram. Without a ``quantile``, the labelled rows choose the
+    one that puts the fewest of them on the wrong side, also if it is moved a little, so that it hugs neither class.
     """
     rows = strengths.withColumn("quality", F.lit(None)).unionByName(labelled)
     counts = (F.count_if(F.col("quality").eqNullSafe(quality)) for quality in (None, 0, 1))
@@ -116,7 +116,11 @@ def quantile_cut(strengths: DataFrame, labelled: DataFrame, quantile: float | No
     bins, *counts = np.array(sorted(histogram)).T
     edges = np.arange(bins[0] - _BINS_PER_UNIT, bins[-1] + _BINS_PER_UNIT)
     below, bad_below, good_below = (np.append(0, each.cumsum())[bins.searchsorted(edges)] for each in counts)
-    misses = good_below - bad_below if quantile is None else np.abs(below - quantile * below[-1])
+    if quantile is None:
+        padded = np.pad(good_below - bad_below, _BINS_PER_UNIT, "edge")
+        misses = np.convolve(padded, np.ones(2 * _BINS_PER_UNIT + 1, int), "valid")
+    else:
+        misses = np.abs(below - quantile * below[-1])
     best = np.flatnonzero(misses == misses.min())
-    chosen = best[len(best) // 2]
+    chosen = best[(len(best) - 1) // 2]
     return Cut(float(below[chosen] / below[-1]), float(edges[chosen] / _BINS_PER_UNIT))
