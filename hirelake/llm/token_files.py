@@ -23,13 +23,14 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,10 +58,12 @@ def write_token_files(
 ) -> None:
     """Tokenise every ``text``, append ``end_id``, and store the ids in ``folder``, which must be new or empty.
 
-    The texts are shuffled once, into ranges of the whole-number ``doc_id``; each range becomes a shard. A null or
-    empty text is its end id alone, and a long one spans several chunks. Null ids come first. Rows that share an id
-    are all stored, in an order that their texts decide. Other columns are ignored. An empty table gives a valid
-    folder without chunks.
+    Each shard is a range of the whole-number ``doc_id``. If the input's files already hold ranges that do not
+    overlap, no text is shuffled; otherwise each is shuffled once. The stream is the same either way.
+
+    A null or empty text is its end id alone, and a long one spans several chunks. Null ids come first. Rows that
+    share an id are all stored, in an order that their texts decide. Other columns are ignored. An empty table gives
+    a valid folder without chunks.
     """
     spark = documents.sparkSession
     if filesystem.matching(spark, folder, "*"):
@@ -69,28 +72,33 @@ def write_token_files(
     filesystem.make_folder(spark, f"{folder}/planes")
     store, planes = filesystem.for_tasks(spark, f"{folder}/planes")
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def write_shard(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoded = (
             (batch["doc_id"].to_pylist(), *tokens.library_encoder(definition.value)(texts, end_id))
             for batch, texts in text_batches(batches, tokens.BATCH_BYTES)
         )
-        blocks = _blocks(encoded, block_ids)
-        if (first := next(blocks, None)) is None:
-            return
-        shard = TaskContext.get().partitionId()
         file, byte_offset = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}.bin", 0
         with store.open_output_stream(f"{planes}/{file}") as output:
-            for position, ids, begun in chain([first], blocks):
+            for position, ids, begun in _blocks(encoded, block_ids):
                 size = output.write(encode_chunk(ids, level))
                 doc_ids, starts, lengths = zip(*begun) if begun else ((), (None,), ())
                 entry = (shard, file, byte_offset, size, position, len(ids), starts[0], doc_ids, lengths)
                 yield [[value] for value in entry]
                 byte_offset += size
 
-    ordered = _in_id_ranges(documents.select(F.col("doc_id").cast("bigint"), "text"))
-    in_tasks(ordered, write_shard, _CHUNK_INDEX).write.parquet(f"{folder}/chunks")
+    def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        parts = (
+            batch.filter(pc.equal(batch["shard"], shard)) for batch in batches for shard in batch["shard"].unique()
+        )
+        for shard, own in groupby(parts, lambda part: part["shard"][0].as_py()):
+            yield from write_shard(shard, own)
+
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    ordered = (_sharded_in_place(texts) or _sharded_by_quantiles(texts)).sortWithinPartitions("doc_id", "text")
+    in_tasks(ordered, write_shards, _CHUNK_INDEX).write.parquet(f"{folder}/chunks")
 
-    sizes = read_chunk_index(spark, folder).groupBy("shard").agg(F.sum("n_ids").alias("shard_ids"))
+    size = F.when(F.min("file") == F.max("file"), F.sum("n_ids")).otherwise(F.raise_error("the input changed"))
+    sizes = read_chunk_index(spark, folder).groupBy("shard").agg(size.alias("shard_ids"))
     before = F.sum("shard_ids").over(Window.orderBy("shard")) - F.col("shard_ids")
     sizes.select("shard", before.alias("shard_start"), "shard_ids").write.parquet(f"{folder}/shards")
 
@@ -150,24 +158,43 @@ def decode_chunk(source: pa.NativeFile) -> np.ndarray:
     return ids
 
 
-def _in_id_ranges(texts: DataFrame) -> DataFrame:
-    """Sort like ``orderBy``, which would read all texts an extra time just to choose the ranges."""
-    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    place = F.coalesce("doc_id", F.lit(np.iinfo(np.int64).min))
-    levels = F.lit(np.arange(1, shards) / shards)
-    bounds = F.lit(np.array(texts.agg(F.percentile_approx(place, levels, 20 * shards)).first()[0] or [], np.int64))
-    steps = F.lit([1 << power for power in reversed(range(shards.bit_length()))])
-
-    def bounds_that(precede: Callable[[Column, Column], Column]) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return passed + F.when(precede(F.try_element_at(bounds, passed + step), place), step).otherwise(0)
+def _sharded_in_place(texts: DataFrame) -> DataFrame | None:
+    """Make a ``shard`` of what each task reads from each file, if their ranges of ids do not overlap."""
+    try:
+        located = texts.select("doc_id", F.spark_partition_id().alias("task"), F.input_file_name().alias("file"))
+    except AnalysisException:
+        # Rows that are joined from several tables have no file.
+        return None
+    runs = located.groupBy("task", "file").agg(F.min(_place()).alias("first"), F.max(_place()).alias("last")).collect()
+    runs.sort(key=lambda run: run.first)
+    if not all(run.file for run in runs) or any(before.last >= after.first for before, after in pairwise(runs)):
+        return None
+    return texts.withColumn("shard", _count_of([run.last for run in runs], operator.lt))
 
-        return F.aggregate(steps, F.lit(0), advance)
 
+def _sharded_by_quantiles(texts: DataFrame) -> DataFrame:
+    """Give each task one ``shard``. Unlike ``orderBy``, this does not read all texts once more to choose ranges."""
+    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    levels = F.expr(f"array({', '.join(f'{shard / shards}D' for shard in range(1, shards + 1))})")
+    bounds = (texts.agg(F.percentile_approx(_place(), levels, 20 * shards)).first()[0] or [])[:-1]
     # An id that is itself a bound may lie on either side of it, which spreads a much repeated one over shards.
-    first, last = bounds_that(operator.lt), bounds_that(operator.le)
+    first, last = _count_of(bounds, operator.lt), _count_of(bounds, operator.le)
     shard = first + F.when(first < last, F.pmod(F.hash("text"), last - first + 1)).otherwise(0)
-    return texts.repartitionById(shards, shard).sortWithinPartitions("doc_id", "text")
+    return texts.withColumn("shard", shard).repartitionById(shards, "shard")
+
+
+def _place() -> Column:
+    return F.coalesce("doc_id", F.lit(np.iinfo(np.int64).min))
+
+
+def _count_of(bounds: list[int], precedes: Callable[[Column, Column], Column]) -> Column:
+    """How many of the sorted bounds precede a row's id, by binary search."""
+    listed = F.expr(f"CAST(array({', '.join(f'{bound}L' for bound in bounds)}) AS ARRAY<BIGINT>)")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return passed + F.when(precedes(F.try_element_at(listed, passed + step), _place()), step).otherwise(0)
+
+    return F.aggregate(F.lit([1 << power for power in range(len(bounds).bit_length(), -1, -1)]), F.lit(0), advance)
 
 
 def _blocks(encoded: Iterable[tuple[list, np.ndarray, np.ndarray]], size: int) -> Iterator[_Block]:

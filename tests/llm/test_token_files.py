@@ -49,6 +49,19 @@ def test_documents_come_back_in_order_across_chunks_and_shards(spark, tmp_path,
     assert 1 < index.select("file").distinct().count() >= index.where(f"n_ids != {block_ids}").count()
 
 
+@pytest.mark.parametrize(("file_of", "shards"), [("doc_id div 10", 3), ("doc_id % 3", 8)])
+def test_files_that_hold_ranges_of_ids_become_shards_without_a_shuffle(spark, tmp_path, set_conf, file_of, shards):
+    set_conf("spark.sql.files.minPartitionNum", 1)
+    texts = [prose(seed, 20) for seed in range(30)]
+    rows = documents(spark, texts).selectExpr("*", f"{file_of} AS part").orderBy("text").coalesce(1)
+    rows.write.parquet(str(tmp_path / "input"), partitionBy="part")
+    write(spark.read.parquet(str(tmp_path / "input")), tmp_path / "tokens")
+
+    stored = records(token_files.read_token_files(spark, str(tmp_path / "tokens")), "start")
+    assert [np.frombuffer(row["ids"], "<u4")[:-1].tolist() for row in stored] == library_ids(BYTE_TOKENIZER, texts)
+    assert len(list((tmp_path / "tokens" / "planes").iterdir())) == shards
+
+
 def test_null_and_repeated_ids_are_all_stored(spark, tmp_path):
     rows = [(5, "a", 1), (None, "b c", 1), (5, "a", 1), (-3, None, 1)]
     write(frame(spark, rows, "doc_id INT, text STRING, start INT"), tmp_path)
