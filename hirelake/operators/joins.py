@@ -1,10 +1,10 @@
 """Joins that do not send a hot key to one task.
 
-* :func:`balanced_left_join` is for two large inputs that may both repeat a key.
+* :func:`balanced_left_join` and :func:`balanced_join` are for two large inputs that may both repeat a key.
 * :func:`join_groups` attaches a per-key summary to the rows behind it.
 * :func:`spread_join` is for joins whose output dwarfs their input.
 
-A plain inner join needs none of them: adaptive execution splits a hot key on either of its sides.
+An inner join in which only one side repeats a key needs none of them, as adaptive execution splits that.
 """
 
 import math
@@ -15,6 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.digests import row_hash
 from hirelake.operators.frames import filled
 from hirelake.operators.sizing import is_small
 
@@ -23,7 +24,8 @@ HotKeys = Mapping[int | None, int]
 ROWS_PER_SLICE_SETTING = "spark.hirelake.join.rowsPerSlice"
 
 _DEFAULT_ROWS_PER_SLICE = 200_000
-_SAMPLED_ROWS_PER_SLICE = 50
+_SAMPLED_ROWS_PER_SUSPECT = 16
+_SUSPECTS = 4096
 _SALTED_KEYS = 256
 
 
@@ -36,46 +38,66 @@ def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def balanced_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """The rows of :func:`left_join` on a whole-number key, with the hot keys of both sides salted."""
-    if is_small(right):
-        return left_join(left, right, key)
-    return salted_left_join(left, right, key, hot_keys(left, key), hot_keys(right, key))
+    """The rows of :func:`left_join` on a whole-number key, with every key that yields many rows salted."""
+    return salted_left_join(left, right, key, *hot_keys(left, right, key))
+
+
+def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The inner form of :func:`balanced_left_join`."""
+    return balanced_left_join(left, right.withColumn("_found", F.lit(True)), key).where("_found").drop("_found")
 
 
-def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """The values of a whole-number key that have too many rows for one task, and how many slices each needs.
+def hot_keys(left: DataFrame, right: DataFrame, key: str) -> tuple[HotKeys, HotKeys]:
+    """The keys whose joined rows are too many for one task, and into how many slices each side has to cut them.
 
-    They are estimated from a sample, and only the heaviest are returned. Any other is joined unsliced, as it
-    holds too small a share of the rows to matter.
+    Two counts can multiply to more than a slice only if one exceeds its square root. A sample finds such keys, and
+    just those are counted. Only the heaviest are returned; any other holds too small a share of the rows to matter.
     """
-    if rows.isStreaming or is_small(rows):
-        return {}
-    conf = rows.sparkSession.conf
+    if is_small(left) and is_small(right):
+        return {}, {}
+    conf = left.sparkSession.conf
     rows_per_slice = int(conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))
     most_slices = 8 * int(conf.get("spark.sql.shuffle.partitions"))
-    sampled_per_slice = min(_SAMPLED_ROWS_PER_SLICE, rows_per_slice)
-    counts = rows.sample(sampled_per_slice / rows_per_slice, seed=0).groupBy(key).count()
-    heaviest = counts.where(F.col("count") > sampled_per_slice).orderBy(F.desc("count")).take(_SALTED_KEYS)
-    return {value: min(math.ceil(count / sampled_per_slice), most_slices) for value, count in heaviest}
+    keys = left.select(key, F.lit(True).alias("is_left")).union(filled(right, key).select(key, F.lit(False)))
+
+    share = min(_SAMPLED_ROWS_PER_SUSPECT / math.sqrt(rows_per_slice), 1.0)
+    sampled = keys.sample(share, seed=0).groupBy(key).count()
+    suspects = sampled.where(F.col("count") > share * math.sqrt(rows_per_slice) / 2).orderBy(F.desc("count"))
+    if not (suspects := [value for value, _ in suspects.take(_SUSPECTS)]):
+        return {}, {}
+    counts = keys.where(_is_one_of(key, suspects)).groupBy(key).agg(F.count_if("is_left"), F.count("*")).collect()
+    # A small right side is broadcast, and then a key is a burden only if its rows multiply.
+    least_partners = 2 if is_small(right) else 0
+    sides = [(value, own, max(both - own, 1)) for value, own, both in counts if both - own >= least_partners]
+
+    left_hot, right_hot = {}, {}
+    for value, lefts, rights in sorted(sides, key=lambda side: -side[1] * side[2])[:_SALTED_KEYS]:
+        if (slices := min(math.ceil(max(lefts, 1) * rights / rows_per_slice), most_slices)) > 1:
+            right_hot[value] = min(max(round(math.sqrt(slices * rights / max(lefts, 1))), 1), slices, rights)
+            left_hot[value] = math.ceil(slices / right_hot[value])
+    return left_hot, right_hot
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, left_hot: HotKeys, right_hot: HotKeys) -> DataFrame:
     """Cut the rows of each side's hot keys into slices, and give each slice its own copy of the other side's rows.
 
-    The hot keys decide only how the work is shared, never the result, provided they occur on their side.
+    The hot keys decide only how the work is shared, never the result, provided those cut on the right occur there.
     """
     right = filled(right, key)
     right_hot = {value: slices for value, slices in right_hot.items() if value is not None}
     if not left_hot and not right_hot:
         return left_join(left, right, key)
 
+    is_hot, cell = _is_one_of(key, [*left_hot, *right_hot]), [key, "_left_slice", "_right_slice"]
     left_slices, right_slices = _slice_count(key, left_hot), _slice_count(key, right_hot)
-    left = _sliced(left, "_left_slice", left_slices, "_right_slice", right_slices)
-    right = _sliced(right, "_right_slice", right_slices, "_left_slice", left_slices)
-    joined = left.join(right.withColumn("_matched", F.lit(True)), [key, "_left_slice", "_right_slice"], "left")
-    # A key that is hot on the right has partners, so a copy that met an empty slice is not an unmatched row.
-    joined = joined.where(F.col("_matched") | (right_slices == 1))
-    return joined.drop("_left_slice", "_right_slice", "_matched")
+    hot_left = _sliced(left.where(is_hot), "_left_slice", left_slices, "_right_slice", right_slices)
+    hot_right = _sliced(right.where(is_hot), "_right_slice", right_slices, "_left_slice", left_slices)
+    # With a fixed number of tasks, adaptive execution cannot put slices together again for having few input bytes.
+    hot_left = hot_left.repartition(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cell)
+    joined = hot_left.join(hot_right.withColumn("_matched", F.lit(True)), cell, "left")
+    # A key that is cut on the right has partners, so a copy that met an empty slice is not an unmatched row.
+    joined = joined.where(F.col("_matched") | (right_slices == 1)).drop("_left_slice", "_right_slice", "_matched")
+    return left_join(left.where(~is_hot), right.where(~is_hot), key).unionByName(joined)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -109,13 +131,19 @@ def _slice_count(key: str, hot: HotKeys) -> Column:
     return F.expr(f"if(`{key}` IS NULL, {hot.get(None, 1)}, {listed})")
 
 
+def _is_one_of(key: str, values: Sequence[int | None]) -> Column:
+    listed = ", ".join(f"{value}L" for value in values if value is not None)
+    return F.expr(f"if(`{key}` IS NULL, {None in values}, {f'`{key}` IN ({listed})' if listed else 'false'})")
+
+
 def _sliced(rows: DataFrame, own: str, own_slices: Column, other: str, other_slices: Column) -> DataFrame:
-    """Rows are sliced by the partition they come from.
+    """Rows are dealt to the slices in turn, in the order of their hashes within each partition.
 
-    Unlike a hash of the row, that separates exact copies. Unlike a random number, it gives the same answer
-    when a lost task runs again.
+    Unlike the hash alone, that separates exact copies. Unlike a random number, it gives the same answer when a lost
+    task runs again, in whatever order its rows then come.
     """
-    rows = rows.withColumn(own, F.spark_partition_id() % own_slices)
+    turn = F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()
+    rows = rows.sortWithinPartitions(row_hash(rows.columns)).withColumn(own, (turn % own_slices).cast("int"))
     return rows.withColumn(other, _each_slice(other_slices))
 
 

@@ -5,7 +5,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.operators.joins import ROWS_PER_SLICE_SETTING, hot_keys, join_groups, salted_left_join, spread_join
+from hirelake.operators.joins import (
+    ROWS_PER_SLICE_SETTING,
+    balanced_join,
+    balanced_left_join,
+    hot_keys,
+    join_groups,
+    salted_left_join,
+    spread_join,
+)
 from hirelake.operators.sizing import SMALL_INPUT_SETTING, is_small
 from hirelake.operators.weights import counted, weighted_left_join
 from tests.comparing import assert_same_rows, frame, plan_of, tuples
@@ -53,7 +61,7 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_shared_between_tasks(spark,
     rows = spark.range(30_000, numPartitions=32).selectExpr("if(id % 3 = 0, 7L, id) AS key")
     labels = spark.range(30_000).selectExpr("id AS key", "string(id) AS label")
 
-    hot = hot_keys(rows, "key")
+    hot, _ = hot_keys(rows, labels, "key")
     per_task = salted_left_join(rows, labels, "key", hot, {}).groupBy(F.spark_partition_id()).agg(F.count("label"))
     sizes = [size for _, size in tuples(per_task)]
 
@@ -66,10 +74,22 @@ def test_small_files_are_not_sampled(spark, tmp_path, set_conf):
     set_conf(ROWS_PER_SLICE_SETTING, 10)
     spark.range(100).selectExpr("1L AS key").write.parquet(str(tmp_path / "with space"))
     rows = spark.read.parquet(str(tmp_path / "with space"))
-    assert is_small(rows) and hot_keys(rows, "key") == {}
+    assert is_small(rows) and hot_keys(rows, rows, "key") == ({}, {})
+
+    set_conf(SMALL_INPUT_SETTING, 0)
+    assert not is_small(rows) and hot_keys(rows, rows, "key") == ({1: 8}, {1: 8})
+
 
+@pytest.mark.parametrize("join", [balanced_left_join, balanced_join])
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10 << 20])
+def test_a_key_that_repeats_on_both_sides_of_one_file_is_shared(spark, tmp_path, set_conf, join, broadcast_bytes):
     set_conf(SMALL_INPUT_SETTING, 0)
-    assert not is_small(rows) and hot_keys(rows, "key") == {1: 10}
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    spark.range(4000, numPartitions=1).selectExpr("if(id < 2000, 7L, id) AS key").write.parquet(str(tmp_path / "t"))
+    rows = spark.read.parquet(str(tmp_path / "t"))
+    joined = join(rows, rows.withColumn("label", F.lit("x")), "key")
+    sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).agg(F.count("label")))]
+    assert sum(sizes) == 2000**2 + 2000 and max(sizes) < sum(sizes) / 2
 
 
 def test_a_null_key_finds_its_own_group(left):
