@@ -10,14 +10,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.catalog import Catalog
 from hirelake.jobs import JOBS, Job
-from hirelake.lake import open_lake
+from hirelake.lake import WarehouseLake, open_lake
+from hirelake.plans.maintenance import compact, withdraw
 from hirelake.plans.refresh import inventory, refresh
 from hirelake.session import build_session
-from hirelake.streaming.bronze import load_hidden_files, start_bronze_load
+from hirelake.streaming.bronze import start_bronze_load
 from hirelake.streaming.common import await_all
 from hirelake.streaming.live import start_live_tables
-from hirelake.warehouse import LAYERS, Warehouse
+from hirelake.warehouse import LAYERS, OBJECTS, Warehouse
 
 _POSITIONALS = {
     "warehouse": "the folder of the warehouse",
@@ -53,10 +55,20 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 def _watch(arguments: argparse.Namespace) -> None:
     """Load staged files into bronze as they arrive."""
-    warehouse, stage, every = Warehouse(_session(), arguments.warehouse), arguments.stage, arguments.every
-    load_hidden_files(warehouse, stage)
-    live = start_live_tables(warehouse, stage, every) if arguments.live else []
-    await_all(*live, *start_bronze_load(warehouse, stage, every))
+    start = start_live_tables if arguments.live else start_bronze_load
+    await_all(*start(Warehouse(_session(), arguments.warehouse), arguments.stage, arguments.every))
+
+
+def _withdraw(arguments: argparse.Namespace) -> None:
+    """Take the rows of faulty files out of bronze, silver and gold, and never load those files again."""
+    withdraw(Warehouse(_session(), arguments.warehouse), arguments.files)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Merge small data files, and list the folders that are no longer needed."""
+    tables = [tuple(name.split(".", 1)) for name in arguments.tables] or None
+    for folder in compact(Warehouse(_session(), arguments.warehouse), tables, arguments.file_mb << 20):
+        print(folder)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -69,9 +81,12 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    """Run a SQL query over the views bronze_<feed>, silver_<feed> and the gold objects."""
+    """Run SQL over bronze_<feed>, silver_<feed>, the gold objects, and a warehouse's <folder>_<layer>.<table>."""
     spark = _session()
-    open_lake(spark, arguments.source).create_views()
+    lake = open_lake(spark, arguments.source)
+    stored = Catalog(lake.warehouse).register_all() if isinstance(lake, WarehouseLake) else OBJECTS
+    unfinished = {layer for layer, name in OBJECTS if (layer, name) not in stored}
+    lake.create_views(tuple(layer for layer in LAYERS if layer not in unfinished))
     _deliver(spark.sql(arguments.query), arguments)
 
 
@@ -98,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--stage", help="the folder into which files are delivered; omit it while 'watch' is running")
     build.add_argument("--export", help="an export with earlier rows, which bronze takes in once")
     build.add_argument("--strict", action="store_true", help="fail on an unreadable cell")
-    build.add_argument("--append", action="store_true", help="clean only the new rows and add them to silver")
+    build.add_argument("--append", action="store_true", help="clean only new rows and correct the facts they affect")
     build.add_argument("--rebuild", action="store_true", help="rewrite silver and gold even without new files")
     build.add_argument("--stop-after", choices=LAYERS, help="leave the run unfinished after this layer")
 
@@ -114,6 +129,13 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--output", help="write the whole result to this new folder instead")
         subparser.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 
+    take_back = command("withdraw", _withdraw, "warehouse")
+    take_back.add_argument("files", nargs="+", help="paths within the staging folder")
+
+    merge = command("compact", _compact, "warehouse")
+    merge.add_argument("tables", nargs="*", metavar="layer.table", help="by default all tables")
+    merge.add_argument("--file-mb", type=int, default=128, help="the size to aim for")
+
     command("superseded", _superseded, "warehouse")
     return parser
 

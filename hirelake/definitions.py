@@ -54,6 +54,6 @@ def _expanded(name: str) -> str:
 
 def _with_inputs(name: str) -> list[str]:
     """A statement's name, after those of all statements that it needs."""
-    read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _statements()[name])
+    read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _expanded(name))
     inputs = [step for table in read if table in _statements() for step in _with_inputs(table)]
     return list(dict.fromkeys([*inputs, name]))

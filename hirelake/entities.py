@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from hirelake import feeds
 from hirelake.functions.dates import day_of
-from hirelake.functions.readings import id_of
 from hirelake.functions.text import folded, folded_key
 from hirelake.lake import Lake
+from hirelake.layers.silver import with_keys
 from hirelake.operators.frames import distinct_filled, filled
 
 # Paid periods in a year, at 40 hours a week.
@@ -19,8 +19,7 @@ PERIODS_PER_YEAR = {"hourly": 2080, "weekly": 52, "monthly": 12, "yearly": 1}
 
 def postings(lake: Lake) -> DataFrame:
     """All silver postings. ``job_key`` and ``company_id`` are null where unreadable."""
-    keys = {"job_key": id_of("job_id"), "company_id": id_of("company_name")}
-    return lake.silver(feeds.JOB_POSTINGS).withColumns(keys)
+    return lake.keyed(feeds.JOB_POSTINGS).withColumnRenamed("company_key", "company_id")
 
 
 def with_annual_pay(rows: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def paid_postings(lake: Lake) -> DataFrame:
 def listings(silver_postings: DataFrame) -> DataFrame:
     """Day of first listing, work type and job of the postings, static or streaming, that have a day and an id."""
     listing_day = day_of("original_listed_time").alias("listing_day")
-    rows = silver_postings.select(listing_day, "formatted_work_type", id_of("job_id").alias("job_key"))
+    rows = with_keys(feeds.JOB_POSTINGS, silver_postings).select(listing_day, "formatted_work_type", "job_key")
     return filled(rows, "listing_day", "job_key")
 
 
@@ -61,13 +60,12 @@ def job_industries(lake: Lake) -> DataFrame:
 
 
 def job_skills(lake: Lake) -> DataFrame:
-    links = lake.silver(feeds.JOB_SKILLS).withColumn("job_key", id_of("job_id"))
-    return distinct_filled(links, "job_key", "skill_abr")
+    return distinct_filled(lake.keyed(feeds.JOB_SKILLS), "job_key", "skill_abr")
 
 
 def job_benefits(lake: Lake) -> DataFrame:
     """Each job's distinct benefits, and whether the employer itself ``stated`` them at least once."""
-    links = filled(lake.silver(feeds.BENEFITS).withColumn("job_key", id_of("job_id")), "job_key")
+    links = filled(lake.keyed(feeds.BENEFITS), "job_key")
     return links.groupBy("job_key", "benefit_type").agg(F.bool_or(~F.col("inferred")).alias("stated"))
 
 
@@ -84,8 +82,8 @@ def identified_companies(lake: Lake) -> DataFrame:
 
 def dated_headcounts(employee_counts: DataFrame) -> DataFrame:
     """Of silver employee counts, static or streaming, those with a readable company and time."""
-    keyed = employee_counts.withColumn("company_id", id_of("company_id"))
-    return filled(keyed, "company_id", "time_recorded")
+    keyed = with_keys(feeds.EMPLOYEE_COUNTS, employee_counts).withColumn("company_id", F.col("company_key"))
+    return filled(keyed.drop("company_key"), "company_id", "time_recorded")
 
 
 def latest_headcounts(headcounts: DataFrame, *keys: str) -> DataFrame:

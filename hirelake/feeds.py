@@ -27,9 +27,14 @@ class Feed:
         """The schema of an export, which holds JSON elements as text."""
         return ", ".join(f"{column} STRING" for column in self.columns)
 
+    @property
+    def bronze_columns(self) -> tuple[str, ...]:
+        """``spelled`` is null, except for the rare JSON element with a number that ``data`` cannot hold as written."""
+        return self.csv_columns or ("data", "spelled")
+
     @property
     def bronze_schema(self) -> str:
-        return "data VARIANT" if self.is_json else self.text_schema
+        return "data VARIANT, spelled VARIANT" if self.is_json else self.text_schema
 
 
 # The fields of a delivered posting record, in file order.

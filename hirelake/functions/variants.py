@@ -12,6 +12,11 @@ from hirelake.functions.evaluation import once
 _END_MARK = "hirelake:end"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A member's number whose spelling a VARIANT loses: with an exponent, with too many digits, or with a fraction that
+# ends in zero. A short whole number like 7.0 is not among them, as every reading accepts it.
+_RESPELLED_NUMBER = r":\s*+-?(?!\d{1,9}\.0\b)(?:[\d.]++[eE]|\d++\.\d*0\b|[\d.]{39})"
+_UP_TO_A_NUMBER = r'''(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'''
+
 
 def parsed_json(column: str) -> Column:
     """JSON text as a VARIANT. Invalid text is kept whole, as a VARIANT string."""
@@ -23,16 +28,26 @@ def parsed_json(column: str) -> Column:
     return F.expr(f"coalesce({value}, cast({text} AS VARIANT))")
 
 
+def numbers_as_strings(column: str) -> Column:
+    """JSON text with all its numbers in quotes, if a VARIANT would change the spelling of any; else null."""
+    return F.when(F.col(column).rlike(_RESPELLED_NUMBER), F.regexp_replace(column, _UP_TO_A_NUMBER, '$1"$2"'))
+
+
 def with_array_elements(files: DataFrame, column: str) -> DataFrame:
     """Add ``elements``: the members of the JSON array in ``column``, or null if it holds anything else.
 
-    Every member becomes a VARIANT of its own, so the size limit of that type does not apply to the array.
+    Every member becomes a VARIANT of its own, so the size limit of that type does not apply to the array. It is
+    the ``data`` of a struct whose ``spelled`` is the same member of :func:`numbers_as_strings`.
     """
-    text = F.concat(F.lit("["), column, F.lit(f',["{_END_MARK}"]]'))
-    enclosed = F.from_json(text, "array<array<variant>>", _STANDARD_JSON)
+
+    def enclosed(text: Column | str) -> Column:
+        marked = F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"]]'))
+        return F.from_json(marked, "array<array<variant>>", _STANDARD_JSON)
+
     is_valid = F.expr(f"try_cast(get(get(_enclosed, 1), 0) AS STRING) = '{_END_MARK}'")
-    elements = F.when(is_valid, F.get("_enclosed", 0))
-    return files.withColumn("_enclosed", once(enclosed)).withColumn("elements", elements).drop("_enclosed")
+    spelled = F.coalesce(F.get(enclosed(numbers_as_strings(column)), 0), F.array())
+    elements = F.when(is_valid, F.arrays_zip(F.get("_enclosed", 0).alias("data"), spelled.alias("spelled")))
+    return files.withColumn("_enclosed", once(enclosed(column))).withColumn("elements", elements).drop("_enclosed")
 
 
 def field_text(column: str, name: str) -> Column:
@@ -40,6 +55,12 @@ def field_text(column: str, name: str) -> Column:
     return F.try_variant_get(column, f"$.{name}", "string")
 
 
+def delivered_text(name: str) -> Column:
+    """Like :func:`field_text` for a bronze row's ``data``, with a number spelled as it was delivered."""
+    spelled = field_text("spelled", name)
+    return F.coalesce(F.when(spelled.rlike(r"^-?\d"), spelled), field_text("data", name))
+
+
 def fields(column: str) -> Column:
     """The fields of an object as a map; null for any other value."""
     return F.try_variant_get(column, "$", "map<string, variant>")

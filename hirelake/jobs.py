@@ -7,7 +7,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from hirelake.models import employers, forecast, occupations, postings
-from hirelake.plans import extracts, incremental, load, publish, refresh
+from hirelake.plans import extracts, incremental, load, maintenance, publish, refresh
 from hirelake.quality import drift, integrity, previews, profiles
 from hirelake.reports import benefits, companies, dashboard, market, pay, sketches, skills, trends
 from hirelake.streaming import bronze as bronze_streams
@@ -17,7 +17,7 @@ from hirelake.streaming import postings as posting_streams
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(refresh, load, publish, incremental, extracts),
+    *(refresh, maintenance, load, publish, incremental, extracts),
     *(bronze_streams, posting_streams, headcount_streams),
     *(previews, profiles, integrity, drift),
     *(dashboard, market, pay, skills, benefits, companies, trends, sketches),

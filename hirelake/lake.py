@@ -29,6 +29,14 @@ class Lake(ABC):
     def silver(self, feed: Feed) -> DataFrame:
         return self.get("silver", feed.name)
 
+    def keyed(self, feed: Feed) -> DataFrame:
+        """A silver table with its ids also as whole numbers, in ``job_key`` and ``company_key``."""
+        return silver.with_keys(feed, self.silver(feed))
+
+    def typed(self, feed: Feed) -> DataFrame:
+        """The rows of :func:`hirelake.layers.silver.with_evidence`: those that silver drops, too."""
+        return silver.with_evidence(feed, self.bronze(feed))
+
     def gold(self, name: str) -> DataFrame:
         return self.get("gold", name)
 
@@ -105,9 +113,17 @@ class WarehouseLake(Lake):
         self.warehouse = warehouse
         self.revisions = revisions
 
+    def keyed(self, feed: Feed) -> DataFrame:
+        """The keys are stored, so no id is parsed again and every filter reaches the scan."""
+        return silver.without_evidence(feed, self.typed(feed).where("row_kept"))
+
+    def typed(self, feed: Feed) -> DataFrame:
+        table, as_of = self.warehouse.silver(feed.name), self.revisions.get(f"silver.{feed.name}")
+        return table.read_everything(as_of) if table.stored_columns(as_of) else super().typed(feed)
+
     def derive(self, fact: str) -> DataFrame:
         if fact == "fact_job_postings":
-            return gold.posting_facts(self.silver(JOB_POSTINGS), self.gold("dim_companies"))
+            return gold.posting_facts(self.keyed(JOB_POSTINGS), self.gold("dim_companies"))
         return gold.industry_facts(self.silver(JOB_INDUSTRIES), self.gold("fact_job_postings"))
 
     def weighted(self, fact: str, *columns: str) -> DataFrame:

@@ -9,16 +9,19 @@ from hirelake.feeds import Feed
 from hirelake.operators.frames import empty_frame, union_all
 from hirelake.sources import filesystem
 from hirelake.sources.stage import list_files, read_files
-from hirelake.sources.tables import DELTA, FULL, ConcurrentWriteError, RevisionFolder
+from hirelake.sources.tables import DELTA, FILE_BYTES, FULL, ORIGIN, Compactable, Revision
 
 FILES_PER_LOAD = 20_000
+REJECTS_SCHEMA = "file_path STRING, rejected_text STRING"
 
-_FILES_SCHEMA = "file_path STRING, modified_at TIMESTAMP_NTZ, rows_loaded BIGINT, rows_rejected BIGINT"
+_FILES_SCHEMA = (
+    "file_path STRING, modified_at TIMESTAMP_NTZ, rows_loaded BIGINT, rows_rejected BIGINT, withdrawn BOOLEAN"
+)
 
 _log = logging.getLogger(__name__)
 
 
-class BronzeTable(RevisionFolder):
+class BronzeTable(Compactable):
     """The append-only table of one feed.
 
     A load is one revision with three parts: its ``rows``, its ``rejects``, and the ``files`` they came from.
@@ -29,6 +32,7 @@ class BronzeTable(RevisionFolder):
         super().__init__(spark, path)
         self.feed = feed
         self.schema = f"file_path STRING, {feed.bronze_schema}"
+        self._schemas = {"rows": self.schema, "rejects": REJECTS_SCHEMA, "files": _FILES_SCHEMA}
 
     def create(self, **notes: int) -> None:
         """Create the table if it is absent."""
@@ -41,7 +45,8 @@ class BronzeTable(RevisionFolder):
         """Add the history that came from no staged file, with a null path. Only the first call has any effect."""
         if not any(self._notes_of(revision).get("is_seed") for revision in self.live()):
             revision = self.begin(DELTA)
-            rows.selectExpr("string(NULL) AS file_path", *self.feed.columns).write.parquet(f"{revision.path}/part=rows")
+            history = rows.selectExpr("string(NULL) AS file_path", *self.feed.bronze_columns)
+            history.write.parquet(f"{revision.path}/part=rows")
             self.finish(revision, is_seed=True, **notes)
 
     def load(self, stage: str, listing: DataFrame | None = None, **notes: int) -> None:
@@ -68,14 +73,31 @@ class BronzeTable(RevisionFolder):
         """Those rows whose ``file_path`` this table has not seen."""
         return rows.join(self.files(), "file_path", "anti")
 
-    def store(self, records: DataFrame) -> None:
-        """Append records that are already decoded, except those of files that were loaded before."""
-        seen = self.latest()
-        self._commit(self.not_loaded(records), None, seen)
+    def withdraw(self, files: DataFrame) -> None:
+        """Remove the rows and rejects of distinct ``file_path`` values, and log the files so that no load takes them.
+
+        Only the loads from the first one concerned on are written anew. Files withdrawn before change nothing.
+        """
+        self.create()
+        live = self.live()
+        entries = files.join(self._scan("files", live), "file_path", "left").where("withdrawn IS NOT TRUE")
+        count, first_load = entries.agg(F.count("*"), F.min(ORIGIN)).first()
+        if count:
+            tail = [revision for revision in live if revision.number >= (first_load or live[-1].number)]
+            revision = self.begin(f"FROM{tail[0].replaces_from}", seen=live[-1].number)
+            parts = {part: self._scan(part, tail).join(entries, "file_path", "anti") for part in self._schemas}
+            parts["files"] = union_all([parts["files"], entries.select("file_path", F.lit(True).alias("withdrawn"))])
+            self._write_parts(parts, tail, revision, FILE_BYTES)
+            self.finish(revision, **self._joint_notes(tail) | {"version": revision.number, "base": revision.number})
 
     def rows(self, after: int = 0, as_of: int | None = None) -> DataFrame:
-        """The rows with their ``file_path``; all of them, or those of a range of revisions."""
-        return self._read("rows", self.schema, after, as_of)
+        """The rows with their ``file_path``; all of them, or those that a range of revisions loaded."""
+        until = self.latest() if as_of is None else as_of
+        holders = [each for each in self.live() if each.number > after and each.replaces_from <= until]
+        rows = self._scan("rows", holders)
+        if any(revision.is_merged for revision in holders):
+            rows = rows.where(F.col(ORIGIN).between(after + 1, until))
+        return rows.drop(ORIGIN)
 
     def delivered_rows(self, after: int = 0, as_of: int | None = None) -> DataFrame:
         """Only the rows that came from staged files."""
@@ -86,41 +108,53 @@ class BronzeTable(RevisionFolder):
 
     def rejects(self) -> DataFrame:
         """The quarantine: malformed CSV records and broken JSON files."""
-        return self._read("rejects", "file_path STRING, rejected_text STRING")
+        return self._scan("rejects", self.live()).drop(ORIGIN)
 
     def files(self) -> DataFrame:
-        """The files loaded so far, with arrival time and record counts."""
-        return self._read("files", _FILES_SCHEMA)
+        """The files loaded so far, with arrival time and record counts, and those ``withdrawn``."""
+        return self._scan("files", self.live()).drop(ORIGIN)
 
-    def part_folders(self, part: str, as_of: int | None = None) -> dict[int, str]:
-        """By revision number, the folders that hold a part."""
-        holders = {path.split("/")[-2] for path in filesystem.matching(self.spark, self.path, f"*/part={part}")}
-        live = (revision for revision in self.live(as_of) if revision.path.split("/")[-1] in holders)
-        return {revision.number: f"{revision.path}/part={part}" for revision in live}
+    def data_files(self) -> tuple[int, int]:
+        """The number and total size of the files with rows that lie in storage, superseded ones included."""
+        folders = filesystem.matching(self.spark, self.path, "*/part=rows")
+        sizes = [filesystem.data_files(self.spark, folder) for folder in folders]
+        return sum(files for files, _ in sizes), sum(size for _, size in sizes)
 
-    def _commit(self, records: DataFrame, files: DataFrame | None, seen: int, **notes: int) -> None:
-        """Write records in one pass. Name the ``files`` to also log those without records.
+    def part_folders(self, part: str, revisions: list[Revision] | None = None) -> list[str]:
+        """The folders that hold a part, in the given revisions or else in all live ones."""
+        holders = {path.split("/")[-2] for path in filesystem.matching(self.spark, self.path, f"*/part={part}")}
+        revisions = self.live() if revisions is None else revisions
+        return [f"{revision.path}/part={part}" for revision in revisions if revision.path.split("/")[-1] in holders]
 
-        ``seen`` is the revision as of which the files were new.
-        """
-        revision = self.begin(DELTA)
+    def _commit(self, records: DataFrame, files: DataFrame, seen: int, **notes: int) -> None:
+        """Write records in one pass, and log their ``files``, which were new as of revision ``seen``."""
+        revision = self.begin(DELTA, seen)
         sorted_out = records.withColumn("part", F.expr("if(rejected_text IS NULL, 'rows', 'rejects')"))
         sorted_out.write.parquet(revision.path, mode="append", partitionBy="part")
 
         written = self.spark.read.schema(sorted_out.schema).parquet(filesystem.literal(revision.path))
-        entries = written if files is None else union_all([written, files])
-        log = entries.groupBy("file_path").agg(
+        log = union_all([written, files]).groupBy("file_path").agg(
             F.max("modified_at").alias("modified_at"),
             F.count_if(F.col("part") == "rows").alias("rows_loaded"),
             F.count_if(F.col("part") == "rejects").alias("rows_rejected"),
         )
         log.write.parquet(f"{revision.path}/part=files")
-        if self.latest() != seen:
-            raise ConcurrentWriteError(f"another job may have loaded the same files into {self.path}")
         self.finish(revision, **notes)
 
-    def _read(self, part: str, schema: str, after: int = 0, as_of: int | None = None) -> DataFrame:
-        folders = [folder for number, folder in self.part_folders(part, as_of).items() if number > after]
-        if not folders:
+    def _write_merged(self, tail: list[Revision], revision: Revision, file_bytes: int) -> None:
+        parts = {part: self._scan(part, tail) for part in self._schemas if self.part_folders(part, tail)}
+        self._write_parts(parts, tail, revision, file_bytes)
+
+    def _write_parts(self, parts: dict[str, DataFrame], tail: list[Revision], into: Revision, file_bytes: int) -> None:
+        for part, rows in parts.items():
+            rows = rows.coalesce(self._files_for(self.part_folders(part, tail), file_bytes))
+            rows.withColumn("part", F.lit(part)).write.parquet(into.path, mode="append", partitionBy="part")
+
+    def _scan(self, part: str, revisions: list[Revision]) -> DataFrame:
+        """One part of some revisions, with the number of the load that each row came with."""
+        schema = f"{self._schemas[part]}, {ORIGIN} BIGINT"
+        if not (folders := self.part_folders(part, revisions)):
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(filesystem.literal, folders))
+        reader = self.spark.read.schema(f"{schema}, revision BIGINT, part STRING").option("basePath", self.path)
+        rows = reader.parquet(*map(filesystem.literal, folders))
+        return rows.withColumn(ORIGIN, F.coalesce(ORIGIN, "revision")).drop("revision", "part")

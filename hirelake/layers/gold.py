@@ -82,7 +82,7 @@ OBJECTS = (*DIMENSIONS, *FACTS)
 
 
 def posting_facts(postings: DataFrame, dim_companies: DataFrame, join: LeftJoin = balanced_left_join) -> DataFrame:
-    """Every silver posting, static or streaming, with its company's id, size class and place.
+    """Every silver posting with its company's id, size class and place.
 
     Despite its name, ``company_name`` usually holds the company's id, spelled like ``7342.0``. A posting whose
     company is unknown keeps a null size label, unlike one whose company states no size.
@@ -124,4 +124,5 @@ def weighted_industry_facts(
 
 def _posting_side(postings: DataFrame) -> DataFrame:
     columns = ("job_id", "company_name", "title AS job_title", *_POSITION, *_SALARIES, "pay_period", *_AUDIENCE)
-    return postings.selectExpr(*columns).withColumn("company_key", whole_number("company_name"))
+    key = F.col("company_key") if "company_key" in postings.columns else whole_number("company_name")
+    return postings.withColumn("company_key", key).selectExpr(*columns, "company_key")

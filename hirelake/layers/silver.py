@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from hirelake import feeds
 from hirelake.feeds import Feed
 from hirelake.functions.evaluation import once
-from hirelake.functions.readings import bit, flag, instant, number, small_whole_number, whole_number
-from hirelake.functions.variants import field_text
+from hirelake.functions.readings import bit, flag, id_of, instant, number, small_whole_number, whole_number
+from hirelake.functions.variants import delivered_text
 
 Reading = Callable[[str], Column]
 
 KEPT = "kept"
+CELLS_SCHEMA = "table_name STRING, column_name STRING, record_id BIGINT, raw_value STRING, row_kept BOOLEAN"
 
 
 @dataclass(frozen=True)
@@ -27,13 +28,14 @@ class Spec:
 
     A rule names a reason to drop a row and gives the SQL condition that a row must meet instead. ``text_rules``
     concern columns that stay text, and reach the scan. In ``value_rules``, ``x`` is the typed value of a column
-    and ``raw_x`` its text.
+    and ``raw_x`` its text. ``keys`` names the whole-number form of each id that silver shows as text.
     """
 
     columns: Sequence[str]
     record_id: str
     readings: Mapping[str, Reading] = field(default_factory=dict)
     renamed: Mapping[str, str] = field(default_factory=dict)
+    keys: Mapping[str, str] = field(default_factory=dict)
     text_rules: Mapping[str, str] = field(default_factory=dict)
     value_rules: Mapping[str, str] = field(default_factory=dict)
 
@@ -49,6 +51,7 @@ SPECS = {
     feeds.JOB_POSTINGS: Spec(
         columns=[name for name in feeds.JOB_POSTINGS.columns if name not in _LIFETIME_COLUMNS + _APPLICATION_COLUMNS],
         record_id="job_id",
+        keys={"job_id": "job_key", "company_name": "company_key"},
         readings={
             "min_salary": number,
             "med_salary": number,
@@ -72,6 +75,7 @@ SPECS = {
     feeds.BENEFITS: Spec(
         columns=feeds.BENEFITS.columns,
         record_id="job_id",
+        keys={"job_id": "job_key"},
         readings={"inferred": flag},
         renamed={"type": "benefit_type"},
         text_rules={"no_type": "type IS NOT NULL"},
@@ -79,10 +83,11 @@ SPECS = {
     feeds.EMPLOYEE_COUNTS: Spec(
         columns=feeds.EMPLOYEE_COUNTS.columns,
         record_id="company_id",
+        keys={"company_id": "company_key"},
         readings={"employee_count": whole_number, "follower_count": whole_number, "time_recorded": instant},
         value_rules={"bad_employee_count": "employee_count >= 0", "bad_follower_count": "follower_count >= 0"},
     ),
-    feeds.JOB_SKILLS: Spec(columns=feeds.JOB_SKILLS.columns, record_id="job_id"),
+    feeds.JOB_SKILLS: Spec(columns=feeds.JOB_SKILLS.columns, record_id="job_id", keys={"job_id": "job_key"}),
     feeds.COMPANIES: Spec(
         columns="company_id name description company_size state country city zip_code address url".split(),
         record_id="company_id",
@@ -113,6 +118,11 @@ def clean(feed: Feed, bronze: DataFrame, *extra: Column | str) -> DataFrame:
     return kept.select(*spec.columns, *extra).withColumnsRenamed(dict(spec.renamed))
 
 
+def with_keys(feed: Feed, rows: DataFrame) -> DataFrame:
+    """Add ``job_key`` and ``company_key`` to silver rows, as far as the feed has such ids and the rows lack them."""
+    return rows.withColumns({key: id_of(name) for name, key in SPECS[feed].keys.items() if key not in rows.columns})
+
+
 def postings_with_lifetime(bronze: DataFrame) -> DataFrame:
     """The silver postings, together with the instants ``listed_time``, ``expiry`` and ``closed_time``."""
     return clean(feeds.JOB_POSTINGS, bronze, *(once(instant(name)).alias(name) for name in _LIFETIME_COLUMNS))
@@ -130,7 +140,7 @@ def rejected_cells(feed: Feed, bronze: DataFrame) -> DataFrame:
 
 
 def with_evidence(feed: Feed, bronze: DataFrame) -> DataFrame:
-    """Every bronze row with its silver columns, ``row_kept``, and the text of its unreadable cells.
+    """Every bronze row with its silver columns, its keys, ``row_kept``, and the text of its unreadable cells.
 
     Storing this yields both the table and its quarantine, for the price of parsing the feed once.
     """
@@ -138,10 +148,11 @@ def with_evidence(feed: Feed, bronze: DataFrame) -> DataFrame:
     unreadable = (f"if({name} IS NULL, raw_{name}, NULL) AS unreadable_{name}" for name in spec.readings)
     row_kept = _meets(spec.rules).eqNullSafe(True).alias("row_kept")
     rows = _typed(feed, bronze).select(*spec.columns, *map(F.expr, unreadable), row_kept)
-    return rows.withColumnsRenamed(dict(spec.renamed))
+    return with_keys(feed, rows).withColumnsRenamed(dict(spec.renamed))
 
 
 def without_evidence(feed: Feed, rows: DataFrame) -> DataFrame:
+    """The silver columns and the keys."""
     return rows.drop("row_kept", *(f"unreadable_{name}" for name in SPECS[feed].readings))
 
 
@@ -149,11 +160,11 @@ def cells_from_evidence(feed: Feed, rows: DataFrame) -> DataFrame:
     spec = SPECS[feed]
     # Filtering only the unpivoted cells matters: a filter on all readings at once takes seconds to plan.
     cells = ", ".join(f"'{name}', unreadable_{name}" for name in spec.readings)
-    record_id = F.col(spec.record_id) if spec.record_id in spec.readings else whole_number(spec.record_id)
+    record_id = spec.keys.get(spec.record_id, spec.record_id)
     return (
-        rows.selectExpr(spec.record_id, "row_kept", f"stack({len(spec.readings)}, {cells}) AS (column_name, raw_value)")
+        rows.selectExpr(record_id, "row_kept", f"stack({len(spec.readings)}, {cells}) AS (column_name, raw_value)")
         .where(F.col("raw_value").isNotNull())
-        .withColumns({"table_name": F.lit(feed.name), "record_id": record_id})
+        .withColumns({"table_name": F.lit(feed.name), "record_id": F.col(record_id)})
         .select("table_name", "column_name", "record_id", "raw_value", "row_kept")
     )
 
@@ -165,7 +176,7 @@ def _meets(rules: Mapping[str, str]) -> Column:
 def _typed(feed: Feed, bronze: DataFrame) -> DataFrame:
     spec = SPECS[feed]
     if feed.is_json:
-        bronze = bronze.withColumns({name: field_text("data", name) for name in spec.columns})
+        bronze = bronze.withColumns({name: delivered_text(name) for name in spec.columns})
     raw = (f"{name} AS raw_{name}" for name in dict.fromkeys([spec.record_id, *spec.readings]))
     typed = {name: once(read(name)) for name, read in spec.readings.items()}
     return bronze.selectExpr("*", *raw).withColumns(typed)

@@ -2,7 +2,8 @@
 
 On its first run a job builds its table under ``target`` from the rows that came from no staged file. Every run
 then applies the bronze loads that the table has not seen. The last applied load is noted in the same commit as
-the rows, so a repeated run changes nothing.
+the rows, so a repeated run changes nothing, and of two runs that overlap one fails. After a withdrawal from bronze
+the table starts over.
 
 If ``source`` is a warehouse, the loads are its own. If it is an export, they are made under ``target``. Either
 way, the new files of ``stage`` (by default an export's archived files) are loaded first.
@@ -19,8 +20,8 @@ from hirelake.functions.digests import row_hash
 from hirelake.functions.readings import id_of
 from hirelake.lake import WarehouseLake, open_lake
 from hirelake.layers import gold, silver
-from hirelake.operators.frames import sum_or_zero, union_all
-from hirelake.operators.joins import join_groups
+from hirelake.operators.frames import distinct_filled, sum_or_zero, union_all
+from hirelake.operators.lookups import rows_of_keys
 from hirelake.operators.ranking import top_per_group
 from hirelake.operators.sizing import stored_if_large
 from hirelake.session import side_by_side
@@ -46,12 +47,12 @@ def job_postings_upsert(
     table = KeyedTable(spark, deliveries.folder("current_postings"), ["job_id"])
     deliveries.prepare(table, lambda history: _winners(_versions(history)))
 
-    for delivered, load in deliveries.unapplied(table):
+    for delivered, commit in deliveries.unapplied(table):
         challengers = materialize(_winners(_versions(delivered)))
         rank = F.struct(*_VERSION_ORDER)
-        holders = table.read().select("job_id", rank.alias("held")).join(challengers, "job_id", "semi")
+        holders = rows_of_keys(table.read().select("job_id", rank.alias("held")), challengers, "job_id")
         changes = challengers.join(holders, "job_id", "left").where(F.col("held").isNull() | (rank > F.col("held")))
-        table.upsert(changes.drop("held"), load=load)
+        table.upsert(changes.drop("held"), **commit)
     return table.read().select("job_id", "listed_time", "views", "applies", "title", "company_name")
 
 
@@ -61,18 +62,27 @@ def company_history(
     """Keep each change of a company's name, size or place, with the period in which it held.
 
     Exported companies date from 1970 and delivered ones from their file's arrival. Only the companies in a new
-    delivery are rewritten, from all their observations, so a file that turns up late falls into place.
+    delivery are rewritten, from all their observations, so a file that turns up late falls into place. The
+    observations are kept typed and sorted by company, so no earlier delivery is cleaned again.
     """
     deliveries = _Deliveries(spark, source, stage, target, COMPANIES)
     table = KeyedTable(spark, deliveries.folder("company_history"), ["company_id"])
     deliveries.prepare(table, lambda history: _periods(silver.clean(COMPANIES, history, epoch().alias("valid_from"))))
 
-    for delivered, load in deliveries.unapplied(table):
+    observations = Table(spark, deliveries.folder("company_observations"), sorted_by="company_id")
+    columns = ["company_id", "valid_from", *_COMPANY_STATE]
+    if deliveries.must_start_over(observations):
+        observations.replace(table.read().select(*columns).limit(0))
+    for delivered, commit in deliveries.unapplied(observations):
         arrivals = deliveries.bronze.files().select("file_path", F.col("modified_at").alias("valid_from"))
-        all_delivered = silver.clean(COMPANIES, deliveries.bronze.delivered_rows(as_of=load), "file_path")
-        observations = union_all([table.read(), all_delivered.join(arrivals, "file_path")])
-        touched = silver.clean(COMPANIES, delivered).select("company_id").distinct()
-        table.upsert(_periods(join_groups(observations, touched, ["company_id"], "semi")), load=load)
+        dated = silver.clean(COMPANIES, delivered, "file_path").join(arrivals, "file_path")
+        observations.append(dated.select(*columns), **commit)
+
+    for delivered, commit in deliveries.unapplied(table, until=observations.notes().get("load", 0)):
+        touched = materialize(distinct_filled(silver.clean(COMPANIES, delivered), "company_id"))
+        known = union_all([table.read(), observations.read()])
+        table.upsert(_periods(rows_of_keys(known, touched, "company_id")), **commit)
+    observations.keep_few_revisions()
     return table.read()
 
 
@@ -92,8 +102,8 @@ def fact_postings_incremental_refresh(
     table = Table(spark, deliveries.folder("fact_job_postings"), partition_by=["listing_month"])
     deliveries.prepare(table, facts)
     is_added = F.col("revision") > table.latest()
-    for delivered, load in deliveries.unapplied(table):
-        table.append(facts(delivered), load=load)
+    for delivered, commit in deliveries.unapplied(table):
+        table.append(facts(delivered), **commit)
     return (
         table.read_with_revision()
         .groupBy("listing_month")
@@ -124,11 +134,12 @@ class _Deliveries:
         return self.target.folder("incremental", name)
 
     def prepare(self, table: Table, first_rows: Callable[[DataFrame], DataFrame]) -> None:
-        """Load the new files, and meanwhile build ``table`` from the history if it is absent."""
+        """Load the new files, and meanwhile build ``table`` from the history if it has to start over."""
 
         def build() -> None:
-            if not table.exists():
-                table.replace(first_rows(self.history))
+            seen = table.latest()
+            if self.must_start_over(table):
+                table.replace(first_rows(self.history), seen)
 
         def load() -> None:
             if self.stage:
@@ -136,11 +147,17 @@ class _Deliveries:
 
         side_by_side(self.spark, build, load)
 
-    def unapplied(self, table: Table) -> Iterator[tuple[DataFrame, int]]:
-        """The delivered rows that ``table`` has not seen, if any, with the number of the last load among them."""
-        applied, latest = table.notes().get("load", 0), self.bronze.latest()
-        if latest > applied:
-            yield self.bronze.delivered_rows(after=applied, as_of=latest), latest
+    def must_start_over(self, table: Table) -> bool:
+        """Whether ``table`` is absent, or may hold rows that bronze has lost since."""
+        applied = table.notes().get("load")
+        return not (self.bronze.only_grew_since(applied) if applied else table.exists())
+
+    def unapplied(self, table: Table, until: int | None = None) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+        """The delivered rows that ``table`` has not seen, if any, and the arguments with which to commit them."""
+        seen = table.latest()
+        applied, load = table.notes(seen).get("load", 0), self.bronze.version() if until is None else until
+        if load > applied:
+            yield self.bronze.delivered_rows(after=applied, as_of=load), {"seen": seen, "load": load}
 
 
 def _versions(bronze: DataFrame) -> DataFrame:

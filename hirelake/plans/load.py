@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hirelake import feeds
 from hirelake.feeds import FEEDS, Feed
 from hirelake.functions.readings import whole_number
-from hirelake.functions.variants import field_text, filled_field_names
+from hirelake.functions.variants import delivered_text, filled_field_names
 from hirelake.operators.frames import union_all
 from hirelake.session import in_parallel
 from hirelake.sources.replay import staging_folder
@@ -75,21 +75,32 @@ def bronze_load_audit(spark: SparkSession, source: str, target: str | None = Non
 
 def load_stage(warehouse: Warehouse, stage: str, **notes: int) -> Table:
     """Load the new files of all feeds from one listing, and bring the load history table up to date."""
-    listing = materialize(list_files(warehouse.spark, stage).hint("rebalance"))
-    tables = [warehouse.bronze(feed) for feed in FEEDS]
-    in_parallel(warehouse.spark, lambda table: table.load(stage, listing, **notes), tables)
+    listing = stored_listing(warehouse.spark, stage)
+    in_parallel(warehouse.spark, lambda feed: warehouse.bronze(feed).load(stage, listing, **notes), FEEDS)
+    return write_load_history(warehouse, listing)
 
-    loaded = union_all(table.files() for table in tables).withColumn("status", _load_status())
-    ignored = listing.where(F.col("target_table").isNull()).select("file_path", F.lit("ignored").alias("status"))
-    files = union_all([loaded, ignored]).select("file_path", "status", "rows_loaded", "rows_rejected")
+
+def stored_listing(spark: SparkSession, stage: str) -> DataFrame:
+    return materialize(list_files(spark, stage).hint("rebalance"))
+
+
+def write_load_history(warehouse: Warehouse, listing: DataFrame | None = None) -> Table:
+    """Give each file that bronze knows its status. Files that feed nothing come from ``listing``, or stay as listed."""
     history = warehouse.table("audit", "load_history")
-    history.replace(files.fillna(0).hint("rebalance"))
+    files = [union_all(warehouse.bronze(feed).files() for feed in FEEDS).withColumn("status", _load_status())]
+    if listing is not None:
+        files.append(listing.where("target_table IS NULL").select("file_path", F.lit("ignored").alias("status")))
+    elif history.exists():
+        files.append(history.read().where("status = 'ignored'"))
+    entries = union_all(files).select("file_path", "status", "rows_loaded", "rows_rejected")
+    history.replace(entries.fillna(0).hint("rebalance"))
     return history
 
 
 def _load_status() -> Column:
     loaded, rejected = F.col("rows_loaded") > 0, F.col("rows_rejected") > 0
-    return F.when(loaded & rejected, "partial").when(loaded, "loaded").when(rejected, "failed").otherwise("empty")
+    outcome = F.when(loaded & rejected, "partial").when(loaded, "loaded").when(rejected, "failed").otherwise("empty")
+    return F.when(F.col("withdrawn"), "withdrawn").otherwise(outcome)
 
 
 def _load_feed(spark: SparkSession, source: str, target: str | None, feed: Feed) -> DataFrame:
@@ -100,7 +111,7 @@ def _load_feed(spark: SparkSession, source: str, target: str | None, feed: Feed)
 
 def _shown(elements: DataFrame, ids: list[str], texts: list[str]) -> DataFrame:
     """Stored JSON elements as text, next to their main fields and the names of all filled ones."""
-    return elements.withColumns({name: field_text("data", name) for name in ids + texts}).select(
+    return elements.withColumns({name: delivered_text(name) for name in ids + texts}).select(
         "file_path",
         F.to_json("data").alias("data"),
         *(whole_number(name).alias(name) for name in ids),

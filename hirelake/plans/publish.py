@@ -1,8 +1,8 @@
 """Building one silver or gold object at a time.
 
 Each job reads ``source``, a warehouse or an export, writes its object under ``target`` (scratch space if
-omitted) and returns the stored rows. The silver jobs take two options: ``strict`` fails on an unreadable
-cell instead of only quarantining it, and ``keep_existing`` leaves a table that is already there as it is.
+omitted) and returns the stored rows. The silver and dimension jobs take two options: ``strict`` fails on an
+unreadable cell instead of only quarantining it, and ``keep_existing`` leaves a silver table as it is, if there is one.
 """
 
 from typing import Any
@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake import feeds
+from hirelake.catalog import Catalog
 from hirelake.feeds import Feed
 from hirelake.lake import open_lake
 from hirelake.layers import gold, silver
@@ -17,6 +18,8 @@ from hirelake.operators.frames import union_all
 from hirelake.sources.tables import DELTA, FULL, Table
 from hirelake.warehouse import Warehouse
 
+_MOST_SILVER_REVISIONS = 32
+
 
 class UnreadableCellError(ValueError):
     """Raised in strict mode when a raw value cannot be typed."""
@@ -29,11 +32,18 @@ def write_silver(
 
     With ``strict`` an unreadable cell stops the job, and the table stays as it was.
     """
-    rows = silver.with_evidence(feed, bronze)
-    shown = silver.without_evidence(feed, rows).schema
-    with warehouse.silver(feed.name).writing(rows, DELTA if append else FULL, shown, **notes) as stored:
+    table, quarantine = warehouse.silver(feed.name), warehouse.table("quarantine", feed.name)
+    rows, inputs = silver.with_evidence(feed, bronze), notes.get("inputs")
+    shown = silver.without_evidence(feed, rows).drop(*silver.SPECS[feed].keys.values()).schema
+    with table.writing(rows, DELTA if append else FULL, shown, **notes) as stored:
         if feed in silver.TYPED_FEEDS:
-            _quarantine(warehouse.table("quarantine", feed.name), silver.cells_from_evidence(feed, stored), strict)
+            # After a failed write the quarantine is ahead of its table, and has to be listed anew.
+            in_step = append and quarantine.notes().get("inputs") == table.notes()["inputs"]
+            listed = stored.unionByName(table.read_everything()) if append and not in_step else stored
+            _quarantine(quarantine, silver.cells_from_evidence(feed, listed), strict, in_step, inputs=inputs)
+    if append:
+        table.keep_few_revisions(_MOST_SILVER_REVISIONS)
+        quarantine.keep_few_revisions()
 
 
 def silver_job_postings(spark: SparkSession, source: str, target: str | None = None, **options: bool) -> DataFrame:
@@ -91,14 +101,14 @@ def silver_cell_rejects(
     return table.read()
 
 
-def dim_companies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_companies(spark: SparkSession, source: str, target: str | None = None, **options: bool) -> DataFrame:
     """The company dimension: name, place and a readable size class, as a view over the silver table."""
-    return _publish_dimension(spark, source, target, "dim_companies")
+    return _publish_dimension(Warehouse(spark, target), source, "dim_companies", **options)
 
 
-def dim_jobs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_jobs(spark: SparkSession, source: str, target: str | None = None, **options: bool) -> DataFrame:
     """The job dimension: title, work type, level, place and pay, as a view over the silver table."""
-    return _publish_dimension(spark, source, target, "dim_jobs")
+    return _publish_dimension(Warehouse(spark, target), source, "dim_jobs", **options)
 
 
 def fact_job_postings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -117,30 +127,30 @@ def _publish_silver(
     table = warehouse.silver(feed.name)
     if not (keep_existing and table.exists()):
         write_silver(warehouse, feed, open_lake(warehouse.spark, source, latest=True).bronze(feed), strict=strict)
-        warehouse.update_registration("silver", feed.name)
+        Catalog(warehouse).update_registration("silver", feed.name)
     return table.read()
 
 
-def _publish_dimension(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
-    warehouse, feed = Warehouse(spark, target), gold.DIMENSIONS[name].source
-    _publish_silver(warehouse, source, feed, keep_existing=True)
-    warehouse.create_namespaces()
-    warehouse.register_table("silver", feed.name)
-    warehouse.register_dimension(name)
-    return spark.table(warehouse.sql_name("gold", name))
+def _publish_dimension(warehouse: Warehouse, source: str, name: str, **options: bool) -> DataFrame:
+    catalog, feed = Catalog(warehouse), gold.DIMENSIONS[name].source
+    _publish_silver(warehouse, source, feed, **options)
+    catalog.create_namespaces()
+    catalog.register_table("silver", feed.name)
+    catalog.register_dimension(name)
+    return warehouse.spark.table(warehouse.sql_name("gold", name))
 
 
 def _publish_fact(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
     warehouse = Warehouse(spark, target)
     table = warehouse.table("gold", name)
     table.replace(open_lake(spark, source, latest=True).derive(name))
-    warehouse.update_registration("gold", name)
+    Catalog(warehouse).update_registration("gold", name)
     return table.read()
 
 
-def _quarantine(table: Table, rejects: DataFrame, strict: bool) -> None:
+def _quarantine(table: Table, rejects: DataFrame, strict: bool, append: bool = False, **notes: Any) -> None:
     # Without rebalancing, every task that met a bad cell would leave a tiny file.
-    table.replace(rejects.hint("rebalance"))
+    (table.append if append else table.replace)(rejects.hint("rebalance"), **notes)
     if strict and (cell := table.read().first()):
         raise UnreadableCellError(
             f"{cell.table_name}.{cell.column_name} of record {cell.record_id} holds {cell.raw_value!r}; "

@@ -1,29 +1,37 @@
 """The warehouse refresh: staged files into bronze, then silver, then gold.
 
 Every stored object notes the run that wrote it and the revisions of its inputs. A run builds exactly those
-objects whose inputs have moved on, so starting the job again is all it takes to resume it.
+objects whose inputs have moved on, so starting the job again is all it takes to resume it. Each feed goes its way
+by itself, and gold waits only for the three feeds that it is made of.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.feeds import FEEDS, Feed
+from hirelake.catalog import Catalog
+from hirelake.feeds import COMPANIES, FEEDS, JOB_INDUSTRIES, JOB_POSTINGS, Feed
+from hirelake.functions.readings import whole_number
+from hirelake.lake import WarehouseLake
 from hirelake.layers import gold
 from hirelake.operators.frames import union_all
-from hirelake.plans.load import load_stage
+from hirelake.plans.corrections import INPUTS, corrected_rows
+from hirelake.plans.load import stored_listing, write_load_history
 from hirelake.plans.publish import write_silver
-from hirelake.session import in_parallel
+from hirelake.session import in_parallel, side_by_side
 from hirelake.sources.export import read_feed
-from hirelake.sources.replay import staging_folder
+from hirelake.sources.replay import replay_stage, staging_folder
 from hirelake.sources.tables import FULL, Table
 from hirelake.warehouse import LAYERS, OBJECTS, Warehouse
 
-# After this many appends a silver table is written anew, so that its folders stay few.
-_MAX_SILVER_REVISIONS = 64
+_GOLD_FEEDS = (JOB_POSTINGS, COMPANIES, JOB_INDUSTRIES)
+_SHOWN_FACT_COLUMNS = """
+    fact_name job_id industry_id company_name job_title min_salary med_salary max_salary views original_listed_time
+    company_id company_size_label country city
+""".split()
 
 _log = logging.getLogger(__name__)
 
@@ -37,7 +45,23 @@ def warehouse_full_refresh(
     """
     warehouse = Warehouse(spark, target)
     refresh(warehouse, stage or staging_folder(spark, source), export=source)
-    return inventory(warehouse).drop("finished_in_run")
+    return row_counts(warehouse).drop("sql_name")
+
+
+def warehouse_incremental_refresh(
+    spark: SparkSession, source: str, stage: str | None = None, target: str | None = None, waves: int = 2
+) -> DataFrame:
+    """Bring both fact tables up to date from the new loads alone; returns the main columns of all their rows.
+
+    The warehouse starts as the export in ``source``. Unless a ``stage`` is given, the export's archived files then
+    arrive in ``waves``, each followed by a refresh that only appends and corrects.
+    """
+    warehouse = Warehouse(spark, target)
+    refresh(warehouse, export=source, append=True)
+    for folder in [stage] if stage else replay_stage(spark, source, waves):
+        refresh(warehouse, folder, append=True)
+    postings, links = (warehouse.fact(name).read().withColumn("fact_name", F.lit(name)) for name in gold.FACTS)
+    return union_all([postings.withColumn("job_id", whole_number("job_id")), links]).select(*_SHOWN_FACT_COLUMNS)
 
 
 def warehouse_resume_after_stop(
@@ -65,90 +89,111 @@ def refresh(
     """Load the new files of ``stage``, and bring silver and gold up to date. Omit it while a stream does the loading.
 
     ``export`` holds earlier rows, which bronze takes in once. ``strict`` fails on an unreadable cell.
-    ``append`` cleans only the new bronze rows and adds them to silver, which ends with the same rows.
+    ``append`` cleans only the new bronze rows, adds them to silver, and corrects just the facts that they affect.
+    It rewrites no stored file, and all tables end with the same rows as without it.
     ``rebuild`` rewrites silver and gold even if bronze is unchanged, as is needed after a change of rules.
     ``stop_after`` names a layer after which the run is left unfinished.
     """
     if stop_after not in (None, *LAYERS):
         raise ValueError(f"stop_after must be one of {', '.join(LAYERS)}")
-    warehouse.create_namespaces()
     run = _Run(warehouse, rebuild, append)
-    steps = (lambda: run.load_bronze(stage, export), lambda: run.build_silver(strict), run.build_gold)
-    for layer, step in zip(LAYERS, steps):
-        step()
-        if layer == stop_after:
-            return
-    run.finish()
+    listing = stored_listing(warehouse.spark, stage) if stage else None
 
+    def advance(feed: Feed) -> None:
+        run.load_bronze(feed, export, stage, listing)
+        if stop_after != "bronze":
+            run.build_silver(feed, strict)
 
-def inventory(warehouse: Warehouse) -> DataFrame:
-    """Each object's rows, counted through the catalog, and the number of the run that last wrote it."""
+    def star_schema() -> None:
+        in_parallel(warehouse.spark, advance, _GOLD_FEEDS)
+        if stop_after in (None, "gold"):
+            run.build_gold()
+
+    other_feeds = [feed for feed in FEEDS if feed not in _GOLD_FEEDS]
+    side_by_side(warehouse.spark, star_schema, lambda: in_parallel(warehouse.spark, advance, other_feeds))
+    if stage:
+        write_load_history(warehouse, listing)
+    if not stop_after:
+        run.finish()
 
-    def entry(stored: tuple[str, str]) -> DataFrame:
-        layer, name = stored
-        return warehouse.spark.table(warehouse.sql_name(layer, name)).select(
-            F.lit(layer).alias("layer"),
-            F.lit(name).alias("object_name"),
-            F.count("*").alias("row_count"),
-            F.lit(warehouse.table(layer, name).notes().get("run")).cast("int").alias("finished_in_run"),
-        )
 
-    return union_all(in_parallel(warehouse.spark, entry, OBJECTS))
+def row_counts(warehouse: Warehouse, objects: Iterable[tuple[str, str]] = OBJECTS) -> DataFrame:
+    """The ``sql_name`` of each object, and the rows that SQL finds under it."""
+
+    def count(layer: str, name: str) -> str:
+        sql_name = warehouse.sql_name(layer, name)
+        labels = f"'{layer}' AS layer, '{name}' AS object_name, '{sql_name}' AS sql_name"
+        return f"SELECT {labels}, count(*) AS row_count FROM {sql_name}"
+
+    return warehouse.spark.sql(" UNION ALL ".join(count(*stored) for stored in objects))
+
+
+def inventory(warehouse: Warehouse) -> DataFrame:
+    """Each object's rows, counted through the catalog, and the number of the run that last wrote it."""
+    runs = {warehouse.sql_name(*stored): warehouse.table(*stored).notes().get("run") for stored in OBJECTS}
+    run_of = F.create_map(*(F.lit(part) for entry in runs.items() for part in entry))
+    return row_counts(warehouse).withColumn("finished_in_run", run_of[F.col("sql_name")].cast("int")).drop("sql_name")
 
 
 class _Run:
     def __init__(self, warehouse: Warehouse, rebuild: bool, append: bool):
-        self.warehouse = warehouse
+        self.warehouse, self.catalog = warehouse, Catalog(warehouse)
+        self.catalog.create_namespaces()
         self.may_append = append and not rebuild
         # A rebuild trusts only what was written since the last finished run: the work of its own earlier tries.
         self.first_trusted_run = warehouse.runs.latest() + 1 if rebuild else 0
         self.revision = warehouse.runs.begin(FULL)
 
-    def load_bronze(self, stage: str | None, export: str | None) -> None:
-        spark, run = self.warehouse.spark, self.revision.number
+    def load_bronze(self, feed: Feed, export: str | None, stage: str | None, listing: DataFrame | None) -> None:
+        table, run = self.warehouse.bronze(feed), self.revision.number
         if export:
-            self._each_feed(lambda feed: self.warehouse.bronze(feed).seed(read_feed(spark, export, feed), run=run))
+            table.seed(read_feed(self.warehouse.spark, export, feed), run=run)
         if stage:
-            load_stage(self.warehouse, stage, run=run)
+            table.load(stage, listing, run=run)
         else:
-            self._each_feed(lambda feed: self.warehouse.bronze(feed).create(run=run))
-
-    def build_silver(self, strict: bool) -> None:
-        def build(feed: Feed) -> None:
-            source, table = f"bronze.{feed.name}", self.warehouse.silver(feed.name)
-            if notes := self._notes_if_stale(f"silver.{feed.name}", source):
-                cleaned = table.notes().get("inputs", {}).get(source, 0)
-                append = self.may_append and cleaned > 0 and len(table.live()) < _MAX_SILVER_REVISIONS
-                rows = self.warehouse.bronze(feed).rows(after=cleaned if append else 0, as_of=notes["inputs"][source])
-                write_silver(self.warehouse, feed, rows, strict=strict, append=append, **notes)
+            table.create(run=run)
 
-        self._each_feed(build)
+    def build_silver(self, feed: Feed, strict: bool) -> None:
+        name, source = f"silver.{feed.name}", f"bronze.{feed.name}"
+        seen = self._table(name).latest()
+        if notes := self._notes_if_stale(name, source):
+            applied = self._inputs_to_build_on(name)
+            rows = self.warehouse.bronze(feed).rows(after=applied.get(source, 0), as_of=notes["inputs"][source])
+            write_silver(self.warehouse, feed, rows, strict=strict, append=bool(applied), seen=seen, **notes)
 
     def build_gold(self) -> None:
-        def posting_facts(postings: DataFrame, companies: DataFrame) -> DataFrame:
-            return gold.posting_facts(postings, gold.DIM_COMPANIES.of(companies))
-
-        self._build("gold.fact_job_postings", posting_facts, "silver.job_postings", "silver.companies")
-        self._build("gold.fact_job_industries", gold.industry_facts, "silver.job_industries", "gold.fact_job_postings")
-        self.warehouse.register_all()
+        for fact, inputs in INPUTS.items():
+            table, lake = self.warehouse.fact(fact), WarehouseLake(self.warehouse, {})
+            seen = table.latest()
+            if notes := self._notes_if_stale(f"gold.{fact}", *inputs):
+                if applied := self._inputs_to_build_on(f"gold.{fact}"):
+                    added = (self._table(source).read_after(applied[source]) for source in inputs)
+                    table.upsert(corrected_rows(lake, fact, *added), seen, **notes)
+                else:
+                    table.replace(lake.derive(fact), **notes)
         for name, dimension in gold.DIMENSIONS.items():
             if notes := self._notes_if_stale(f"gold.{name}", f"silver.{dimension.source.name}"):
                 view = self.warehouse.table("gold", name)
                 view.finish(view.begin(FULL), **notes)
 
     def finish(self) -> None:
-        """Record the state that readers see from now on."""
+        """Switch SQL, and all other readers, over to the new state."""
+        tables = [(layer, name) for layer, name in OBJECTS if name not in gold.DIMENSIONS]
+        in_parallel(self.warehouse.spark, lambda stored: self.catalog.register_table(*stored), tables)
+        in_parallel(self.warehouse.spark, self.catalog.register_dimension, gold.DIMENSIONS)
         revisions = {f"{layer}.{name}": self.warehouse.table(layer, name).latest() for layer, name in OBJECTS}
         self.warehouse.runs.finish(self.revision, **revisions)
 
-    def _build(self, name: str, derive: Callable[..., DataFrame], *inputs: str) -> None:
-        if notes := self._notes_if_stale(name, *inputs):
-            rows = derive(*(self._table(source).read(as_of) for source, as_of in notes["inputs"].items()))
-            self._table(name).replace(rows, **notes)
+    def _inputs_to_build_on(self, name: str) -> dict[str, int]:
+        """The input versions that an object reflects, if all it lacks is what they have gained since; else none."""
+        notes = self._table(name).notes() if self.may_append else {}
+        applied = notes.get("inputs", {}) if "version" in notes else {}
+        only_grew = all(self._table(source).only_grew_since(version) for source, version in applied.items())
+        return applied if only_grew else {}
 
     def _notes_if_stale(self, name: str, *inputs: str) -> dict[str, Any] | None:
         """The notes to store with a new build of an object, or None if it needs none."""
-        revisions = {source: self._table(source).latest() for source in inputs}
+        revisions = {source: self._table(source).version() for source in inputs}
         stored = self._table(name).notes()
         if stored.get("inputs") == revisions and stored["run"] >= self.first_trusted_run:
             _log.info("%s is up to date", name)
@@ -157,6 +202,3 @@ class _Run:
 
     def _table(self, name: str) -> Table:
         return self.warehouse.table(*name.split("."))
-
-    def _each_feed(self, job: Callable[[Feed], None]) -> None:
-        in_parallel(self.warehouse.spark, job, FEEDS)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from hirelake import feeds
 from hirelake.feeds import COMPANIES, FEEDS, JOB_INDUSTRIES, JOB_POSTINGS, Feed
 from hirelake.functions.digests import row_hash
-from hirelake.functions.readings import id_of
 from hirelake.lake import Lake, open_lake
 from hirelake.layers import silver
 from hirelake.operators.frames import sum_or_zero, union_all
@@ -101,12 +100,12 @@ def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
     lake = open_lake(spark, source)
 
     def digests(feed: Feed) -> DataFrame:
-        rows = lake.silver(feed)
-        return rows.select(
+        columns = lake.silver(feed).columns
+        return lake.keyed(feed).select(
             F.lit(feed.name).alias("table_name"),
-            _as_id(rows, silver.SPECS[feed].record_id).alias("record_id"),
-            row_hash(rows.columns, seed=1).alias("high"),
-            row_hash(rows.columns, seed=2).alias("low"),
+            _as_id(feed, silver.SPECS[feed].record_id).alias("record_id"),
+            row_hash(columns, seed=1).alias("high"),
+            row_hash(columns, seed=2).alias("low"),
         )
 
     return (
@@ -126,14 +125,13 @@ def posting_rule_violations(spark: SparkSession, source: str) -> DataFrame:
     return verdicts.dropna(subset="rule_name")
 
 
-def _as_id(rows: DataFrame, column: str) -> Column:
-    return id_of(column) if dict(rows.dtypes)[column] == "string" else F.col(column)
+def _as_id(feed: Feed, column: str) -> Column:
+    return F.col(silver.SPECS[feed].keys.get(column, column))
 
 
 def _link_profiles(lake: Lake, parent: Feed) -> DataFrame:
     def ids(feed: Feed, column: str) -> DataFrame:
-        rows = lake.silver(feed)
-        return rows.select(_as_id(rows, column).alias("id"), F.lit(feed.name).alias("child_table"))
+        return lake.keyed(feed).select(_as_id(feed, column).alias("id"), F.lit(feed.name).alias("child_table"))
 
     parents = ids(parent, silver.SPECS[parent].record_id).dropna().groupBy("id").agg(F.count("*").alias("parents"))
     children = union_all(ids(child, column) for child, column in _CHILDREN[parent].items())

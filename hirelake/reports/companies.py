@@ -21,7 +21,7 @@ from hirelake.sources.scratch import materialize
 
 def company_headcount_growth(spark: SparkSession, source: str) -> DataFrame:
     """Each company's last employee and follower counts of every month, against its previous month with any."""
-    readings = entities.dated_headcounts(open_lake(spark, source).silver(EMPLOYEE_COUNTS))
+    readings = entities.dated_headcounts(open_lake(spark, source).keyed(EMPLOYEE_COUNTS))
     readings = readings.withColumn("reading_month", month_of("time_recorded"))
     columns = ["reading_month", "employee_count", "follower_count"]
     previous = F.lag(F.struct(*columns)).over(Window.partitionBy("company_id").orderBy("reading_month"))
@@ -41,7 +41,7 @@ def postings_with_headcount(spark: SparkSession, source: str) -> DataFrame:
     """Each posting with the size that its company had when it was first listed; never a later reading."""
     lake = open_lake(spark, source)
     postings = entities.postings(lake).select("job_id", "company_id", "original_listed_time")
-    readings = entities.dated_headcounts(lake.silver(EMPLOYEE_COUNTS))
+    readings = entities.dated_headcounts(lake.keyed(EMPLOYEE_COUNTS))
     return asof_join(postings, readings, "company_id", "original_listed_time", "time_recorded")
 
 
@@ -65,7 +65,7 @@ def company_hiring_profile(spark: SparkSession, source: str) -> DataFrame:
             F.max("last_listed").alias("last_listed"),
         )
     )
-    headcounts = entities.latest_headcounts(entities.dated_headcounts(lake.silver(EMPLOYEE_COUNTS)), "company_id")
+    headcounts = entities.latest_headcounts(entities.dated_headcounts(lake.keyed(EMPLOYEE_COUNTS)), "company_id")
     return (
         entities.identified_companies(lake)
         .select("company_id")

@@ -1,29 +1,24 @@
-"""Sharing one very large CSV or JSON file between many tasks.
+"""Sharing one very large JSON array between many tasks.
 
-Spark gives such a file to a single task, because a line break or a comma ends a record only outside quotes, and
+Spark gives such a file to a single task, because a comma ends an element only outside quotes and brackets, and
 that cannot be told from the middle of a file. So the file is read twice, in ranges of bytes. The first pass counts
 each range's quotes and brackets. Running totals of those counts say how each range begins, and the second pass
 cuts it accordingly (the two-pass scheme of Ge, Li, Eilebrecht, Chandramouli and Kossmann, SIGMOD 2019).
 """
 
 import math
-import sys
 from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.sources import filesystem
 from hirelake.sources.scratch import materialize
-
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from hirelake.sources.shipping import ship_library
 
 LARGE_FILE_SETTING = "spark.hirelake.load.largeFileBytes"
 
@@ -34,10 +29,10 @@ _SUMMARY_SCHEMA = "file_path STRING, start BIGINT, length BIGINT, quotes BIGINT,
 
 
 class _Marks(NamedTuple):
-    """The quotes, brackets and separators of a range, in order.
+    """The quotes, brackets and commas of a range, in order.
 
     ``parity`` is that of the number of quotes before a mark. ``steps`` is what a mark adds to the depth if it is
-    not itself quoted. In CSV, a quote in the middle of a field counts as a bracket that is never closed.
+    not itself quoted.
     """
 
     places: np.ndarray
@@ -46,24 +41,18 @@ class _Marks(NamedTuple):
     steps: np.ndarray
 
 
-def worth_cutting(spark: SparkSession, sizes: Mapping[str, int]) -> dict[str, int]:
-    """Of the files of one load, given by path and size, those that are too large for one task.
-
-    A JSON file has to fit a task's memory. CSV is read record by record, so unless a limit is set, a file is cut
-    only if it would also hold up the load: if it exceeds one core's share.
-    """
-    chosen = spark.conf.get(LARGE_FILE_SETTING, None)
-    json_limit = _task_bytes(spark)
-    csv_limit = json_limit if chosen else max(json_limit, sum(sizes.values()) / spark.sparkContext.defaultParallelism)
-    return {path: size for path, size in sizes.items() if size > (json_limit if _is_json(path) else csv_limit)}
+def too_large(spark: SparkSession, sizes: Mapping[str, int]) -> dict[str, int]:
+    """Of files given by path and size, those that one task should not hold in memory."""
+    limit = _task_bytes(spark)
+    return {path: size for path, size in sizes.items() if size > limit}
 
 
 def cut_files(spark: SparkSession, stage: str, sizes: Mapping[str, int]) -> tuple[DataFrame, list[str]]:
     """The ``file_path`` and ``text`` of all pieces of the files, and the paths of those that cannot be cut.
 
-    A piece of CSV is one record, never the header. A piece of JSON is an array of some of the file's elements.
-    A file cannot be cut if its quotes or brackets do not pair up.
+    A piece is an array of some of the file's elements. A file whose quotes or brackets do not pair up has none.
     """
+    ship_library(spark)
     task_bytes = _task_bytes(spark)
     length = math.ceil(task_bytes / _RANGES_PER_TASK)
     tasks = max(math.ceil(sum(sizes.values()) / task_bytes), spark.sparkContext.defaultParallelism)
@@ -74,7 +63,7 @@ def cut_files(spark: SparkSession, stage: str, sizes: Mapping[str, int]) -> tupl
             for batch in batches:
                 for span in batch.itertuples():
                     with store.open_input_file(f"{root}/{span.file_path}") as file:
-                        yield work(file, span, _is_json(span.file_path))
+                        yield work(file, span)
 
         return ranges.repartition(tasks, "file_path", "start").mapInPandas(run, schema)
 
@@ -91,10 +80,6 @@ def _task_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(LARGE_FILE_SETTING, str(_DEFAULT_LARGE_FILE_BYTES)))
 
 
-def _is_json(path: str) -> bool:
-    return path.endswith(".json")
-
-
 def _with_opening_state(summaries: DataFrame) -> DataFrame:
     """For each range, whether it begins ``quoted``, at which ``depth``, and whether its whole file ``is_paired``."""
     file = Window.partitionBy("file_path")
@@ -108,26 +93,25 @@ def _with_opening_state(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _summary(file: pa.NativeFile, span: NamedTuple, is_json: bool) -> pd.DataFrame:
+def _summary(file: pa.NativeFile, span: NamedTuple) -> pd.DataFrame:
     """A range's number of quotes, and its change of depth if it begins outside quotes and if it begins inside."""
-    marks = _marks(file, span.start, file.read_at(span.length, span.start), is_json)
+    marks = _marks(file, span.start, file.read_at(span.length, span.start))
     quotes = np.count_nonzero(_is_one_of(marks.characters, b'"'))
     depth_changes = [int(marks.steps[marks.parity == quoted].sum()) for quoted in (0, 1)]
     return pd.DataFrame([(span.file_path, span.start, span.length, quotes, depth_changes)])
 
 
-def _pieces(file: pa.NativeFile, span: NamedTuple, is_json: bool) -> pd.DataFrame:
+def _pieces(file: pa.NativeFile, span: NamedTuple) -> pd.DataFrame:
     """The pieces that begin in a range. Reading goes on beyond the range until the last of them ends."""
-    separator, depth = (b",", 1) if is_json else (b"\n", 0)
     # A piece begins after a cut. The file's first one begins after a cut just before its first byte.
     file_start = [-1] if span.start == 0 else []
     beyond = span.length // 64 + 1
     while True:
         data = file.read_at(span.length + beyond, span.start)
-        marks = _marks(file, span.start, data, is_json)
+        marks = _marks(file, span.start, data)
         is_unquoted = marks.parity == span.quoted
-        is_at_depth = span.depth + np.cumsum(marks.steps * is_unquoted) == depth
-        cuts = marks.places[_is_one_of(marks.characters, separator) & is_unquoted & is_at_depth]
+        is_at_depth = span.depth + np.cumsum(marks.steps * is_unquoted) == 1
+        cuts = marks.places[_is_one_of(marks.characters, b",") & is_unquoted & is_at_depth]
         own = file_start + cuts[cuts < span.length].tolist()
         end = int(cuts[cuts >= span.length].min(initial=len(data)))
         is_last = span.start + end == file.size()
@@ -135,27 +119,17 @@ def _pieces(file: pa.NativeFile, span: NamedTuple, is_json: bool) -> pd.DataFram
             break
         beyond *= 4
 
-    if is_json:
-        opening, closing = b"" if file_start else b"[", b"" if is_last else b"]"
-        texts = [opening + data[own[0] + 1 : end] + closing] if own else []
-    else:
-        header = _first_filled_place(file) - span.start
-        lines = (data[cut + 1 : stop] for cut, stop in pairwise([*own, end]) if cut >= header)
-        texts = [record for line in lines if (record := line.removesuffix(b"\r"))]
+    opening, closing = b"" if file_start else b"[", b"" if is_last else b"]"
+    texts = [opening + data[own[0] + 1 : end] + closing] if own else []
     return pd.DataFrame({"file_path": span.file_path, "text": pd.Series(texts, dtype=object)})
 
 
-def _marks(file: pa.NativeFile, start: int, data: bytes, is_json: bool) -> _Marks:
-    if is_json:
-        data = _without_escapes(file, start, data)
-    places = np.flatnonzero(_is_one_of(np.frombuffer(data, np.uint8), b'",[]{}' if is_json else b'"\n'))
+def _marks(file: pa.NativeFile, start: int, data: bytes) -> _Marks:
+    data = _without_escapes(file, start, data)
+    places = np.flatnonzero(_is_one_of(np.frombuffer(data, np.uint8), b'",[]{}'))
     characters = np.frombuffer(data, np.uint8)[places]
     is_quote = _is_one_of(characters, b'"')
-    if is_json:
-        steps = _is_one_of(characters, b"[{").astype(int) - _is_one_of(characters, b"]}")
-    else:
-        preceding = np.frombuffer((file.read_at(1, start - 1) if start else b"\n") + data, np.uint8)[places]
-        steps = (is_quote & ~_is_one_of(preceding, b'",\n')).astype(int)
+    steps = _is_one_of(characters, b"[{").astype(int) - _is_one_of(characters, b"]}")
     return _Marks(places, characters, (np.cumsum(is_quote) - is_quote) % 2, steps)
 
 
@@ -167,13 +141,6 @@ def _without_escapes(file: pa.NativeFile, start: int, data: bytes) -> bytes:
     return (b"\\" * backslashes + data).replace(b"\\\\", b"  ").replace(b'\\"', b"  ")[backslashes:]
 
 
-def _first_filled_place(file: pa.NativeFile) -> int:
-    place = 0
-    while file.read_at(1, place) in (b"\r", b"\n"):
-        place += 1
-    return place
-
-
 def _is_one_of(characters: np.ndarray, wanted: bytes) -> np.ndarray:
     is_wanted = np.zeros(256, bool)
     is_wanted[list(wanted)] = True

@@ -1,10 +1,11 @@
 """An export: a folder with one all-text Parquet table per feed, and optionally an archive of staged files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.feeds import Feed
 from hirelake.functions.evaluation import once
-from hirelake.functions.variants import parsed_json
+from hirelake.functions.variants import numbers_as_strings, parsed_json
 from hirelake.session import apply_query_settings
 from hirelake.sources import filesystem
 from hirelake.sources.stage import STREAM_OPTIONS
@@ -20,7 +21,10 @@ def read_feed_text(spark: SparkSession, export: str, feed: Feed) -> DataFrame:
 def as_bronze(text_rows: DataFrame, feed: Feed) -> DataFrame:
     """Exported rows, static or streaming, with the column types of the feed's bronze table."""
     apply_query_settings(text_rows.sparkSession)
-    return text_rows.withColumn("data", once(parsed_json("data"))) if feed.is_json else text_rows
+    if not feed.is_json:
+        return text_rows
+    spelled = F.try_parse_json(numbers_as_strings("data"))
+    return text_rows.withColumns({"data": once(parsed_json("data")), "spelled": spelled})
 
 
 def read_feed(spark: SparkSession, export: str, feed: Feed) -> DataFrame:

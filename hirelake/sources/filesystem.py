@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_claimed_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -31,6 +33,12 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
+def any_of(root: str, folders: list[str]) -> str:
+    """One pattern for Spark's readers that matches just these folders under ``root``."""
+    choices = [literal(folder.removeprefix(f"{root}/")) for folder in folders]
+    return f"{literal(root)}/{choices[0]}" if len(choices) == 1 else f"{literal(root)}/{{{','.join(choices)}}}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     return filesystem.exists(location)
@@ -47,6 +55,13 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
+def data_files(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number and total size of the files that Spark wrote into a folder or its partitions."""
+    filesystem, location = _resolve(spark, f"{literal(folder)}/{{part-*,*=*/part-*}}")
+    sizes = [status.getLen() for status in filesystem.globStatus(location) or []]
+    return len(sizes), sum(sizes)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, location = _resolve(spark, path)
     filesystem.mkdirs(location)
@@ -60,10 +75,22 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     filesystem.deleteOnExit(location)
 
 
-def claim(spark: SparkSession, path: str) -> bool:
-    """Create an empty file; false if it was there already."""
+def claim_folder(spark: SparkSession, path: str) -> bool:
+    """Create a new folder with a mark in it; false if it was there already, or another job got it first."""
+    filesystem, mark = _resolve(spark, f"{path}/_STARTED")
+    if filesystem.exists(mark.getParent()) or not filesystem.createNewFile(mark):
+        return False
+    _claimed_folders.add(path)
+    return True
+
+
+def release_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this process made with :func:`claim_folder`. Any other is left alone, giving false."""
+    if path not in _claimed_folders:
+        return False
+    _claimed_folders.remove(path)
     filesystem, location = _resolve(spark, path)
-    return filesystem.createNewFile(location)
+    return filesystem.delete(location, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

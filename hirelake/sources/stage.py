@@ -16,7 +16,7 @@ from hirelake.functions.variants import with_array_elements
 from hirelake.operators.frames import union_all
 from hirelake.session import apply_query_settings
 from hirelake.sources import filesystem
-from hirelake.sources.cutting import cut_files, worth_cutting
+from hirelake.sources.cutting import cut_files, too_large
 from hirelake.sources.scratch import materialize
 
 CSV_OPTIONS = {
@@ -40,11 +40,12 @@ STREAM_OPTIONS = {
     "maxBytesPerTrigger": str(256 << 30),
 }
 
-# Stands in the quarantine for a broken file that is too large to be one value.
-LARGE_BROKEN_FILE = "(not one valid JSON array; see the staged file)"
+# Stands in the quarantine for a broken JSON file, which may be far too large to be one value.
+BROKEN_FILE = "(not one valid JSON array; see the staged file)"
 
 # How many folders a listing task opens before it hands the rest to other tasks.
 _FOLDERS_PER_LISTING_STEP = (16, 256, math.inf)
+_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _ENTRY_SCHEMA = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_micros BIGINT"
 
 
@@ -77,81 +78,72 @@ def list_files(spark: SparkSession, stage: str) -> DataFrame:
 def read_files(spark: SparkSession, stage: str, feed: Feed, sizes: Mapping[str, int]) -> DataFrame:
     """The records of files, given by path and size, with ``file_path`` and ``rejected_text``.
 
-    ``rejected_text`` is null for a good record. It holds a CSV record with the wrong number of fields, or a
-    whole JSON file that is not one valid array. A large file is shared between tasks, unless it is CSV with
-    stray quotes, whose records only a reading from the start can tell apart.
+    ``rejected_text`` is null for a good record. It holds a CSV record with the wrong number of fields, or
+    :data:`BROKEN_FILE` for a JSON file that is not one valid array. Spark reads each CSV file in one task, record
+    by record. A JSON file that might not fit a task's memory is shared between tasks, with the same outcome.
     """
     apply_query_settings(spark)
-    large = worth_cutting(spark, sizes)
-    whole = [path for path in sizes if path not in large]
-    parts = []
-    if large:
-        pieces, uncut = cut_files(spark, stage, large)
+    large = too_large(spark, sizes) if feed.is_json else {}
+    parts = [_cut_json_records(*cut_files(spark, stage, large))] if large else []
+    if whole := [filesystem.literal(f"{stage}/{path}") for path in sizes if path not in large]:
         if feed.is_json:
-            parts.append(_cut_json_records(pieces, uncut))
+            parts.append(_json_records(_located(spark.read.text(whole, wholetext=True), stage)))
         else:
-            parts.append(_cut_csv_records(pieces, feed))
-            whole += uncut
-    if whole:
-        scanned = _configure(spark.read, feed).load([filesystem.literal(f"{stage}/{path}") for path in whole])
-        parts.append(_records(scanned, stage, feed))
-    return union_all(parts).select("file_path", *feed.columns, "rejected_text")
-
-
-def stream_files(spark: SparkSession, stage: str, feed: Feed) -> DataFrame:
-    """The records of :func:`read_files`, and their ``modified_at``, for each of the feed's files as it arrives."""
-    apply_query_settings(spark)
-    reader = _configure(spark.readStream, feed).options(pathGlobFilter=feed.file_name, **STREAM_OPTIONS)
-    return _records(reader.load(filesystem.literal(stage)), stage, feed)
+            parts.append(_csv_records(_csv_reader(spark.read, feed).load(whole), stage, feed))
+    return union_all(parts).select("file_path", *feed.bronze_columns, "rejected_text")
+
+
+def stream_listing(spark: SparkSession, stage: str) -> DataFrame:
+    """The rows of :func:`list_files` for each file as it arrives, if a file stream sees it. No file is opened."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**STREAM_OPTIONS)
+    return _located(reader.load(filesystem.literal(stage)), stage).select(
+        "file_path",
+        F.col("length").alias("size_bytes"),
+        from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"),
+        target_table("file_path").alias("target_table"),
+    )
 
 
-def _configure(reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrameReader | DataStreamReader:
-    if feed.is_json:
-        return reader.format("text").option("wholetext", "true")
-    return reader.format("csv").schema(f"{feed.text_schema}, rejected_text STRING").options(**CSV_OPTIONS)
+def stream_csv_records(spark: SparkSession, stage: str, feed: Feed) -> DataFrame:
+    """The records of :func:`read_files` for each file of a CSV feed as it arrives."""
+    reader = _csv_reader(spark.readStream, feed).options(pathGlobFilter=feed.file_name, **STREAM_OPTIONS)
+    return _csv_records(reader.load(filesystem.literal(stage)), stage, feed)
 
 
-def _records(scanned: DataFrame, stage: str, feed: Feed) -> DataFrame:
+def _located(scanned: DataFrame, stage: str) -> DataFrame:
     root = filesystem.without_scheme(scanned.sparkSession, stage).rstrip("/")
     encoded_path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
     path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    located = scanned.select(
-        "*",
-        F.substr(path, F.lit(len(root) + 2)).alias("file_path"),
-        from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("modified_at"),
-    )
-    records = _json_records(located) if feed.is_json else _csv_records(located, feed)
-    return records.select("file_path", "modified_at", *feed.columns, "rejected_text")
+    return scanned.withColumn("file_path", F.substr(path, F.lit(len(root) + 2)))
 
 
-def _csv_records(records: DataFrame, feed: Feed) -> DataFrame:
-    last_field = feed.columns[-1]
-    return records.withColumn(last_field, F.nullif(F.regexp_replace(last_field, r"\r\z", ""), F.lit("")))
+def _csv_reader(reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrameReader | DataStreamReader:
+    return reader.format("csv").schema(f"{feed.text_schema}, rejected_text STRING").options(**CSV_OPTIONS)
 
 
-def _json_records(files: DataFrame) -> DataFrame:
-    broken_text = F.when(F.col("elements").isNull(), F.col("value"))
-    records = with_array_elements(files, "value").withColumn("rejected_text", broken_text)
-    records = records.select("*", F.posexplode_outer("elements").alias("place", "data"))
-    return records.where(F.col("place").isNotNull() | F.col("rejected_text").isNotNull())
+def _csv_records(scanned: DataFrame, stage: str, feed: Feed) -> DataFrame:
+    last_field = feed.columns[-1]
+    without_line_end = F.nullif(F.regexp_replace(last_field, r"\r\z", ""), F.lit(""))
+    return _located(scanned, stage).withColumn(last_field, without_line_end)
 
 
-def _cut_csv_records(pieces: DataFrame, feed: Feed) -> DataFrame:
-    fields = F.from_csv("text", f"{feed.text_schema}, rejected_text STRING", CSV_OPTIONS)
-    return pieces.select("file_path", F.inline(F.array(fields)))
+def _json_records(files: DataFrame) -> DataFrame:
+    verdict = F.when(F.col("elements").isNull(), BROKEN_FILE).alias("rejected_text")
+    records = with_array_elements(files, "value").select("file_path", verdict, F.posexplode_outer("elements"))
+    return records.where("pos IS NOT NULL OR rejected_text IS NOT NULL").select("file_path", "col.*", "rejected_text")
 
 
 def _cut_json_records(pieces: DataFrame, uncut: Sequence[str]) -> DataFrame:
     """A file is valid only if all its pieces are. An empty piece among several stands for a surplus comma."""
     parsed = with_array_elements(pieces, "text").withColumn("size", F.array_size("elements"))
-    records = materialize(parsed.select("file_path", "size", F.explode_outer("elements").alias("data")))
+    records = materialize(parsed.select("file_path", "size", F.inline_outer("elements")))
     verdicts = records.groupBy("file_path").agg(
         F.expr("bool_or(size IS NULL) OR min(size) = 0 AND count(*) > 1").alias("is_broken")
     )
     broken = [*uncut, *verdicts.where("is_broken").toArrow()["file_path"].to_pylist()]
     elements = records.where((F.col("size") > 0) & ~F.col("file_path").isin(broken))
     rejects = pieces.sparkSession.createDataFrame(pa.table({"file_path": pa.array(broken, pa.string())}))
-    return union_all([elements, rejects.withColumn("rejected_text", F.lit(LARGE_BROKEN_FILE))])
+    return union_all([elements, rejects.withColumn("rejected_text", F.lit(BROKEN_FILE))])
 
 
 def _folder_opener(store: arrow_fs.FileSystem, folder_limit: float) -> Callable:

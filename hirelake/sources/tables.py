@@ -2,12 +2,13 @@
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist. Here every write goes to a new
 ``revision=N`` folder and counts only once a marker file lies in it. A write that fails halfway therefore
-changes nothing for readers, and no stored file is ever modified or removed. If two writes overlap, the one that
-began later wins and the other fails.
+changes nothing for readers, and no stored file is ever modified. If two writes overlap, the one that began later
+wins and the other fails.
 """
 
 import json
 import logging
+import math
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,10 @@ from hirelake.sources import filesystem
 
 FULL = "FULL"
 DELTA = "DELTA"
+FILE_BYTES = 128 << 20
+
+# In a merged revision, the number of the revision that first wrote a row.
+ORIGIN = "first_revision"
 
 _log = logging.getLogger(__name__)
 
@@ -33,12 +38,20 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True, order=True)
 class Revision:
-    """A ``FULL`` revision stands alone; a ``DELTA`` adds to those before it."""
+    """A ``FULL`` revision stands alone, a ``DELTA`` adds to those before it, and ``FROM7`` replaces those from 7 on."""
 
     number: int
     kind: str
     path: str
 
+    @property
+    def is_merged(self) -> bool:
+        return self.kind not in (FULL, DELTA)
+
+    @property
+    def replaces_from(self) -> int:
+        return int(self.kind.removeprefix("FROM")) if self.is_merged else self.number if self.kind == DELTA else 0
+
 
 class RevisionFolder:
     """The revisions under one path. Their markers carry notes, such as which input has been applied."""
@@ -47,38 +60,53 @@ class RevisionFolder:
         self.spark = spark
         self.path = str(path)
 
-    def begin(self, kind: str) -> Revision:
-        """Reserve the next number. Numbers of writes that never finished are not used again."""
+    def begin(self, kind: str, seen: int | None = None) -> Revision:
+        """Reserve the next number. A write that builds on the contents names the revision it has ``seen``."""
         revision = self._revision(1 + max(self._started(), default=0), kind)
-        if not filesystem.claim(self.spark, f"{revision.path}/_STARTED"):
+        if not filesystem.claim_folder(self.spark, revision.path):
             raise ConcurrentWriteError(f"another job is writing to {self.path}")
+        if seen is not None and self.latest() != seen:
+            raise ConcurrentWriteError(f"another job has changed {self.path} since it was read")
         return revision
 
     def finish(self, revision: Revision, **notes: Any) -> None:
+        base = self.notes().get("base", 0) if revision.kind == DELTA else revision.number
         if max(self._started()) > revision.number:
             raise ConcurrentWriteError(f"another job has begun to write to {self.path}")
-        filesystem.publish_text(self.spark, f"{revision.path}/_{revision.kind}", json.dumps(notes))
+        marker = json.dumps({"version": revision.number, "base": base} | notes)
+        filesystem.publish_text(self.spark, f"{revision.path}/_{revision.kind}", marker)
         _log.info("finished %s", revision.path)
 
     def live(self, as_of: int | None = None) -> list[Revision]:
         """The finished revisions that make up the contents, now or as of an earlier revision number."""
-        markers = filesystem.matching(self.spark, self.path, f"revision=*/_{{{FULL},{DELTA}}}")
+        markers = filesystem.matching(self.spark, self.path, f"revision=*/_{{{FULL},{DELTA},FROM*[0-9]}}")
         found = (re.search(r"=(\d+)/_(\w+)$", marker) for marker in markers)
-        finished = sorted(self._revision(int(match[1]), match[2]) for match in found)
-        finished = [revision for revision in finished if as_of is None or revision.number <= as_of]
-        start = max((revision.number for revision in finished if revision.kind == FULL), default=0)
-        return [revision for revision in finished if revision.number >= start]
+        live: list[Revision] = []
+        for revision in sorted(self._revision(int(match[1]), match[2]) for match in found):
+            if as_of is None or revision.number <= as_of:
+                while live and live[-1].number >= revision.replaces_from:
+                    live.pop()
+                live.append(revision)
+        return live
 
     def latest(self) -> int:
         """The number of the last finished revision; 0 if there is none."""
         return max((revision.number for revision in self.live()), default=0)
 
+    def version(self) -> int:
+        """The number of the last revision that changed any row."""
+        return self.notes().get("version") or self.latest()
+
+    def only_grew_since(self, version: int) -> bool:
+        """Whether every change after that version was an addition."""
+        return 0 < version >= self.notes().get("base", math.inf)
+
     def exists(self) -> bool:
         return self.latest() > 0
 
-    def notes(self) -> dict[str, Any]:
+    def notes(self, as_of: int | None = None) -> dict[str, Any]:
         """The notes of the last finished revision."""
-        live = self.live()
+        live = self.live(as_of)
         return self._notes_of(live[-1]) if live else {}
 
     def superseded(self, keep: int | None = None) -> list[str]:
@@ -87,6 +115,10 @@ class RevisionFolder:
         unneeded = (number for number in self._started() if number < max(needed, default=0) and number not in needed)
         return [self._revision(number, FULL).path for number in sorted(unneeded)]
 
+    def free(self, keep: int | None = None) -> list[str]:
+        """Remove the superseded folders that this very run wrote. Those of other runs stay, and are returned."""
+        return [folder for folder in self.superseded(keep) if not filesystem.release_folder(self.spark, folder)]
+
     def _started(self) -> list[int]:
         return [int(path.rpartition("=")[2]) for path in filesystem.matching(self.spark, self.path, "revision=*")]
 
@@ -97,101 +129,219 @@ class RevisionFolder:
         return Revision(number, kind, f"{self.path}/revision={number}")
 
 
-class Table(RevisionFolder):
-    """A table that is replaced or appended to in one step."""
+class Compactable(RevisionFolder):
+    """Revisions of rows, of which the latest can be merged into one without changing what readers see."""
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Merge small files into ones of about ``file_bytes``. Early revisions with large files stay as they are."""
+        live = self.live()
+        sizes = [filesystem.data_files(self.spark, revision.path) for revision in live]
+        is_small = [files == 0 or size < files * file_bytes / 2 for files, size in sizes]
+        tail = live[is_small.index(True) :] if any(is_small) else []
+        if len(tail) > 1 or (tail and sizes[-1][0] > 1 and not tail[0].is_merged):
+            self._merge(tail, file_bytes)
+
+    def keep_few_revisions(self, most: int = 8) -> None:
+        """Beyond ``most`` revisions, merge the latest, back to the first that is no larger than all after it.
+
+        A row is then rewritten about once each time the table doubles, not once every few writes.
+        """
+        if len(live := self.live()) > most:
+            sizes = [filesystem.data_files(self.spark, revision.path)[1] for revision in live]
+            fitting = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+            self._merge(live[min(next(fitting, most), most - 1) :], FILE_BYTES)
+
+    def _merge(self, tail: list[Revision], file_bytes: int) -> None:
+        revision = self.begin(f"FROM{tail[0].replaces_from}", seen=tail[-1].number)
+        self._write_merged(tail, revision, file_bytes)
+        self.finish(revision, **self._joint_notes(tail))
+
+    def _joint_notes(self, revisions: list[Revision]) -> dict[str, Any]:
+        return {key: value for revision in revisions for key, value in self._notes_of(revision).items()}
+
+    def _write_merged(self, tail: list[Revision], revision: Revision, file_bytes: int) -> None:
+        raise NotImplementedError
+
+    def _files_for(self, folders: Sequence[str], file_bytes: int) -> int:
+        return max(math.ceil(sum(filesystem.data_files(self.spark, each)[1] for each in folders) / file_bytes), 1)
+
+
+class Table(Compactable):
+    """A table that is replaced or appended to in one step.
+
+    Its files are ``sorted_by`` a column, if one is named, so that a search for a few values skips most of them.
+    """
 
     # Where the rows lie within a revision.
     rows_folder = ""
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        sorted_by: str | None = None,
     ):
         super().__init__(spark, path)
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self.sorted_by = sorted_by
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        self._write(rows, FULL, notes)
-
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._write(rows, DELTA, notes)
+    def replace(self, rows: DataFrame, seen: int | None = None, **notes: Any) -> None:
+        self._write(rows, self.begin(FULL, seen), notes)
 
-    def compact(self) -> None:
-        """Rewrite the contents as one revision, keeping the notes."""
-        self.replace(self.read().hint("rebalance", *self.partition_by), **self.notes())
+    def append(self, rows: DataFrame, seen: int | None = None, **notes: Any) -> None:
+        self._write(rows, self.begin(DELTA, seen), notes)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         return self.read_with_revision(as_of).drop("revision")
 
     def read_with_revision(self, as_of: int | None = None) -> DataFrame:
-        """The stored rows, each with the number of the ``revision`` that wrote it."""
+        """The stored rows, each with the number of the ``revision`` that first wrote it."""
         return self._scan(self.live(as_of))
 
+    def read_after(self, version: int) -> DataFrame:
+        """The rows added after a version. Earlier folders are not opened."""
+        live = self.live()
+        rows = self._scan([revision for revision in live if revision.number > version] or live[-1:])
+        return rows.where(F.col("revision") > version).drop("revision")
+
     def read_last(self) -> DataFrame:
         """The rows of the last write alone."""
-        return self._scan(self.live()[-1:]).drop("revision")
+        return self.read_after(self.version() - 1)
 
     def location(self) -> str:
         """One path, or pattern of paths, for the folders that hold the current rows."""
-        numbers = [str(revision.number) for revision in self.live()]
-        choice = numbers[0] if len(numbers) == 1 else f"{{{','.join(numbers)}}}"
-        return f"{filesystem.literal(self.path)}/revision={choice}{self.rows_folder}"
+        return filesystem.any_of(self.path, [revision.path + self.rows_folder for revision in self.live()])
+
+    def query(self) -> str | None:
+        """SQL for the current rows, where they are not simply those of the files at :meth:`location`."""
+        if self.rows_folder or not self.partition_by:
+            return None
+        return f"SELECT * EXCEPT (revision) FROM ({self._scan_sql(self.live())})"
+
+    def _layout(self) -> dict[str, Any]:
+        """The arguments with which :func:`open_table` opens the table again."""
+        return {"partition_by": self.partition_by, "file_format": self.file_format, "sorted_by": self.sorted_by}
+
+    def _write(self, rows: DataFrame, revision: Revision, notes: dict[str, Any]) -> None:
+        self._save(rows, revision)
+        self.finish(revision, **{**notes, "schema": rows.schema.jsonValue(), "layout": self._layout()})
+
+    def _write_merged(self, tail: list[Revision], revision: Revision, file_bytes: int) -> None:
+        rows, files = self._stored(tail), self._files_for([old.path for old in tail], file_bytes)
+        rows = rows.repartitionByRange(files, self.sorted_by) if self.sorted_by else rows.coalesce(files)
+        self._save(rows.withColumnRenamed("revision", ORIGIN), revision)
+
+    def _save(self, rows: DataFrame, revision: Revision) -> None:
+        rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+        rows.write.save(revision.path, self.file_format, "append", self.partition_by or None)
+        filesystem.make_folder(self.spark, revision.path + self.rows_folder)
 
-    def _write(self, rows: DataFrame, kind: str, notes: dict[str, Any]) -> None:
-        revision = self.begin(kind)
-        rows.write.save(revision.path + self.rows_folder, self.file_format, "append", self.partition_by or None)
-        self.finish(revision, **{**notes, "schema": rows.schema.jsonValue()})
+    def _stored(self, revisions: list[Revision]) -> DataFrame:
+        """All that a revision must hold to replace these."""
+        return self._scan(revisions)
 
-    def _scan(self, revisions: list[Revision]) -> DataFrame:
+    def _schema(self, revisions: list[Revision], note: str = "schema") -> StructType:
         if not revisions:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        schema = StructType.fromJson(self._notes_of(revisions[-1])["schema"]).add("revision", "long")
-        paths = [filesystem.literal(revision.path + self.rows_folder) for revision in revisions]
-        return self.spark.read.load(paths, self.file_format, schema, basePath=self.path).select(*schema.names)
+        return StructType.fromJson(self._notes_of(revisions[-1])[note])
+
+    def _scan(self, revisions: list[Revision]) -> DataFrame:
+        return self._load([revision.path + self.rows_folder for revision in revisions], self._schema(revisions))
+
+    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
+        stored = StructType([*schema]).add(ORIGIN, "long").add("revision", "long")
+        rows = self.spark.read.load([*map(filesystem.literal, folders)], self.file_format, stored, basePath=self.path)
+        return rows.select(*schema.names, F.coalesce(ORIGIN, "revision").alias("revision"))
+
+    def _scan_sql(self, revisions: list[Revision]) -> str:
+        types = {field.name: field.dataType.simpleString() for field in self._schema(revisions)}
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
+        columns = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items())
+        selects = [f"SELECT {nulls}, 0 AS revision WHERE false"]
+        for revision in revisions:
+            if filesystem.data_files(self.spark, revision.path)[0]:
+                folder = filesystem.literal(revision.path).replace("`", "``")
+                selects.append(f"SELECT {columns}, {revision.number} AS revision FROM {self.file_format}.`{folder}`")
+        return " UNION ALL ".join(selects)
 
 
 class SiftedTable(Table):
-    """A table whose writes also bring refused rows and extra columns. Those are stored, but readers never see them."""
+    """A table whose writes also bring refused rows and extra columns. Those are stored, but not shown by default."""
 
     rows_folder = "/row_kept=true"
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, partition_by=["row_kept"])
+
     @contextmanager
-    def writing(self, rows: DataFrame, kind: str, shown: StructType, **notes: Any) -> Iterator[DataFrame]:
-        """Write rows, marked by ``row_kept``, and yield everything that the table will then hold, seen or not.
+    def writing(
+        self, rows: DataFrame, kind: str, shown: StructType, seen: int | None = None, **notes: Any
+    ) -> Iterator[DataFrame]:
+        """Write rows, marked by ``row_kept``, and yield them as stored.
 
         The table changes only once the block has ended without an error.
         """
-        revision = self.begin(kind)
-        rows.write.parquet(revision.path, mode="append", partitionBy="row_kept")
-        filesystem.make_folder(self.spark, revision.path + self.rows_folder)
-        folders = [filesystem.literal(held.path) for held in [*(self.live() if kind == DELTA else []), revision]]
-        yield self.spark.read.load(folders, "parquet", rows.schema, basePath=self.path)
-        self.finish(revision, **{**notes, "schema": shown.jsonValue()})
+        revision = self.begin(kind, seen)
+        self._save(rows, revision)
+        yield self._load([revision.path], rows.schema).drop("revision")
+        self.finish(revision, **{**notes, "schema": shown.jsonValue(), "stored": rows.schema.jsonValue()})
+
+    def stored_columns(self, as_of: int | None = None) -> list[str]:
+        return [field["name"] for field in self.notes(as_of).get("stored", {}).get("fields", [])]
+
+    def read_everything(self, as_of: int | None = None) -> DataFrame:
+        """All stored rows and columns. A filter on ``row_kept`` opens only its own folders."""
+        return self._stored(self.live(as_of)).drop("revision")
+
+    def _stored(self, revisions: list[Revision]) -> DataFrame:
+        return self._load([revision.path for revision in revisions], self._schema(revisions, "stored"))
 
 
 class KeyedTable(Table):
     """A table in which an upsert replaces all rows of the keys it brings. Null is a key like any other.
 
-    An upsert writes only those rows, and readers skip the ones they supersede. The table is rewritten once
-    per ``max_deltas`` upserts instead of on each.
+    An upsert writes only those rows, and readers skip the ones they supersede. Beyond ``max_deltas`` revisions the
+    latest are merged.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_deltas: int = 16):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_deltas: int = 8):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.max_deltas = max_deltas
 
-    def upsert(self, rows: DataFrame, **notes: Any) -> None:
-        self.append(rows, **notes)
-        if len(self.live()) > self.max_deltas:
-            self.compact()
+    def upsert(self, rows: DataFrame, seen: int | None = None, **notes: Any) -> None:
+        self.append(rows, seen, **notes)
+        self.keep_few_revisions(self.max_deltas)
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        live = self.live(as_of)
-        rows = self._scan(live[:1])
-        if len(live) > 1:
-            deltas = self._scan(live[1:])
+        return self._stored(self.live(as_of)).drop("revision")
+
+    def query(self) -> str | None:
+        if len(live := self.live()) == 1:
+            return None
+        keys = ", ".join(self.keys)
+        newest = f"SELECT {keys}, max(revision) AS revision FROM ({self._scan_sql(live[1:])}) GROUP BY {keys}"
+        same_key = " AND ".join(f"stored.{key} <=> newest.{key}" for key in self.keys)
+        return f"""SELECT * EXCEPT (revision) FROM ({self._scan_sql(live)}) AS stored
+            ANTI JOIN ({newest}) AS newest ON {same_key} AND stored.revision < newest.revision"""
+
+    def _layout(self) -> dict[str, Any]:
+        return {"keys": self.keys}
+
+    def _stored(self, revisions: list[Revision]) -> DataFrame:
+        rows = self._scan(revisions[:1])
+        if len(revisions) > 1:
+            deltas = self._scan(revisions[1:])
             newest = deltas.groupBy(*self.keys).agg(F.max("revision").alias("revision"))
             untouched = join_groups(rows, newest, self.keys, "anti")
             rows = untouched.unionByName(join_groups(deltas, newest, [*self.keys, "revision"], "semi"))
-        return rows.drop("revision")
+        return rows
+
+
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table at ``path``, laid out as it was last written."""
+    layout = RevisionFolder(spark, path).notes().get("layout", {})
+    return KeyedTable(spark, path, **layout) if "keys" in layout else Table(spark, path, **layout)

@@ -1,50 +1,58 @@
 """Watching the staging folder and loading each arriving file into bronze exactly once."""
 
+import threading
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.feeds import FEEDS, Feed
+from hirelake.feeds import FEEDS
 from hirelake.operators.frames import union_all
 from hirelake.session import in_parallel
 from hirelake.sources.replay import replay_stage
 from hirelake.sources.scratch import materialize_counted
-from hirelake.sources.stage import list_files, stream_files, target_table
+from hirelake.sources.stage import list_files, stream_listing, target_table
 from hirelake.streaming.common import await_all, start
 from hirelake.warehouse import Warehouse
 
 
-def start_bronze_load(warehouse: Warehouse, stage: str, every: str | None = None) -> list[StreamingQuery]:
-    """Start one stream per feed.
+def start_bronze_load(
+    warehouse: Warehouse, stage: str, every: str | None = None, after_load: Callable[[], None] = lambda: None
+) -> list[StreamingQuery]:
+    """Stream the names of arriving files to the batch loader, and call ``after_load`` once it has taken them.
 
-    The streams and the batch loader consult the same log of loaded files. So they can take turns on a table,
-    and a micro-batch that is offered twice adds nothing.
+    A file is therefore decoded the same way, whatever its size and whoever loads it. Stream and batch runs consult
+    one log of loaded files, so they can take turns on a table, and a micro-batch offered twice adds nothing.
     """
+    spark, one_at_a_time = warehouse.spark, threading.Lock()
 
-    def start_feed(feed: Feed) -> StreamingQuery:
-        table = warehouse.bronze(feed)
-        table.create()
-        records = stream_files(warehouse.spark, stage, feed)
-        writer = records.writeStream.foreachBatch(lambda batch, _: table.store(batch))
-        return start(writer, warehouse, f"bronze_{feed.name}", every)
-
-    return in_parallel(warehouse.spark, start_feed, FEEDS)
+    def load(listing: DataFrame) -> None:
+        listing, count = materialize_counted(listing.dropna(subset="target_table").hint("rebalance"))
+        if count:
+            with one_at_a_time:
+                in_parallel(spark, lambda feed: warehouse.bronze(feed).load(stage, listing), FEEDS)
+                after_load()
 
+    def load_overlooked() -> None:
+        """No file stream sees empty files, or those in folders starting with a dot or an underscore."""
+        overlooked = list_files(spark, stage).where("size_bytes = 0 OR file_path RLIKE '(^|/)[._]'")
+        load(overlooked.join(union_all(warehouse.bronze(feed).files() for feed in FEEDS), "file_path", "anti"))
 
-def load_hidden_files(warehouse: Warehouse, stage: str) -> None:
-    """Load the files that no file stream sees: those in folders starting with a dot or an underscore."""
-    listing = list_files(warehouse.spark, stage).dropna(subset="target_table")
-    hidden, count = materialize_counted(listing.where(F.col("file_path").rlike("(^|/)[._]")))
-    if count:
-        in_parallel(warehouse.spark, lambda feed: warehouse.bronze(feed).load(stage, hidden), FEEDS)
+    writers = {"bronze": stream_listing(spark, stage).writeStream.foreachBatch(lambda files, _: load(files))}
+    if every:
+        ticks = spark.readStream.format("rate").load()
+        writers["bronze_overlooked"] = ticks.writeStream.foreachBatch(lambda _batch, _id: load_overlooked())
+    else:
+        load_overlooked()
+    return [start(writer, warehouse, name, every) for name, writer in writers.items()]
 
 
 def stream_bronze_load_once(spark: SparkSession, source: str) -> DataFrame:
-    """Replay an export's archived files through the bronze streams, with a restart; counts each file's rows."""
+    """Replay an export's archived files through the bronze stream, with a restart; counts each file's rows."""
     warehouse = Warehouse(spark)
     for stage in replay_stage(spark, source):
         await_all(*start_bronze_load(warehouse, stage))
-    load_hidden_files(warehouse, stage)
     paths = union_all(warehouse.bronze(feed).rows().select("file_path") for feed in FEEDS)
     counts = paths.groupBy("file_path").agg(F.count("*").alias("row_count"))
     return counts.select("file_path", target_table("file_path").alias("target_table"), "row_count")

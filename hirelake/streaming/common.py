@@ -1,5 +1,8 @@
 """What the streaming jobs share: their trigger, where they save their progress, and how they end."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hirelake.sources.tables import Table
@@ -31,3 +34,11 @@ def await_all(*queries: StreamingQuery) -> None:
 def lacks_batch(table: Table, batch_id: int) -> bool:
     """Whether a micro-batch is yet to be written. After a failure Spark offers the last one again."""
     return table.notes().get("batch", -1) < batch_id
+
+
+def append_once(table: Table, batch_id: int, rows: Callable[[], DataFrame]) -> None:
+    """Append a micro-batch's rows unless the table has them, and keep the table's folders few."""
+    seen = table.latest()
+    if lacks_batch(table, batch_id):
+        table.append(rows(), seen, batch=batch_id)
+    table.keep_few_revisions()

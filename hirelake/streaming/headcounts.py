@@ -28,9 +28,11 @@ def start_latest_headcount(warehouse: Warehouse, raw: DataFrame, every: str | No
     return start(writer.foreachBatch(lambda changed, _: table.upsert(changed)), warehouse, "latest_headcount", every)
 
 
-def stream_latest_headcount(spark: SparkSession, source: str) -> DataFrame:
+def stream_latest_headcount(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep each company's latest counts while an export's readings are replayed out of order, with restarts."""
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, target)
+    if latest_headcount_table(warehouse).exists():
+        raise FileExistsError(f"{warehouse.path} already has headcounts; a replay would count their readings again")
     for (raw,) in replay_feeds(spark, source, [EMPLOYEE_COUNTS]):
         await_all(start_latest_headcount(warehouse, raw))
     return latest_headcount_table(warehouse).read()

@@ -1,27 +1,55 @@
-"""All live tables, fed straight from the staging folder, for those who cannot wait for the next refresh."""
+"""All live tables, kept up to date as files arrive, for those who cannot wait for the next refresh."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.feeds import EMPLOYEE_COUNTS, JOB_INDUSTRIES, JOB_POSTINGS, Feed
 from hirelake.lake import WarehouseLake
-from hirelake.sources.stage import stream_files
+from hirelake.session import side_by_side
+from hirelake.sources.stage import stream_csv_records
+from hirelake.sources.tables import FULL, RevisionFolder
+from hirelake.streaming import postings
+from hirelake.streaming.bronze import start_bronze_load
 from hirelake.streaming.headcounts import start_latest_headcount
-from hirelake.streaming.postings import start_daily_postings, start_fact_job_postings, start_posting_industry_links
 from hirelake.warehouse import Warehouse
 
 
 def start_live_tables(warehouse: Warehouse, stage: str, every: str | None = None) -> list[StreamingQuery]:
-    """Start the streams behind ``<warehouse>/live``. Companies are those of the last refresh before the start."""
-
-    def arriving(feed: Feed) -> DataFrame:
-        return stream_files(warehouse.spark, stage, feed).where("rejected_text IS NULL").select(*feed.columns)
-
-    companies = WarehouseLake(warehouse, warehouse.runs.notes()).gold("dim_companies")
-    postings = arriving(JOB_POSTINGS)
+    """Start loading bronze and keeping ``<warehouse>/live``. Companies are those of the last finished refresh."""
+    readings = stream_csv_records(warehouse.spark, stage, EMPLOYEE_COUNTS).where("rejected_text IS NULL")
+    follow_bronze(warehouse)
     return [
-        *start_fact_job_postings(warehouse, postings, companies, every),
-        start_daily_postings(warehouse, postings, every),
-        start_posting_industry_links(warehouse, postings, arriving(JOB_INDUSTRIES), every),
-        start_latest_headcount(warehouse, arriving(EMPLOYEE_COUNTS), every),
+        *start_bronze_load(warehouse, stage, every, after_load=lambda: follow_bronze(warehouse)),
+        start_latest_headcount(warehouse, readings, every),
     ]
+
+
+def follow_bronze(warehouse: Warehouse) -> None:
+    """Pass the new bronze loads on to the live posting tables, so that no file is decoded a second time.
+
+    The loads that make up a batch are noted first. After a failure the same batch is therefore offered again, and
+    the tables that already have it skip it.
+    """
+    batches = RevisionFolder(warehouse.spark, warehouse.folder("checkpoints", "live_batches"))
+    if batches.exists():
+        _apply_last(warehouse, batches)
+    reached = {feed.name: warehouse.bronze(feed).version() for feed in (JOB_POSTINGS, JOB_INDUSTRIES)}
+    if (applied := batches.notes().get("until", {})) != reached:
+        batches.finish(batches.begin(FULL), after=applied, until=reached)
+        _apply_last(warehouse, batches)
+        batches.free()
+
+
+def _apply_last(warehouse: Warehouse, batches: RevisionFolder) -> None:
+    batch_id, batch = batches.latest(), batches.notes()
+
+    def new_rows(feed: Feed) -> DataFrame:
+        return warehouse.bronze(feed).delivered_rows(batch["after"].get(feed.name, 0), batch["until"][feed.name])
+
+    raw, companies = new_rows(JOB_POSTINGS), WarehouseLake(warehouse, warehouse.runs.notes()).gold("dim_companies")
+    side_by_side(
+        warehouse.spark,
+        lambda: postings.append_facts(warehouse, postings.typed(raw), companies, batch_id),
+        lambda: postings.count_days(warehouse, postings.listings(raw), batch_id),
+        lambda: postings.pair_up(warehouse, postings.arrivals(raw, new_rows(JOB_INDUSTRIES)), batch_id),
+    )

@@ -4,7 +4,8 @@ Each ``start_`` function takes streams of raw rows, from any source. Each ``stre
 it in several waves, restarting from saved progress for every wave, and returns the table it leaves.
 
 Rows count however late they come, so no watermark could ever release state. What must be remembered per
-posting is therefore kept in Parquet tables, not in the executors' state stores.
+posting is therefore kept in Parquet tables, not in the executors' state stores. Those are sorted by job, a
+micro-batch reads only the parts near its own jobs, and their small revisions are merged as they pile up.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,34 +14,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake import entities
 from hirelake.feeds import JOB_INDUSTRIES, JOB_POSTINGS
-from hirelake.functions.dates import month_of
 from hirelake.functions.readings import id_of
 from hirelake.lake import ExportLake
 from hirelake.layers import gold, silver
 from hirelake.operators.frames import union_all
-from hirelake.operators.joins import join_groups
+from hirelake.operators.joins import balanced_join, join_groups
+from hirelake.operators.lookups import rows_of_keys
+from hirelake.operators.sizing import stored_if_large
 from hirelake.sources.replay import replay_feeds
 from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import Table
-from hirelake.streaming.common import await_all, lacks_batch, start
+from hirelake.streaming.common import append_once, await_all, lacks_batch, start
 from hirelake.warehouse import Warehouse
 
 _DAY_AND_TYPE = ["listing_day", "formatted_work_type"]
 _LINKED_COLUMNS = ["job_title", "med_salary", "original_listed_time"]
 
 
+def typed(raw: DataFrame) -> DataFrame:
+    """Raw postings, static or streaming, as :func:`append_facts` takes them."""
+    return silver.with_evidence(JOB_POSTINGS, raw).drop("description")
+
+
+def append_facts(warehouse: Warehouse, batch: DataFrame, dim_companies: DataFrame, batch_id: int) -> None:
+    """Append a batch of postings to ``live/fact_job_postings`` and its unreadable cells to ``live/rejected_cells``."""
+    facts, cells = (warehouse.table("live", name) for name in ("fact_job_postings", "rejected_cells"))
+    append_once(facts, batch_id, lambda: gold.posting_facts(batch.where("row_kept"), dim_companies))
+    append_once(cells, batch_id, lambda: silver.cells_from_evidence(JOB_POSTINGS, batch).hint("rebalance"))
+
+
 def start_fact_job_postings(
     warehouse: Warehouse, raw: DataFrame, dim_companies: DataFrame, every: str | None = None
-) -> list[StreamingQuery]:
-    """Append arriving postings to ``live/fact_job_postings`` and unreadable cells to ``live/rejected_cells``."""
-    outputs = {
-        "fact_job_postings": gold.posting_facts(silver.clean(JOB_POSTINGS, raw), dim_companies),
-        "rejected_cells": silver.rejected_cells(JOB_POSTINGS, raw),
-    }
-    return [
-        start(rows.writeStream.format("parquet").option("path", warehouse.folder("live", name)), warehouse, name, every)
-        for name, rows in outputs.items()
-    ]
+) -> StreamingQuery:
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_facts(warehouse, batch, dim_companies, batch_id)
+
+    return start(typed(raw).writeStream.foreachBatch(append), warehouse, "posting_facts", every)
 
 
 def stream_fact_job_postings(spark: SparkSession, source: str) -> DataFrame:
@@ -48,34 +57,41 @@ def stream_fact_job_postings(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark)
     companies = materialize(ExportLake(spark, source).gold("dim_companies").select(*gold.EMPLOYER_COLUMNS))
     for (raw,) in replay_feeds(spark, source, [JOB_POSTINGS]):
-        await_all(*start_fact_job_postings(warehouse, raw, companies))
-    return spark.read.parquet(warehouse.folder("live", "fact_job_postings"))
+        await_all(start_fact_job_postings(warehouse, raw, companies))
+    return warehouse.table("live", "fact_job_postings").read()
 
 
-def start_posting_industry_links(
-    warehouse: Warehouse, raw_postings: DataFrame, raw_links: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Append each pair of a posting and one of its industry links to ``live/posting_industry_links`` once.
-
-    A pair is written by the micro-batch that brings the later of its two rows.
-    """
+def arrivals(raw_postings: DataFrame, raw_links: DataFrame) -> DataFrame:
+    """The rows of both feeds that have a job id, static or streaming, as :func:`pair_up` takes them."""
     postings = silver.clean(JOB_POSTINGS, raw_postings).withColumnRenamed("title", "job_title")
     postings = postings.select(id_of("job_id").alias("job_id"), *_LINKED_COLUMNS, F.lit(True).alias("is_posting"))
     links = silver.clean(JOB_INDUSTRIES, raw_links)
-    both = union_all([postings, links.withColumn("is_posting", F.lit(False))]).dropna(subset="job_id")
-    arrivals = warehouse.table("live", "posting_industry_arrivals")
-    pairs = warehouse.table("live", "posting_industry_links")
+    return union_all([postings, links.withColumn("is_posting", F.lit(False))]).dropna(subset="job_id")
+
+
+def pair_up(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Append each pair of a posting and one of its industry links to ``live/posting_industry_links`` once.
+
+    A pair is written by the batch that brings the later of its two rows.
+    """
+    arrived = Table(warehouse.spark, warehouse.folder("live", "posting_industry_arrivals"), sorted_by="job_id")
+
+    def new_pairs() -> DataFrame:
+        new = arrived.read_last()
+        earlier = arrived.read_with_revision().where(F.col("revision") < arrived.version()).drop("revision")
+        earlier = stored_if_large(rows_of_keys(earlier, new, "job_id"))
+        return _paired(new, new.union(earlier)).union(_paired(earlier, new))
 
-    def pair_up(batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(arrivals, batch_id):
-            arrivals.append(batch, batch=batch_id)
-        if lacks_batch(pairs, batch_id):
-            new, earlier = _last_and_earlier(arrivals)
-            # Ids tend to rise over time, so file statistics let the scan skip most of the earlier rows.
-            earlier = earlier.where(F.col("job_id").between(*new.agg(F.min("job_id"), F.max("job_id")).first()))
-            pairs.append(_paired(new, new.union(earlier)).union(_paired(earlier, new)), batch=batch_id)
+    append_once(arrived, batch_id, lambda: batch)
+    append_once(warehouse.table("live", "posting_industry_links"), batch_id, new_pairs)
+    arrived.free()
 
-    return start(both.writeStream.foreachBatch(pair_up), warehouse, "posting_industry_links", every)
+
+def start_posting_industry_links(
+    warehouse: Warehouse, raw_postings: DataFrame, raw_links: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    writer = arrivals(raw_postings, raw_links).writeStream.foreachBatch(lambda *batch: pair_up(warehouse, *batch))
+    return start(writer, warehouse, "posting_industry_links", every)
 
 
 def stream_posting_industry_links(spark: SparkSession, source: str) -> DataFrame:
@@ -90,22 +106,33 @@ def daily_postings_table(warehouse: Warehouse) -> Table:
     return warehouse.table("live", "daily_postings")
 
 
-def start_daily_postings(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def listings(raw: DataFrame) -> DataFrame:
+    """Raw postings, static or streaming, as :func:`count_days` takes them."""
+    return entities.listings(silver.clean(JOB_POSTINGS, raw))
+
+
+def count_days(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Keep :func:`daily_postings_table` at the number of distinct jobs per listing day and work type."""
-    listings = entities.listings(silver.clean(JOB_POSTINGS, raw))
-    listings = listings.withColumn("listing_month", month_of("listing_day"))
-    seen = Table(warehouse.spark, warehouse.folder("live", "seen_postings"), partition_by=["listing_month"])
+    seen = Table(warehouse.spark, warehouse.folder("live", "seen_postings"), sorted_by="job_key")
     counts = daily_postings_table(warehouse)
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(seen, batch_id):
-            seen.append(batch.distinct().hint("rebalance", "listing_month"), batch=batch_id)
-        if lacks_batch(counts, batch_id):
-            added = _first_seen(*_last_and_earlier(seen)).select(*_DAY_AND_TYPE, F.lit(1).alias("postings"))
-            totals = added.unionByName(counts.read()) if counts.exists() else added
-            counts.replace(totals.groupBy(*_DAY_AND_TYPE).agg(F.sum("postings").alias("postings")), batch=batch_id)
+    def first_seen() -> DataFrame:
+        new = batch.distinct()
+        if not seen.exists():
+            return new
+        return join_groups(new, rows_of_keys(seen.read(), new, "job_key"), new.columns, "anti")
+
+    append_once(seen, batch_id, first_seen)
+    if lacks_batch(counts, batch_id):
+        added = seen.read_last().select(*_DAY_AND_TYPE, F.lit(1).alias("postings"))
+        totals = added.unionByName(counts.read()) if counts.exists() else added
+        counts.replace(totals.groupBy(*_DAY_AND_TYPE).agg(F.sum("postings").alias("postings")), batch=batch_id)
+    seen.free()
 
-    return start(listings.writeStream.foreachBatch(count), warehouse, "daily_postings", every)
+
+def start_daily_postings(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+    writer = listings(raw).writeStream.foreachBatch(lambda *batch: count_days(warehouse, *batch))
+    return start(writer, warehouse, "daily_postings", every)
 
 
 def stream_daily_postings(spark: SparkSession, source: str) -> DataFrame:
@@ -116,21 +143,6 @@ def stream_daily_postings(spark: SparkSession, source: str) -> DataFrame:
     return daily_postings_table(warehouse).read()
 
 
-def _last_and_earlier(table: Table) -> tuple[DataFrame, DataFrame]:
-    """The rows of the last stored micro-batch, and those of all before it."""
-    rows, is_last = table.read_with_revision(), F.col("revision") == table.latest()
-    return table.read_last(), rows.where(~is_last).drop("revision")
-
-
 def _paired(links_from: DataFrame, postings_from: DataFrame) -> DataFrame:
     links = links_from.where("NOT is_posting").select("job_id", "industry_id")
-    return links.join(postings_from.where("is_posting").select("job_id", *_LINKED_COLUMNS), "job_id")
-
-
-def _first_seen(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Only the months of the new rows are read, and without a shuffle if the new rows are few enough to broadcast."""
-    # As day numbers, because Python cannot hand Spark a date before the year 1000.
-    month = F.unix_date("listing_month")
-    months = [number for (number,) in new.select(month).distinct().collect()]
-    resent = join_groups(earlier.where(month.isin(months)), new, new.columns, "semi")
-    return join_groups(new, resent, new.columns, "anti")
+    return balanced_join(links, postings_from.where("is_posting").select("job_id", *_LINKED_COLUMNS), "job_id")

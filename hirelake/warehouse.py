@@ -1,19 +1,19 @@
-"""A warehouse: where its tables lie, and under which names SQL finds them."""
+"""A warehouse: where its tables lie, and what they are called."""
 
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from hirelake.feeds import FEEDS, Feed
+from hirelake.feeds import FEED_NAMED, FEEDS, Feed
 from hirelake.layers import gold
 from hirelake.layers.bronze import BronzeTable
-from hirelake.session import apply_query_settings, in_parallel
+from hirelake.session import apply_query_settings
 from hirelake.sources import filesystem
 from hirelake.sources.scratch import scratch_folder
-from hirelake.sources.tables import RevisionFolder, SiftedTable, Table
+from hirelake.sources.tables import KeyedTable, RevisionFolder, SiftedTable, Table, open_table
 
 LAYERS = ("bronze", "silver", "gold")
+SIDE_LAYERS = ("audit", "quarantine", "incremental", "live")
 
 # Layer and name of everything that a refresh builds.
 OBJECTS = (
@@ -26,8 +26,7 @@ OBJECTS = (
 class Warehouse:
     """The tables under ``path``, as ``<path>/<layer>/<name>``. Without a path they go to scratch space.
 
-    In the catalog they are ``<name>_<layer>.<table>``, and ``name`` defaults to that of the folder. Catalog
-    tables are external, so dropping one never removes data.
+    In SQL they are ``<name>_<layer>.<table>`` (see :mod:`hirelake.catalog`); ``name`` defaults to that of the folder.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, name: str | None = None):
@@ -46,8 +45,22 @@ class Warehouse:
     def silver(self, name: str) -> SiftedTable:
         return SiftedTable(self.spark, self.folder("silver", name))
 
-    def table(self, layer: str, name: str) -> Table:
-        return self.silver(name) if layer == "silver" else Table(self.spark, self.folder(layer, name))
+    def fact(self, name: str) -> KeyedTable:
+        """A fact table. Its rows are corrected job by job."""
+        return KeyedTable(self.spark, self.folder("gold", name), ["job_id"])
+
+    def table(self, layer: str, name: str) -> Table | BronzeTable:
+        if layer == "bronze":
+            return self.bronze(FEED_NAMED[name])
+        if layer == "silver":
+            return self.silver(name)
+        return self.fact(name) if layer == "gold" else open_table(self.spark, self.folder(layer, name))
+
+    def stored_tables(self) -> list[tuple[str, str]]:
+        """Layer and name of every table that has been written. The dimensions are views, and not among them."""
+        folders = filesystem.matching(self.spark, self.path, f"{{{','.join(LAYERS + SIDE_LAYERS)}}}/*")
+        written = (folder.split("/")[-2:] for folder in folders if RevisionFolder(self.spark, folder).exists())
+        return [(layer, name) for layer, name in written if name not in gold.DIMENSIONS]
 
     def superseded_folders(self) -> list[str]:
         """What neither the tables nor the last finished refresh need. Removing it is left to the owner."""
@@ -58,60 +71,8 @@ class Warehouse:
             folders += RevisionFolder(self.spark, table).superseded(keep=published.get(layer_and_name))
         return folders
 
+    def namespace(self, layer: str) -> str:
+        return f"{self.name}_{layer}"
+
     def sql_name(self, layer: str, name: str) -> str:
-        return f"`{self.name}_{layer}`.{name}"
-
-    def create_namespaces(self) -> None:
-        for layer in LAYERS:
-            location = _quoted(f"{self.path}/{layer}")
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.name}_{layer}` LOCATION {location}")
-            if not self._owns_namespace(layer):
-                raise ValueError(f"namespace {self.name}_{layer} lies elsewhere; give this warehouse another name")
-
-    def register_all(self) -> None:
-        """Enter every object in the catalog. A session without a lasting catalog can call this to find them."""
-        self.create_namespaces()
-        in_parallel(self.spark, self.register_bronze, FEEDS)
-        in_parallel(self.spark, lambda feed: self.register_table("silver", feed.name), FEEDS)
-        for name in gold.FACTS:
-            self.register_table("gold", name)
-        for name in gold.DIMENSIONS:
-            self.register_dimension(name)
-
-    def register_bronze(self, feed: Feed) -> None:
-        """Show each finished load as a partition of the catalog table."""
-        table, name = self.bronze(feed), self.sql_name("bronze", feed.name)
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} ({table.schema}, revision BIGINT)
-                USING parquet PARTITIONED BY (revision) LOCATION {_quoted(table.path)}"""
-        )
-        folders = table.part_folders("rows").items()
-        partitions = (f"PARTITION (revision = {number}) LOCATION {_quoted(folder)}" for number, folder in folders)
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
-
-    def register_table(self, layer: str, name: str) -> None:
-        """Point the catalog table at the finished revisions, which switches all its readers over at once."""
-        table, sql_name = self.table(layer, name), self.sql_name(layer, name)
-        columns, location = table.read().schema.toDDL(), _quoted(table.location())
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {sql_name} ({columns}) USING parquet LOCATION {location}")
-        self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {location}")
-
-    def update_registration(self, layer: str, name: str) -> None:
-        """If the catalog knows a table that was just replaced, let it and the views on it follow."""
-        if self.spark.catalog.tableExists(self.sql_name(layer, name)) and self._owns_namespace(layer):
-            self.register_table(layer, name)
-
-    def register_dimension(self, name: str) -> None:
-        """Define a gold view that follows its registered silver table."""
-        dimension = gold.DIMENSIONS[name]
-        query = f"SELECT {', '.join(dimension.columns)} FROM {self.sql_name('silver', dimension.source.name)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name('gold', name)} AS {query}")
-
-    def _owns_namespace(self, layer: str) -> bool:
-        location = unquote(self.spark.catalog.getDatabase(f"{self.name}_{layer}").locationUri)
-        return filesystem.qualified(self.spark, location) == f"{self.path}/{layer}"
-
-
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+        return f"`{self.namespace(layer)}`.{name}"

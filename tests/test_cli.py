@@ -5,7 +5,6 @@ import pytest
 from hirelake.cli import main
 from hirelake.feeds import JOB_INDUSTRIES, JOB_POSTINGS
 from hirelake.jobs import JOBS
-from hirelake.warehouse import Warehouse
 from tests.comparing import tuples
 from tests.exports import deliver, posting, write_export
 
@@ -29,10 +28,14 @@ def test_from_staged_files_to_sql_answers_and_live_tables(spark, tmp_path, capsy
     deliver(stage, "tuesday", JOB_INDUSTRIES, [{"job_id": 1, "industry_id": 4, "note": "seasonal"}])
     deliver(stage, "tuesday", JOB_POSTINGS, [("1", "1.0", "A record with too few fields")])
     main(["watch", warehouse, "--stage", str(stage), "--live"])
-    restarted = Warehouse(spark, warehouse)
-    restarted.register_all()
+    main(["compact", warehouse, "bronze.job_postings"])
+    main(["sql", warehouse, "SELECT rejected_text FROM from_the_shell_audit.rejected_records"])
+    assert "too few fields" in capsys.readouterr().out
     assert tuples(spark.sql("SELECT data:note::STRING FROM from_the_shell_bronze.job_industries")) == [("seasonal",)]
-    assert tuples(restarted.table("live", "posting_industry_links").read()) == [(1, 4, "Glassblower", None, None)]
+    assert tuples(spark.table("from_the_shell_live.posting_industry_links")) == [(1, 4, "Glassblower", None, None)]
+
+    main(["withdraw", warehouse, "monday/job_postings.csv"])
+    assert spark.table("from_the_shell_gold.dim_jobs").isEmpty()
 
 
 def test_a_job_takes_options_and_never_overwrites_its_output(spark, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 from hirelake.feeds import COMPANIES, JOB_POSTINGS
 from hirelake.plans.incremental import company_history, fact_postings_incremental_refresh, job_postings_upsert
 from hirelake.plans.load import bronze_job_postings
+from hirelake.sources.tables import ConcurrentWriteError, Table
 from tests.comparing import assert_same_rows
 from tests.exports import deliver, millis, posting, write_export
 from tests.failures import Crash, crash_on_commit, stored_files
@@ -89,3 +90,18 @@ def test_new_postings_leave_stored_months_untouched_and_are_added_once(spark, tm
     after = stored_files(target / "incremental")
     assert before.items() < after.items()
     assert not [path for path in after.keys() - before.keys() if "listing_month=2024-01" in str(path)]
+
+
+def test_of_two_overlapping_appends_one_fails(spark, tmp_path, monkeypatch):
+    export, stage, target = write_export(tmp_path / "export"), tmp_path / "stage", str(tmp_path / "target")
+    deliver(stage, "a", JOB_POSTINGS, [posting(1)])
+
+    def append_after_a_rival(table, *arguments, **notes):
+        monkeypatch.undo()
+        fact_postings_incremental_refresh(spark, export, str(stage), target)
+        table.append(*arguments, **notes)
+
+    monkeypatch.setattr(Table, "append", append_after_a_rival)
+    with pytest.raises(ConcurrentWriteError):
+        fact_postings_incremental_refresh(spark, export, str(stage), target)
+    assert_same_rows(fact_postings_incremental_refresh(spark, export, str(stage), target), [(None, 1, 0, 1, 0)])

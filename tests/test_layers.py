@@ -82,6 +82,21 @@ def test_a_dimension_view_follows_its_silver_table(spark, tmp_path, lake_of):
     assert spark.table(warehouse.sql_name("gold", "dim_companies")).first().company_name == "Acme"
 
 
+def test_a_dimension_follows_a_changed_source_unless_told_to_stay(spark, tmp_path, lake_of):
+    before, after = (lake_of(companies=[{"company_id": number} for number in ids]).export for ids in ([1], [2, 3]))
+    target = str(tmp_path / "followed")
+    publish.dim_companies(spark, before, target)
+    assert_same_rows(publish.dim_companies(spark, after, target, keep_existing=True).select("company_id"), [(1,)])
+    assert_same_rows(publish.dim_companies(spark, after, target).select("company_id"), [(2,), (3,)])
+
+
+def test_a_json_number_is_quarantined_as_written(spark, lake_of):
+    sizes = ["2.50", "1e400", "-0.10E1000", "30000000000.0"]
+    companies = [f'{{"company_id": 9.007199254740993e15, "company_size": {size}}}' for size in sizes]
+    rejects = publish.silver_cell_rejects(spark, lake_of(companies=companies).export)
+    assert_same_rows(rejects.select("record_id", "raw_value"), [(2**53 + 1, size) for size in sizes])
+
+
 @pytest.mark.parametrize("fact", ["fact_job_postings", "fact_job_industries"])
 def test_facts_are_the_same_when_every_repeated_key_counts_as_hot(spark, set_conf, awkward_export, fact):
     set_conf(SMALL_INPUT_SETTING, 0)

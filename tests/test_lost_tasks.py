@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.feeds import JOB_SKILLS
+from hirelake.layers import bronze
 from hirelake.operators.joins import salted_left_join
 from hirelake.operators.ranking import number_rows
 from hirelake.sources.replay import restore_files
 from hirelake.sources.scratch import materialize_counted
+from hirelake.sources.stage import read_files
 from hirelake.warehouse import Warehouse
 from tests.comparing import assert_same_rows, frame, tuples
+from tests.exports import deliver
 
 
 def dying_once(rows: DataFrame) -> DataFrame:
@@ -34,17 +37,12 @@ def test_stored_steps_hold_and_count_each_row_once(spark):
     assert_same_rows(stored, [(number,) for number in range(100)])
 
 
-def test_a_bronze_load_logs_each_record_once(spark, tmp_path):
-    records = spark.range(10, numPartitions=2).selectExpr(
-        "'job_skills.csv' AS file_path",
-        "TIMESTAMP_NTZ '2024-07-01' AS modified_at",
-        "string(id) AS job_id",
-        "'IT' AS skill_abr",
-        "if(id = 3, 'too,many,fields', NULL) AS rejected_text",
-    )
+def test_a_bronze_load_logs_each_record_once(spark, tmp_path, monkeypatch):
+    deliver(tmp_path / "stage", "a", JOB_SKILLS, [("1", "IT")] * 9 + [("too", "many", "fields")])
+    monkeypatch.setattr(bronze, "read_files", lambda *arguments: dying_once(read_files(*arguments)))
     table = Warehouse(spark, str(tmp_path)).bronze(JOB_SKILLS)
-    table.store(dying_once(records))
-    assert tuples(table.files()) == [("job_skills.csv", datetime(2024, 7, 1), 9, 1)]
+    table.load(str(tmp_path / "stage"))
+    assert tuples(table.files()) == [("a/job_skills.csv", datetime(2024, 7, 1), 9, 1, None)]
     assert table.rows().count() == 9
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from hirelake.catalog import Catalog
 from hirelake.feeds import BENEFITS, COMPANIES, JOB_INDUSTRIES, JOB_POSTINGS
 from hirelake.layers import bronze
 from hirelake.plans.load import bronze_benefits, bronze_companies
@@ -11,6 +12,7 @@ from hirelake.plans.refresh import inventory, refresh
 from hirelake.quality.integrity import silver_row_reconciliation
 from hirelake.reports.dashboard import postings_by_work_type
 from hirelake.sources.export import read_feed
+from hirelake.sources.stage import BROKEN_FILE
 from hirelake.sources.tables import ConcurrentWriteError, RevisionFolder
 from hirelake.warehouse import Warehouse
 from tests.comparing import assert_same_rows, tuples
@@ -50,7 +52,7 @@ def test_json_elements_are_stored_whole_and_broken_files_set_aside(spark, tmp_pa
     loaded = bronze_companies(spark, str(stage), target)
     assert tuples(loaded) == [("a/companies.json", element, 7, None, "company_id,more")]
     rejects = Warehouse(spark, target).bronze(COMPANIES).rejects()
-    assert tuples(rejects) == [("b/companies.json", '[{"company_id": 8}, {"comp')]
+    assert tuples(rejects) == [("b/companies.json", BROKEN_FILE)]
 
 
 def test_a_backlog_is_loaded_in_portions_and_resumes_after_a_crash(spark, tmp_path, monkeypatch):
@@ -154,6 +156,6 @@ def test_reconciliation_fails_when_silver_lags_behind_bronze(spark, tmp_path):
 
 
 def test_two_warehouses_cannot_share_a_name(spark, tmp_path):
-    Warehouse(spark, str(tmp_path / "a/market")).create_namespaces()
+    Catalog(Warehouse(spark, str(tmp_path / "a/market"))).create_namespaces()
     with pytest.raises(ValueError, match="another name"):
-        Warehouse(spark, str(tmp_path / "b/market")).create_namespaces()
+        Catalog(Warehouse(spark, str(tmp_path / "b/market"))).create_namespaces()

@@ -1,18 +1,21 @@
 """What a comparison of row sets cannot show: order, previews, and reading a built warehouse."""
 
 import json
+import re
 from collections import Counter
 
 import pytest
 
+from hirelake import entities
 from hirelake.feeds import FEEDS, JOB_POSTINGS
 from hirelake.jobs import JOBS
+from hirelake.lake import open_lake
 from hirelake.plans.refresh import refresh
 from hirelake.quality.drift import posting_delivery_drift
 from hirelake.quality.previews import table_previews
 from hirelake.reports import dashboard
 from hirelake.warehouse import OBJECTS, Warehouse
-from tests.comparing import assert_matches_definition, assert_same_rows, defined, tuples
+from tests.comparing import assert_matches_definition, assert_same_rows, defined, plan_of, tuples
 from tests.exports import deliver, millis, posting, write_export
 
 
@@ -24,12 +27,21 @@ def built_warehouse(spark, tmp_path_factory, awkward_export) -> str:
 
 
 @pytest.mark.parametrize(
-    "name", ["dashboard_refresh", "fact_row_totals", "market_cube", "json_field_profile", "time_to_close"]
+    "name",
+    ["dashboard_refresh", "fact_row_totals", "market_cube", "json_field_profile", "time_to_close", "repost_chains"],
 )
 def test_a_warehouse_answers_like_the_export_it_was_built_from(spark, built_warehouse, awkward_export, name):
     assert_matches_definition(JOBS[name](spark, built_warehouse), name, awkward_export)
 
 
+def test_filters_reach_stored_silver_and_its_ids_are_not_parsed_again(spark, built_warehouse):
+    postings = entities.postings(open_lake(spark, built_warehouse))
+    plan = plan_of(postings.where("original_listed_time >= TIMESTAMP_NTZ '2024-01-01' AND company_id = 7"))
+    assert re.search(r"PushedFilters: .*original_listed_time.*EqualTo\(company_key,7\)", plan)
+    for name in ("repost_chains", "postings_with_headcount", "join_match_profile"):
+        assert "RLIKE" not in plan + plan_of(JOBS[name](spark, built_warehouse))
+
+
 def test_counts_come_greatest_first_with_ties_by_name_and_null_last(spark, tmp_path):
     kinds = ["Other", None, "contract", "Contract", "Full-time", "Full-time"]
     export = write_export(tmp_path, job_postings=[posting(1, formatted_work_type=kind) for kind in kinds])

@@ -9,9 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.feeds import BENEFITS, COMPANIES, Feed
-from hirelake.sources.cutting import LARGE_FILE_SETTING, cut_files, worth_cutting
+from hirelake.layers import silver
+from hirelake.plans.load import load_stage
+from hirelake.sources.cutting import LARGE_FILE_SETTING, cut_files
 from hirelake.sources.replay import staging_folder
-from hirelake.sources.stage import list_files, read_files
+from hirelake.sources.stage import BROKEN_FILE, list_files, read_files
+from hirelake.streaming.bronze import start_bronze_load
+from hirelake.streaming.common import await_all
+from hirelake.warehouse import Warehouse
 from tests.comparing import assert_same_rows, tuples
 from tests.exports import file_text, stage_file, write_export
 
@@ -26,6 +31,7 @@ CSV_CASES = {
     "header on two lines": ('"a\nb",c,d\n1,2,3\n', [("1", "2", "3")], 0),
     "wrong widths": ('h\n1,2\n1,2,3,\n1,2,3\n \n""\n', [("1", "2", "3")], 4),
     "stray quotes": ('h\n1,2",3\n4,5,6\n7,8" pin,9\n', [("1", '2"', "3"), ("4", "5", "6"), ("7", '8" pin', "9")], 0),
+    "byte order mark": ("h\n\ufeff1,2,3\n", [("\ufeff1", "2", "3")], 0),
     "header only": ("job_id,inferred,type\n", [], 0),
     "no bytes": ("", [], 0),
 }
@@ -74,14 +80,22 @@ def test_csv_records(read):
 def test_a_json_file_loads_all_of_its_elements_or_none(read):
     valid = {"compact": json.dumps(ELEMENTS), "indented": f"\n {json.dumps(ELEMENTS, indent=1, ensure_ascii=False)}\n"}
     empty = {"no bytes": "", "no elements": f"[{' ' * 20}]"}
-    records = tuples(read(COMPANIES, valid | empty | BROKEN_JSON).withColumn("data", F.to_json("data")))
+    records = read(COMPANIES, valid | empty | BROKEN_JSON)
+    records = tuples(records.select("file_path", F.to_json("data"), "rejected_text"))
     loaded = [(name, json.loads(data)) for name, data, rejected in records if rejected is None]
     assert_same_rows(loaded, [(name, element) for name in valid for element in ELEMENTS])
     assert sorted(name for name, _, rejected in records if rejected is not None) == sorted(BROKEN_JSON)
 
 
-@pytest.mark.parametrize("feed", [BENEFITS, COMPANIES], ids=["csv", "json"])
-def test_a_large_file_survives_being_shared_between_tasks(spark, tmp_path, set_conf, feed):
+def test_json_numbers_are_read_as_written(read):
+    text = '[{"company_id": 9.007199254740993e15, "company_size": 2.50, "name": "a: 1.50"}, {"company_size": 1e400}]'
+    rows = read(COMPANIES, {"odd": text})
+    companies = silver.clean(COMPANIES, rows).select("company_id", "company_name")
+    assert_same_rows(companies, [(2**53 + 1, "a: 1.50"), (None, None)])
+    assert_same_rows(silver.rejected_cells(COMPANIES, rows).select("raw_value"), [("2.50",), ("1e400",)])
+
+
+def test_a_large_json_file_survives_being_shared_between_tasks(spark, tmp_path, set_conf):
     set_conf(LARGE_FILE_SETTING, 4000)
     dice = random.Random(1)
 
@@ -89,11 +103,10 @@ def test_a_large_file_survives_being_shared_between_tasks(spark, tmp_path, set_c
         return "".join(dice.choices('ab é🚀,"\n\\[]{}', k=dice.choice([1, 5, 20, 20, 20, 900])))
 
     rows = [dict(zip(BENEFITS.columns, (cell(), cell(), cell()))) for _ in range(100)]
-    sizes = staged(tmp_path, feed, {"big": file_text(feed, rows, "\r\n")})
+    sizes = staged(tmp_path, COMPANIES, {"big": file_text(COMPANIES, rows)})
 
-    records = read_files(spark, str(tmp_path), feed, sizes)
-    as_json = F.to_json("data" if feed.is_json else F.struct(*feed.columns))
-    loaded = [json.loads(text) for (text,) in tuples(records.select(as_json))]
+    records = read_files(spark, str(tmp_path), COMPANIES, sizes)
+    loaded = [json.loads(text) for (text,) in tuples(records.select(F.to_json("data")))]
     assert sorted(sorted(row.items()) for row in loaded) == sorted(sorted(row.items()) for row in rows)
 
     pieces, uncut = cut_files(spark, str(tmp_path), sizes)
@@ -101,12 +114,24 @@ def test_a_large_file_survives_being_shared_between_tasks(spark, tmp_path, set_c
     assert not uncut and max(size for _, size in per_task) < sum(sizes.values()) / 3
 
 
-def test_csv_is_cut_only_where_one_file_would_hold_up_the_load(spark):
-    many = {f"{number}/benefits.csv": 100 << 20 for number in range(2000)}
-    giant = {"giant/benefits.csv": 1 << 40}
-    assert worth_cutting(spark, many) == {}
-    assert worth_cutting(spark, many | giant) == giant
-    assert worth_cutting(spark, many | {"companies.json": 100 << 20}).keys() == {"companies.json"}
+def test_small_large_and_streamed_files_give_the_same_rows_and_rejects(spark, tmp_path, set_conf):
+    def contents(warehouse: Warehouse) -> list[tuple]:
+        benefits, companies = warehouse.bronze(BENEFITS), warehouse.bronze(COMPANIES)
+        elements = companies.rows().select("file_path", F.to_json("data"))
+        parts = benefits.rows(), elements, benefits.rejects(), companies.rejects(), benefits.files(), companies.files()
+        return [row for part in parts for row in tuples(part)]
+
+    staged(tmp_path, BENEFITS, {name: text for name, (text, _, _) in CSV_CASES.items()} | {"cr": 'h\n1,2,"A\r"\n'})
+    staged(tmp_path, COMPANIES, BROKEN_JSON | {"valid": json.dumps(ELEMENTS), "_hidden": json.dumps(ELEMENTS)})
+    small, large, streamed = (Warehouse(spark) for _ in range(3))
+    load_stage(small, str(tmp_path))
+    set_conf(LARGE_FILE_SETTING, 16)
+    load_stage(large, str(tmp_path))
+    await_all(*start_bronze_load(streamed, str(tmp_path)))
+
+    assert ("cut short/companies.json", BROKEN_FILE) in (wanted := contents(small))
+    assert_same_rows(contents(large), wanted)
+    assert_same_rows(contents(streamed), wanted)
 
 
 def test_the_listing_shows_every_file_at_any_depth(spark, tmp_path):

@@ -8,12 +8,14 @@ import pytest
 
 from hirelake.feeds import BENEFITS, EMPLOYEE_COUNTS, JOB_INDUSTRIES, JOB_POSTINGS, Feed
 from hirelake.lake import ExportLake
+from hirelake.operators.lookups import rows_of_keys
+from hirelake.session import side_by_side
 from hirelake.sources.export import stream_feed
 from hirelake.streaming import headcounts, postings
 from hirelake.streaming.bronze import start_bronze_load
 from hirelake.streaming.common import await_all
 from hirelake.warehouse import Warehouse
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_scanned
 from tests.exports import deliver, millis, posting, write_export, write_feed
 from tests.failures import crash_on_commit
 
@@ -89,6 +91,34 @@ def test_a_posting_and_a_link_are_paired_whichever_comes_first(warehouse, inbox,
     assert_same_rows(pairs.select("job_id", "industry_id"), [(10, 2), (20, 1)])
 
 
+def test_a_batch_with_one_late_job_reads_little_of_a_long_history(spark, warehouse, set_conf):
+    set_conf("parquet.page.row.count.limit", 200)
+    batches, size, late_job = 20, 1000, 5
+
+    def jobs(batch_id: int):
+        own = spark.range(batch_id * size, (batch_id + 1) * size, numPartitions=1)
+        return own.union(spark.range(late_job, late_job + 1, numPartitions=1))
+
+    def count_days() -> None:
+        for batch_id in range(batches):
+            columns = "DATE '2024-06-01' AS listing_day", "'Other' AS formatted_work_type", "id AS job_key"
+            postings.count_days(warehouse, jobs(batch_id).selectExpr(*columns), batch_id)
+
+    def pair_up() -> None:
+        for batch_id in range(batches):
+            facts = ("1 AS " + name for name in ("industry_id", "job_title", "med_salary", "original_listed_time"))
+            batch = jobs(batch_id).selectExpr("id AS job_id", *facts, f"{batch_id} = 0 AS is_posting")
+            postings.pair_up(warehouse, batch, batch_id)
+
+    side_by_side(spark, count_days, pair_up)
+    assert_same_rows(postings.daily_postings_table(warehouse).read().select("postings"), [(batches * size,)])
+    assert warehouse.table("live", "posting_industry_links").read().count() == 2 * (batches - 1)
+    for name, key in [("seen_postings", "job_key"), ("posting_industry_arrivals", "job_id")]:
+        state = warehouse.table("live", name)
+        assert len(state.live()) <= 8 and not state.superseded()
+        assert rows_scanned(rows_of_keys(state.read(), jobs(batches).toDF(key), key)) < size
+
+
 def test_an_older_reading_never_replaces_a_newer_one(warehouse, inbox, tmp_path):
     def run() -> None:
         await_all(headcounts.start_latest_headcount(warehouse, inbox(EMPLOYEE_COUNTS)))
@@ -106,9 +136,9 @@ def test_the_fact_stream_quarantines_unreadable_cells_once(spark, warehouse, inb
     companies = ExportLake(spark, export).gold("dim_companies")
     send(tmp_path, 1, JOB_POSTINGS, [posting(4, views="many")])
     for _ in range(2):
-        await_all(*postings.start_fact_job_postings(warehouse, inbox(JOB_POSTINGS), companies))
+        await_all(postings.start_fact_job_postings(warehouse, inbox(JOB_POSTINGS), companies))
 
     tables = ("fact_job_postings", "rejected_cells")
-    facts, rejects = (spark.read.parquet(warehouse.folder("live", name)) for name in tables)
+    facts, rejects = (warehouse.table("live", name).read() for name in tables)
     assert_same_rows(facts.select("job_id", "views", "company_id"), [("4", None, 1)])
     assert_same_rows(rejects, [("job_postings", "views", 4, "many", True)])
