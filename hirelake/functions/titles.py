@@ -1,4 +1,4 @@
-"""Reducing a free-text job title to the words that name the occupation."""
+"""Taking a free-text job title apart into the phrases that might name its occupation."""
 
 import unicodedata
 
@@ -14,30 +14,39 @@ SENIORITY_WORDS = {
     "junior": "junior|jr|jnr|graduate|entry level",
 }
 
-# Words about hours, place of work and urgency.
+# Words about hours, contract, place of work, urgency and gender.
 _CONDITIONS = (
     "(?:day|night|evening|weekend|early|late|1st|2nd|3rd) shifts?|days|nights|evenings|weekends|overnight"
-    "|full time|part time|temporary|seasonal|remote|hybrid|on site|urgent|start now"
+    "|full time|part time|fixed term|temporary|seasonal|remote|hybrid|on site|urgent|start now|m [fw](?: [dx])?"
 )
 
-# What opens a remark after the occupation: a spaced dash or slash, a bar, a bracket, a quote or a vacancy number.
-_REMARK = r"""(?s)(?<=\S)(\s+[-/]\s|\s*[–—|(\[]|\s+["“]|\s*#\d).*"""
+# The ways to name whoever leads a field, and what may stand between that and the field.
+_HEAD_OF = r"(?U)\b(?:(?:vice\s+president|[se]?vp|director)(?:\s*,|\s+of\b)|head\s+of\b)"
+
+# An aside in brackets or quotes; and what parts phrases: a spaced dash or slash, other marks, or a vacancy number.
+_ASIDE = r"""\([^()]*\)|\[[^\[\]]*\]|"[^"]*"|“[^”]*”"""
+_SEPARATOR = r"""(?U)\s[-/]\s|[–—|,:;()\[\]"“”]|#\d+"""
 
 _ACCENTED = "".join(letter for letter in map(chr, range(0xE0, 0x250)) if len(unicodedata.normalize("NFD", letter)) > 1)
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
-def title_core(title: Column | str) -> Column:
-    """The title in plain lower-case words, without remarks, rank and working conditions.
+def title_phrases(title: Column | str) -> Column:
+    """The distinct phrases of a whole title in plain lower-case words, without rank and working conditions.
 
-    Commas stay, as they may or may not open a remark. A title that is nothing but a rank, such as "Intern",
-    stays as it is.
+    Those in brackets come last. A title that is nothing but a rank or a condition, such as "Intern", is one phrase.
     """
-    plain = _plain(F.regexp_replace(title, f"(?U){_REMARK}", ""))
-    # At the end of a title, "lead" and "principal" are the occupation itself: a team lead, a school principal.
-    ranks = rf"(?!(?:{SENIORITY_WORDS['lead']})(?:$|,))(?:{'|'.join(SENIORITY_WORDS.values())})"
-    core = _tidy(F.regexp_replace(plain, rf"(?U)\b(?:{ranks}|{_CONDITIONS})\b", " "))
-    return F.coalesce(F.nullif(core, F.lit("")), plain)
+    text = F.regexp_replace(F.lower(title), _HEAD_OF, "head of ")
+    asides = F.regexp_extract_all(text, F.lit(_ASIDE), 0)
+    phrases = F.split(F.concat_ws("|", F.regexp_replace(text, _ASIDE, " "), asides), _SEPARATOR)
+    # At the end of a phrase, "lead" and "principal" are the occupation itself: a team lead, a school principal.
+    ranks = rf"(?!(?:{SENIORITY_WORDS['lead']})$)(?:{'|'.join(SENIORITY_WORDS.values())})"
+
+    def core(phrase: Column) -> Column:
+        return _tidy(F.regexp_replace(_plain(phrase), rf"(?U)\b(?:{ranks}|{_CONDITIONS})\b", " "))
+
+    cores = F.array_distinct(F.array_remove(F.transform(phrases, core), ""))
+    return F.when(F.size(cores) > 0, cores).otherwise(F.array(_plain(text)))
 
 
 def seniority(title: Column | str) -> Column:
@@ -46,10 +55,10 @@ def seniority(title: Column | str) -> Column:
     return F.coalesce(*(F.when(F.regexp_like(title, F.lit(rf"(?iU)\b(?:{words})\b")), rank) for rank, words in ranks))
 
 
-def _plain(text: Column) -> Column:
-    unaccented = F.regexp_replace(F.translate(F.lower(text), _ACCENTED, _UNACCENTED), r"[\x{300}-\x{36f}]", "")
-    return _tidy(F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}+#&,]", " "))
+def _plain(lowered: Column) -> Column:
+    unaccented = F.regexp_replace(F.translate(lowered, _ACCENTED, _UNACCENTED), r"[\x{300}-\x{36f}]", "")
+    return _tidy(F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}+#&]", " "))
 
 
 def _tidy(text: Column) -> Column:
-    return F.btrim(F.regexp_replace(F.regexp_replace(text, " +", " "), " ?,[ ,]*", ", "), F.lit(", "))
+    return F.trim(F.regexp_replace(text, " +", " "))

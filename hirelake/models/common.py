@@ -1,24 +1,15 @@
-"""What the models share: the held-out split, text features and a classifier of bounded size."""
+"""What the models share: the held-out split, text features and a classifier for any number of classes."""
 
-import math
-from collections.abc import Iterator
-from itertools import islice
-
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.evaluation import once
 from hirelake.functions.text import words
+from hirelake.operators.joins import join_groups
+from hirelake.operators.ranking import top_per_group
 from hirelake.sources.scratch import materialize
 
-# Tokens are hashed and classes are learned in blocks, so no model exceeds 64 MB, whatever the data.
-HASHED_FEATURES = 1 << 15
-CLASSES_PER_MODEL = 256
-
-_SMOOTHING = 0.05
+# The share of a class's token chances that is taken from the tokens of all classes.
+_SMOOTHING = 0.1
 
 
 def data_split(key: str, label: str) -> Column:
@@ -40,42 +31,34 @@ def categories(*columns: str) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(column), F.col(column).cast("string")) for column in columns))
 
 
-def with_features(rows: DataFrame, *token_lists: Column) -> DataFrame:
-    """Add ``features``, the counts of the hashed tokens. No vocabulary is needed, so unseen words are fine."""
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES)
-    return hasher.transform(rows.withColumn("tokens", F.concat(*token_lists))).drop("tokens")
-
-
-def with_likeliest(
-    rows: DataFrame, examples: DataFrame, label: str, limit: int, classes_per_model: int = CLASSES_PER_MODEL
-) -> DataFrame:
-    """Add ``likeliest`` to ``rows``: their best ``limit`` classes in order, learned from weighted ``examples``.
+def likeliest(texts: DataFrame, examples: DataFrame, limit: int) -> DataFrame:
+    """For each ``text_id`` with ``tokens``, its best ``limit`` values of ``label`` and their ``position``.
 
-    Naive Bayes reads the examples once, where an iterative classifier would read them dozens of times. It also
-    scores each class on its own, so any number of classes can be taken block by block with the same outcome.
+    ``examples`` have ``tokens``, a ``label`` and a ``weight``. Naive Bayes needs just one count per token and label,
+    so the model is a table, of any size, and scoring is a join. With linear smoothing, a token that a label never
+    had adds nothing to its score. Of the labels that share no token with a text, only the commonest can thus win.
     """
-    rows = rows.withColumn("likeliest", F.array().cast("array<struct<cost: double, name: string>>"))
-    learner = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight", probabilityCol="", predictionCol="")
-    for number, weights in enumerate(_class_blocks(examples, label, classes_per_model)):
-        names = F.lit(list(weights))
-        labelled = examples.withColumn("label", F.array_position(names, F.col(label)) - 1).where("label >= 0")
-        scored = learner.fit(labelled).transform(materialize(rows) if number else rows)
-        # A model's priors are shares of its own block. Undoing that makes the blocks comparable.
-        block_prior = math.log(sum(weights.values()) + _SMOOTHING * len(weights))
-        guesses = F.concat("likeliest", _guesses(vector_to_array(F.col("rawPrediction")), block_prior, names))
-        rows = scored.withColumn("likeliest", F.slice(F.sort_array(guesses), 1, limit)).drop("rawPrediction")
-    return rows.withColumn("likeliest", once(F.col("likeliest.name")))
-
-
-def _class_blocks(examples: DataFrame, label: str, size: int) -> Iterator[dict[str, float]]:
-    """All classes with their total weight, a block at a time."""
-    totals = examples.groupBy(label).agg(F.sum("weight")).toLocalIterator()
-    while block := dict(islice(totals, size)):
-        yield block
-
-
-def _guesses(scores: Column, prior: float, names: Column) -> Column:
-    def guess(score: Column, name: Column) -> Column:
-        return F.struct((-score - prior).alias("cost"), name.alias("name"))
-
-    return F.zip_with(scores, names, guess)
+    counts = _each_token(examples, "label", "weight").groupBy("token", "label").agg(F.sum("weight").alias("count"))
+    counts = materialize(counts)
+    is_start = F.col("token").isNull()
+    labels = counts.groupBy("label").agg(
+        F.log(F.sum(F.when(is_start, F.col("count")))).alias("prior"),
+        F.sum(F.when(~is_start, F.col("count"))).alias("label_total"),
+    )
+    tokens = counts.groupBy("token").agg(F.sum("count").alias("token_total"))
+    lift = F.col("count") / F.col("label_total") / F.col("token_total") * labels.select(F.sum("label_total")).scalar()
+    gains = join_groups(join_groups(counts.where(~is_start), tokens, ["token"]), labels, ["label"])
+    gains = gains.select("token", "label", F.log1p(lift * (1 - _SMOOTHING) / _SMOOTHING).alias("gain"))
+    commonest = labels.orderBy(F.desc("prior"), "label").limit(limit).select(F.lit(None), "label", F.lit(0.0))
+    model = materialize(gains.union(commonest))
+
+    met = join_groups(_each_token(texts, "text_id"), model, ["token"])
+    scores = join_groups(met.groupBy("text_id", "label").agg(F.sum("gain").alias("gain")), labels, ["label"])
+    best_first = [F.round(F.col("prior") + F.col("gain"), 9).desc(), F.asc("label")]
+    return top_per_group(scores, ["text_id"], best_first, limit).select("text_id", "label", "position")
+
+
+def _each_token(texts: DataFrame, *columns: str) -> DataFrame:
+    """One row for the hash of each token, and one with a null token that stands for the text itself."""
+    hashes = F.concat(F.array(F.lit(None)), F.transform("tokens", lambda token: F.xxhash64(token)))
+    return texts.select(*columns, F.explode(hashes).alias("token"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hirelake import entities
 from hirelake.feeds import EMPLOYEE_COUNTS
-from hirelake.functions.readings import id_of
 from hirelake.lake import open_lake
 from hirelake.layers.gold import SIZE_LABELS
 from hirelake.models.common import data_split, is_train
@@ -34,9 +33,8 @@ def company_size_inference(spark: SparkSession, source: str) -> DataFrame:
         "typical_followers": F.avg(F.log1p("follower_count")),
     }
     readings = (
-        lake.silver(EMPLOYEE_COUNTS)
-        .withColumn("company_id", id_of("company_id"))
-        .groupBy("company_id")
+        lake.keyed(EMPLOYEE_COUNTS)
+        .groupBy(F.col("company_key").alias("company_id"))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     companies = materialize(sizes.join(readings, "company_id", "left").fillna(_NO_READINGS, list(measures)))

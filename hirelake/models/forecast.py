@@ -1,6 +1,6 @@
 """Forecasting the number of new postings."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake import entities
@@ -9,18 +9,17 @@ from hirelake.lake import open_lake
 from hirelake.operators.joins import join_groups
 from hirelake.sources.scratch import materialize
 
-# The level follows recent weeks; the weekly rhythm changes slowly and is learned from a whole year.
-_LEVEL_DAYS = 8 * 7
-_RHYTHM_DAYS = 52 * 7
 
-
-def posting_volume_forecast(spark: SparkSession, source: str, days: int = 28) -> DataFrame:
+def posting_volume_forecast(
+    spark: SparkSession, source: str, days: int = 28, level_half_life: float = 3.0, rhythm_half_life: float = 26.0
+) -> DataFrame:
     """Forecast daily new postings per work type, with a backtest on the last days that sees only earlier ones.
 
-    A forecast is the type's recent daily level times a factor for the weekday. The factors are shared by all
-    types, since the rare ones have too few postings to show a rhythm of their own.
+    A forecast is the type's daily level times a factor for the weekday. The factors are shared by all types, since
+    the rare ones have too few postings to show a rhythm of their own. Every earlier day takes part, with a weight
+    that halves every so many weeks: quickly for the level, and slowly for the weekly rhythm.
     """
-    listings = entities.listings(open_lake(spark, source).silver(JOB_POSTINGS))
+    listings = entities.listings(open_lake(spark, source).keyed(JOB_POSTINGS))
     counts = materialize(
         listings.groupBy("formatted_work_type", "listing_day").agg(F.count_distinct("job_key").alias("postings"))
     )
@@ -32,17 +31,21 @@ def posting_volume_forecast(spark: SparkSession, source: str, days: int = 28) ->
     age = F.datediff("origin", "listing_day")
     known = counts.select("*", each_phase).where(age >= 0)
     days_known = F.unix_date("origin") - F.lit(first_day) + 1
-    levels = (
-        known.where(age < _LEVEL_DAYS)
-        .groupBy("phase", "formatted_work_type")
-        .agg(F.sum(F.col("postings") / F.least(days_known, F.lit(_LEVEL_DAYS))).alias("level"))
-    )
+
+    def decayed_postings(half_life: float) -> Column:
+        return F.col("postings") * F.pow(0.5, F.floor(age / 7) / half_life)
+
+    # The weights of all known days, also those without postings: a geometric series of weeks, and the odd days.
+    weekly_decay = 0.5 ** (1 / level_half_life)
+    oldest = F.pow(weekly_decay, F.floor(days_known / 7))
+    total_weight = 7 * (1 - oldest) / (1 - weekly_decay) + days_known % 7 * oldest
+    level = F.sum(decayed_postings(level_half_life) / total_weight).alias("level")
+    levels = known.groupBy("phase", "formatted_work_type").agg(level)
     weekday = F.weekday("listing_day").alias("weekday")
     rhythm = (
-        known.where(age < _RHYTHM_DAYS)
-        .groupBy("phase", weekday)
-        .agg(F.sum("postings").alias("total"))
-        .withColumn("factor", 7 * F.col("total") / F.sum("total").over(Window.partitionBy("phase")))
+        known.groupBy("phase", weekday)
+        .agg(F.sum(decayed_postings(rhythm_half_life)).alias("total"))
+        .withColumn("factor", 7 * F.try_divide("total", F.sum("total").over(Window.partitionBy("phase"))))
     )
 
     ahead = F.sequence(F.date_add("origin", 1), F.date_add("origin", days))

@@ -4,64 +4,60 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import entities
-from hirelake.functions.titles import seniority, title_core
+from hirelake.functions.titles import seniority, title_phrases
 from hirelake.lake import open_lake
 from hirelake.operators.components import connected_components
 from hirelake.operators.joins import join_groups
-from hirelake.operators.ranking import most_frequent, top_per_group
-from hirelake.operators.weights import counted
+from hirelake.operators.ranking import most_frequent
+from hirelake.operators.weights import copies_where, counted
 from hirelake.sources.scratch import materialize
 
-# A wording is a variant of another only if that one is this many times as common.
-_DOMINANCE = 3
-# In short titles one letter makes another occupation (baker, banker); very long ones are sentences.
-_MISSPELLABLE_LENGTHS = (8, 60)
-_TYPICAL_SKILLS = 3
-# With fewer skill tags than this, a wording's skills are chance and cannot speak against a match.
-_ENOUGH_TAGS = 10
+# A phrase is a misspelling of another only if that one is at least this many times as common.
+_DOMINANCE = 2
+# The share of a misspelled phrase's skill tags that are expected to follow the market instead of its occupation.
+_STRAY_TAGS = 0.3
+# Skills speak against a match if they fit the market better than the supposed occupation by these log odds.
+_DECISIVE_LOG_ODDS = 5
 
 
 def title_occupation_groups(spark: SparkSession, source: str) -> DataFrame:
     """Assign every job title to an occupation, so rankings are not split by spelling, seniority, place or shift.
 
-    Titles are first reduced to their core wording. A rare wording then joins a much more common one if it only
-    adds a remark after a comma or differs by a slip of the keyboard, unless their jobs ask for different skills.
+    Each whole title is taken apart into phrases. A rare phrase joins a commoner one from which it differs by a slip
+    of the keyboard, unless their jobs ask for different skills. A title's occupation is then that of its phrases
+    which most often is a title all by itself; failing that, the first that is not a known place.
+
     One row per exact title, with the seniority it names and its occupation's name, size and leading skill.
     """
     lake = open_lake(spark, source)
-    postings = materialize(counted(entities.postings(lake), "job_key", F.col("title").alias("job_title")))
-    titles = postings.groupBy("job_title").agg(F.sum("copies").alias("postings"))
-    titles = materialize(titles.withColumn("wording", title_core("job_title")))
-    title_skills = counted(postings.join(entities.job_skills(lake), "job_key"), "job_title", "skill_abr")
-    skills = counted(join_groups(title_skills, titles, ["job_title"]), "wording", "skill_abr")
-    skills = materialize(skills.withColumnRenamed("copies", "tags"))
-
-    merged = connected_components(_variant_links(titles, skills)).withColumnRenamed("node", "wording")
+    postings = materialize(counted(entities.postings(lake), "job_key", F.col("title").alias("job_title"), "location"))
+    titles = materialize(counted(postings, "job_title").withColumn("phrases", title_phrases("job_title")))
+    tags = postings.select("job_key", "job_title").distinct().join(entities.job_skills(lake), "job_key")
+    tags = materialize(counted(tags, "job_title", "skill_abr"))
+    uses = titles.select("*", F.posexplode("phrases").alias("order", "phrase"))
 
-    def by_occupation(rows: DataFrame) -> DataFrame:
-        rows = join_groups(rows, merged, ["wording"], "left")
-        return rows.withColumn("component", F.coalesce("component", "wording"))
+    phrase_tags = materialize(counted(join_groups(tags, uses.drop("copies"), ["job_title"]), "phrase", "skill_abr"))
+    merged = connected_components(_misspellings(counted(uses, "phrase"), phrase_tags))
+    uses = join_groups(uses, merged.withColumnRenamed("node", "phrase"), ["phrase"], "left")
+    uses = uses.withColumn("component", F.coalesce("component", "phrase"))
+    chosen = materialize(_naming_phrases(uses, postings.select("location").distinct()))
 
     occupations = (
-        by_occupation(titles)
-        .groupBy("component", "wording")
+        chosen.groupBy("component", "phrase")
         .agg(F.sum("postings").alias("postings"), F.count("*").alias("titles"))
         .groupBy("component")
         .agg(
-            F.nullif(most_frequent("wording", "postings"), F.lit("")).alias("occupation"),
+            F.nullif(most_frequent("phrase", "postings"), F.lit("")).alias("occupation"),
             F.sum("postings").alias("occupation_postings"),
             F.sum("titles").alias("occupation_titles"),
         )
     )
     leading_skills = (
-        by_occupation(skills)
-        .groupBy("component", "skill_abr")
-        .agg(F.sum("tags").alias("tags"))
+        counted(join_groups(tags, chosen, ["job_title"]), "component", "skill_abr")
         .groupBy("component")
-        .agg(most_frequent("skill_abr", "tags").alias("leading_skill"))
+        .agg(most_frequent("skill_abr", "copies").alias("leading_skill"))
     )
-    occupations = occupations.join(leading_skills, "component", "left")
-    return join_groups(by_occupation(titles), occupations, ["component"]).select(
+    return join_groups(chosen, occupations.join(leading_skills, "component", "left"), ["component"]).select(
         "job_title",
         "occupation",
         seniority("job_title").alias("seniority"),
@@ -72,34 +68,52 @@ def title_occupation_groups(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _variant_links(titles: DataFrame, skills: DataFrame) -> DataFrame:
-    """Edges from a wording ``a`` to the commonest wording ``b`` that it is a variant of.
+def _naming_phrases(uses: DataFrame, locations: DataFrame) -> DataFrame:
+    """For each title, its ``postings`` and the ``phrase`` and ``component`` that name its occupation."""
+    standing_alone = uses.groupBy("component").agg(copies_where(F.size("phrases") == 1).alias("alone"))
+    places = locations.select(F.explode(title_phrases("location")).alias("phrase"), F.lit(True).alias("is_place"))
+    judged = join_groups(join_groups(uses, standing_alone, ["component"]), places.distinct(), ["phrase"], "left")
+    best = F.min(F.struct(-F.col("alone"), F.isnotnull("is_place"), "order", "phrase", "component")).alias("best")
+    chosen = judged.groupBy("job_title", F.col("copies").alias("postings")).agg(best)
+    return chosen.select("job_title", "postings", "best.phrase", "best.component")
+
 
-    Wordings meet on shared spelling keys, and each is compared only with the commonest holder of a key.
+def _misspellings(phrases: DataFrame, tags: DataFrame) -> DataFrame:
+    """Edges from a phrase ``a`` to the commonest phrase ``b`` of which it is a credible misspelling.
+
+    Phrases meet on shared spelling keys. A key has one holder at most for each letter and each place in it.
     """
-    typical = top_per_group(skills, ["wording"], [F.desc("tags"), F.asc("skill_abr")], _TYPICAL_SKILLS)
-    profiles = typical.groupBy("wording").agg(F.collect_list("skill_abr").alias("skills"), F.sum("tags").alias("tags"))
-    wordings = titles.groupBy("wording").agg(F.sum("postings").alias("postings"))
-    wordings = wordings.join(profiles.where(F.col("tags") >= _ENOUGH_TAGS), "wording", "left")
-
-    own_keys = _spelling_keys(F.col("wording"))
-    commonest = F.max(F.struct("postings", "wording", "skills")).alias("usual")
-    holders = wordings.withColumn("key", F.explode(own_keys)).groupBy("key").agg(commonest)
-    without_remark = F.xxhash64(F.regexp_replace("wording", ",[^,]*$", ""))
-    seekers = wordings.withColumn("key", F.explode(F.array_append(own_keys, without_remark)))
-    return (
-        join_groups(seekers, holders, ["key"])
-        .where(F.col("usual.postings") >= _DOMINANCE * F.col("postings"))
-        .where(F.coalesce(F.arrays_overlap("skills", "usual.skills"), F.lit(True)))
-        .groupBy(F.col("wording").alias("a"))
-        .agg(F.max("usual")["wording"].alias("b"))
-    )
+    keyed = materialize(phrases.withColumn("key", F.explode(_spelling_keys(F.col("phrase")))))
+    rare, usual = (keyed.toDF(side, f"{side}_postings", "key") for side in "ab")
+    candidates = rare.join(usual, "key").where(F.col("b_postings") >= _DOMINANCE * F.col("a_postings"))
+    candidates = materialize(candidates.drop("key").distinct().where(_is_credible_slip()))
 
+    market_share = F.col("copies") / tags.select(F.sum("copies")).scalar()
+    market = counted(tags, "skill_abr").select("skill_abr", market_share.alias("market_share"))
+    totals = counted(tags, "phrase").toDF("b", "b_tags")
+    compared = join_groups(candidates.join(tags.toDF("a", "skill_abr", "a_skill_tags"), "a"), totals, ["b"])
+    compared = join_groups(compared, tags.toDF("b", "skill_abr", "b_skill_tags"), ["b", "skill_abr"], "left")
+    lift = F.coalesce("b_skill_tags", F.lit(0)) / F.col("b_tags") / F.col("market_share")
+    log_odds = F.sum(F.col("a_skill_tags") * F.log(_STRAY_TAGS + (1 - _STRAY_TAGS) * lift)).alias("log_odds")
+    evidence = join_groups(compared, market, ["skill_abr"]).groupBy("a", "b").agg(log_odds)
 
-def _spelling_keys(wording: Column) -> Column:
-    """Hashes of a wording and of each way to leave out one letter. One typo apart means a key in common."""
-    length = F.length(wording)
-    omissions = F.sequence(F.lit(0), F.when(length.between(*_MISSPELLABLE_LENGTHS), length).otherwise(0))
-    return F.transform(
-        omissions, lambda at: F.xxhash64(F.when(at == 0, wording).otherwise(F.overlay(wording, F.lit(""), at, 1)))
-    )
+    credible = candidates.join(evidence.where(F.col("log_odds") < -_DECISIVE_LOG_ODDS), ["a", "b"], "anti")
+    return credible.groupBy("a").agg(most_frequent("b", "b_postings").alias("b"))
+
+
+def _is_credible_slip() -> Column:
+    """Swapped or doubled letters make no other word, but a different letter may: baker, banker.
+
+    The shorter the phrase, the likelier that is, and the rarer it has to be to pass for a slip.
+    """
+    a_letters, b_letters = (F.sort_array(F.split(side, "")) for side in "ab")
+    a_single, b_single = (F.regexp_replace(side, r"(.)\1+", "$1") for side in "ab")
+    dominance = _DOMINANCE * (1 + F.pow(3, 7 - F.least(F.length("a"), F.length("b"))))
+    is_rare_enough = F.col("b_postings") >= dominance * F.col("a_postings")
+    return (a_letters == b_letters) | (a_single == b_single) | (is_rare_enough & (F.levenshtein("a", "b", 1) == 1))
+
+
+def _spelling_keys(phrase: Column) -> Column:
+    """Hashes of a phrase and of each way to leave out one letter. One slip apart means a key in common."""
+    omissions = F.sequence(F.lit(1), F.length(phrase) + 1)
+    return F.array_distinct(F.transform(omissions, lambda at: F.xxhash64(F.overlay(phrase, F.lit(""), at, 1))))

@@ -1,7 +1,9 @@
 """Filling in what a posting leaves out. Each result marks its held-out ``test`` rows, so accuracy can be tracked."""
 
 import math
+import sys
 
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from hirelake import entities
 from hirelake.functions.text import folded, words
 from hirelake.lake import Lake, open_lake
-from hirelake.models.common import categories, data_split, is_train, tagged_words, with_features, with_likeliest
+from hirelake.models.common import categories, data_split, is_train, likeliest, tagged_words
 from hirelake.operators.joins import join_groups
 from hirelake.operators.ranking import top_per_group
 from hirelake.operators.sizing import on_all_cores
@@ -21,17 +23,17 @@ DEFAULT_ANNUAL_PAY = 50_000.0
 
 # A word in the title counts this many times a word in the description.
 _TITLE_WEIGHT = 3
-# Pay this many times above or below its currency's median is a wrong period, not something to learn from.
-_IMPLAUSIBLE_PAY_FACTOR = 8
-# No currency has yearly pay outside this range.
-_CONCEIVABLE_PAY = (1e-6, 1e15)
+# One fit each: the error in log pay at which a row counts half, first against its currency and then against the fit.
+_HALVING_ERRORS = (1.0, 0.3)
 
 
-def pay_estimates(spark: SparkSession, source: str) -> DataFrame:
+def pay_estimates(spark: SparkSession, source: str, max_features: int = 1 << 24) -> DataFrame:
     """Estimate every posting's yearly pay from its title, level, work type, place, employer and currency.
 
     A ridge regression on log pay relative to the currency's median. So each trait scales pay by a factor, rare
-    traits stay close to 1, and what is learned in one currency carries over to the others.
+    traits stay close to 1, and what is learned in one currency carries over to the others. All train rows take
+    part, reweighted for a Cauchy loss, so that a yearly figure marked hourly pulls little. Traits are hashed to
+    eight times as many coefficients as there are traits, but at most ``max_features``, which bounds the model.
     """
     postings = entities.with_annual_pay(_identified_postings(open_lake(spark, source)))
     postings = postings.fillna({"currency": DEFAULT_CURRENCY}).withColumn("money", folded("currency"))
@@ -39,45 +41,52 @@ def pay_estimates(spark: SparkSession, source: str) -> DataFrame:
         "money", "formatted_experience_level", "formatted_work_type", "remote_allowed", "location", "company_id"
     )
     rows = materialize(
-        with_features(postings, tagged_words("title"), traits).select(
+        postings.select(
             F.col("job_key").alias("job_id"),
             "currency",
             data_split("job_key", "annual_pay").alias("data_split"),
             F.col("annual_pay").alias("stated_pay"),
             "money",
-            "features",
+            F.concat(tagged_words("title"), traits).alias("tokens"),
         )
     )
     shown = ["job_id", "currency", "data_split", "stated_pay"]
-    stated = rows.where(is_train() & F.col("stated_pay").between(*_CONCEIVABLE_PAY))
-    median_log_pay = F.percentile_approx(F.log("stated_pay"), 0.5).alias("level")
-    (overall_level,) = stated.agg(median_log_pay).first()
-    if overall_level is None:
+    log_pay = F.log(_positive_and_finite(F.col("stated_pay")))
+    median_log_pay = F.percentile_approx(log_pay, 0.5).alias("level")
+    overall_level, examples = rows.where(is_train()).agg(median_log_pay, F.count("*")).first()
+    if not examples:
         return rows.select(*shown, F.lit(DEFAULT_ANNUAL_PAY).alias("estimated_pay"))
 
-    levels = materialize(stated.groupBy("money").agg(median_log_pay))
+    (tokens,) = rows.select(F.explode("tokens")).agg(F.approx_count_distinct("col")).first()
+    features = min(2 ** math.ceil(math.log2(8 * tokens)), max_features)
+    levels = materialize(rows.where(is_train()).groupBy("money").agg(median_log_pay))
     rows = join_groups(rows, levels, ["money"], "left").fillna(overall_level, ["level"])
-    margin = math.log(_IMPLAUSIBLE_PAY_FACTOR)
-    examples = rows.withColumn("label", F.log("stated_pay") - F.col("level"))
-    examples = examples.where(is_train() & (F.abs("label") <= margin))
-    ridge = LinearRegression(regParam=2 / examples.count(), standardization=False, maxIter=30, solver="l-bfgs")
-    estimate = F.exp(F.col("level") + F.least(F.greatest("prediction", F.lit(-margin)), F.lit(margin)))
-    return ridge.fit(examples).transform(rows).select(*shown, estimate.alias("estimated_pay"))
+    rows = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features).transform(rows)
+
+    ridge = LinearRegression(
+        regParam=2 / examples, standardization=False, maxIter=20, solver="l-bfgs", weightCol="weight"
+    )
+    fitted = rows.withColumns({"label": log_pay - F.col("level"), "prediction": F.lit(0.0)})
+    for error in _HALVING_ERRORS:
+        weight = 1 / (1 + F.pow((F.col("label") - F.col("prediction")) / error, 2))
+        weighted = fitted.withColumn("weight", weight).drop("prediction")
+        fitted = ridge.fit(weighted.where(is_train())).transform(weighted)
+    estimate = _positive_and_finite(F.exp(F.col("level") + F.col("prediction")))
+    return fitted.select(*shown, estimate.alias("estimated_pay"))
 
 
 def experience_level_inference(spark: SparkSession, source: str) -> DataFrame:
     """Infer every posting's experience level from its title, description and work type."""
-    postings = _identified_postings(open_lake(spark, source))
-    rows = materialize(
-        with_features(postings, _text_tokens(), categories("formatted_work_type")).select(
-            F.col("job_key").alias("job_id"),
-            data_split("job_key", "formatted_experience_level").alias("data_split"),
-            F.col("formatted_experience_level").alias("stated_level"),
-            "features",
-        )
+    texts = _texts(
+        open_lake(spark, source),
+        F.concat(_text_tokens(), categories("formatted_work_type")),
+        data_split("job_key", "formatted_experience_level").alias("data_split"),
+        F.col("formatted_experience_level").alias("stated_level"),
+    )
+    examples = texts.where(is_train()).withColumns({"label": F.col("stated_level"), "weight": F.lit(1.0)})
+    return texts.join(likeliest(texts, examples, 1), "text_id", "left").select(
+        F.col("job_key").alias("job_id"), "data_split", "stated_level", F.col("label").alias("predicted_level")
     )
-    guessed = with_likeliest(rows, rows.where(is_train()).withColumn("weight", F.lit(1.0)), "stated_level", 1)
-    return guessed.withColumn("predicted_level", F.get("likeliest", 0)).drop("features", "likeliest")
 
 
 def skill_suggestions(spark: SparkSession, source: str, limit: int = 3) -> DataFrame:
@@ -86,16 +95,16 @@ def skill_suggestions(spark: SparkSession, source: str, limit: int = 3) -> DataF
     Each version of a job gives points to its own best skills. In training, the versions together weigh as one job.
     """
     lake = open_lake(spark, source)
-    versions = materialize(with_features(_identified_postings(lake), _text_tokens()).select("job_key", "features"))
+    versions = _texts(lake, _text_tokens())
     weights = versions.groupBy("job_key").agg((1 / F.count("*")).alias("weight"))
     tags = materialize(join_groups(entities.job_skills(lake), weights, ["job_key"]))
     train_tags = tags.withColumn("data_split", data_split("job_key", "skill_abr")).where(is_train())
 
     points = (
-        with_likeliest(versions, versions.join(train_tags, "job_key"), "skill_abr", limit)
-        .select("job_key", F.posexplode("likeliest").alias("place", "skill_abr"))
-        .groupBy("job_key", "skill_abr")
-        .agg(F.sum(limit - F.col("place")).alias("points"))
+        likeliest(versions, versions.join(train_tags.withColumnRenamed("skill_abr", "label"), "job_key"), limit)
+        .join(versions, "text_id")
+        .groupBy("job_key", F.col("label").alias("skill_abr"))
+        .agg(F.sum(limit + 1 - F.col("position")).alias("points"))
     )
     split = data_split("job_key", "tags").alias("data_split")
     return (
@@ -105,6 +114,17 @@ def skill_suggestions(spark: SparkSession, source: str, limit: int = 3) -> DataF
     )
 
 
+def _positive_and_finite(amount: Column) -> Column:
+    """Only an amount that has overflowed or vanished is changed, to the nearest one that a double can hold."""
+    return F.least(F.greatest(amount, F.lit(sys.float_info.min)), F.lit(sys.float_info.max))
+
+
+def _texts(lake: Lake, tokens: Column, *columns: Column) -> DataFrame:
+    """Each posting's tokens under a ``text_id``. They are stored, so that the ids hold even if a task runs again."""
+    text_id = F.monotonically_increasing_id().alias("text_id")
+    return materialize(_identified_postings(lake).select(text_id, "job_key", tokens.alias("tokens"), *columns))
+
+
 def _identified_postings(lake: Lake) -> DataFrame:
     return on_all_cores(entities.postings(lake).dropna(subset="job_key"))
 

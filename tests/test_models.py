@@ -2,18 +2,20 @@
 
 import math
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from hirelake.models.common import with_features, with_likeliest
+from hirelake.models import common
+from hirelake.models.common import likeliest
 from hirelake.models.employers import company_size_inference, employer_segments
 from hirelake.models.forecast import posting_volume_forecast
 from hirelake.models.occupations import title_occupation_groups
 from hirelake.models.postings import experience_level_inference, pay_estimates, skill_suggestions
 from hirelake.session import in_parallel
+from hirelake.sources.scratch import materialize
 from tests.comparing import assert_same_rows, defined, frame, queried, tuples
 from tests.exports import millis, posting, write_export
 
@@ -120,13 +122,34 @@ def test_nothing_is_learned_from_held_out_rows(spark, tmp_path):
     assert {row.skill_abr for row in skill_suggestions(spark, export).collect()} == {"FOOD"}
 
 
-def test_classes_learned_in_blocks_rank_as_in_one_model(spark):
-    texts = [(f"class {n % 5}", [f"w{n % 5}", f"w{n % 3}", "any"], 1.0 + (n % 5) ** 3) for n in range(20)]
-    examples = with_features(frame(spark, texts, "name STRING, words ARRAY<STRING>, weight DOUBLE"), F.col("words"))
-    whole, blocks = (
-        tuples(with_likeliest(examples, examples, "name", 4, size).select("words", "likeliest")) for size in (5, 2)
-    )
-    assert_same_rows(blocks, whole)
+def test_a_thousand_labels_cost_no_more_writes_than_two(spark, monkeypatch):
+    def writes_for(labels: int) -> int:
+        rows = [(n, f"class {n}", [f"own {n}", f"shared {n % 7}"], 1.0 + (n == 1)) for n in range(labels)]
+        texts = frame(spark, [*rows, (-1, None, ["unseen"], 0.0)], schema)
+        monkeypatch.setattr(common, "materialize", counter := Mock(wraps=materialize))
+        guesses = likeliest(texts, texts.dropna(), 1).select("text_id", "label")
+        assert_same_rows(guesses, [(-1, "class 1"), *(row[:2] for row in rows)])
+        return counter.call_count
+
+    schema = "text_id BIGINT, label STRING, tokens ARRAY<STRING>, weight DOUBLE"
+    assert writes_for(1000) == writes_for(2)
+
+
+def test_pay_far_from_the_median_is_learned_but_a_lone_mistake_is_not(spark, tmp_path):
+    stated = [("Cook", "30000")] * 300 + [("Surgeon", "600000")] * 200 + [("Cook", "62400000")]
+    postings = [
+        posting(5 * n + 1, title=title, med_salary=pay, pay_period="YEARLY") for n, (title, pay) in enumerate(stated)
+    ]
+    estimates = pay_estimates(spark, write_export(tmp_path, job_postings=postings), max_features=1 << 10)
+    wanted = {30_000: 30_000, 600_000: 600_000, 62_400_000: 30_000}
+    assert dict(tuples(estimates.select("stated_pay", "estimated_pay"))) == pytest.approx(wanted, rel=0.05)
+
+
+def test_the_forecast_remembers_days_of_any_age(spark, tmp_path):
+    listed = [("2020-01-06", "Contract"), ("2024-01-01", "Other")]
+    postings = [posting(1, original_listed_time=millis(day), formatted_work_type=kind) for day, kind in listed]
+    rows = posting_volume_forecast(spark, write_export(tmp_path, job_postings=postings))
+    assert rows.where("formatted_work_type = 'Contract' AND forecast_postings > 0").count() == 8
 
 
 def test_segments_explain_how_employers_differ(spark, medium_export):
@@ -174,7 +197,20 @@ def test_the_backtest_learns_the_weekly_rhythm_without_seeing_its_own_days(spark
             assert row.actual_postings is None
 
 
+def test_occupations_agree_with_hand_coded_titles(spark, tmp_path, medium_export):
+    coded = pd.read_parquet(f"{medium_export}/title_labels.parquet").dropna()
+    export = write_export(tmp_path, job_postings=[posting(n, title=title) for n, title in enumerate(coded.title)])
+    rows = coded.merge(title_occupation_groups(spark, export).toPandas(), left_on="title", right_on="job_title")
+
+    def pairs(*keys: str) -> int:
+        return sum(math.comb(size, 2) for size in rows.groupby(list(keys)).size())
+
+    agreed = pairs("occupation", "occupation_code")
+    assert agreed / pairs("occupation") > 0.95 and agreed / pairs("occupation_code") > 0.95
+
+
 def test_variants_of_a_title_share_an_occupation(spark, tmp_path):
+    long_title = "regional coordinator for the maintenance of rolling stock and signalling equipment"
     variants = {
         "data analyst": ["Data Analyst"] * 9
         + ["Senior Data Analyst", " DATA  ANALYST ", "Data Analyst - Ashby", "Data Analyst, Brill", "Data Analsyt"],
@@ -182,6 +218,13 @@ def test_variants_of_a_title_share_an_occupation(spark, tmp_path):
         "baker": ["Baker"] * 9,
         "banker": ["Banker"],
         "team lead": ["Team Lead"],
+        "nurse": ["Night Shift - Nurse"],
+        "welder": ["Night Shift - Welder", "Ashby: Welder", "New Site, Welder"],
+        "accountant": ["Remote | Accountant"],
+        "engineer": ["Senior (m/f) Engineer"],
+        "cashier": ["Cashier"] * 3 + ["Casheir"],
+        "head of sales": ["Head of Sales", "Vice President, Sales", "Director of Sales"],
+        long_title: [long_title] * 3 + [long_title.replace("regional", "reginal")],
     }
     titles = [(title, occupation) for occupation, spellings in variants.items() for title in spellings]
     export = write_export(tmp_path, job_postings=[posting(n, title=title) for n, (title, _) in enumerate(titles)])
