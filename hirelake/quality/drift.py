@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hirelake.feeds import JOB_POSTINGS
 from hirelake.lake import Lake, WarehouseLake, open_lake
 from hirelake.layers import silver
+from hirelake.layers.bronze import BronzeTable
 from hirelake.quality.profiles import missing_values
 from hirelake.sources.replay import staging_folder
 from hirelake.sources.stage import list_files
@@ -14,42 +15,50 @@ from hirelake.warehouse import Warehouse
 # A change of fewer standard errors than this may be chance.
 _SIGNIFICANT_Z = 3
 
+_KEPT_ROW, _WHOLE_RECORD = "(kept row)", "(whole record)"
+
 
 def posting_delivery_drift(
     spark: SparkSession, source: str, stage: str | None = None, min_change: float = 0.05
 ) -> DataFrame:
     """Compare the share of missing values per column between staged postings and those already loaded.
 
-    Cleaning turns a new spelling of a date or a salary into nulls without complaint. Run before a refresh, this
-    shows it: a column has ``drifted`` if its share moved by ``min_change`` and by more than chance explains. The
-    new files of ``stage`` (by default an export's archived ones) are loaded into scratch space only.
+    Cleaning turns a new spelling of a date or a salary into nulls, or drops its rows, without complaint. Run before
+    a refresh, this shows it. Columns are measured once typed but before any row is dropped. Two more lines give the
+    shares that are no ``(kept row)`` and no ``(whole record)``, which rise if a field is added or removed. A line
+    has ``drifted`` if its share moved by ``min_change`` and by more than chance explains. The new files of
+    ``stage`` (by default an export's archived ones) are loaded into scratch space only.
     """
     lake = open_lake(spark, source)
     staged = _waiting_postings(lake, staging_folder(spark, stage or source, JOB_POSTINGS))
+    loaded = lake.warehouse.bronze(JOB_POSTINGS) if isinstance(lake, WarehouseLake) else None
     pooled = F.expr("try_divide(loaded_nulls + staged_nulls, loaded_rows + staged_rows)")
     variance = pooled * (1 - pooled) * F.expr("try_divide(1, loaded_rows) + try_divide(1, staged_rows)")
     change = F.col("staged_null_share") - F.col("loaded_null_share")
     drifted = (F.abs(change) >= min_change) & (F.abs("z_score") >= _SIGNIFICANT_Z)
     return (
-        _null_shares(lake.silver(JOB_POSTINGS), "loaded")
-        .join(_null_shares(staged, "staged"), "column_name")
+        _null_shares(lake.typed(JOB_POSTINGS), loaded, "loaded")
+        .join(_null_shares(silver.with_evidence(JOB_POSTINGS, staged.rows()), staged, "staged"), "column_name")
         .withColumn("z_score", F.try_divide(change, F.sqrt(variance)))
         .withColumn("drifted", drifted.eqNullSafe(True))
         .drop("loaded_nulls", "staged_nulls")
     )
 
 
-def _waiting_postings(lake: Lake, stage: str) -> DataFrame:
+def _waiting_postings(lake: Lake, stage: str) -> BronzeTable:
     files = list_files(lake.spark, stage)
     if isinstance(lake, WarehouseLake):
         files = lake.warehouse.bronze(JOB_POSTINGS).not_loaded(files)
     trial = Warehouse(lake.spark).bronze(JOB_POSTINGS)
     trial.load(stage, files)
-    return silver.clean(JOB_POSTINGS, trial.rows())
+    return trial
 
 
-def _null_shares(postings: DataFrame, side: str) -> DataFrame:
-    return missing_values(postings).select(
+def _null_shares(typed: DataFrame, bronze: BronzeTable | None, side: str) -> DataFrame:
+    verdicts = F.when(F.col("row_kept"), True).alias(_KEPT_ROW), F.lit(True).alias(_WHOLE_RECORD)
+    counts = missing_values(typed.select(*silver.SPECS[JOB_POSTINGS].columns, *verdicts))
+    malformed = F.when(F.col("column_name") == _WHOLE_RECORD, bronze.rejects().count() if bronze else 0).otherwise(0)
+    return counts.withColumns({name: F.col(name) + malformed for name in ("row_count", "null_count")}).select(
         "column_name",
         F.col("row_count").alias(f"{side}_rows"),
         F.col("null_count").alias(f"{side}_nulls"),

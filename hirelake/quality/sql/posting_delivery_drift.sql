@@ -1,12 +1,24 @@
-WITH delivered AS (
-    WITH job_postings AS (FROM bronze_job_postings) {include silver_job_postings}
-), sides AS (
-    SELECT 'loaded' AS side, count(*) AS total, count(COLUMNS(*)) FROM silver_job_postings
-    UNION ALL SELECT 'staged', count(*), count(COLUMNS(* EXCLUDE (file_path))) FROM delivered
+WITH both_sides AS (
+    SELECT 'loaded' AS side, * FROM job_postings
+    UNION ALL SELECT 'staged', * EXCLUDE (file_path) FROM bronze_job_postings
+), typed AS (
+    WITH job_postings AS (FROM both_sides) {include typed_postings}
+), counts AS (
+    SELECT side, count(outcome) AS total, count(*) FILTER (outcome = 'kept') AS "(kept row)",
+        count(COLUMNS(* EXCLUDE (side, outcome)))
+    FROM (VALUES ('loaded'), ('staged')) AS sides (side)
+    LEFT JOIN typed USING (side)
+    GROUP BY side
+), measures AS (
+    SELECT side, column_name, total, filled
+    FROM counts UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE (side, total))))
+    UNION ALL SELECT 'loaded', '(whole record)', count(*), count(*) FROM job_postings
+    UNION ALL SELECT 'staged', '(whole record)', count(*), count(*) FILTER (is_whole)
+    FROM staged_csv_records WHERE target_table = 'job_postings'
 ), shares AS (
     SELECT *, (total - filled) / nullif(total, 0) AS null_share,
         sum(total - filled) OVER same_column / nullif(sum(total) OVER same_column, 0) AS pooled
-    FROM sides UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE (side, total))))
+    FROM measures
     WINDOW same_column AS (PARTITION BY column_name)
 )
 SELECT loaded.column_name, loaded.total AS loaded_rows, loaded.null_share AS loaded_null_share,

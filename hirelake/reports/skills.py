@@ -1,6 +1,6 @@
 """Which skills are asked for, where, together with what, and at what pay."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import entities
@@ -33,19 +33,28 @@ def skill_demand_by_industry(spark: SparkSession, source: str) -> DataFrame:
 
 
 def skill_demand_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Rising and fading skills: each one's share of a month's tagged jobs, against the calendar month before."""
+    """Rising and fading skills: each one's share of a month's tagged jobs, against the calendar month before.
+
+    A skill that has just vanished has a row with no jobs. Months without any tagged job have no rows, and the
+    change after such a month is null.
+    """
     lake = open_lake(spark, source)
     listed = entities.postings(lake).withColumn("listing_month", month_of("original_listed_time"))
     tags = distinct_filled(listed, "job_key", "listing_month").join(entities.job_skills(lake), "job_key")
-    totals = tags.groupBy("listing_month").agg(F.count_distinct("job_key").alias("tagged_jobs"))
+    totals = materialize(tags.groupBy("listing_month").agg(F.count_distinct("job_key").alias("tagged_jobs")))
     demand = tags.groupBy("listing_month", "skill_abr").agg(F.count("*").alias("jobs"))
-    calendar = Window.partitionBy("skill_abr").orderBy(12 * F.year("listing_month") + F.month("listing_month"))
-    previous_share = F.coalesce(F.max("job_share").over(calendar.rangeBetween(-1, -1)), F.lit(0))
-    return (
+    share, next_month = F.col("jobs") / F.col("tagged_jobs"), F.add_months("listing_month", 1).alias("listing_month")
+    as_current = F.struct("listing_month", "jobs", F.lit(0.0).alias("earlier_share"))
+    as_earlier = F.struct(next_month, F.lit(0).alias("jobs"), share.alias("earlier_share"))
+    compared = (
         join_groups(demand, totals, ["listing_month"])
-        .select(*demand.columns, (F.col("jobs") / F.col("tagged_jobs")).alias("job_share"))
-        .withColumn("share_change", F.col("job_share") - previous_share)
+        .select("skill_abr", F.inline(F.array(as_current, as_earlier)))
+        .groupBy("listing_month", "skill_abr")
+        .agg(F.sum("jobs").alias("jobs"), F.sum("earlier_share").alias("earlier_share"))
     )
+    months = totals.join(totals.select(next_month, F.lit(True).alias("follows_one")), "listing_month", "left")
+    change = F.when(F.col("follows_one"), share - F.col("earlier_share")).alias("share_change")
+    return join_groups(compared, months, ["listing_month"]).select(*demand.columns, share.alias("job_share"), change)
 
 
 def skill_pairs(spark: SparkSession, source: str) -> DataFrame:

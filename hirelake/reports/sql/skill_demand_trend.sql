@@ -6,12 +6,13 @@ WITH tags AS (
 ), totals AS (
     SELECT listing_month, count(DISTINCT job_key) AS tagged_jobs FROM tags GROUP BY listing_month
 ), shares AS (
-    SELECT listing_month, skill_abr, count(*) AS jobs, count(*) / any_value(tagged_jobs) AS job_share
-    FROM tags
-    JOIN totals USING (listing_month)
+    SELECT listing_month, skill_abr, count(job_key) AS jobs, count(job_key) / any_value(tagged_jobs) AS job_share
+    FROM (FROM totals, (SELECT DISTINCT skill_abr FROM tags))
+    LEFT JOIN tags USING (listing_month, skill_abr)
     GROUP BY listing_month, skill_abr
 )
-SELECT this.*, this.job_share - coalesce(earlier.job_share, 0) AS share_change
+SELECT this.*, this.job_share - earlier.job_share AS share_change
 FROM shares AS this
 LEFT JOIN shares AS earlier
     ON earlier.skill_abr = this.skill_abr AND earlier.listing_month = this.listing_month - INTERVAL 1 MONTH
+WHERE this.jobs > 0 OR earlier.jobs > 0

@@ -11,8 +11,10 @@ from hirelake.functions.dates import day_of, month_of, seconds_between, week_of
 from hirelake.functions.text import folded
 from hirelake.lake import Lake, open_lake
 from hirelake.layers import silver
-from hirelake.operators.frames import distinct_filled
+from hirelake.operators.frames import distinct_filled, filled
+from hirelake.operators.joins import join_groups
 from hirelake.operators.timelines import chains
+from hirelake.sources.scratch import materialize
 
 _SECONDS_PER_DAY = 24 * 60 * 60
 
@@ -83,17 +85,32 @@ def repost_chains(spark: SparkSession, source: str, max_gap_days: int = 30) -> D
     return found.toDF(*vacancy, "first_listed", "last_listed", "jobs", "first_job_id")
 
 
-def employer_hiring_cohorts(spark: SparkSession, source: str) -> DataFrame:
-    """Whether employers come back: of those that first posted in a month, the share that posts in each later one."""
-    listed = entities.postings(open_lake(spark, source)).withColumn("listing_month", month_of("original_listed_time"))
-    months_later = F.months_between("listing_month", "cohort_month").cast("int")
-    return (
-        distinct_filled(listed, "company_id", "listing_month")
+def employer_hiring_cohorts(
+    spark: SparkSession, source: str, first_year: int = 1990, last_year: int = 2099
+) -> DataFrame:
+    """Whether employers come back: of those that first posted in a month, the share that posts in each later one.
+
+    Every month up to the latest has a row, also if nobody returns in it. Listings outside ``first_year`` to
+    ``last_year`` are mistakes, such as a time given in seconds, and do not count. Employers that have no other
+    are reported apart, in one row without a month.
+    """
+    listed = filled(entities.postings(open_lake(spark, source)), "company_id", "original_listed_time")
+    is_plausible = F.year("original_listed_time").between(first_year, last_year)
+    returns = materialize(
+        listed.select("company_id", F.when(is_plausible, month_of("original_listed_time")).alias("listing_month"))
+        .distinct()
         .withColumn("cohort_month", F.min("listing_month").over(Window.partitionBy("company_id")))
-        .groupBy("cohort_month", months_later.alias("months_later"))
+        .groupBy("cohort_month", "listing_month")
         .agg(F.count("*").alias("employers"))
-        .withColumn("retention", F.col("employers") / F.max("employers").over(Window.partitionBy("cohort_month")))
     )
+    cohorts = returns.where("cohort_month <=> listing_month").selectExpr("cohort_month", "employers AS members")
+    cohorts = cohorts.withColumn("last_month", returns.select(F.max("listing_month")).scalar())
+    horizon = F.months_between("last_month", "cohort_month").cast("int")
+    grid = cohorts.withColumn("months_later", F.explode_outer(F.sequence(F.lit(0), horizon)))
+    grid = grid.withColumn("listing_month", F.add_months("cohort_month", "months_later"))
+    retention = F.when(F.isnotnull("cohort_month"), F.col("employers") / F.col("members")).alias("retention")
+    grid = join_groups(grid, returns, ["cohort_month", "listing_month"], "left").fillna(0, ["employers"])
+    return grid.select("cohort_month", "months_later", "employers", retention)
 
 
 def _lifetimes(lake: Lake) -> DataFrame:
