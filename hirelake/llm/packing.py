@@ -10,13 +10,13 @@ from itertools import accumulate, count
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirelake.llm import tokens
 from hirelake.llm.batches import Columns, in_tasks, text_batches
 
-_SEQUENCES_PER_TASK = 1 << 32
+_SEQUENCES_PER_PARTITION = 1 << 32
 _PIECE_COLUMNS = "start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY, sequence_id BIGINT, offset BIGINT"
 
 
@@ -59,15 +59,16 @@ def pack_documents(
                 yield Piece(doc_id, start, length, len(own), own[start : start + length].tobytes())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        packer = HarmonicPacker(capacity, classes)
-        sequence_ids = count(TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
+        packer, sequence_ids = HarmonicPacker(capacity, classes), None
         for batch, texts in text_batches(batches, tokens.BATCH_BYTES):
+            sequence_ids = sequence_ids or count(batch["partition"][0].as_py() * _SEQUENCES_PER_PARTITION)
             closed = filter(None, map(packer.add, pieces_of(batch["doc_id"].to_pylist(), texts)))
             yield from _placed(list(closed), sequence_ids)
-        yield from _placed(packer.finish(), sequence_ids)
+        yield from _placed(packer.finish(), sequence_ids or count())
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return in_tasks(documents.select("doc_id", "text"), pack, f"doc_id {id_type}, {_PIECE_COLUMNS}")
+    texts = documents.select("doc_id", "text", F.spark_partition_id().alias("partition"))
+    return in_tasks(texts, pack, f"doc_id {id_type}, {_PIECE_COLUMNS}")
 
 
 def piece_lengths(size: int, capacity: int, classes: int, max_padding: float) -> list[int]:

@@ -63,6 +63,11 @@ def test_repeated_rows_and_null_ids_are_documents_of_their_own(spark):
     assert "Exchange" not in plan_of(packed)
 
 
+def test_sequence_ids_stay_apart_if_one_task_packs_several_partitions(spark):
+    packed = pack_documents(documents(spark, ["a b c"] * 8), tokenizer_path(BYTE_TOKENIZER), 1, capacity=4)
+    assert sequence_lengths(records(packed.coalesce(1))) == [4] * 8
+
+
 def test_the_corpus_is_packed_with_little_padding(spark, medium_export):
     ids = library_ids(BYTE_TOKENIZER, [row["text"] for row in sample_table(medium_export, "documents")])
     pieces = records(queries.packed_pieces(spark, medium_export))
