@@ -8,6 +8,7 @@ empty table into an empty one.
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.llm import language, line_labelling, packing, queries, simhash
+from hirelake.llm.batches import spread
 from hirelake.sources.scratch import materialize
 
 
@@ -46,7 +47,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is stored in shared scratch space and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = spread(queries.read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
