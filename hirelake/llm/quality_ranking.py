@@ -23,11 +23,17 @@ _BINS_PER_UNIT = 64
 
 
 @dataclass(frozen=True)
-class Cut:
-    """The ``strength`` below which the lowest ``quantile`` of the corpus lies."""
+class Ranking:
+    """For evenly spaced ``strengths``, the share of the corpus below each; and the one of them that is the ``cut``."""
 
-    quantile: float
-    strength: float
+    strengths: np.ndarray
+    quantiles: np.ndarray
+    cut: int
+
+    def quantile_of(self, strength: Column) -> Column:
+        listed = F.expr(f"array({', '.join(f'{quantile!r}D' for quantile in self.quantiles.tolist())})")
+        place = F.floor(strength * _BINS_PER_UNIT) - round(self.strengths[0] * _BINS_PER_UNIT)
+        return F.get(listed, place.cast("int"))
 
 
 def classify_quality(
@@ -39,9 +45,10 @@ def classify_quality(
 ) -> DataFrame:
     """Score every document, after learning from ``labels`` (``doc_id``, ``quality`` 0 or 1) that 1 beats 0.
 
-    Returns for each row ``doc_id``, ``strength``, ``score`` (0 to 1) and ``predicted``. The weights are fitted on
-    at most ``max_pairs`` pairs. The lowest ``quantile`` of all documents is predicted 0; by default that is the
-    quantile which contradicts the fewest labels. Scores are scaled so that it lies at ``cut_score``.
+    Returns for each row ``doc_id``, ``strength``, its ``quantile`` in the corpus, ``score`` (0 to 1) and
+    ``predicted``. The weights are fitted on at most ``max_pairs`` pairs. Documents below the given ``quantile`` are
+    predicted 0; by default that is the quantile which contradicts the fewest labels. Scores are scaled so that it
+    lies at ``cut_score``.
 
     A null text is scored as an empty one. Equal texts tie and are on one side of the cut, and repeated rows stay.
     Labels that are null or name no document are ignored. If they give no pair, all strengths are 0 and all rows
@@ -52,10 +59,11 @@ def classify_quality(
     labelled = features.join(labels, "doc_id")
     weights = fit_strengths(features, preference_pairs(labelled, max_pairs), max_pairs)
     strength = strength_of(weights).alias("strength")
-    cut = quantile_cut(features.select(strength), labelled.select(strength, "quality"), quantile)
+    ranking = rank_corpus(features.select(strength), labelled.select(strength, "quality"), quantile)
 
-    logit = F.col("strength") - cut.strength + math.log(cut_score / (1 - cut_score))
-    scored = features.select("doc_id", strength).withColumn("score", 1 / (1 + F.exp(-logit)))
+    odds = F.exp(F.col("strength") - float(ranking.strengths[ranking.cut])) * cut_score / (1 - cut_score)
+    scores = {"quantile": ranking.quantile_of(F.col("strength")), "score": odds / (1 + odds)}
+    scored = features.select("doc_id", strength).withColumns(scores)
     return scored.withColumn("predicted", (F.col("score") >= cut_score).cast("int"))
 
 
@@ -102,8 +110,8 @@ def strength_of(weights: np.ndarray) -> Column:
     return sum(F.col("features")[place] * float(weight) for place, weight in enumerate(weights))
 
 
-def quantile_cut(strengths: DataFrame, labelled: DataFrame, quantile: float | None) -> Cut:
-    """Find a quantile of all ``strength`` values, to within 1/64, from their histogram.
+def rank_corpus(strengths: DataFrame, labelled: DataFrame, quantile: float | None) -> Ranking:
+    """Find the quantiles of all ``strength`` values, to within 1/64, from their histogram.
 
     Features and weights are bounded, and so is the histogram. Without a ``quantile``, the labelled rows choose the
     one that puts the fewest of them on the wrong side, also if it is moved a little, so that it hugs neither class.
@@ -112,7 +120,7 @@ def quantile_cut(strengths: DataFrame, labelled: DataFrame, quantile: float | No
     counts = (F.count_if(F.col("quality").eqNullSafe(quality)) for quality in (None, 0, 1))
     histogram = rows.groupBy(F.floor(F.col("strength") * _BINS_PER_UNIT)).agg(*counts).collect()
     if not histogram:
-        return Cut(0.0, 0.0)
+        return Ranking(np.zeros(1), np.zeros(1), 0)
     bins, *counts = np.array(sorted(histogram)).T
     edges = np.arange(bins[0] - _BINS_PER_UNIT, bins[-1] + _BINS_PER_UNIT)
     below, bad_below, good_below = (np.append(0, each.cumsum())[bins.searchsorted(edges)] for each in counts)
@@ -122,5 +130,4 @@ def quantile_cut(strengths: DataFrame, labelled: DataFrame, quantile: float | No
     else:
         misses = np.abs(below - quantile * below[-1])
     best = np.flatnonzero(misses == misses.min())
-    chosen = best[(len(best) - 1) // 2]
-    return Cut(float(below[chosen] / below[-1]), float(edges[chosen] / _BINS_PER_UNIT))
+    return Ranking(edges / _BINS_PER_UNIT, below / below[-1], cut=best[(len(best) - 1) // 2])

@@ -50,7 +50,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _fold(5) == 0
     labels = read_table(spark, folder, "labels").where(~held_out)
     scored = classify_quality(_documents(spark, folder), labels, cut_score=0.3)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength", "quantile")
 
 
 def content_verdicts(spark: SparkSession, folder: str) -> DataFrame:

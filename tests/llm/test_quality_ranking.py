@@ -5,7 +5,7 @@ import pytest
 
 from hirelake.llm import queries
 from hirelake.llm.measures import FEATURES
-from hirelake.llm.quality_ranking import classify_quality, fit_strengths, preference_pairs, quantile_cut
+from hirelake.llm.quality_ranking import classify_quality, fit_strengths, preference_pairs, rank_corpus
 from tests.comparing import frame, tuples
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, records, sample_table, very_long_text
 
@@ -34,8 +34,9 @@ def test_pairs_are_bounded_and_always_prefer_the_better_label(spark):
 
 def test_a_given_quantile_is_taken_over_all_documents(spark):
     strengths = spark.range(1000).selectExpr("id / 10 AS strength")
-    cut = quantile_cut(strengths, strengths.selectExpr("strength", "1 AS quality").limit(3), quantile=0.25)
-    assert cut.quantile == 0.25 and 24.9 < cut.strength <= 25
+    ranking = rank_corpus(strengths, strengths.selectExpr("strength", "1 AS quality").limit(3), quantile=0.25)
+    assert ranking.quantiles[ranking.cut] == 0.25 and 24.9 < ranking.strengths[ranking.cut] <= 25
+    assert tuples(strengths.select(ranking.quantile_of(strengths.strength))) == [(n / 1000,) for n in range(1000)]
 
 
 def test_held_out_labels_are_predicted(spark, medium_export):
@@ -43,6 +44,8 @@ def test_held_out_labels_are_predicted(spark, medium_export):
     rows = records(queries.quality_scores(spark, medium_export))
     assert [row["held_out"] for row in rows] == [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in range(len(rows))]
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in rows)
+    rejected = [row["quantile"] for row in rows if not row["predicted"]]
+    assert max(rejected) < len(rejected) / len(rows) == min(row["quantile"] for row in rows if row["predicted"])
     for quality in (0, 1):
         tested = [row for row in rows if row["held_out"] and truth.get(row["doc_id"]) == quality]
         assert np.mean([row["predicted"] == quality for row in tested]) > 0.9
