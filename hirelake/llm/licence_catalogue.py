@@ -95,7 +95,7 @@ _CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 # Sentences from the bodies of licences and notices.
 _BODY_SENTENCES = {
-    "all_rights_reserved": r"(?:(?:copyright|c) .* )?all rights reserved",
+    "all_rights_reserved": r"(?:.* )?(?<!not )all rights reserved",
     "no_reproduction": r"no part of this .* may be reproduced .* without .*permission.*",
     "mit_permission": r"permission is hereby granted free of charge to any person obtaining a copy of this software .*",
     "mit_notice": r"the above copyright notice and this permission notice shall be included in all copies .*",

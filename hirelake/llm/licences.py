@@ -23,7 +23,7 @@ NO_LICENCE = "none"
 # A sentence ends at a stop, unless that belongs to an initial or a common abbreviation; at a colon that opens a
 # list; and at an empty line.
 _SENTENCE_END = re.compile(
-    r"(?i)[.!?](?<!\b[a-z]\.)(?<!\b(?:inc|ltd|ver)\.)[\"')]*(?=\s|$)"
+    r"(?i)[.!?](?<!\b(?-i:[A-Zv])\.)(?<!\b(?:inc|ltd|ver)\.)[\"')]*(?=\s|$)"
     r"|:(?:(?=[ \t]*\r?\n)|(?<=conditions:)|(?<= met:))"
     r"|\n[ \t#*/;>-]*\r?(?=\n)"
 )
@@ -115,7 +115,10 @@ class LicenceScanner:
         return found
 
     def _sentences_in_lines(self, text: str, lines: list[tuple[int, int]]) -> Iterator[Sentence]:
-        """A line break may wrap a sentence or end one that has no stop, so the longest known reading wins."""
+        """A line break may wrap a sentence or end one without a stop.
+
+        The longest known reading wins, unless it reads the same without its first line.
+        """
         words = [normalised(text[start:end]) for start, end in lines]
         has_keyword = [bool(self.keyword.search(text[start:end])) for start, end in lines]
         first = 0
@@ -125,6 +128,8 @@ class LicenceScanner:
                 stops = [len(lines), *stops]
             readings = ((self._identify(words[first:stop]), stop) for stop in stops if any(has_keyword[first:stop]))
             identifier, stop = next((reading for reading in readings if reading[0]), (None, first + 1))
+            if identifier and self._identify(words[first + 1 : stop]) == identifier:
+                identifier, stop = self._identify(words[first : first + 1]), first + 1
             if any(words[first:stop]):
                 yield Sentence(identifier, lines[first][0], lines[stop - 1][1])
             first = stop

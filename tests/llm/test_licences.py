@@ -66,7 +66,7 @@ def test_every_rule_is_made_of_known_sentences():
 
 def test_a_notice_is_found_anywhere_and_the_strictest_category_counts(spark):
     first, last = "Released under the MIT License.", "Licensed under CC BY-NC 4.0."
-    text = f"😀 {prose(1)} {first}\n{very_long_text()}\n{last}"
+    text = f"😀 {prose(1)} {first}\n{very_long_text()}\nA heading\n{last}"
     found, *others = records(scan_licences(documents(spark, [text, *AWKWARD_TEXTS])))
     assert [text[span["start"] : span["end"]] for span in found["licence_spans"]] == [first, last]
     assert (found["licences"], found["licence_category"]) == (["CC-BY-NC-4.0", "MIT"], "restricted")
