@@ -5,7 +5,6 @@ another is the logistic function of the difference of their strengths. Preferenc
 between good and bad is drawn afterwards, at a quantile of the strengths of the whole corpus.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
