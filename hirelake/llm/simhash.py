@@ -109,9 +109,10 @@ def drop_near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) ->
     identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
     fingerprints = _fingerprints(documents.select(identity.alias("identity"), "text"), simhash)
     classes = _classes(fingerprints, "identity", simhash)
-    chosen = classes.where(F.col("identity") == F.col("component_id")).select("identity")
-    rows = documents.select(identity.alias("identity"), F.struct("*").alias("row"))
-    return rows.join(chosen, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+    # With one plain key for both steps, removing repeats reuses the partitions of the join.
+    chosen = classes.where(F.col("identity") == F.col("component_id")).select(F.to_json("identity").alias("key"))
+    rows = documents.select(F.to_json(identity).alias("key"), F.struct("*").alias("row"))
+    return rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:

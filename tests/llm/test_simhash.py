@@ -10,8 +10,8 @@ import xxhash
 from hirelake.llm import queries
 from hirelake.llm.groups import star_links
 from hirelake.llm.simhash import Ring, SimHash, drop_near_duplicates, fingerprint_links, near_duplicate_groups
-from tests.comparing import assert_same_rows, frame, tuples
-from tests.llm.corpus import AWKWARD_TEXTS, least_reachable, prose, records, sample_table
+from tests.comparing import assert_same_rows, frame, plan_of, tuples
+from tests.llm.corpus import AWKWARD_TEXTS, documents, least_reachable, prose, records, sample_table
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -86,3 +86,9 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     groups = records(near_duplicate_groups(docs).fillna(-1, ["component_id"]), "component_id")
     assert [row["component_id"] for row in groups] == [-1, 2, 2, 2, 4, 4, 8, 8, 8]
     assert_same_rows(drop_near_duplicates(docs), [rows[place] for place in (0, 3, 5, 7, 8)])
+
+
+def test_dropping_shuffles_the_texts_only_once(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(drop_near_duplicates(documents(spark, ["a", "b"])))
+    assert len(re.findall(r"Exchange\nInput .*row#", plan)) == 1
