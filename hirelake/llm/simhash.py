@@ -9,12 +9,14 @@ which *every* chain of l consecutive segments differs in at most l * t / m bits.
   get to the end have their full distance checked.
 
 Equal fingerprints are searched once. A crowded bucket is cut into tiles for many tasks, and a task returns a
-spanning forest of the links it finds instead of the links themselves.
+spanning forest of the links it finds instead of the links themselves. Where that would copy each member too often,
+the bucket is first keyed again by its free bits. For t = 3 that leaves 12 bits, and so 4,096 members at most:
+however many near copies there are, the work per fingerprint is bounded.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ from hirelake.operators.joins import join_groups
 from hirelake.sources.scratch import materialize
 
 _BITS = 64
+_FINER_PARTS = 8
+_BUCKET = ["table", "mask", "key"]
 _HASHES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 19
 
@@ -81,6 +85,12 @@ class Ring:
             for spared in may_differ
         ]
 
+    def finer_masks(self, mask: int) -> list[int]:
+        """Wider masks, under one of which agree any linked fingerprints that agree under ``mask``."""
+        free = [1 << bit for bit in range(_BITS) if not mask >> bit & 1]
+        parts = np.array([sum(free[part::_FINER_PARTS]) for part in range(_FINER_PARTS)], np.uint64).view(np.int64)
+        return [int(~sum(differing)) for differing in combinations(parts, min(self.max_distance, _FINER_PARTS))]
+
     def survivors(self, differences: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The places of the pairs whose chain from its start stays within budget at every length."""
         places, spent = np.arange(len(differences)), np.zeros(len(differences), np.uint8)
@@ -130,10 +140,13 @@ def fingerprint_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
                 forest = star_links(np.append(forest[0], first[close]), np.append(forest[1], second[close]))
             yield forest
 
-    each_mask = F.posexplode(F.array(*(F.lit(mask).cast("bigint") for mask in masks))).alias("table", "mask")
-    keyed = fingerprints.select("fingerprint", each_mask)
-    keyed = keyed.select("table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint")
-    return in_tasks(_tiles(keyed, simhash.tile_size), search, "a BIGINT, b BIGINT")
+    each_table = F.posexplode(F.expr(_as_sql(list(masks)))).alias("table", "mask")
+    members, largest = _in_shared_buckets(fingerprints.select("fingerprint", each_table))
+    finer = [ring.finer_masks(mask) for mask in masks]
+    if largest > (most := simhash.tile_size * len(finer[0])):
+        crowds = members.where(F.col("count") > most).withColumn("mask", F.explode(F.expr(f"{_as_sql(finer)}[table]")))
+        members = members.where(F.col("count") <= most).union(_in_shared_buckets(crowds)[0])
+    return in_tasks(_tiles(members, simhash.tile_size), search, "a BIGINT, b BIGINT")
 
 
 def _fingerprints(texts: DataFrame, simhash: SimHash) -> DataFrame:
@@ -149,15 +162,24 @@ def _classes(fingerprints: DataFrame, own_id: str, simhash: SimHash) -> DataFram
     return with_least_id(distinct, "fingerprint", own_id, fingerprint_links(distinct, simhash))
 
 
-def _tiles(keyed: DataFrame, tile_size: int) -> DataFrame:
+def _as_sql(masks: list | int) -> str:
+    return f"array({', '.join(map(_as_sql, masks))})" if isinstance(masks, list) else f"{masks}L"
+
+
+def _in_shared_buckets(masked: DataFrame) -> tuple[DataFrame, int]:
+    """The fingerprints that agree with others under their ``mask``, with the ``count`` of such; and the top count."""
+    keyed = masked.select("table", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint")
+    shared = materialize(keyed.groupBy(*_BUCKET).count().where(F.col("count") > 1))
+    return keyed.join(shared, _BUCKET), shared.agg(F.max("count")).first()[0] or 0
+
+
+def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
     """Cut each bucket into blocks by a hash. A tile holds two blocks, or one block and an empty ``second``."""
-    bucket = ["table", "key"]
-    shared = keyed.groupBy(*bucket).count().where(F.col("count") > 1)
-    members = join_groups(keyed, shared.select(*bucket, F.ceil(F.col("count") / tile_size).alias("blocks")), bucket)
+    members = members.withColumn("blocks", F.ceil(F.col("count") / tile_size))
     members = members.withColumn("own", F.pmod(F.xxhash64("fingerprint"), "blocks"))
     members = members.withColumn("other", each_below("blocks"))
     is_first = F.col("own") <= F.col("other")
-    tiles = members.groupBy(*bucket, F.least("own", "other"), F.greatest("own", "other")).agg(
+    tiles = members.groupBy(*_BUCKET, F.least("own", "other"), F.greatest("own", "other")).agg(
         F.collect_list(F.when(is_first, F.col("fingerprint"))).alias("first"),
         F.collect_list(F.when(~is_first, F.col("fingerprint"))).alias("second"),
     )

@@ -44,6 +44,16 @@ def test_every_close_pair_shares_a_key_and_survives_that_chain(distance):
     assert found.all()
 
 
+def test_finer_masks_lose_no_pair_and_leave_twelve_bits():
+    ring = Ring(3)
+    for _, mask in ring.keys():
+        free = [1 << bit for bit in range(64) if not mask >> bit & 1]
+        differences = np.array(list(map(sum, combinations(free, 3))), np.uint64).view(np.int64)
+        finer = np.array(ring.finer_masks(mask))
+        assert (differences[:, None] & finer == 0).any(axis=1).all()
+        assert set(np.bitwise_count(finer.view(np.uint64))) == {64 - 12}
+
+
 def test_the_chain_prunes_nearly_all_chance_candidates():
     start, mask = Ring(3).keys()[0]
     differences = (np.random.default_rng(0).integers(-(2**63), 2**63, 100_000) & ~mask).view(np.uint64)
@@ -57,7 +67,7 @@ def test_star_links_keep_every_component():
     assert dict(zip(nodes.tolist(), roots.tolist())) == {node: root for node, root in least.items() if node != root}
 
 
-@pytest.mark.parametrize("tile_size", [16, 1024])
+@pytest.mark.parametrize("tile_size", [2, 16, 1024])
 def test_a_crowd_is_linked_as_by_brute_force_without_listing_its_pairs(spark, tile_size):
     chance = random.Random(0)
     crowd = [-77 ^ sum(1 << bit for bit in chance.sample(range(0, 63, 4), chance.randint(0, 5))) for _ in range(900)]
