@@ -1,8 +1,9 @@
 """Byte-pair encoding and decoding with an index of pair occurrences.
 
-A task lays the new words of its texts end to end and lists, for every pair that can be merged, all the positions
-at which it occurs. It then takes the ranks that have a list in ascending order, merges a rank at all its positions
-at once, and adds the pairs that this creates to their own lists. No word is ever scanned a second time.
+A task works through its partition a few megabytes at a time. It lays the words that it has not met before end to
+end and lists, for every pair that can be merged, all the positions at which it occurs. It then takes the ranks that
+have a list in ascending order, merges a rank at all its positions at once, and adds the pairs that this creates to
+their own lists. No word is ever scanned a second time.
 """
 
 import heapq

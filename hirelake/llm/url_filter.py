@@ -106,8 +106,10 @@ def fit_url_model(examples: DataFrame, order: int = 5, min_count: int = 3, max_g
 
 
 def score_urls(urls: DataFrame, model: UrlModel) -> DataFrame:
-    """For distinct rows with a ``url``, add ``log_ratio`` (per character; above 0 if more like the rejected URLs)
-    and the calibrated ``block_chance``."""
+    """Add ``log_ratio`` and the calibrated ``block_chance`` to distinct rows with a ``url``.
+
+    The ratio is per character, and above 0 if the URL is more like the rejected ones.
+    """
     keyed = urls.withColumn("url_key", F.unhex(F.md5(F.to_json(F.struct("*")))))
     rows = _windows(keyed.select("url_key", "url"), model.order)
     contexts = model.grams.groupBy(F.left("gram", F.length("gram") - 1).alias("context")).agg(
