@@ -55,6 +55,9 @@ class Lake(ABC):
             if layer in layers:
                 self.get(layer, name).createOrReplaceTempView(name if layer == "gold" else f"{layer}_{name}")
 
+    def will_reread(self, feed: Feed, *columns: str) -> None:
+        """Say that a silver table is needed several times, and only for these columns."""
+
     @abstractmethod
     def derive(self, fact: str) -> DataFrame:
         """A fact table as it follows from the objects below it, with its joins balanced for writing all of it."""
@@ -78,6 +81,9 @@ class ExportLake(Lake):
         super().__init__(spark)
         self.export = export
 
+    def will_reread(self, feed: Feed, *columns: str) -> None:
+        self._opened["silver", feed.name] = stored_if_large(self.silver(feed).select(*columns))
+
     def derive(self, fact: str) -> DataFrame:
         # Once stored, a narrow side is sampled without being parsed again, and Spark knows if it fits a broadcast.
         employers = stored_if_large(self.gold("dim_companies").select(*gold.EMPLOYER_COLUMNS))

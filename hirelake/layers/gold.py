@@ -30,6 +30,7 @@ _LABEL_BY_CODE = "map({})".format(", ".join(f"{code}, '{label}'" for code, label
 _POSITION = ("formatted_work_type", "formatted_experience_level", "location", "remote_allowed")
 _SALARIES = ("min_salary", "med_salary", "max_salary")
 _AUDIENCE = ("applies", "views", "original_listed_time", "sponsored")
+_POSTING_COLUMNS = ("job_id", "company_name", "job_title", *_POSITION, *_SALARIES, "pay_period", *_AUDIENCE)
 
 # What the posting facts take from a company, and what the industry facts take from a posting.
 EMPLOYER_COLUMNS = ("company_id", "company_size_label", "country", "city")
@@ -88,7 +89,7 @@ def posting_facts(postings: DataFrame, dim_companies: DataFrame, join: LeftJoin
     company is unknown keeps a null size label, unlike one whose company states no size.
     """
     employers = dim_companies.selectExpr("company_id AS company_key", *EMPLOYER_COLUMNS)
-    return join(_posting_side(postings), employers, "company_key").drop("company_key")
+    return join(_posting_side(postings, _POSTING_COLUMNS), employers, "company_key").drop("company_key")
 
 
 def industry_facts(links: DataFrame, fact_job_postings: DataFrame, join: LeftJoin = balanced_left_join) -> DataFrame:
@@ -100,7 +101,7 @@ def weighted_posting_facts(postings: DataFrame, dim_companies: DataFrame, column
     """Some columns of :func:`posting_facts` as weighted rows."""
     from_employer = [name for name in columns if name in EMPLOYER_COLUMNS]
     from_posting = [name for name in columns if name not in EMPLOYER_COLUMNS]
-    postings = _posting_side(postings).select("company_key", *from_posting)
+    postings = _posting_side(postings, from_posting)
     employers = counted(dim_companies, F.col("company_id").alias("company_key"), *from_employer)
     if set(from_posting) <= set(_POSITION):
         # With so few different values, counting the postings first leaves little to join.
@@ -122,7 +123,6 @@ def weighted_industry_facts(
     return weighted_left_join(counted(links, *links.columns), partners, "job_id")
 
 
-def _posting_side(postings: DataFrame) -> DataFrame:
-    columns = ("job_id", "company_name", "title AS job_title", *_POSITION, *_SALARIES, "pay_period", *_AUDIENCE)
+def _posting_side(postings: DataFrame, columns: Sequence[str]) -> DataFrame:
     key = F.col("company_key") if "company_key" in postings.columns else whole_number("company_name")
-    return postings.withColumn("company_key", key).selectExpr(*columns, "company_key")
+    return postings.withColumnRenamed("title", "job_title").select(*columns, key.alias("company_key"))

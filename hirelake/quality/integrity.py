@@ -65,6 +65,7 @@ def silver_row_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def fact_row_totals(spark: SparkSession, source: str) -> DataFrame:
     """The rows of both fact tables, how many were added by repeated keys, and how many found no partner."""
     lake = open_lake(spark, source)
+    lake.will_reread(JOB_POSTINGS, "job_id", "company_name")
 
     def totals(name: str, origin: Feed) -> DataFrame:
         source_rows = lake.silver(origin).select(F.count("*")).scalar()

@@ -15,7 +15,9 @@ from hirelake.operators.frames import distinct_filled, sum_or_zero, union_all
 from hirelake.operators.joins import join_groups
 from hirelake.operators.ranking import most_frequent
 from hirelake.operators.similarity import similar_sets
+from hirelake.operators.sizing import stored_if_large
 from hirelake.operators.timelines import asof_join
+from hirelake.session import in_parallel
 from hirelake.sources.scratch import materialize
 
 
@@ -42,6 +44,7 @@ def postings_with_headcount(spark: SparkSession, source: str) -> DataFrame:
     lake = open_lake(spark, source)
     postings = entities.postings(lake).select("job_id", "company_id", "original_listed_time")
     readings = entities.dated_headcounts(lake.keyed(EMPLOYEE_COUNTS))
+    postings, readings = in_parallel(spark, stored_if_large, [postings, readings])
     return asof_join(postings, readings, "company_id", "original_listed_time", "time_recorded")
 
 

@@ -7,7 +7,7 @@ from hirelake import entities
 from hirelake.functions.dates import month_of
 from hirelake.lake import open_lake
 from hirelake.operators.baskets import pair_counts, weighted_baskets
-from hirelake.operators.frames import distinct_filled
+from hirelake.operators.frames import distinct_filled, filled, union_all
 from hirelake.operators.joins import join_groups
 from hirelake.operators.quantiles import exact_quantiles
 from hirelake.operators.ranking import number_rows
@@ -73,7 +73,10 @@ def skill_pay_premium(spark: SparkSession, source: str) -> DataFrame:
     lake = open_lake(spark, source)
     paid = materialize(counted(entities.paid_postings(lake), "job_key", "currency", "annual_pay"))
     tagged = paid.join(entities.job_skills(lake), "job_key")
-    by_skill = exact_quantiles(tagged, ["skill_abr", "currency"], "annual_pay", {"median_pay": 0.5})
-    market = exact_quantiles(paid, ["currency"], "annual_pay", {"market_median": 0.5}).drop("row_count")
+    # The whole market is one more group, with a null skill.
+    groups = union_all([tagged, paid])
+    medians = materialize(exact_quantiles(groups, ["skill_abr", "currency"], "annual_pay", {"median_pay": 0.5}))
+    by_skill = filled(medians, "skill_abr")
+    market = medians.where("skill_abr IS NULL").select("currency", F.col("median_pay").alias("market_median"))
     compared = join_groups(by_skill.withColumnRenamed("row_count", "postings"), market, ["currency"])
     return compared.withColumn("pay_ratio", F.col("median_pay") / F.col("market_median"))
