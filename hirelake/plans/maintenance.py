@@ -29,8 +29,8 @@ def withdraw(warehouse: Warehouse, files: DataFrame | Iterable[str]) -> None:
 
     ``files`` are paths within the staging folder, or a frame with such a ``file_path``; one that has not arrived
     yet is barred in advance. Only the feeds concerned are cleaned again, and the staging folder is not touched.
-    If the job fails, running it again or any refresh completes it. The tables under ``incremental`` follow on their
-    next run; live tables keep the rows.
+    If the job fails, running it again completes it. The tables under ``incremental`` follow on their next run; live
+    tables keep the rows.
     """
     spark = warehouse.spark
     if not isinstance(files, DataFrame):

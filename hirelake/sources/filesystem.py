@@ -73,6 +73,7 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     if filesystem.exists(location) or not filesystem.mkdirs(location):
         raise OSError(f"cannot create {path} as a new folder")
     filesystem.deleteOnExit(location)
+    _claimed_folders.add(path)
 
 
 def claim_folder(spark: SparkSession, path: str) -> bool:
@@ -85,11 +86,12 @@ def claim_folder(spark: SparkSession, path: str) -> bool:
 
 
 def release_folder(spark: SparkSession, path: str) -> bool:
-    """Remove a folder that this process made with :func:`claim_folder`. Any other is left alone, giving false."""
+    """Remove a folder that this process itself created, as a new one. Any other is left alone, giving false."""
     if path not in _claimed_folders:
         return False
     _claimed_folders.remove(path)
     filesystem, location = _resolve(spark, path)
+    filesystem.cancelDeleteOnExit(location)
     return filesystem.delete(location, True)
 
 

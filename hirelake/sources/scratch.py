@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +23,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a written table can be read column by column and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(filesystem.literal(folder))
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the length of a block, so that a stream does not fill the scratch space."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    try:
+        yield _stored(rows, folder)
+    finally:
+        filesystem.release_folder(rows.sparkSession, folder)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -34,6 +43,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(folder))
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:

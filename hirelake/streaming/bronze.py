@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.feeds import FEEDS
+from hirelake.feeds import FEED_NAMED, FEEDS
 from hirelake.operators.frames import union_all
 from hirelake.session import in_parallel
 from hirelake.sources.replay import replay_stage
-from hirelake.sources.scratch import materialize_counted
+from hirelake.sources.scratch import materialized
 from hirelake.sources.stage import list_files, stream_listing, target_table
 from hirelake.streaming.common import await_all, start
 from hirelake.warehouse import Warehouse
@@ -26,12 +26,13 @@ def start_bronze_load(
     one log of loaded files, so they can take turns on a table, and a micro-batch offered twice adds nothing.
     """
     spark, one_at_a_time = warehouse.spark, threading.Lock()
+    for feed in FEEDS:
+        warehouse.bronze(feed).create()
 
     def load(listing: DataFrame) -> None:
-        listing, count = materialize_counted(listing.dropna(subset="target_table").hint("rebalance"))
-        if count:
-            with one_at_a_time:
-                in_parallel(spark, lambda feed: warehouse.bronze(feed).load(stage, listing), FEEDS)
+        with one_at_a_time, materialized(listing.dropna(subset="target_table").hint("rebalance")) as files:
+            if feeds := [FEED_NAMED[name] for (name,) in files.select("target_table").distinct().collect()]:
+                in_parallel(spark, lambda feed: warehouse.bronze(feed).load(stage, files), feeds)
                 after_load()
 
     def load_overlooked() -> None:

@@ -1,5 +1,6 @@
 """Streams that fail in the middle of a micro-batch neither lose nor double rows when they are restarted."""
 
+import time
 from collections.abc import Callable
 from datetime import date, datetime
 from pathlib import Path
@@ -57,6 +58,22 @@ def test_the_stream_and_the_batch_loader_take_turns_on_bronze(warehouse, tmp_pat
     assert_same_rows(table.rejects(), [("b/benefits.csv", "too,short")])
 
 
+def test_a_running_stream_also_loads_later_files_in_hidden_folders(warehouse, tmp_path):
+    stage, table = tmp_path / "stage", warehouse.bronze(BENEFITS)
+    stage.mkdir()
+    queries = start_bronze_load(warehouse, str(stage), every="1 second")
+    try:
+        empty, deadline = table.latest(), time.monotonic() + 120
+        deliver(tmp_path, "_late", BENEFITS, [("1", "0", "Gym")])
+        (tmp_path / "_late").rename(stage / "_late")
+        while table.latest() == empty and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        for query in queries:
+            query.stop()
+    assert_same_rows(table.rows().select("file_path"), [("_late/benefits.csv",)])
+
+
 def test_a_resent_posting_is_counted_once(warehouse, inbox, tmp_path):
     def listed(job_id: int | str, day: str) -> dict:
         return posting(job_id, original_listed_time=millis(day))

@@ -6,7 +6,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.sources.scratch import materialize_counted, scratch_folder
+from hirelake.sources import filesystem
+from hirelake.sources.scratch import materialize_counted, materialized, scratch_folder
 from hirelake.sources.tables import FULL, ConcurrentWriteError, KeyedTable, Table
 from tests.comparing import assert_same_rows, frame
 
@@ -67,6 +68,14 @@ def test_intermediate_results_are_written_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_only_folders_that_this_run_created_are_ever_removed(spark, tmp_path):
+    with materialized(spark.range(5)) as stored:
+        (folder,) = {file.rpartition("/")[0] for file in stored.inputFiles()}
+    assert not filesystem.exists(spark, folder)
+    assert not filesystem.claim_folder(spark, str(tmp_path))
+    assert not filesystem.release_folder(spark, str(tmp_path)) and tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
