@@ -12,7 +12,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm import ragged
@@ -20,7 +20,6 @@ from hirelake.llm.batches import Columns, annotate, filter_rows, in_tasks, text_
 from hirelake.llm.characters import Kind, code_points, kinds
 from hirelake.llm.fitting import sigmoid
 from hirelake.llm.kneser_ney import KneserNey, ngram_hashes
-from hirelake.operators.ranking import top_per_group
 from hirelake.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -82,8 +81,7 @@ def train_language_models(
     languages = counts.select("lang").distinct().count()
     if languages > max_languages:
         raise ValueError(f"lang has {languages} values, but max_languages is {max_languages}")
-    commonest = [F.desc("count"), F.asc("ngram")]
-    table = top_per_group(counts, ["lang"], commonest, max(max_ngrams // max(languages, 1), 1)).toArrow()
+    table = _commonest(counts, max_ngrams // max(languages, 1)).toArrow()
 
     trial = LanguageModels(_models(table, "trial_count"))
     return LanguageModels(_models(table, "count"), _calibrations(labelled.where("held_back"), trial, false_rejections))
@@ -140,6 +138,19 @@ def _ngram_counts(labelled: DataFrame) -> DataFrame:
     return partial.groupBy("lang", "ngram").agg(*(F.sum(name).alias(name) for name in ("count", "trial_count")))
 
 
+def _commonest(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` n-grams of each language, chosen from a histogram so that no task sorts a whole language.
+
+    A grade stands for counts within 5% of each other, cut into 256 parts by a hash.
+    """
+    graded = counts.withColumn("grade", F.floor(16 * F.log2("count")) * 256 + F.pmod(F.xxhash64("ngram"), 256))
+    from_the_top = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
+    fitting = graded.groupBy("lang", "grade").count().withColumn("kept", from_the_top).where(F.col("kept") <= limit)
+    lowest = fitting.groupBy("lang").agg(F.min("grade").alias("lowest"))
+    # One row per language, and their number has been checked.
+    return graded.join(F.broadcast(lowest), "lang").where("grade >= lowest").select(*counts.columns)
+
+
 def _models(table: pa.Table, count: str) -> dict[str, KneserNey]:
     table = table.filter(pc.field(count) > 0)
     parts = {name: table.filter(pc.field("lang") == name) for name in sorted(table["lang"].unique().to_pylist())}
