@@ -34,6 +34,9 @@ def in_tasks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, and its allocators would keep what its hungriest task has freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
