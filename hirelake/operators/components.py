@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.joins import join_groups
+from hirelake.operators.sizing import in_few_files
 from hirelake.sources.scratch import materialize, materialize_counted
 
 
@@ -26,12 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop() if merges else _first_neighbours(edges, seed=0)
     for merge in reversed(merges):
         components = _moved(merge, "component", components)
-    return materialize(components)
+    return materialize(in_few_files(components))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return in_few_files(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -10,6 +10,7 @@ from hirelake.sources.scratch import materialize
 SMALL_INPUT_SETTING = "spark.hirelake.smallInputBytes"
 
 _DEFAULT_SMALL_INPUT_BYTES = 10 << 20
+_MODEST_INPUT_BYTES = 64 << 20
 _SMALL_INPUT_FILES = 256
 
 
@@ -32,3 +33,11 @@ def stored_if_large(rows: DataFrame) -> DataFrame:
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input before costly work per row. A large one has enough partitions and is not shuffled."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep the summary of a modest input from being stored as one tiny file for each of many shuffle partitions."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_scattered = int(spark.conf.get("spark.sql.shuffle.partitions")) > 4 * cores
+    return rows.repartition(cores) if is_scattered and is_small(rows, _MODEST_INPUT_BYTES) else rows
