@@ -20,6 +20,7 @@ from hirelake.llm.batches import Columns, annotate, filter_rows, in_tasks, text_
 from hirelake.llm.characters import Kind, code_points, kinds
 from hirelake.llm.fitting import sigmoid
 from hirelake.llm.kneser_ney import KneserNey, ngram_hashes
+from hirelake.operators.sizing import in_few_files
 from hirelake.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -77,7 +78,7 @@ def train_language_models(
     """
     held_back = (F.pmod(F.xxhash64("text"), _HELD_BACK_ONE_IN) == 0).alias("held_back")
     labelled = documents.select(F.col("lang").cast("string"), "text", held_back).dropna()
-    counts = materialize(_ngram_counts(labelled))
+    counts = materialize(in_few_files(_ngram_counts(labelled)))
     languages = counts.select("lang").distinct().count()
     if languages > max_languages:
         raise ValueError(f"lang has {languages} values, but max_languages is {max_languages}")

@@ -28,6 +28,7 @@ from hirelake.llm import ragged
 from hirelake.llm.batches import Columns, annotate, in_tasks
 from hirelake.llm.groups import each_below, star_links, with_least_id
 from hirelake.operators.joins import join_groups
+from hirelake.operators.sizing import in_few_files
 from hirelake.sources.scratch import materialize
 
 _BITS = 64
@@ -158,7 +159,7 @@ def _fingerprints(texts: DataFrame, simhash: SimHash) -> DataFrame:
 
 def _classes(fingerprints: DataFrame, own_id: str, simhash: SimHash) -> DataFrame:
     """Each distinct fingerprint with its least id, and the least id of its group."""
-    distinct = materialize(fingerprints.groupBy("fingerprint").agg(F.min(own_id).alias(own_id)))
+    distinct = materialize(in_few_files(fingerprints.groupBy("fingerprint").agg(F.min(own_id).alias(own_id))))
     return with_least_id(distinct, "fingerprint", own_id, fingerprint_links(distinct, simhash))
 
 
@@ -169,7 +170,7 @@ def _as_sql(masks: list | int) -> str:
 def _in_shared_buckets(masked: DataFrame) -> tuple[DataFrame, int]:
     """The fingerprints that agree with others under their ``mask``, with the ``count`` of such; and the top count."""
     keyed = masked.select("table", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint")
-    shared = materialize(keyed.groupBy(*_BUCKET).count().where(F.col("count") > 1))
+    shared = materialize(in_few_files(keyed.groupBy(*_BUCKET).count().where(F.col("count") > 1)))
     return keyed.join(shared, _BUCKET), shared.agg(F.max("count")).first()[0] or 0
 
 
