@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm import ragged
-from hirelake.llm.batches import Columns, annotate, filter_rows, in_tasks, text_batches
+from hirelake.llm.batches import BATCH_BYTES, Columns, annotate, filter_rows, in_tasks, text_batches
 from hirelake.llm.characters import Kind, code_points, kinds
 from hirelake.llm.fitting import sigmoid
 from hirelake.llm.kneser_ney import KneserNey, ngram_hashes
@@ -25,7 +25,6 @@ from hirelake.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
-_BATCH_BYTES = 2 << 20
 _HELD_BACK_ONE_IN = 8
 _SPACE = ord(" ")
 # Characters beyond 16 bits are hashed to the code points of surrogates, which no text holds.
@@ -115,7 +114,7 @@ def identify_languages(documents: DataFrame, languages: LanguageModels) -> DataF
         predicted = pa.array([*names, UNDETERMINED]).take(np.where(no_letter, len(names), best))
         return predicted, np.where(no_letter, 0.0, score), pa.array(least, mask=no_letter), rejected
 
-    return annotate(documents, compute, _IDENTIFIED_COLUMNS, _BATCH_BYTES)
+    return annotate(documents, compute, _IDENTIFIED_COLUMNS)
 
 
 def keep_known_languages(documents: DataFrame, languages: LanguageModels) -> DataFrame:
@@ -127,7 +126,7 @@ def _ngram_counts(labelled: DataFrame) -> DataFrame:
     """How often each language has each n-gram, in all texts and in those not held back."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch, texts in text_batches(batches, 2 * _BATCH_BYTES):
+        for batch, texts in text_batches(batches, BATCH_BYTES):
             language_of, languages = ragged.numbered(batch["lang"])
             group_of = 2 * language_of + batch["held_back"].to_numpy(zero_copy_only=False)
             for group in np.unique(group_of).tolist():
@@ -170,7 +169,7 @@ def _calibrations(held_back: DataFrame, trial: LanguageModels, false_rejections:
         bits, lengths = shared.value.cross_entropies(texts)
         return list(bits), lengths
 
-    scored = annotate(held_back, compute, "all_bits ARRAY<DOUBLE>, length BIGINT", _BATCH_BYTES).where("length > 0")
+    scored = annotate(held_back, compute, "all_bits ARRAY<DOUBLE>, length BIGINT").where("length > 0")
     by_model = F.explode(F.map_from_arrays(F.lit(list(trial.models)), "all_bits")).alias("model", "bits")
     rows = scored.select("lang", F.array_min("all_bits").alias("least"), by_model)
     is_own = F.col("lang") == F.col("model")
