@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.baskets import frequent_sets, pair_counts, weighted_baskets
 from hirelake.operators.components import connected_components
+from hirelake.operators.lookups import rows_of_keys
 from hirelake.operators.quantiles import exact_quantiles
 from hirelake.operators.ranking import most_frequent, number_rows, top_per_group
 from hirelake.operators.similarity import similar_sets
+from hirelake.operators.sizing import in_few_files
 from hirelake.operators.timelines import asof_join, chains
+from hirelake.sources.scratch import materialize
 from tests.comparing import assert_same_rows, frame, tuples
 
 KEYS = [1, 1, 1, 2, 3, None]
@@ -136,3 +139,21 @@ def test_frequent_sets_include_those_exactly_at_the_threshold(spark, dice):
     counts = Counter(subset for items in baskets for size in range(1, 6) for subset in combinations(items, size))
     expected = [(list(subset), owners, owners / 100) for subset, owners in counts.items() if owners >= 7]
     assert_same_rows(frequent_sets(frame(spark, rows, MEMBERS), "owner", "item", Fraction(7, 100)), expected)
+
+
+@pytest.mark.parametrize(
+    "wanted", [[], [None], [7, 7, -(2**63), 2**63 - 1, None], list(range(0, 10**7, 2000))], ids=len
+)
+def test_a_lookup_finds_exactly_the_rows_of_its_keys(spark, wanted):
+    stored = [(key,) for key in (None, 7, 7, 8, -(2**63), 2**63 - 1, *range(0, 10**7, 5000))]
+    keys = frame(spark, [(key,) for key in wanted], "key BIGINT")
+    found = rows_of_keys(frame(spark, stored, "key BIGINT"), keys, "key")
+    assert_same_rows(found, [row for row in stored if row[0] in wanted])
+
+
+def test_a_small_summary_is_stored_in_few_files_however_many_partitions_made_it(spark, set_conf):
+    cores = spark.sparkContext.defaultParallelism
+    set_conf("spark.sql.shuffle.partitions", 5 * cores)
+    set_conf("spark.sql.adaptive.enabled", "false")
+    stored = materialize(in_few_files(materialize(spark.range(1000)).distinct()))
+    assert stored.count() == 1000 and len(stored.inputFiles()) <= cores

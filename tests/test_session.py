@@ -1,8 +1,12 @@
 """Session settings and jobs run side by side."""
 
+import zipfile
+
 import pytest
+from pyspark import SparkFiles
 
 from hirelake.session import QUERY_SETTINGS, apply_query_settings, in_parallel
+from hirelake.sources.shipping import ship_library
 
 
 def test_a_foreign_session_gets_the_settings_that_its_owner_left_open(spark):
@@ -17,3 +21,11 @@ def test_parallel_jobs_keep_their_order_and_do_not_hide_a_failure(spark):
     assert in_parallel(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda divisor: 1 / divisor, [1, 0])
+
+
+def test_the_library_is_sent_to_the_executors_once(spark):
+    ship_library(spark)
+    ship_library(spark)
+    (archive,) = [file.rpartition("/")[2] for file in spark.sparkContext.listFiles]
+    with zipfile.ZipFile(SparkFiles.get(archive)) as sent:
+        assert "hirelake/sources/cutting.py" in sent.namelist()

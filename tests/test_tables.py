@@ -62,6 +62,18 @@ def test_an_upsert_replaces_all_rows_of_its_keys_before_and_after_compaction(spa
     assert len(table.live()) == 1 and table.notes()["batch"] == 4
 
 
+def test_small_appends_are_merged_without_rewriting_a_large_start(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.replace(spark.range(100_000))
+    for number in range(1, 6):
+        before = table.version()
+        table.append(spark.range(-number, 1 - number, numPartitions=1))
+        table.keep_few_revisions(3)
+        assert_same_rows(table.read_after(before), [(-number,)])
+    assert len(table.live()) <= 3 and table.live()[0].number == 1
+    assert table.only_grew_since(1) and table.read().count() == 100_005
+
+
 def test_intermediate_results_are_written_to_the_shared_folder(spark):
     stored, count = materialize_counted(spark.range(5))
     assert count == stored.count() == 5
