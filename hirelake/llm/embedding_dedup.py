@@ -1,17 +1,23 @@
 """Near duplicates among embeddings, found through inverted lists of product codes.
 
-Every distinct vector is a member of its nearest list and a query of its nearest few. Within a list, distances to
-the members' codes are looked up in tables, and whatever might be close enough is decided by its exact cosine. A
-member's code comes with the distance by which it misses the member, so the lookup never rules out a true link;
-links are lost only if neither vector probes the other's list. :func:`measure_recall` tells how often that happens.
+Every distinct vector is a *resident* of its nearest list and a *visitor* of the few nearest lists that it probes.
+The search has two passes:
 
-A crowded list is cut into tiles for many tasks. A tile returns a count per vector and a spanning forest, never its
-pairs.
+1. Residents go to their list whole, but visitors only as codes. The distances between them are looked up in tables,
+   and whichever vector might have a partner in the list is shortlisted.
+2. Only shortlisted vectors are sent to the list whole, where their exact cosine decides.
+
+A code comes with the distance by which it misses its vector, so the lookup never rules out a true link; links are
+lost only if neither vector probes the other's list. :func:`measure_recall` tells how often that happens.
+
+A crowded list is cut into tiles for many tasks. A tile returns its shortlist, or a count per vector and a spanning
+forest, but never its pairs.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +32,13 @@ from hirelake.llm.groups import each_below, star_links, with_least_id
 from hirelake.llm.product_quantiser import ProductQuantiser
 from hirelake.operators.frames import empty_frame, union_all
 from hirelake.operators.joins import join_groups
+from hirelake.operators.sizing import in_few_files
 from hirelake.sources.scratch import materialize
 
 _FINDINGS = "node BIGINT, partners BIGINT, reaches BIGINT"
+_SHORTLIST = "list INT, node BIGINT, is_visitor BOOLEAN"
+_DIGEST = ["digest_a", "digest_b"]
+_RESIDENTS_AT_ONCE, _VISITORS_AT_ONCE = 256, 2048
 _SAMPLE_PER_LIST, _LEAST_SAMPLE = 16, 8192
 _ROUNDING = 1e-3
 
@@ -38,13 +48,15 @@ class IndexSettings:
     """n vectors get about ``lists_per_root * sqrt(n)`` lists, as far as the sample allows 16 vectors for each.
 
     The quantiser is fitted on a sample of at most ``max_sample_values`` components, which also bounds its size.
-    ``tile_size`` bounds a task's share of a list and never changes the result.
+    A task takes about ``lookup_tile_size`` residents of a list at a time in the first pass, and ``tile_size`` in the
+    second. Neither changes the result.
     """
 
     probes: int = 16
     lists_per_root: float = 1.0
     subspace_width: int = 4
     max_sample_values: int = 1 << 25
+    lookup_tile_size: int = 8192
     tile_size: int = 512
 
 
@@ -69,7 +81,8 @@ def embedding_groups(
     links = findings.where(F.col("reaches").isNotNull()).selectExpr("node AS a", "reaches AS b")
     groups = with_least_id(distinct, "node", "least_id", links).join(partners, "node", "left")
     n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
-    result = join_groups(rows, groups.select("vector", "component_id", n_links.alias("n_links")), ["vector"], "left")
+    groups = groups.select(*_DIGEST, "component_id", n_links.alias("n_links"))
+    result = join_groups(_with_digest(rows).drop("vector"), groups, _DIGEST, "left")
     component = F.coalesce("component_id", "vec_id")
     return result.select(
         "vec_id",
@@ -97,8 +110,8 @@ def measure_recall(
         others = members["vec_id"].to_numpy()[:, None] != queries["vec_id"].to_numpy()
         return pa.table({"links": [np.sum(others & (_cosines(_vectors(members), _vectors(queries)) >= threshold))]})
 
-    counts = _tiles(rows, rows.where(is_query), "vec_id", tile_size).applyInArrow(count_links, "links BIGINT")
-    true_links = counts.agg(F.sum("links")).first()[0]
+    tiles = _tiles(_both_sides(rows, rows.where(is_query)), "vec_id", tile_size, 2 * tile_size)
+    true_links = tiles.applyInArrow(count_links, "links BIGINT").agg(F.sum("links")).first()[0]
     return groups.where(is_query).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
 
 
@@ -110,10 +123,15 @@ def _with_usable_vectors(embeddings: DataFrame) -> DataFrame:
     return embeddings.select(F.col("vec_id").cast("bigint"), F.when(is_usable, vector).alias("vector"))
 
 
+def _with_digest(rows: DataFrame) -> DataFrame:
+    """Add 128 bits by which a row finds the result for its ``vector``, so that the join need not carry vectors."""
+    return rows.withColumns({name: F.xxhash64(F.lit(name), "vector") for name in _DIGEST})
+
+
 def _distinct_vectors(rows: DataFrame) -> DataFrame:
     """Each vector once, as a numbered ``node``. The numbers are stored, so that a task run again sees the same."""
     distinct = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
-    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    return materialize(_with_digest(distinct).withColumn("node", F.monotonically_increasing_id()))
 
 
 def _search(distinct: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
@@ -124,7 +142,8 @@ def _search(distinct: DataFrame, threshold: float, settings: IndexSettings) -> D
         vectors = distinct.where(F.size("vector") == width).select("node", "copies", "vector")
         quantiser = spark.sparkContext.broadcast(_fit(vectors, width, count, settings))
         index = materialize(_indexed(vectors, quantiser, settings.probes))
-        findings.append(_probe(index, quantiser, threshold, settings.tile_size))
+        shortlist = materialize(in_few_files(_shortlist(index, quantiser, threshold, settings)))
+        findings.append(_rerank(index, shortlist, threshold, settings.tile_size))
     return union_all(findings)
 
 
@@ -150,69 +169,95 @@ def _indexed(vectors: DataFrame, quantiser: Broadcast, probes: int) -> DataFrame
     return in_tasks(vectors, encode, f"{schema}, probes ARRAY<INT>, code ARRAY<TINYINT>, error FLOAT")
 
 
-def _probe(index: DataFrame, quantiser: Broadcast, threshold: float, tile_size: int) -> DataFrame:
-    def search_tile(tile: pa.Table) -> pa.Table:
-        members, queries = _sides(tile)
-        member, query = _links_in_tile(members, queries, quantiser.value, threshold)
-        ends = np.concatenate([members["node"].to_numpy()[member], queries["node"].to_numpy()[query]])
-        copies = np.concatenate([queries["copies"].to_numpy()[query], members["copies"].to_numpy()[member]])
+def _shortlist(index: DataFrame, quantiser: Broadcast, threshold: float, settings: IndexSettings) -> DataFrame:
+    """The residents and visitors of each list for which the codes leave open that they have a partner there."""
+    radius = math.sqrt(max(2 - 2 * threshold, 0)) + _ROUNDING
+
+    def candidates(residents: pa.Table, visitors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        codes = matrix(visitors["code"], len(quantiser.value.codebooks)).view(np.uint8)
+        distances = quantiser.value.squared_distances(codes, visitors["home"].to_numpy(), _unit(_vectors(residents)))
+        reach = np.square(radius + visitors["error"].to_numpy()) + _ROUNDING
+        return _pairs_counted_here(residents, visitors, distances.T <= reach)
+
+    def look_up(tile: pa.Table) -> pa.Table:
+        residents, visitors = _sides(tile)
+        is_listed = np.zeros(tile.num_rows, bool)
+        starts = range(0, residents.num_rows, _RESIDENTS_AT_ONCE), range(0, visitors.num_rows, _VISITORS_AT_ONCE)
+        for row, column in product(*starts):
+            resident, visitor = candidates(
+                residents.slice(row, _RESIDENTS_AT_ONCE), visitors.slice(column, _VISITORS_AT_ONCE)
+            )
+            is_listed[row + resident] = is_listed[residents.num_rows + column + visitor] = True
+        return pa.concat_tables([residents, visitors]).select(["list", "node", "is_visitor"]).filter(is_listed)
+
+    rows = _both_sides(
+        index.select("node", "vector", "probes", _home().alias("list")),
+        index.select("node", "code", "error", _home().alias("home"), F.explode("probes").alias("list")),
+    )
+    tiles = _tiles(rows, "node", settings.lookup_tile_size, settings.lookup_tile_size * settings.probes)
+    return tiles.applyInArrow(look_up, _SHORTLIST).distinct()
+
+
+def _rerank(index: DataFrame, shortlist: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """The findings of :func:`_search`, from the exact cosines among the shortlisted vectors of each list."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        residents, visitors = _sides(tile)
+        resident = visitor = np.empty(0, int)
+        if residents.num_rows and visitors.num_rows:
+            is_close = _cosines(_vectors(residents), _vectors(visitors)) >= threshold
+            resident, visitor = _pairs_counted_here(residents, visitors, is_close)
+        ends = np.concatenate([residents["node"].to_numpy()[resident], visitors["node"].to_numpy()[visitor]])
+        copies = np.concatenate([visitors["copies"].to_numpy()[visitor], residents["copies"].to_numpy()[resident]])
         counts = pa.table({"node": ends, "copies": copies}).group_by("node", use_threads=False)
         counts = counts.aggregate([("copies", "sum")]).rename_columns({"copies_sum": "partners"})
-        reached, nodes = star_links(ends[: len(member)], ends[len(member) :])
+        reached, nodes = star_links(ends[: len(resident)], ends[len(resident) :])
         return counts.append_column("reaches", pa.array(reached).take(pc.index_in(counts["node"], pa.array(nodes))))
 
-    home = F.col("probes")[0]
-    members = index.withColumn("list", home)
-    queries = index.select("node", "copies", "vector", home.alias("home"), F.explode("probes").alias("list"))
-    return _tiles(members, queries, "node", tile_size).applyInArrow(search_tile, _FINDINGS)
-
+    rows = index.select("node", "copies", "vector", "probes", _home().alias("home")).join(shortlist, "node")
+    return _tiles(materialize(rows), "node", tile_size, 2 * tile_size).applyInArrow(compare, _FINDINGS)
 
-def _links_in_tile(
-    members: pa.Table, queries: pa.Table, quantiser: ProductQuantiser, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The places of linked members and queries. Over all tiles, every link is returned once."""
-    if not (members.num_rows and queries.num_rows):
-        return np.empty(0, int), np.empty(0, int)
-    member_vectors, query_vectors = _vectors(members), _vectors(queries)
-    codes = matrix(members["code"], len(quantiser.codebooks)).view(np.uint8)
-    reach = math.sqrt(max(2 - 2 * threshold, 0)) + members["error"].to_numpy() + _ROUNDING
-    distances = quantiser.squared_distances(codes, members["list"][0].as_py(), _unit(query_vectors))
-    is_candidate = distances <= np.square(reach)[:, None] + _ROUNDING
 
-    # Where each of two vectors probes the other's list, the lower node is the query that counts.
-    homes, home_of = np.unique(queries["home"].to_numpy(), return_inverse=True)
-    probes = matrix(members["probes"], len(members["probes"][0]))
-    is_mutual = (probes[:, :, None] == homes).any(axis=1)[:, home_of]
-    is_candidate &= ~is_mutual | (queries["node"].to_numpy() < members["node"].to_numpy()[:, None])
+def _pairs_counted_here(residents: pa.Table, visitors: pa.Table, is_close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of close residents (rows) and visitors (columns), so that all lists together name each pair once.
 
-    rows, columns = np.flatnonzero(is_candidate.any(axis=1)), np.flatnonzero(is_candidate.any(axis=0))
-    is_close = _cosines(member_vectors[rows], query_vectors[columns]) >= threshold
-    row, column = np.nonzero(is_close & is_candidate[np.ix_(rows, columns)])
-    return rows[row], columns[column]
+    Where each of two vectors probes the other's list, the visit of the lower node counts.
+    """
+    resident, visitor = np.nonzero(is_close)
+    probes = matrix(residents["probes"], len(residents["probes"][0]))
+    is_mutual = (probes[resident] == visitors["home"].to_numpy()[visitor, None]).any(axis=1)
+    counts = ~is_mutual | (visitors["node"].to_numpy()[visitor] < residents["node"].to_numpy()[resident])
+    return resident[counts], visitor[counts]
 
 
-def _tiles(members: DataFrame, queries: DataFrame, key: str, tile_size: int) -> GroupedData:
-    """Group rows so that each query meets each member of its ``list`` once, and no group is much above the size."""
+def _tiles(rows: DataFrame, key: str, most_residents: int, most_visitors: int) -> GroupedData:
+    """Group rows so that each visitor meets each resident of its ``list`` once, in groups not much above the sizes."""
 
     def blocks(is_counted: Column, size: int) -> Column:
         return F.greatest(F.ceil(F.count_if(is_counted) / size), F.lit(1))
 
-    rows = union_all([members.withColumn("is_query", F.lit(False)), queries.withColumn("is_query", F.lit(True))])
-    is_query = F.col("is_query")
+    is_visitor, height, width = F.col("is_visitor"), F.col("height"), F.col("width")
     shapes = rows.groupBy("list").agg(
-        blocks(~is_query, tile_size).alias("member_blocks"), blocks(is_query, 2 * tile_size).alias("query_blocks")
+        blocks(~is_visitor, most_residents).alias("height"), blocks(is_visitor, most_visitors).alias("width")
     )
-    own_blocks = F.when(is_query, F.col("query_blocks")).otherwise(F.col("member_blocks"))
-    other_blocks = F.when(is_query, F.col("member_blocks")).otherwise(F.col("query_blocks"))
     # There is one shape per list, and the sample bounds the number of lists.
-    rows = rows.join(F.broadcast(shapes), "list").withColumn("other", each_below(other_blocks))
-    own = F.pmod(F.xxhash64(key), own_blocks)
-    tile = F.when(is_query, F.array("other", own)).otherwise(F.array(own, "other"))
-    return rows.withColumn("tile", tile).drop("other", "member_blocks", "query_blocks").groupBy("list", "tile")
+    rows = rows.join(F.broadcast(shapes), "list")
+    rows = rows.withColumn("other", each_below(F.when(is_visitor, height).otherwise(width)))
+    own, other = F.pmod(F.xxhash64(key), F.when(is_visitor, width).otherwise(height)), F.col("other")
+    tile = F.when(is_visitor, other * width + own).otherwise(own * width + other)
+    return rows.withColumn("tile", tile).drop("other", "height", "width").groupBy("list", "tile")
+
+
+def _home() -> Column:
+    return F.col("probes")[0]
+
+
+def _both_sides(residents: DataFrame, visitors: DataFrame) -> DataFrame:
+    return union_all([residents.withColumn("is_visitor", F.lit(False)), visitors.withColumn("is_visitor", F.lit(True))])
 
 
 def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
-    return tile.filter(pc.invert(tile["is_query"])), tile.filter(tile["is_query"])
+    return tile.filter(pc.invert(tile["is_visitor"])), tile.filter(tile["is_visitor"])
 
 
 def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -32,25 +32,29 @@ class ProductQuantiser:
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One byte per subspace for each vector's residual in its list, and the distance by which they miss it."""
-        parts = self._residuals(vectors, lists)
-        codes = np.stack([_nearest(part, words, 1)[:, 0] for part, words in zip(parts, self.codebooks)])
-        misses = parts - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
-        return codes.T.astype(np.uint8), np.sqrt(np.square(misses).sum(axis=(0, 2)))
+        parts = self._parts(vectors.astype(np.float32) - self.centroids[lists])
+        codes = np.column_stack([_nearest(part, words, 1) for part, words in zip(parts, self.codebooks)])
+        return codes.astype(np.uint8), np.sqrt(np.square(parts - self._codewords(codes)).sum(axis=(0, 2)))
 
-    def squared_distances(self, codes: np.ndarray, list_id: int, queries: np.ndarray) -> np.ndarray:
-        """Asymmetric distances from the coded members of one list (rows) to exact queries (columns).
+    def squared_distances(self, codes: np.ndarray, lists: np.ndarray | int, queries: np.ndarray) -> np.ndarray:
+        """Asymmetric distances from coded members of ``lists`` (rows) to exact queries (columns).
 
-        Each subspace has a table of the distances from all its codewords to the queries' residuals. A distance is
-        the sum of one entry from each table.
+        A query's product with a coded vector is the sum of one entry from each of several tables: one table for
+        the centroids, and one for the codewords of each subspace. The same tables serve the members of all lists.
         """
-        distances = np.zeros((len(codes), len(queries)), np.float32)
-        for part, words, column in zip(self._residuals(queries, list_id), self.codebooks, codes.T):
-            table = np.square(words).sum(axis=1)[:, None] - 2 * words @ part.T + np.square(part).sum(axis=1)
-            distances += table[column]
-        return distances
-
-    def _residuals(self, vectors: np.ndarray, lists: np.ndarray | int) -> np.ndarray:
-        return _subspaces(vectors.astype(np.float32) - self.centroids[lists], self.codebooks.shape[2])
+        queries, lists = queries.astype(np.float32), np.broadcast_to(lists, len(codes))
+        distinct, places = np.unique(lists, return_inverse=True)
+        products = (self.centroids[distinct] @ queries.T)[places]
+        for part, words, column in zip(self._parts(queries), self.codebooks, codes.T):
+            products += (words @ part.T)[column]
+        squares = np.square(self._parts(self.centroids[lists]) + self._codewords(codes)).sum(axis=(0, 2))
+        return squares[:, None] - 2 * products + np.square(queries).sum(axis=1)
+
+    def _parts(self, vectors: np.ndarray) -> np.ndarray:
+        return _subspaces(vectors, self.codebooks.shape[2])
+
+    def _codewords(self, codes: np.ndarray) -> np.ndarray:
+        return self.codebooks[np.arange(len(self.codebooks))[:, None], codes.T]
 
 
 def _subspaces(vectors: np.ndarray, width: int) -> np.ndarray:

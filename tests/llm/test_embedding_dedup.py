@@ -40,12 +40,35 @@ def test_a_looked_up_distance_is_within_the_codes_error_of_the_true_one():
     assert (np.abs(looked_up - true) <= errors[:, None] + 1e-4).all()
 
 
+def test_one_lookup_serves_the_members_of_all_lists():
+    vectors = unit(np.random.default_rng(0).normal(size=(2000, 30)))
+    quantiser = ProductQuantiser.fit(vectors, lists=9, subspace_width=4)
+    homes = quantiser.nearest_lists(vectors, 1)[:, 0]
+    codes, errors = quantiser.encode(vectors, homes)
+    looked_up = np.sqrt(quantiser.squared_distances(codes, homes, vectors[:50]).clip(0))
+    true = np.linalg.norm(vectors[:, None] - vectors[:50], axis=2)
+    assert len(set(homes)) == 9 and (np.abs(looked_up - true) <= errors[:, None] + 1e-4).all()
+
+
+def test_a_list_longer_than_one_lookup_loses_no_link(spark):
+    lone = unit(np.random.default_rng(0).normal(size=(1200, 24)))
+    vectors = np.vstack([lone, partners_at(lone, 0.9501)])
+    rows = frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    assert_same_rows(embedding_groups(rows, settings=IndexSettings(lists_per_root=0.01)), brute_force(vectors))
+
+
+def test_zeros_of_either_sign_make_the_same_vector(spark):
+    rows = frame(spark, [(1, [1.0, 0.0]), (2, [1.0, -0.0])], SCHEMA)
+    assert_same_rows(embedding_groups(rows), [(1, 1, 1, True), (2, 1, 1, False)])
+
+
 def test_crowds_copies_and_near_misses_come_out_as_by_brute_force(spark):
     lone = unit(np.random.default_rng(0).normal(size=(150, 16)))
     crowd = partners_at(lone[[0] * 200], 0.975)
     vectors = np.vstack([lone, crowd, crowd[:30], 3 * lone[[5, 5, 6]], partners_at(lone[10:40], 0.9499)])
     rows = frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
-    assert_same_rows(embedding_groups(rows, settings=IndexSettings(probes=99, tile_size=40)), brute_force(vectors))
+    settings = IndexSettings(probes=99, lookup_tile_size=3, tile_size=40)
+    assert_same_rows(embedding_groups(rows, settings=settings), brute_force(vectors))
 
 
 def test_pairs_right_at_the_threshold_are_recalled(spark):
