@@ -10,8 +10,7 @@ import numpy as np
 
 ORDER = 4
 SYMBOL_BITS = 16
-
-_DEFAULT_DISCOUNT = 0.75
+DEFAULT_DISCOUNT = 0.75
 
 
 def ngram_hashes(symbols: np.ndarray, offsets: np.ndarray, padding: int) -> np.ndarray:
@@ -72,4 +71,4 @@ def _suffix(hashes: np.ndarray, order: int) -> np.ndarray:
 def _discount(counts: np.ndarray) -> float:
     """Ney's estimate, from the numbers of n-grams seen once and twice."""
     once, twice = np.sum(counts == 1), np.sum(counts == 2)
-    return once / (once + 2 * twice) if once and twice else _DEFAULT_DISCOUNT
+    return once / (once + 2 * twice) if once and twice else DEFAULT_DISCOUNT

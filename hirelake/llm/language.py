@@ -2,11 +2,14 @@
 
 Spark counts the character n-grams of all labelled texts, and each language gets a Kneser-Ney model. A text that
 even its best model finds too surprising is rejected; what is too surprising is calibrated on held-back texts.
+
+The models grow with the corpus. Up to a checked size they are broadcast whole. Beyond it, only the surprises of the
+commonest n-grams are, and the rarer ones of each text are looked up by a join. The result is the same either way.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field, replace
 from functools import cache
 
 import numpy as np
@@ -14,17 +17,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirelake.llm import ragged
-from hirelake.llm.batches import BATCH_BYTES, Columns, annotate, filter_rows, in_tasks, text_batches
+from hirelake.llm.batches import BATCH_BYTES, Columns, annotate, filter_rows, in_tasks, matrix, text_batches
 from hirelake.llm.characters import Kind, code_points, kinds
 from hirelake.llm.fitting import sigmoid
 from hirelake.llm.kneser_ney import KneserNey, ngram_hashes
+from hirelake.llm.kneser_ney_tables import KneserNeyTables
+from hirelake.operators.joins import join_groups
 from hirelake.operators.sizing import in_few_files
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, materialize_counted
+
+# Makes columns of the bits per character by text and language, and of each text's number of characters.
+Describe = Callable[[np.ndarray, np.ndarray], Columns]
 
 UNDETERMINED = "und"
 
+_MOST_BROADCAST_SURPRISES = 1 << 24
 _HELD_BACK_ONE_IN = 8
 _SPACE = ord(" ")
 # Characters beyond 16 bits are hashed to the code points of surrogates, which no text holds.
@@ -62,14 +72,80 @@ class LanguageModels:
             bits[:, column] = ragged.sums(model.bits(distinct)[places], offsets)
         return bits / np.maximum(np.diff(offsets), 1)[:, None], np.diff(offsets)
 
+    @property
+    def names(self) -> list[str]:
+        return list(self.models)
+
+    def annotate(self, documents: DataFrame, describe: Describe, schema: str) -> DataFrame:
+        """Add the columns of ``schema``, which ``describe`` makes of the cross-entropies of each ``text``."""
+        shared = documents.sparkSession.sparkContext.broadcast(self)
+        return annotate(documents, lambda texts: describe(*shared.value.cross_entropies(texts)), schema)
+
+
+@dataclass(frozen=True)
+class LargeLanguageModels:
+    """Models in ``tables``, with the sorted hashes of the ``common`` n-grams and their ``bits`` by language."""
+
+    tables: KneserNeyTables
+    common: np.ndarray
+    bits: np.ndarray
+    calibrations: dict[str, Calibration] = field(default_factory=dict)
+
+    @property
+    def names(self) -> list[str]:
+        return self.tables.names
+
+    def annotate(self, documents: DataFrame, describe: Describe, schema: str) -> DataFrame:
+        """Like :meth:`LanguageModels.annotate`. Equal texts have their rare n-grams looked up once."""
+        added, width = StructType.fromDDL(schema).names, len(self.names)
+
+        def described(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                lengths = batch["length"].to_numpy()
+                yield batch["key"], *describe(matrix(batch["bits"], width) / np.maximum(lengths, 1)[:, None], lengths)
+
+        key = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("key")
+        texts = materialize(self._with_common_bits(documents.select(key, "text")).drop("text").dropDuplicates(["key"]))
+        rare = texts.select("key", F.explode("rare").alias("ngram"))
+        rare = join_groups(rare, self.tables.bits(rare.select("ngram").distinct()), ["ngram"])
+        parts = texts.select("key", "length", "bits").union(rare.select("key", F.lit(0), "bits"))
+        bits = F.array(*(F.sum(F.col("bits")[place]) for place in range(width)))
+        totals = parts.groupBy("key").agg(F.sum("length").alias("length"), bits.alias("bits"))
+
+        rows = documents.drop(*added).select(key, F.struct("*").alias("row"))
+        return join_groups(rows, in_tasks(totals, described, f"key BINARY, {schema}"), ["key"]).select("row.*", *added)
+
+    def _with_common_bits(self, documents: DataFrame) -> DataFrame:
+        """Add each text's ``length``, the summed ``bits`` of its common n-grams, and its ``rare`` n-grams."""
+        shared = documents.sparkSession.sparkContext.broadcast((self.common, self.bits))
+
+        def compute(texts: pa.StringArray) -> Columns:
+            (common, bits), (hashes, offsets) = shared.value, _ngrams(texts)
+            places = common.searchsorted(hashes)
+            is_common = common.searchsorted(hashes, "right") > places
+            places, common_offsets = places[is_common], ragged.offsets_from(is_common)[offsets]
+            sums = np.column_stack([ragged.sums(column[places], common_offsets) for column in bits.T])
+            rare = ragged.lists(hashes[~is_common].view(np.int64), offsets - common_offsets)
+            return np.diff(offsets), list(sums), rare
+
+        return annotate(documents, compute, "length BIGINT, bits ARRAY<DOUBLE>, rare ARRAY<BIGINT>")
+
+
+Languages = LanguageModels | LargeLanguageModels
+
 
 def train_language_models(
-    documents: DataFrame, max_ngrams: int = 1_000_000, max_languages: int = 1000, false_rejections: float = 0.001
-) -> LanguageModels:
+    documents: DataFrame,
+    max_ngrams: int | None = None,
+    max_languages: int = 1000,
+    false_rejections: float = 0.001,
+    max_broadcast_ngrams: int = 2_000_000,
+) -> Languages:
     """Learn from the ``text`` of every row with a ``lang``; rows without one, or without a letter, teach nothing.
 
-    All texts are counted. The models then share ``max_ngrams`` equally, each keeping its most frequent n-grams,
-    which bounds their size whatever the corpus. More than ``max_languages`` labels are refused as a mistake.
+    All texts are counted and all their n-grams kept. ``max_broadcast_ngrams`` decides only where the models lie.
+    To have smaller models, give them ``max_ngrams`` to share equally; each then keeps its most frequent n-grams.
+    More than ``max_languages`` labels are refused as a mistake.
 
     One text in eight is held back from a first set of models, to calibrate them. A language accepts up to halfway
     between the cross-entropy of its own texts and that of foreign ones, and further if it would otherwise lose more
@@ -78,16 +154,22 @@ def train_language_models(
     held_back = (F.pmod(F.xxhash64("text"), _HELD_BACK_ONE_IN) == 0).alias("held_back")
     labelled = documents.select(F.col("lang").cast("string"), "text", held_back).dropna()
     counts = materialize(in_few_files(_ngram_counts(labelled)))
-    languages = counts.select("lang").distinct().count()
+    languages, size = counts.agg(F.count_distinct("lang"), F.count("*")).first()
     if languages > max_languages:
         raise ValueError(f"lang has {languages} values, but max_languages is {max_languages}")
-    table = _commonest(counts, max_ngrams // max(languages, 1)).toArrow()
+    if max_ngrams is not None and size > max_ngrams:
+        counts, size = materialize_counted(_commonest(counts, max_ngrams // languages))
 
-    trial = LanguageModels(_models(table, "trial_count"))
-    return LanguageModels(_models(table, "count"), _calibrations(labelled.where("held_back"), trial, false_rejections))
+    if size <= max_broadcast_ngrams:
+        table = counts.toArrow()
+        trial, final = (LanguageModels(_models(table, count)) for count in ("trial_count", "count"))
+    else:
+        most_common = min(max_broadcast_ngrams, _MOST_BROADCAST_SURPRISES // languages)
+        trial, final = (_large_models(counts, count, most_common) for count in ("trial_count", "count"))
+    return replace(final, calibrations=_calibrations(labelled.where("held_back"), trial, false_rejections))
 
 
-def identify_languages(documents: DataFrame, languages: LanguageModels) -> DataFrame:
+def identify_languages(documents: DataFrame, languages: Languages) -> DataFrame:
     """Add ``lang_pred``, its ``cross_entropy`` in bits per character, a ``score`` from 0 to 1, and ``rejected``.
 
     The whole ``text`` counts, in lower case and with each run of non-letters as one space. The score is high if the
@@ -96,14 +178,12 @@ def identify_languages(documents: DataFrame, languages: LanguageModels) -> DataF
     every text is ``und`` and only those are rejected. Tied languages go by name. Repeated rows stay, an empty table
     stays empty, and other columns are kept unless they bear one of the new names.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(languages)
+    names, calibrations = languages.names, languages.calibrations
 
-    def compute(texts: pa.StringArray) -> Columns:
-        names, calibrations = list(shared.value.models), shared.value.calibrations
-        bits, lengths = shared.value.cross_entropies(texts)
+    def judge(bits: np.ndarray, lengths: np.ndarray) -> Columns:
         rejected = no_letter = lengths == 0
         if not names:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts), rejected
+            return [UNDETERMINED] * len(bits), np.zeros(len(bits)), [None] * len(bits), rejected
         best, least = bits.argmin(axis=1), bits.min(axis=1)
         # Neighbouring characters are far from independent, so evidence is taken to grow with the root of the length.
         score = 1 / np.exp2((least[:, None] - bits) * np.sqrt(lengths)[:, None]).sum(axis=1)
@@ -114,10 +194,10 @@ def identify_languages(documents: DataFrame, languages: LanguageModels) -> DataF
         predicted = pa.array([*names, UNDETERMINED]).take(np.where(no_letter, len(names), best))
         return predicted, np.where(no_letter, 0.0, score), pa.array(least, mask=no_letter), rejected
 
-    return annotate(documents, compute, _IDENTIFIED_COLUMNS)
+    return languages.annotate(documents, judge, _IDENTIFIED_COLUMNS)
 
 
-def keep_known_languages(documents: DataFrame, languages: LanguageModels) -> DataFrame:
+def keep_known_languages(documents: DataFrame, languages: Languages) -> DataFrame:
     """The rows that :func:`identify_languages` does not reject, with their own columns unchanged."""
     return filter_rows(documents, lambda rows: identify_languages(rows, languages).where(~F.col("rejected")))
 
@@ -160,17 +240,23 @@ def _models(table: pa.Table, count: str) -> dict[str, KneserNey]:
     }
 
 
-def _calibrations(held_back: DataFrame, trial: LanguageModels, false_rejections: float) -> dict[str, Calibration]:
-    if not trial.models:
-        return {}
-    shared = held_back.sparkSession.sparkContext.broadcast(trial)
+def _large_models(counts: DataFrame, count: str, most_common: int) -> Languages:
+    counts = counts.select("lang", "ngram", F.col(count).alias("count")).where("count > 0")
+    if counts.isEmpty():
+        return LanguageModels({})
+    tables = KneserNeyTables(counts)
+    pooled = counts.groupBy(F.lit("").alias("lang"), "ngram").agg(F.sum("count").alias("count"))
+    common = tables.bits(_commonest(pooled, most_common)).select("ngram", F.col("bits").cast("array<float>")).toArrow()
+    hashes = common["ngram"].to_numpy().view(np.uint64)
+    return LargeLanguageModels(tables, np.sort(hashes), matrix(common["bits"], len(tables.names))[hashes.argsort()])
 
-    def compute(texts: pa.StringArray) -> Columns:
-        bits, lengths = shared.value.cross_entropies(texts)
-        return list(bits), lengths
 
-    scored = annotate(held_back, compute, "all_bits ARRAY<DOUBLE>, length BIGINT").where("length > 0")
-    by_model = F.explode(F.map_from_arrays(F.lit(list(trial.models)), "all_bits")).alias("model", "bits")
+def _calibrations(held_back: DataFrame, trial: Languages, false_rejections: float) -> dict[str, Calibration]:
+    if not trial.names:
+        return {}
+    schema = "all_bits ARRAY<DOUBLE>, length BIGINT"
+    scored = trial.annotate(held_back, lambda bits, lengths: (list(bits), lengths), schema).where("length > 0")
+    by_model = F.explode(F.map_from_arrays(F.lit(trial.names), "all_bits")).alias("model", "bits")
     rows = scored.select("lang", F.array_min("all_bits").alias("least"), by_model)
     is_own = F.col("lang") == F.col("model")
     # A text that another model wins is mixed or wrongly labelled, and says nothing about its own language.

@@ -100,3 +100,16 @@ def test_pruned_models_still_tell_languages_apart(spark, medium_export):
     assert identified.where("lang != lang_pred").count() < 20
     with pytest.raises(ValueError, match="max_languages"):
         train_language_models(docs, max_languages=2)
+
+
+def test_models_too_large_to_broadcast_give_the_same_result(spark, small_export):
+    known = queries.read_table(spark, small_export, "documents")
+    texts = [*AWKWARD_TEXTS, *AWKWARD_TEXTS, *(row["text"] for row in sample_table(small_export, "documents")[:40])]
+    rows = documents(spark, texts).selectExpr("*", "'old' AS SCORE", "1 AS key", "2 AS `a.b`")
+    small, large = train_language_models(known), train_language_models(known, max_broadcast_ngrams=500)
+    assert 0 < len(large.common) <= 500 and large.calibrations.keys() == small.calibrations.keys() != set()
+    wanted, found = (records(identify_languages(rows, models)) for models in (small, large))
+    for column in ("score", "cross_entropy"):
+        numbers = (np.array([row.pop(column) for row in result], float) for result in (found, wanted))
+        np.testing.assert_allclose(*numbers, rtol=1e-4, atol=1e-6)
+    assert found == wanted
