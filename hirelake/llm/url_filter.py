@@ -4,17 +4,21 @@ Each side has a variable-order Markov model of characters: a context takes part
 and is blended with the next shorter one by Witten-Bell smoothing. The difference between the two log-likelihoods
 per character is calibrated into the chance that a URL would be rejected. All of it is done with Spark's own
 functions; no Python runs on the executors.
+
+The models grow with the examples. Strings of one length are broadcast while there are few enough of them; beyond
+that, each distinct run of characters is scored once, by joins. The result is the same either way.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.joins import join_groups
+from hirelake.operators.sizing import in_few_files
 from hirelake.session import apply_query_settings
 from hirelake.sources.scratch import materialize
 
@@ -41,10 +45,14 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The counts of the ``grams`` that both models know, and the line that turns a log ratio into log odds."""
+    """The counts of the ``grams`` that both models know, and the line that turns a log ratio into log odds.
+
+    ``large_lengths`` are those of which there are too many grams to broadcast.
+    """
 
     grams: DataFrame
     order: int
+    large_lengths: frozenset[int]
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -85,11 +93,18 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return parsed.withColumns({"rule": first_fit(names), "verdict": first_fit(verdicts)})
 
 
-def fit_url_model(examples: DataFrame, order: int = 5, min_count: int = 3, max_grams: int = 200_000) -> UrlModel:
+def fit_url_model(
+    examples: DataFrame,
+    order: int = 5,
+    min_count: int = 3,
+    max_grams: int | None = None,
+    max_broadcast_grams: int = 200_000,
+) -> UrlModel:
     """Learn from all rows of ``url`` and ``verdict``. One URL in five is held back from counting, to calibrate.
 
-    A string of up to ``order`` characters is kept if it occurs ``min_count`` times and is among the ``max_grams``
-    most frequent. That bounds the model, so that it can be broadcast; shorter contexts stand in for the rest.
+    A string of up to ``order`` characters is kept if it occurs ``min_count`` times; shorter contexts stand in for the
+    rest. ``max_broadcast_grams`` decides only how those of one length are joined. To have a smaller model, give it
+    ``max_grams``; it then keeps the most frequent.
     """
     examples = materialize(examples.select("url", "verdict").dropna().distinct())
     held_back = F.pmod(F.xxhash64("url"), _HELD_BACK_ONE_IN) == 0
@@ -98,11 +113,15 @@ def fit_url_model(examples: DataFrame, order: int = 5, min_count: int = 3, max_g
     suffixes = F.explode(F.array(*(F.right("window", F.lit(length)) for length in range(1, order + 1))))
     grams = counts.withColumn("gram", suffixes).groupBy("gram").agg(*(F.sum(side).alias(side) for side in SIDES))
     total = F.col(ALLOW) + F.col(BLOCK)
-    grams = grams.where(total >= min_count).orderBy(total.desc(), F.length("gram"), "gram").limit(max_grams)
+    grams = grams.where(total >= min_count)
+    if max_grams is not None:
+        grams = grams.orderBy(total.desc(), F.length("gram"), "gram").limit(max_grams)
+    grams = materialize(in_few_files(grams))
+    large = grams.groupBy(F.length("gram")).count().where(F.col("count") > max_broadcast_grams)
 
-    model = UrlModel(materialize(grams), order)
+    model = UrlModel(grams, order, frozenset(length for length, _ in large.collect()))
     line = _calibration(examples.where(held_back), model) or _calibration(examples, model)
-    return UrlModel(model.grams, order, *line) if line else model
+    return replace(model, slope=line[0], intercept=line[1]) if line else model
 
 
 def score_urls(urls: DataFrame, model: UrlModel) -> DataFrame:
@@ -112,18 +131,11 @@ def score_urls(urls: DataFrame, model: UrlModel) -> DataFrame:
     """
     keyed = urls.withColumn("url_key", F.unhex(F.md5(F.to_json(F.struct("*")))))
     rows = _windows(keyed.select("url_key", "url"), model.order)
-    contexts = model.grams.groupBy(F.left("gram", F.length("gram") - 1).alias("context")).agg(
-        *(F.sum(side).alias(f"{side}_total") for side in SIDES),
-        *(F.count_if(F.col(side) > 0).alias(f"{side}_followers") for side in SIDES),
-    )
-
-    rows = rows.withColumns({f"{side}_chance": F.lit(1 / _ALPHABET_SIZE) for side in SIDES})
-    for length in range(1, model.order + 1):
-        rows = rows.join(F.broadcast(model.grams), F.right("window", F.lit(length)) == F.col("gram"), "left")
-        rows = rows.join(F.broadcast(contexts), F.substring("window", -length, length - 1) == F.col("context"), "left")
-        rows = rows.select("url_key", "window", *(_blended(side).alias(f"{side}_chance") for side in SIDES))
-
-    log_ratio = F.avg(F.log(F.col("block_chance") / F.col("allow_chance"))).alias("log_ratio")
+    if model.large_lengths:
+        rows = join_groups(rows, _with_log_ratio(rows.select("window").distinct(), model), ["window"])
+    else:
+        rows = _with_log_ratio(rows, model)
+    log_ratio = F.avg("log_ratio").alias("log_ratio")
     scored = keyed.join(rows.groupBy("url_key").agg(log_ratio), "url_key").drop("url_key")
     return scored.withColumn("block_chance", 1 / (1 + F.exp(-model.slope * F.col("log_ratio") - model.intercept)))
 
@@ -146,6 +158,25 @@ def _windows(urls: DataFrame, order: int) -> DataFrame:
     return starts.select(*others, F.substring("stretch", F.col("start"), order).alias("window"))
 
 
+def _with_log_ratio(windows: DataFrame, model: UrlModel) -> DataFrame:
+    """Add the ``log_ratio`` of the two chances of each ``window``'s last character."""
+    rows = windows.withColumns({f"{side}_chance": F.lit(1 / _ALPHABET_SIZE) for side in SIDES})
+    for length in range(1, model.order + 1):
+        # All small lengths share one pair of tables, which Spark then sends only once.
+        is_large, gram_length = length in model.large_lengths, F.length("gram")
+        grams = model.grams.where(gram_length == length if is_large else ~gram_length.isin(*model.large_lengths))
+        contexts = grams.groupBy(F.left("gram", gram_length - 1).alias("context")).agg(
+            *(F.sum(side).alias(f"{side}_total") for side in SIDES),
+            *(F.count_if(F.col(side) > 0).alias(f"{side}_followers") for side in SIDES),
+        )
+        if not is_large:
+            grams, contexts = F.broadcast(grams), F.broadcast(contexts)
+        rows = rows.join(grams, F.right("window", F.lit(length)) == F.col("gram"), "left")
+        rows = rows.join(contexts, F.substring("window", -length, length - 1) == F.col("context"), "left")
+        rows = rows.select(*windows.columns, *(_blended(side).alias(f"{side}_chance") for side in SIDES))
+    return rows.select(*windows.columns, F.log(F.col("block_chance") / F.col("allow_chance")).alias("log_ratio"))
+
+
 def _blended(side: str) -> Column:
     """Witten-Bell: the more different characters follow a context, the more it relies on the shorter one."""
     shorter, total, followers = (F.col(f"{side}_{name}") for name in ("chance", "total", "followers"))

@@ -59,6 +59,24 @@ def test_scores_equal_a_plain_reading_of_the_pruned_counts(spark):
     assert dict(tuples(scored.select("url", "log_ratio"))) == pytest.approx(wanted)
 
 
+@pytest.mark.parametrize(("max_broadcast_grams", "large_lengths"), [(10_000, set()), (60, {2, 3})])
+def test_a_model_keeps_all_grams_whether_or_not_it_is_broadcast(spark, set_conf, max_broadcast_grams, large_lengths):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(url, ALLOW) for url in ACCEPTED] + [(url, BLOCK) for url in REJECTED]
+    examples = frame(spark, rows, "url STRING, verdict STRING")
+    model = fit_url_model(examples, order=3, min_count=1, max_broadcast_grams=max_broadcast_grams)
+
+    grams = {ALLOW: Counter(), BLOCK: Counter()}
+    for url, side in tuples(examples.where("pmod(xxhash64(url), 5) != 0")):
+        marked = f"\x02\x02{url}\x03"
+        grams[side].update(marked[end - length : end] for end in range(3, len(marked) + 1) for length in (1, 2, 3))
+    urls = ["", "http://casino.test/\n😀", "https://library.test/" + "articles/é😀" * 70]
+    wanted = {url: log_likelihood(url, grams[BLOCK], 3) - log_likelihood(url, grams[ALLOW], 3) for url in urls}
+    scored = score_urls(pages(spark, urls).select("url"), model)
+    assert model.large_lengths == large_lengths
+    assert dict(tuples(scored.select("url", "log_ratio"))) == pytest.approx(wanted)
+
+
 def test_urls_without_a_rule_follow_those_they_resemble(spark):
     others = ["https://library.other.test/articles/3", "http://casino.other.test/win-cash?bonus=3"]
     odd = [others[1], None, "", "http://casino.other.test/" + "win-cash?bonus=" * 20_000]
