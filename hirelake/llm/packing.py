@@ -5,10 +5,11 @@ exactly k pieces. No task needs to know what another one does, so packing adds n
 holds just one open sequence per class.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate, count
 from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from hirelake.llm import tokens
 from hirelake.llm.batches import Columns, in_tasks, text_batches
 
 _SEQUENCES_PER_PARTITION = 1 << 32
-_PIECE_COLUMNS = "start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY, sequence_id BIGINT, offset BIGINT"
+_PIECE_COLUMNS = """doc_id {id_type}, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY, sequence_id BIGINT,
+    offset BIGINT"""
+_SEQUENCE_COLUMNS = "sequence_id BIGINT, n_tokens BIGINT, ids BINARY, doc_ids ARRAY<{id_type}>, lengths ARRAY<BIGINT>"
 
 
 class Piece(NamedTuple):
@@ -46,29 +49,36 @@ def pack_documents(
     Other columns are ignored, and an empty table gives no piece. Sequence ids are unique but not consecutive.
     They follow the partitions and order of the input, so a task that reads its files again repeats its result.
     """
-    if capacity < 1 or classes < 2:
-        raise ValueError("packing needs a capacity of at least 1 and at least 2 classes")
-    definition = tokens.share_tokenizer(documents.sparkSession, tokenizer_file)
 
-    def pieces_of(doc_ids: list, texts: pa.StringArray) -> Iterator[Piece]:
-        ids, offsets = tokens.library_encoder(definition.value)(texts, end_id)
-        for doc_id, first, stop in zip(doc_ids, offsets.tolist(), offsets[1:].tolist()):
-            own = ids[first:stop].astype(tokens.ID, copy=False)
-            lengths = piece_lengths(len(own), capacity, classes, max_padding)
-            for start, length in zip(accumulate(lengths, initial=0), lengths):
-                yield Piece(doc_id, start, length, len(own), own[start : start + length].tobytes())
+    def as_pieces(sequence_id: int, pieces: list[Piece]) -> Iterator[tuple]:
+        offsets = accumulate((piece.length for piece in pieces), initial=0)
+        return ((*piece, sequence_id, offset) for piece, offset in zip(pieces, offsets))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        packer, sequence_ids = HarmonicPacker(capacity, classes), None
-        for batch, texts in text_batches(batches, tokens.BATCH_BYTES):
-            sequence_ids = sequence_ids or count(batch["partition"][0].as_py() * _SEQUENCES_PER_PARTITION)
-            closed = filter(None, map(packer.add, pieces_of(batch["doc_id"].to_pylist(), texts)))
-            yield from _placed(list(closed), sequence_ids)
-        yield from _placed(packer.finish(), sequence_ids or count())
+    return _packed(documents, tokenizer_file, end_id, capacity, classes, max_padding, as_pieces, _PIECE_COLUMNS)
 
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", "text", F.spark_partition_id().alias("partition"))
-    return in_tasks(texts, pack, f"doc_id {id_type}, {_PIECE_COLUMNS}")
+
+def pack_sequences(
+    documents: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    pad_id: int,
+    capacity: int = 2048,
+    classes: int = 12,
+    max_padding: float = 0.02,
+) -> DataFrame:
+    """The packing of :func:`pack_documents` as a trainer reads it: one row per sequence, also without a shuffle.
+
+    ``ids`` holds the ``n_tokens`` ids of the pieces and then ``pad_id`` up to ``capacity``, unless ``n_tokens`` is a
+    power of two. ``doc_ids`` and ``lengths`` list the pieces in order, for masking attention between them.
+    """
+
+    def as_sequence(sequence_id: int, pieces: list[Piece]) -> Iterator[tuple]:
+        n_tokens = _length(pieces)
+        padding = np.full(0 if n_tokens.bit_count() == 1 else capacity - n_tokens, pad_id, tokens.ID)
+        ids = b"".join(piece.ids for piece in pieces) + padding.tobytes()
+        yield sequence_id, n_tokens, ids, [piece.doc_id for piece in pieces], [piece.length for piece in pieces]
+
+    return _packed(documents, tokenizer_file, end_id, capacity, classes, max_padding, as_sequence, _SEQUENCE_COLUMNS)
 
 
 def piece_lengths(size: int, capacity: int, classes: int, max_padding: float) -> list[int]:
@@ -122,15 +132,45 @@ class HarmonicPacker:
         return closed
 
 
-def _length(pieces: list[Piece]) -> int:
-    return sum(piece.length for piece in pieces)
+def _packed(
+    documents: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int,
+    classes: int,
+    max_padding: float,
+    as_rows: Callable[[int, list[Piece]], Iterator[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Pack each partition, and let ``as_rows`` describe every closed sequence from its id and pieces."""
+    if capacity < 1 or classes < 2:
+        raise ValueError("packing needs a capacity of at least 1 and at least 2 classes")
+    definition = tokens.share_tokenizer(documents.sparkSession, tokenizer_file)
 
+    def pieces_of(doc_ids: list, texts: pa.StringArray) -> Iterator[Piece]:
+        ids, offsets = tokens.library_encoder(definition.value)(texts, end_id)
+        for doc_id, first, stop in zip(doc_ids, offsets.tolist(), offsets[1:].tolist()):
+            own = ids[first:stop].astype(tokens.ID, copy=False)
+            lengths = piece_lengths(len(own), capacity, classes, max_padding)
+            for start, length in zip(accumulate(lengths, initial=0), lengths):
+                yield Piece(doc_id, start, length, len(own), own[start : start + length].tobytes())
+
+    def described(sequences: list[list[Piece]], sequence_ids: Iterator[int]) -> Iterator[Columns]:
+        if rows := [row for pieces in sequences for row in as_rows(next(sequence_ids), pieces)]:
+            yield [list(column) for column in zip(*rows)]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        packer, sequence_ids = HarmonicPacker(capacity, classes), None
+        for batch, texts in text_batches(batches, tokens.BATCH_BYTES):
+            sequence_ids = sequence_ids or count(batch["partition"][0].as_py() * _SEQUENCES_PER_PARTITION)
+            closed = filter(None, map(packer.add, pieces_of(batch["doc_id"].to_pylist(), texts)))
+            yield from described(list(closed), sequence_ids)
+        yield from described(packer.finish(), sequence_ids or count())
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    texts = documents.select("doc_id", "text", F.spark_partition_id().alias("partition"))
+    return in_tasks(texts, pack, schema.format(id_type=id_type))
 
-def _placed(sequences: list[list[Piece]], sequence_ids: Iterator[int]) -> Iterator[Columns]:
-    rows = [
-        (*piece, sequence_id, offset)
-        for pieces, sequence_id in zip(sequences, sequence_ids)
-        for piece, offset in zip(pieces, accumulate((piece.length for piece in pieces), initial=0))
-    ]
-    if rows:
-        yield [list(column) for column in zip(*rows)]
+
+def _length(pieces: list[Piece]) -> int:
+    return sum(piece.length for piece in pieces)

@@ -2,11 +2,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hirelake.llm import queries
-from hirelake.llm.packing import HarmonicPacker, Piece, pack_documents, piece_lengths
+from hirelake.llm.packing import HarmonicPacker, Piece, pack_documents, pack_sequences, piece_lengths
 from hirelake.llm.queries import BYTE_TOKENIZER
 from tests.comparing import frame, plan_of
 from tests.llm.corpus import (
@@ -68,6 +69,26 @@ def test_sequence_ids_stay_apart_if_one_task_packs_several_partitions(spark):
     assert sequence_lengths(records(packed.coalesce(1))) == [4] * 8
 
 
+def test_whole_sequences_are_their_pieces_in_order(spark):
+    docs, path = documents(spark, AWKWARD_TEXTS * 2), tokenizer_path(BYTE_TOKENIZER)
+    wanted = defaultdict(list)
+    for piece in records(pack_documents(docs, path, 1, capacity=64), "offset"):
+        wanted[piece["sequence_id"]].append((piece["doc_id"], piece["length"], piece["ids"]))
+    sequences = pack_sequences(docs, path, 1, pad_id=0, capacity=64)
+    for row in records(sequences, "sequence_id"):
+        doc_ids, lengths, ids = map(list, zip(*wanted.pop(row["sequence_id"])))
+        assert (row["doc_ids"], row["lengths"], row["ids"][: 4 * row["n_tokens"]]) == (doc_ids, lengths, b"".join(ids))
+    assert not wanted and "Exchange" not in plan_of(sequences)
+    assert pack_sequences(docs.limit(0), path, 1, pad_id=0).isEmpty()
+
+
+@pytest.mark.parametrize(("text", "padding"), [(None, 0), ("a", 0), ("a b", 5), ("a b c", 0), ("a b c d", 3)])
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, text, padding):
+    sequences = pack_sequences(documents(spark, [text]), tokenizer_path(BYTE_TOKENIZER), 1, pad_id=9, capacity=8)
+    (row,), (ids,) = records(sequences, "sequence_id"), library_ids(BYTE_TOKENIZER, [text])
+    assert np.frombuffer(row["ids"], "<u4").tolist() == [*ids, 1] + [9] * padding
+
+
 def test_the_corpus_is_packed_with_little_padding(spark, medium_export):
     ids = library_ids(BYTE_TOKENIZER, [row["text"] for row in sample_table(medium_export, "documents")])
     pieces = records(queries.packed_pieces(spark, medium_export))
