@@ -3,8 +3,6 @@
 import math
 import sys
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from hirelake import entities
 from hirelake.functions.text import folded, words
 from hirelake.lake import Lake, open_lake
 from hirelake.models.common import categories, data_split, is_train, likeliest, tagged_words
+from hirelake.models.ridge import Ridge, hashed
 from hirelake.operators.joins import join_groups
 from hirelake.operators.ranking import top_per_group
 from hirelake.operators.sizing import on_all_cores
@@ -33,7 +32,7 @@ def pay_estimates(spark: SparkSession, source: str, max_features: int = 1 << 24)
     A ridge regression on log pay relative to the currency's median. So each trait scales pay by a factor, rare
     traits stay close to 1, and what is learned in one currency carries over to the others. All train rows take
     part, reweighted for a Cauchy loss, so that a yearly figure marked hourly pulls little. Traits are hashed to
-    eight times as many coefficients as there are traits, but at most ``max_features``, which bounds the model.
+    eight times as many slots as there are traits, but at most ``max_features``. Only slots in use take up memory.
     """
     postings = entities.with_annual_pay(_identified_postings(open_lake(spark, source)))
     postings = postings.fillna({"currency": DEFAULT_CURRENCY}).withColumn("money", folded("currency"))
@@ -42,6 +41,7 @@ def pay_estimates(spark: SparkSession, source: str, max_features: int = 1 << 24)
     )
     rows = materialize(
         postings.select(
+            F.monotonically_increasing_id().alias("row_id"),
             F.col("job_key").alias("job_id"),
             "currency",
             data_split("job_key", "annual_pay").alias("data_split"),
@@ -61,18 +61,19 @@ def pay_estimates(spark: SparkSession, source: str, max_features: int = 1 << 24)
     features = min(2 ** math.ceil(math.log2(8 * tokens)), max_features)
     levels = materialize(rows.where(is_train()).groupBy("money").agg(median_log_pay))
     rows = join_groups(rows, levels, ["money"], "left").fillna(overall_level, ["level"])
-    rows = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features).transform(rows)
+    label = (log_pay - F.col("level")).alias("label")
+    train = materialize(hashed(rows.where(is_train()).select("row_id", "tokens", label), features))
 
-    ridge = LinearRegression(
-        regParam=2 / examples, standardization=False, maxIter=20, solver="l-bfgs", weightCol="weight"
-    )
-    fitted = rows.withColumns({"label": log_pay - F.col("level"), "prediction": F.lit(0.0)})
+    ridge = Ridge(train, penalty=2 / examples)
+    train = materialize(ridge.encoded(train))
+    fitted = train.withColumn("prediction", F.lit(0.0))
     for error in _HALVING_ERRORS:
         weight = 1 / (1 + F.pow((F.col("label") - F.col("prediction")) / error, 2))
-        weighted = fitted.withColumn("weight", weight).drop("prediction")
-        fitted = ridge.fit(weighted.where(is_train())).transform(weighted)
+        predict = ridge.fit(fitted.withColumn("weight", weight).drop("prediction"))
+        fitted = predict(train)
+    rows = ridge.encoded(hashed(rows.drop("money"), features))
     estimate = _positive_and_finite(F.exp(F.col("level") + F.col("prediction")))
-    return fitted.select(*shown, estimate.alias("estimated_pay"))
+    return predict(rows).select(*shown, estimate.alias("estimated_pay"))
 
 
 def experience_level_inference(spark: SparkSession, source: str) -> DataFrame:

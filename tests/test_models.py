@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from hirelake.models import common
 from hirelake.models.common import likeliest
@@ -145,6 +146,54 @@ def test_pay_far_from_the_median_is_learned_but_a_lone_mistake_is_not(spark, tmp
     assert dict(tuples(estimates.select("stated_pay", "estimated_pay"))) == pytest.approx(wanted, rel=0.05)
 
 
+@pytest.fixture
+def solver_sizes(monkeypatch) -> list[int]:
+    """The number of coefficients of each fit by Spark's solver, which holds them all in one process."""
+    sizes, fit = [], LinearRegression.fit
+
+    def recorded(solver, examples):
+        model = fit(solver, examples)
+        sizes.append(model.numFeatures)
+        return model
+
+    monkeypatch.setattr(LinearRegression, "fit", recorded)
+    return sizes
+
+
+@pytest.fixture
+def sixty_employers(tmp_path) -> str:
+    """Each employer has its own level of pay, and three postings of which the last states none."""
+    postings = [
+        posting(
+            15 * employer + place + 1,
+            company_name=str(employer),
+            title=title,
+            med_salary=pay and str(pay * (1 + employer % 5 / 4)),
+            pay_period="YEARLY",
+        )
+        for employer in range(60)
+        for place, (title, pay) in enumerate([("Cook", 30_000), ("Pilot", 90_000), ("Cook", None)])
+    ]
+    return write_export(tmp_path, job_postings=postings)
+
+
+def test_the_pay_solver_holds_no_more_coefficients_than_there_are_traits(spark, sixty_employers, solver_sizes):
+    assert pay_estimates(spark, sixty_employers).count() == 180
+    assert 0 < max(solver_sizes) <= 60 + 2 + 5
+
+
+def test_traits_that_do_not_fit_the_pay_solver_are_learned_alike(spark, sixty_employers, solver_sizes, monkeypatch):
+    def estimates() -> dict[int, float]:
+        return dict(tuples(pay_estimates(spark, sixty_employers).select("job_id", "estimated_pay")))
+
+    in_one_piece = estimates()
+    solver_sizes.clear()
+    monkeypatch.setattr("hirelake.models.ridge._MOST_SOLVER_SLOTS", 16)
+    assert estimates() == pytest.approx(in_one_piece, rel=0.005)
+    assert set(solver_sizes) == {16}
+    assert in_one_piece[15 * 4 + 3] > 1.2 * in_one_piece[3]
+
+
 def test_the_forecast_remembers_days_of_any_age(spark, tmp_path):
     listed = [("2020-01-06", "Contract"), ("2024-01-01", "Other")]
     postings = [posting(1, original_listed_time=millis(day), formatted_work_type=kind) for day, kind in listed]
