@@ -4,12 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import words
+from hirelake.models.scoring import best_labels
 from hirelake.operators.joins import join_groups
 from hirelake.operators.ranking import top_per_group
 from hirelake.sources.scratch import materialize
 
 # The share of a class's token chances that is taken from the tokens of all classes.
 _SMOOTHING = 0.1
+# The size of the matrix of gains that every task holds. The rest of a model is joined.
+_MOST_SHARED_GAINS = 1 << 21
+_MOST_SHARED_LABELS = 1 << 10
+_MOST_SHARED_TOKENS = 1 << 16
 
 
 def data_split(key: str, label: str) -> Column:
@@ -31,34 +36,62 @@ def categories(*columns: str) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(column), F.col(column).cast("string")) for column in columns))
 
 
-def likeliest(texts: DataFrame, examples: DataFrame, limit: int) -> DataFrame:
-    """For each ``text_id`` with ``tokens``, its best ``limit`` values of ``label`` and their ``position``.
+def likeliest(texts: DataFrame, examples: DataFrame, limit: int, *columns: str) -> DataFrame:
+    """For each ``text_id`` with ``tokens``, its ``columns``, best ``limit`` values of ``label`` and their ``position``.
 
     ``examples`` have ``tokens``, a ``label`` and a ``weight``. Naive Bayes needs just one count per token and label,
-    so the model is a table, of any size, and scoring is a join. With linear smoothing, a token that a label never
-    had adds nothing to its score. Of the labels that share no token with a text, only the commonest can thus win.
+    so the model is a table, of any size. With linear smoothing, a token that a label never had adds nothing to its
+    score. Of the labels that share no token with a text, only the commonest can thus win.
+
+    A join would make a row for every label of every token of every text. So the gains of the commonest labels and
+    tokens are added up from a matrix inside the tasks, and only the sparse rest of the model is joined.
     """
-    counts = _each_token(examples, "label", "weight").groupBy("token", "label").agg(F.sum("weight").alias("count"))
+    labels, model = _trained(examples)
+    common_labels = labels.orderBy(F.desc("prior"), "label").limit(max(_MOST_SHARED_LABELS, limit))
+    priors = common_labels.toArrow().sort_by("label")
+    common_labels = F.broadcast(common_labels.select("label"))
+    most_tokens = min(_MOST_SHARED_GAINS // max(priors.num_rows, 1), _MOST_SHARED_TOKENS)
+    tokens = model.join(common_labels, "label", "semi").groupBy("token").agg(F.sum("count").alias("count"))
+    common_tokens = F.broadcast(materialize(tokens.orderBy(F.desc("count"), "token").limit(most_tokens)).drop("count"))
+    model = model.drop("count")
+    shared = model.join(common_labels, "label", "semi").join(common_tokens, "token", "semi").toArrow()
+
+    keys = ["text_id", *columns]
+    texts = texts.select(*keys, "tokens")
+    if shared.num_rows == model.count():
+        return best_labels(texts, priors, shared, limit).drop("score")
+
+    def summed(met: DataFrame, gains: DataFrame, *by: str) -> DataFrame:
+        return met.join(gains, "token").groupBy(*by, "label").agg(F.sum("gain").alias("gain"))
+
+    each_token = texts.select(*keys, F.explode("tokens").alias("token"))
+    rare_gains = model.join(common_labels, "label", "semi").join(common_tokens, "token", "anti")
+    further = summed(each_token.join(common_tokens, "token", "anti"), rare_gains, "text_id")
+    further = further.groupBy("text_id").agg(F.collect_list(F.struct("label", "gain")).alias("further"))
+    best = best_labels(texts.join(further, "text_id", "left"), priors, shared, limit)
+    if priors.num_rows == labels.count():
+        return best.drop("score")
+
+    rivals = join_groups(summed(each_token, model.join(common_labels, "label", "anti"), *keys), labels, ["label"])
+    rivals = rivals.select(*keys, "label", F.round(F.col("prior") + F.col("gain"), 9).alias("score"))
+    scores = best.drop("position").unionByName(rivals)
+    return top_per_group(scores, ["text_id"], [F.desc("score"), F.asc("label")], limit).drop("score")
+
+
+def _trained(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``prior`` of each label, and its ``count`` and ``gain`` for each token that it had."""
+    # A null token stands for the text itself.
+    token = F.explode(F.concat(F.array(F.lit(None)), "tokens")).alias("token")
+    counts = examples.select("label", "weight", token).groupBy("token", "label").agg(F.sum("weight").alias("count"))
     counts = materialize(counts)
     is_start = F.col("token").isNull()
     labels = counts.groupBy("label").agg(
         F.log(F.sum(F.when(is_start, F.col("count")))).alias("prior"),
         F.sum(F.when(~is_start, F.col("count"))).alias("label_total"),
     )
+    labels = materialize(labels)
     tokens = counts.groupBy("token").agg(F.sum("count").alias("token_total"))
     lift = F.col("count") / F.col("label_total") / F.col("token_total") * labels.select(F.sum("label_total")).scalar()
+    gain = F.log1p(lift * (1 - _SMOOTHING) / _SMOOTHING).alias("gain")
     gains = join_groups(join_groups(counts.where(~is_start), tokens, ["token"]), labels, ["label"])
-    gains = gains.select("token", "label", F.log1p(lift * (1 - _SMOOTHING) / _SMOOTHING).alias("gain"))
-    commonest = labels.orderBy(F.desc("prior"), "label").limit(limit).select(F.lit(None), "label", F.lit(0.0))
-    model = materialize(gains.union(commonest))
-
-    met = join_groups(_each_token(texts, "text_id"), model, ["token"])
-    scores = join_groups(met.groupBy("text_id", "label").agg(F.sum("gain").alias("gain")), labels, ["label"])
-    best_first = [F.round(F.col("prior") + F.col("gain"), 9).desc(), F.asc("label")]
-    return top_per_group(scores, ["text_id"], best_first, limit).select("text_id", "label", "position")
-
-
-def _each_token(texts: DataFrame, *columns: str) -> DataFrame:
-    """One row for the hash of each token, and one with a null token that stands for the text itself."""
-    hashes = F.concat(F.array(F.lit(None)), F.transform("tokens", lambda token: F.xxhash64(token)))
-    return texts.select(*columns, F.explode(hashes).alias("token"))
+    return labels.select("label", "prior"), materialize(gains.select("token", "label", "count", gain))

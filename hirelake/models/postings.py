@@ -101,9 +101,9 @@ def skill_suggestions(spark: SparkSession, source: str, limit: int = 3) -> DataF
     tags = materialize(join_groups(entities.job_skills(lake), weights, ["job_key"]))
     train_tags = tags.withColumn("data_split", data_split("job_key", "skill_abr")).where(is_train())
 
+    examples = versions.join(train_tags.withColumnRenamed("skill_abr", "label"), "job_key")
     points = (
-        likeliest(versions, versions.join(train_tags.withColumnRenamed("skill_abr", "label"), "job_key"), limit)
-        .join(versions, "text_id")
+        likeliest(versions, examples, limit, "job_key")
         .groupBy("job_key", F.col("label").alias("skill_abr"))
         .agg(F.sum(limit + 1 - F.col("position")).alias("points"))
     )
@@ -121,9 +121,10 @@ def _positive_and_finite(amount: Column) -> Column:
 
 
 def _texts(lake: Lake, tokens: Column, *columns: Column) -> DataFrame:
-    """Each posting's tokens under a ``text_id``. They are stored, so that the ids hold even if a task runs again."""
+    """Each posting's hashed tokens under a ``text_id``, stored so that the ids hold even if a task runs again."""
     text_id = F.monotonically_increasing_id().alias("text_id")
-    return materialize(_identified_postings(lake).select(text_id, "job_key", tokens.alias("tokens"), *columns))
+    hashes = F.transform(tokens, lambda token: F.xxhash64(token)).alias("tokens")
+    return materialize(_identified_postings(lake).select(text_id, "job_key", hashes, *columns))
 
 
 def _identified_postings(lake: Lake) -> DataFrame:

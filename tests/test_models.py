@@ -1,6 +1,7 @@
 """The models beat a naive answer on held-out rows, cover every row, and cope with awkward or missing input."""
 
 import math
+from collections import Counter
 from datetime import date, timedelta
 from unittest.mock import Mock
 
@@ -17,7 +18,7 @@ from hirelake.models.occupations import title_occupation_groups
 from hirelake.models.postings import experience_level_inference, pay_estimates, skill_suggestions
 from hirelake.session import in_parallel
 from hirelake.sources.scratch import materialize
-from tests.comparing import assert_same_rows, defined, frame, queried, tuples
+from tests.comparing import assert_same_rows, defined, frame, plan_of, queried, tuples
 from tests.exports import millis, posting, write_export
 
 # Each model with its output column, and the number of rows it gives for a single unlabelled posting and company.
@@ -136,6 +137,45 @@ def test_a_thousand_labels_cost_no_more_writes_than_two(spark, monkeypatch):
     assert writes_for(1000) == writes_for(2)
 
 
+def test_common_tokens_are_scored_without_a_row_for_each_token_and_label(spark):
+    rows = [(n, f"class {n % 9}", [f"own {n % 9}", "shared"], 1.0) for n in range(27)]
+    texts = frame(spark, rows, "text_id BIGINT, label STRING, tokens ARRAY<STRING>, weight DOUBLE")
+    guesses = likeliest(texts, texts, 1).select("text_id", "label")
+    assert "Join" not in plan_of(guesses) and "Generate" not in plan_of(guesses)
+    assert_same_rows(guesses, [row[:2] for row in rows])
+
+
+@pytest.mark.parametrize("labels, tokens", [(7, 40), (7, 5), (3, 5)])
+def test_the_best_labels_do_not_depend_on_how_much_of_the_model_the_tasks_hold(spark, monkeypatch, labels, tokens):
+    random = np.random.default_rng(0)
+    rows = [
+        (n, f"class {n % 7}", [f"word {word}" for word in random.integers(40, size=n % 11)], 1 / (1 + n % 3))
+        for n in range(90)
+    ]
+    counts, label_totals, token_totals, priors = Counter(), Counter(), Counter(), Counter()
+    for _, label, words, weight in rows:
+        priors[label] += weight
+        for word in words:
+            counts[word, label] += weight
+            label_totals[label] += weight
+            token_totals[word] += weight
+
+    def ranked(words: list[str]) -> list[str]:
+        def score(label: str) -> float:
+            shares = (counts[word, label] / token_totals[word] for word in words if word in token_totals)
+            gains = (math.log1p(9 * share * label_totals.total() / label_totals[label]) for share in shares)
+            return round(math.log(priors[label]) + sum(gains), 9)
+
+        return sorted(priors, key=lambda label: (-score(label), label))[:3]
+
+    rows.append((-1, None, ["unseen"], 0.0))
+    texts = frame(spark, rows, "text_id BIGINT, label STRING, tokens ARRAY<STRING>, weight DOUBLE")
+    monkeypatch.setattr(common, "_MOST_SHARED_LABELS", labels)
+    monkeypatch.setattr(common, "_MOST_SHARED_TOKENS", tokens)
+    expected = [(n, label, place) for n, _, words, _ in rows for place, label in enumerate(ranked(words), 1)]
+    assert_same_rows(likeliest(texts, texts.dropna(), 3), expected)
+
+
 def test_pay_far_from_the_median_is_learned_but_a_lone_mistake_is_not(spark, tmp_path):
     stated = [("Cook", "30000")] * 300 + [("Surgeon", "600000")] * 200 + [("Cook", "62400000")]
     postings = [
