@@ -7,13 +7,13 @@ import pytest
 from hirelake.catalog import query_warehouse
 from hirelake.feeds import BENEFITS, COMPANIES, FEEDS, JOB_INDUSTRIES, JOB_POSTINGS
 from hirelake.lake import open_lake
-from hirelake.layers import gold
+from hirelake.layers import bronze, gold
 from hirelake.plans.incremental import fact_postings_incremental_refresh, job_postings_upsert
 from hirelake.plans.maintenance import compact, warehouse_compaction, warehouse_sql_catalog, withdraw
 from hirelake.plans.refresh import refresh
 from hirelake.sources import filesystem
 from hirelake.warehouse import Warehouse
-from tests.comparing import assert_same_rows, defined, queried, tuples
+from tests.comparing import assert_same_rows, defined, frame, queried, tuples
 from tests.exports import deliver, posting
 from tests.failures import Crash, crash_on_commit, stored_files
 
@@ -88,6 +88,25 @@ def test_a_withdrawn_file_leaves_every_layer_and_never_returns(spark, warehouse,
     assert current_jobs() == [(1,)] and (stage / "bad/job_postings.csv").exists()
 
 
+@pytest.mark.parametrize("broadcast_paths", [100, 0])
+def test_a_withdrawal_shares_the_rewriting_of_a_load_between_tasks(
+    spark, warehouse, stage, set_conf, monkeypatch, broadcast_paths
+):
+    table = warehouse.bronze(BENEFITS)
+    for batch in range(12):
+        deliver(stage, str(batch), BENEFITS, [(str(batch), "0", "Gym")] * 10)
+    set_conf("spark.sql.files.minPartitionNum", 12)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(bronze, "_MOST_BROADCAST_PATHS", broadcast_paths, raising=False)
+    table.load(str(stage))
+    table.withdraw(frame(spark, [("0/benefits.csv",)], "file_path STRING"))
+
+    assert_same_rows(table.rows().select("job_id"), [(str(batch),) for batch in range(1, 12)] * 10)
+    rows_of_tasks = spark.read.parquet(*table.part_folders("rows")).groupBy("_metadata.file_name").count()
+    assert max(rows for _, rows in tuples(rows_of_tasks)) <= 50
+
+
 def test_compaction_keeps_rows_and_their_order_of_arrival_even_if_it_fails(warehouse, folder, stage):
     table, loads = warehouse.bronze(BENEFITS), []
     for job_id in "123":
