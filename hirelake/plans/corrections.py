@@ -3,6 +3,8 @@
 A job's fact rows follow from its own postings, their companies and its industry links. So the jobs that new rows
 touch are derived again, whole, and replace their earlier rows. That covers new jobs, late companies and late
 postings alike, and applying it twice does no harm.
+
+Only the rows of those jobs are shuffled. They are stored once found, as a balanced join reads its sides several times.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +15,9 @@ from hirelake.lake import Lake
 from hirelake.layers import gold
 from hirelake.operators.frames import distinct_filled, filled
 from hirelake.operators.joins import join_groups
-from hirelake.operators.lookups import rows_of_keys
+from hirelake.operators.lookups import candidate_rows
+from hirelake.operators.sizing import stored_if_large
+from hirelake.session import side_by_side
 from hirelake.sources.scratch import materialize
 
 # The two tables that each fact table is made of, in the order in which the facts are built.
@@ -31,18 +35,23 @@ def corrected_rows(lake: Lake, fact: str, *added: DataFrame) -> DataFrame:
 def _posting_facts(lake: Lake, new_postings: DataFrame, new_companies: DataFrame) -> DataFrame:
     postings = lake.keyed(JOB_POSTINGS)
     employers = distinct_filled(new_companies.withColumnRenamed("company_id", "company_key"), "company_key")
-    theirs = rows_of_keys(postings, employers, "company_key")
+    theirs = _rows_of(postings, employers, "company_key")
     jobs = new_postings.select("job_id").union(theirs.select("job_id")).distinct()
     jobs = materialize(jobs.withColumn("job_key", whole_number("job_id")))
-    return _with_companies(lake, join_groups(rows_of_keys(postings, jobs, "job_key"), jobs, ["job_id"], "semi"))
+    touched = join_groups(candidate_rows(postings, jobs, "job_key"), jobs, ["job_id"], "semi")
+    return gold.posting_facts(stored_if_large(gold.posting_inputs(touched)), lake.gold("dim_companies"))
 
 
 def _industry_facts(lake: Lake, new_links: DataFrame, new_posting_facts: DataFrame) -> DataFrame:
     jobs = materialize(new_links.select("job_id").union(new_posting_facts.select(whole_number("job_id"))).distinct())
-    postings = rows_of_keys(lake.keyed(JOB_POSTINGS), filled(jobs.toDF("job_key"), "job_key"), "job_key")
-    facts = materialize(_with_companies(lake, postings).select("job_id", *gold.LINKED_COLUMNS))
-    return gold.industry_facts(rows_of_keys(lake.silver(JOB_INDUSTRIES), jobs, "job_id"), facts)
+    postings = _rows_of(lake.keyed(JOB_POSTINGS), filled(jobs.toDF("job_key"), "job_key"), "job_key")
+    links, facts = side_by_side(
+        lake.spark,
+        lambda: stored_if_large(_rows_of(lake.silver(JOB_INDUSTRIES), jobs, "job_id")),
+        lambda: materialize(gold.linked_facts(postings, lake.gold("dim_companies"))),
+    )
+    return gold.industry_facts(links, facts)
 
 
-def _with_companies(lake: Lake, postings: DataFrame) -> DataFrame:
-    return gold.posting_facts(postings, lake.gold("dim_companies"))
+def _rows_of(rows: DataFrame, distinct_keys: DataFrame, key: str) -> DataFrame:
+    return join_groups(candidate_rows(rows, distinct_keys, key), distinct_keys, [key], "semi")
